@@ -1,8 +1,8 @@
 """Helpers for naming, stacking and summing columns."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -31,3 +31,13 @@ def list_total(numbers: Column | str) -> Column:
     zero = F.lit(0).cast("bigint")
     total = F.aggregate(numbers, zero, lambda so_far, number: so_far + F.coalesce(number, zero))
     return F.coalesce(total, zero)
+
+
+def earlier_rows(partition: Sequence[str], order: str) -> WindowSpec:
+    """The window of the rows that come before the current one in its partition."""
+    return Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def sum_before(value: str, partition: Sequence[str], order: str) -> Column:
+    """The sum of ``value`` over the earlier rows of the partition; 0 for its first row."""
+    return F.coalesce(F.sum(value).over(earlier_rows(partition, order)), F.lit(0))

@@ -183,7 +183,8 @@ def store_feeds(events: DataFrame, output_dir: str, load: str = "initial") -> Da
         stream_lifecycle,
         quarantine,
     ):
-        table = VersionedTable(events.sparkSession, f"{output_dir}/{feed.__name__}", ["load"])
+        root = f"{output_dir}/{feed.__name__}"
+        table = VersionedTable(events.sparkSession, root, ["load"], gather=False)
         rows = owners.attach_to(feed(events), "left").withColumn("load", F.lit(load))
         table.replace_partitions(rows, [(load,)])
 

@@ -73,7 +73,7 @@ def upsert_scores(scores: DataFrame, root: str) -> DataFrame:
     filed under the day of that scoring. A load therefore rewrites its own day and the few days
     from which it takes rescored calls. Loads may come in any order and more than once.
     """
-    table = VersionedTable(scores.sparkSession, root, ["scored_day"])
+    table = VersionedTable(scores.sparkSession, root, ["scored_day"], gather=False)
     dated = scores.withColumn("scored_day", date_of_millis(F.col("scored_ms")))
     table.create(dated.schema)
     with daily_deliveries(dated, F.col("scored_day")) as loads:

@@ -6,11 +6,10 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from callgauge.functions.columns import as_rows
+from callgauge.functions.columns import as_rows, sum_before
 from callgauge.functions.numbers import is_finite
-from callgauge.operators.lookup import Lookup
 from callgauge.operators.profile import missing_values
-from callgauge.operators.running import counter_range
+from callgauge.operators.zoom import MAX_SORTED_ROWS, piece_extent, zoom_in
 
 
 def _exact(count: str) -> Column:
@@ -50,38 +49,57 @@ def missing_share_drift(
     )
 
 
-def distribution_drift(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
+def distribution_drift(
+    readings: DataFrame, keys: Sequence[str], max_sorted_rows: int = MAX_SORTED_ROWS
+) -> DataFrame:
     """The exact Kolmogorov-Smirnov ``distance`` between each ``event_day`` and the day before.
 
-    Walking up the values, a counter rises with the day's share of each value and falls with the
-    previous day's; the distance is the farthest it gets from 0. Shares are scaled to whole
-    numbers, so equal distributions give exactly 0.
+    Counts per cell of values give the gap between the two days' shares at each cell's end, and
+    the widest that gap could get inside the cell. Only the cells that could match the widest gap
+    seen are looked into, so hardly any values are shuffled or ordered.
     """
-    day = [*keys, "event_day"]
-    values = readings.where(F.col("event_time").isNotNull() & is_finite("value")).select(
-        *keys, F.to_date("event_time").alias("event_day"), "value"
-    )
-    sizes = (
-        values.groupBy(*day)
-        .agg(F.count("*").alias("samples"))
-        .withColumn("previous_samples", _on_day_before("samples", keys, "event_day"))
-        .where(F.col("previous_samples").isNotNull())
-    )
+    pair = [*keys, "event_day"]
+    sizes = ["samples", "previous_samples"]
+    own, prior = F.col("own"), F.col("prior")
+    own_below, prior_below = F.col("own_below"), F.col("prior_below")
+    counts = [F.sum(own).alias("own"), F.sum(prior).alias("prior"), *piece_extent()]
+
+    def gap(own_rows: Column, prior_rows: Column) -> Column:
+        return F.abs(own_rows / F.col("samples") - prior_rows / F.col("previous_samples"))
+
+    def contenders(pieces: DataFrame, siblings: Sequence[str]) -> DataFrame:
+        at_end = F.max(gap(own_below + own, prior_below + prior)).over(Window.partitionBy(*siblings))
+        possible = F.greatest(gap(own_below + own, prior_below), gap(own_below, prior_below + prior))
+        measured = pieces.withColumn("distance", F.greatest("distance", at_end))
+        return measured.where(possible >= F.col("distance")).drop("own", "prior")
+
+    def choose_first(rows: DataFrame) -> DataFrame:
+        placement = {
+            "own_below": sum_before("own", pair, "_piece"),
+            "prior_below": sum_before("prior", pair, "_piece"),
+            "samples": F.sum(own).over(Window.partitionBy(*pair)),
+            "previous_samples": F.sum(prior).over(Window.partitionBy(*pair)),
+            "distance": F.lit(0.0),
+        }
+        pieces = rows.groupBy(*pair, "_piece").agg(*counts).withColumns(placement)
+        return contenders(pieces.where(F.least(*sizes) > 0), pair)
+
+    def choose_within(rows: DataFrame) -> DataFrame:
+        cell = [*pair, "_cell"]
+        placement = {
+            "own_below": own_below + sum_before("own", cell, "_piece"),
+            "prior_below": prior_below + sum_before("prior", cell, "_piece"),
+        }
+        pieces = rows.groupBy(*cell, *sizes, *placement, "distance", "_piece").agg(*counts)
+        return contenders(pieces.withColumns(placement), cell)
+
+    # A reading takes part in two comparisons: on its own day, and as history on the next.
+    day = F.to_date("event_time")
     roles = as_rows(
-        {"compared_on": F.date_add("event_day", lag), "own": F.lit(1 - lag), "prior": F.lit(lag)}
+        {"event_day": F.date_add(day, lag), "own": F.lit(1 - lag), "prior": F.lit(lag)}
         for lag in (0, 1)
     )
-    counts = (
-        values.select(*keys, "value", roles)
-        .groupBy(*keys, F.col("compared_on").alias("event_day"), "value")
-        .agg(F.sum("own").alias("own"), F.sum("prior").alias("prior"))
-    )
-    step = _exact("own") * _exact("previous_samples") - _exact("prior") * _exact("samples")
-    steps = Lookup(sizes, day).attach_to(counts).withColumns({"net": step, "low": step, "high": step})
-
-    compared = [*day, "samples", "previous_samples"]
-    farthest = F.greatest(F.col("high"), -F.col("low")).cast("double")
-    scale = (_exact("samples") * _exact("previous_samples")).cast("double")
-    return counter_range(steps, compared, "value").select(
-        *compared, (farthest / scale).alias("distance")
-    )
+    usable = readings.where(F.col("event_time").isNotNull() & is_finite("value"))
+    values = usable.select(*keys, F.col("value").alias("_value"), roles)
+    widest = zoom_in(values, pair, choose_first, choose_within, max_sorted_rows)
+    return widest.groupBy(*pair, *sizes).agg(F.max("distance").alias("distance"))

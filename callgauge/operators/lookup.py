@@ -38,7 +38,7 @@ class Lookup:
 
     @cached_property
     def fits_broadcast(self) -> bool:
-        limit = _broadcast_limit(self.table.sparkSession)
+        limit = broadcast_limit(self.table.sparkSession)
         row_bytes = reduce(add, map(_bytes_of, self.table.schema))
         return limit > 0 and (self.table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
@@ -100,7 +100,8 @@ def _bytes_of(field: StructField) -> Column:
     return F.coalesce(F.octet_length(value), F.lit(0)).cast("bigint") + 16
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session allows to be broadcast; negative if it allows none."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
     return int(number) * 1024 ** " kmgtp".index(unit or " ")

@@ -40,7 +40,7 @@ def merge_into(
         keys = updates.select(*moving_key).distinct()
         displaced = table.read().join(keys, list(moving_key), "left_semi")
         affected = affected.unionByName(displaced.select(*table.partition_by))
-    touched = table.partitions_in(affected)
+    touched = table.rows_per_partition(affected)
     table.replace_partitions(combine(table.read(touched).unionByName(updates)), touched, load)
 
 
@@ -58,5 +58,5 @@ def compact(table: VersionedTable) -> None:
     """Rewrite the folders that have more files than their rows need, in one commit."""
     needed = F.ceil(F.col("rows") / table.rows_per_file)
     scattered = file_counts(table, table.partition_by).where(F.col("files") > needed)
-    if partitions := table.partitions_in(scattered):
+    if partitions := table.rows_per_partition(scattered):
         table.replace_partitions(table.read(partitions), partitions)

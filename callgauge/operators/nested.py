@@ -148,15 +148,11 @@ def expand_array(df: DataFrame, name: str, values: Iterable | None = None) -> Da
 
 def flag_counts(df: DataFrame, flags: Mapping[str, str]) -> DataFrame:
     """Per flag column: its ``value``, ``column_name`` and how many ``ones`` and ``zeros`` it has."""
-    in_order = F.array(*map(column, flags)).cast("array<int>")
-    counts = (
-        df.select(F.posexplode(in_order).alias("index", "flag"))
-        .groupBy("index")
-        .agg(F.sum("flag").alias("ones"), F.sum(1 - F.col("flag")).alias("zeros"))
-    )
-    return counts.select(
+    sums = F.array(*(F.sum(column(flag)) for flag in flags)).cast("array<bigint>")
+    counts = df.agg(F.count("*").alias("rows"), sums.alias("sums"))
+    return counts.select("rows", F.posexplode("sums").alias("index", "ones")).select(
         F.lit(list(flags.values())).cast("array<string>")[F.col("index")].alias("value"),
         F.lit(list(flags)).cast("array<string>")[F.col("index")].alias("column_name"),
         "ones",
-        "zeros",
+        (F.col("rows") - F.col("ones")).alias("zeros"),
     )

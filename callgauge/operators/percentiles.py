@@ -7,9 +7,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from callgauge.functions.columns import as_rows
-from callgauge.functions.numbers import magnitude_cell
-from callgauge.operators.lookup import Lookup
+from callgauge.functions.columns import as_rows, column, named, sum_before
+from callgauge.operators.zoom import MAX_SORTED_ROWS, piece_extent, zoom_in
 
 QUARTILES = (0.25, 0.5, 0.75)
 DEFAULT_RELATIVE_ERROR = 0.25
@@ -17,11 +16,6 @@ DEFAULT_RELATIVE_ERROR = 0.25
 # A sketch this accurate costs next to nothing, so looser requests get it too.
 _LEAST_ACCURACY = 1000
 
-# The most rows that one task sorts to find one exact percentile.
-MAX_SORTED_ROWS = 1_000_000
-_FIRST_RESOLUTION = 64
-_SLICES = 4096
-
 
 def percentile_labels(probabilities: Iterable[float]) -> dict[str, float]:
     """The probabilities in ascending order, under labels such as ``p50`` and ``p99.9``."""
@@ -67,13 +61,10 @@ def percentiles(
         wide = (
             _usable_values(df, value, by)
             .groupBy(*by)
-            .agg(F.count("*").alias("samples"), *(answers[label].alias(label) for label in labels))
+            .agg(F.count("*").alias("samples"), *named(answers))
             .where(F.col("samples") > 0)
         )
-    rows = (
-        {"percentile": F.lit(label), "value": F.col(f"`{label}`").cast("double")}
-        for label in labels
-    )
+    rows = ({"percentile": F.lit(label), "value": column(label).cast("double")} for label in labels)
     return wide.select(*by, as_rows(rows), "samples")
 
 
@@ -86,30 +77,34 @@ def exact_percentiles(
 ) -> DataFrame:
     """One row per group: ``samples`` and, under each label, the value at rank ``ceil(p * n)``.
 
-    No group is sorted or gathered. One pass counts the values per cell of a logarithmic ruler,
-    which tells the cell, or bracket, that holds each wanted rank. A bracket with more than
-    ``max_sorted_rows`` rows is sliced and counted again, each time getting thousands of times
-    narrower. A last pass orders only the distinct values inside the brackets. ``df`` is read once
-    per pass, so checkpoint it first if it is costly to compute.
+    No group is sorted or gathered: the search zooms in on the cell that holds each wanted rank.
+    That usually reads ``df`` twice, so checkpoint it first if it is costly to compute.
     """
     labels = percentile_labels(probabilities)
-    cell = [*by, "_cell"]
-    values = _usable_values(df, value, by).withColumn(
-        "_cell", magnitude_cell(F.col("_value"), _FIRST_RESOLUTION)
-    )
-    crowded = (F.col("_size") > max_sorted_rows) & (F.col("_low") < F.col("_high"))
 
-    brackets = _first_brackets(values, by, labels)
-    settled = False
-    while not settled:
-        lookup = Lookup(brackets, cell)
-        settled = lookup.table.where(crowded).isEmpty()
-        brackets = _narrowed(lookup.attach_to(values), by, crowded)
+    def rank(probability: float) -> Column:
+        exact = F.col("samples").cast("decimal(19,0)") * F.lit(Decimal(repr(probability)))
+        return F.greatest(F.ceil(exact).cast("bigint"), F.lit(1))
 
-    answers = (
-        F.max(F.when(F.col("_label") == label, F.col("_low"))).alias(label) for label in labels
-    )
-    return brackets.groupBy(*by, "samples").agg(*answers)
+    def choose_first(rows: DataFrame) -> DataFrame:
+        pieces = rows.groupBy(*by, "_piece").agg(*piece_extent())
+        placed = pieces.withColumns(
+            {
+                "_below": sum_before("_size", by, "_piece"),
+                "samples": F.sum("_size").over(Window.partitionBy(*by)),
+            }
+        )
+        wanted = as_rows({"_label": F.lit(label), "_rank": rank(p)} for label, p in labels.items())
+        return _holding_rank(placed.select("*", wanted))
+
+    def choose_within(rows: DataFrame) -> DataFrame:
+        pieces = rows.groupBy(*by, "samples", "_label", "_rank", "_piece").agg(*piece_extent())
+        below = sum_before("_size", [*by, "_label"], "_piece")
+        return _holding_rank(pieces.withColumn("_below", below))
+
+    found = zoom_in(_usable_values(df, value, by), by, choose_first, choose_within, max_sorted_rows)
+    answers = {label: F.max(F.when(F.col("_label") == label, F.col("_piece"))) for label in labels}
+    return found.groupBy(*by, "samples").agg(*named(answers))
 
 
 def _usable_values(df: DataFrame, value: Column | str, by: Sequence[str]) -> DataFrame:
@@ -117,49 +112,7 @@ def _usable_values(df: DataFrame, value: Column | str, by: Sequence[str]) -> Dat
     return df.where(value.isNotNull() & ~F.isnan(value)).select(*by, value.alias("_value"))
 
 
-def _extent() -> list[Column]:
-    return [
-        F.count("*").alias("_size"),
-        F.min("_value").alias("_low"),
-        F.max("_value").alias("_high"),
-    ]
-
-
-def _rows_below(partition: Sequence[str]) -> Column:
-    lower = Window.partitionBy(*partition).orderBy("_low").rowsBetween(Window.unboundedPreceding, -1)
-    return F.coalesce(F.sum("_size").over(lower), F.lit(0))
-
-
 def _holding_rank(pieces: DataFrame) -> DataFrame:
     """Keep the pieces that hold their wanted rank, and count that rank from the piece's start."""
     within = pieces.withColumn("_rank", F.col("_rank") - F.col("_below")).drop("_below")
     return within.where(F.col("_rank").between(1, F.col("_size")))
-
-
-def _first_brackets(values: DataFrame, by: Sequence[str], labels: dict[str, float]) -> DataFrame:
-    def rank(probability: float) -> Column:
-        exact = F.col("samples").cast("decimal(19,0)") * F.lit(Decimal(repr(probability)))
-        return F.greatest(F.ceil(exact).cast("bigint"), F.lit(1))
-
-    cells = values.groupBy(*by, "_cell").agg(*_extent())
-    placed = cells.withColumns(
-        {"_below": _rows_below(by), "samples": F.sum("_size").over(Window.partitionBy(*by))}
-    )
-    wanted = as_rows({"_label": F.lit(label), "_rank": rank(p)} for label, p in labels.items())
-    return _holding_rank(placed.select("*", wanted))
-
-
-def _narrowed(candidates: DataFrame, by: Sequence[str], crowded: Column) -> DataFrame:
-    """Cut crowded brackets into slices and the others into single values; keep the right piece."""
-    value, low, high = F.col("_value"), F.col("_low"), F.col("_high")
-    piece = [
-        F.when(crowded, F.floor((value - low) / (high - low) * _SLICES)).alias("_slice"),
-        F.when(~crowded, value).alias("_single"),
-    ]
-    pieces = (
-        candidates.where(value.between(low, high))
-        .groupBy(*by, "_cell", "samples", "_label", "_rank", *piece)
-        .agg(*_extent())
-        .drop("_slice", "_single")
-    )
-    return _holding_rank(pieces.withColumn("_below", _rows_below([*by, "_label"])))

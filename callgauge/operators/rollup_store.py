@@ -49,7 +49,7 @@ def merge_deliveries(readings: DataFrame, root: str, window: str = WINDOW) -> Da
     job can be repeated or resumed. The readings are aggregated once, whatever the number of days,
     and each merge rewrites only the window dates that its day feeds.
     """
-    table = VersionedTable(readings.sparkSession, root, ["window_date"])
+    table = VersionedTable(readings.sparkSession, root, ["window_date"], gather=False)
     partials = (
         partial_rollup(_by_delivery(readings), _DELIVERED_SERIES, window)
         .withColumnRenamed("delivery_day", "last_delivery")

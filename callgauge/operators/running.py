@@ -8,43 +8,30 @@ width whatever the data holds.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
-from callgauge.functions.numbers import magnitude_cell
+from callgauge.functions.columns import earlier_rows, sum_before
 
 # Three levels cover all 64 bits of a position: 2**16, then 2**24, then 2**24 rows at most.
-_LOW_BITS = 16
-_MIDDLE_BITS = 24
-# At this resolution a cell of the logarithmic ruler holds at most about 2**21 different doubles.
-_REAL_RESOLUTION = 2**32
+_LEVEL_BITS = (16, 24)
 # A block of time is 70 minutes of milliseconds, or 4 seconds of microseconds.
 _TIME_BLOCK_BITS = 22
 
 
-def _earlier_rows(partition: Sequence[str], *order: Column | str) -> WindowSpec:
-    return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-
-
 def counter_range(
     steps: DataFrame, keys: Sequence[str], position: str, totals: Sequence[str] = ()
 ) -> DataFrame:
     """The lowest, highest and final value of a counter that starts at 0, for each key.
 
-    ``steps`` has one row per key and numeric ``position``: ``net`` is how far the counter moves
+    ``steps`` has one row per key and whole ``position``: ``net`` is how far the counter moves
     there, and ``low`` and ``high`` are the extremes it touches, relative to where it stood. The
     result has the same three columns for the whole walk, and the sums of the ``totals`` columns.
     """
-    if isinstance(steps.schema[position].dataType, IntegralType):
-        finest = F.shiftright(F.col(position).cast("bigint"), _LOW_BITS)
-    else:
-        finest = magnitude_cell(F.col(position), _REAL_RESOLUTION)
 
     def fold(rows: DataFrame, partition: Sequence[str]) -> DataFrame:
-        start = F.coalesce(F.sum("net").over(_earlier_rows(partition, position)), F.lit(0))
         return (
-            rows.withColumn("_start", start)
+            rows.withColumn("_start", sum_before("net", partition, position))
             .groupBy(*partition)
             .agg(
                 F.sum("net").alias("net"),
@@ -54,8 +41,8 @@ def counter_range(
             )
         )
 
-    for block in (finest, F.shiftright(position, _MIDDLE_BITS)):
-        blocks = fold(steps.withColumn("_block", block), [*keys, "_block"])
+    for bits in _LEVEL_BITS:
+        blocks = fold(steps.withColumn("_block", F.shiftright(position, bits)), [*keys, "_block"])
         steps = blocks.withColumnRenamed("_block", position)
     return fold(steps, keys)
 
@@ -96,11 +83,11 @@ def _with_carried(
     carried = (
         rows.groupBy(*block)
         .agg(aggregate("_value").alias("_value"))
-        .withColumn("_value", aggregate("_value").over(_earlier_rows(keys, "_block")))
+        .withColumn("_value", aggregate("_value").over(earlier_rows(keys, "_block")))
     )
     return (
         rows.unionByName(carried, allowMissingColumns=True)
-        .withColumn(name, aggregate("_value").over(_earlier_rows(block, "_order")))
+        .withColumn(name, aggregate("_value").over(earlier_rows(block, "_order")))
         .where(F.col("_order").isNotNull())
         .drop("_order", "_block", "_value")
     )

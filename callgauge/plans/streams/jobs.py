@@ -27,6 +27,8 @@ from callgauge.streaming.upserts import ExecutionStream, HostCounterStream
 
 ALERTS_FROM = datetime(2019, 1, 2, tzinfo=UTC)
 BAD_PACKET_LOSS_PCT = 3
+# All that a replay of the rollup stream has to copy.
+ROLLUP_INPUT = ("event_time", *SERIES, "value", "arrived_at")
 
 
 def _whole_table(
@@ -54,7 +56,7 @@ def metric_stream_progress(
 ) -> DataFrame:
     """Replay the rollup stream under a journal and report what it saw in each delivery."""
     work_dir = output_folder(spark, output_dir, "monitored-rollups")
-    table = read_table(spark, data_dir, "call_metrics")
+    table = read_table(spark, data_dir, "call_metrics").select(*ROLLUP_INPUT)
     with daily_replay(table, work_dir, "monitored-rollups") as replay:
         readings = observe_delivery(read_metrics(spark, replay.settings, for_watermark=True))
         with StreamJournal(spark, f"{work_dir}/journal", replay.settings.name) as journal:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from callgauge.sources.files import FileSystem
+from callgauge.sources.versioned import VersionedTable
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -14,7 +15,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``name`` of ``data_dir``."""
+    """The table ``name`` of ``data_dir``: plain Parquet, or a versioned table that a job keeps."""
+    if (versioned := VersionedTable(spark, f"{data_dir}/{name}")).exists:
+        return versioned.read()
     return spark.read.parquet(table_path(data_dir, name))
 
 

@@ -18,7 +18,7 @@ from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -59,18 +59,24 @@ def _partition_of(folder: str) -> Partition:
 
 
 class VersionedTable:
-    """The table under ``root`` as of its latest commit, in folders by ``partition_by``."""
+    """The table under ``root`` as of its latest commit, in folders by ``partition_by``.
+
+    With ``gather``, a write shuffles each folder's rows into few files and splits a large folder
+    over many tasks. Turn it off where each task already holds many rows of few folders.
+    """
 
     def __init__(
         self,
         spark: SparkSession,
         root: str,
         partition_by: Sequence[str] = (),
+        gather: bool = True,
         rows_per_file: int = 5_000_000,
     ):
         self.spark = spark
         self.root = root
         self.partition_by = tuple(partition_by)
+        self.gather = gather
         self.rows_per_file = rows_per_file
         self._files = FileSystem(spark, root)
         self._commit = _Commit()
@@ -110,11 +116,15 @@ class VersionedTable:
         stored = reader.parquet(*(f"{self.root}/data/{folder}" for folder in folders))
         return stored.select(*map(column, schema.names))
 
-    def partitions_in(self, rows: DataFrame) -> set[Partition]:
-        """The partitions into which ``rows`` fall: one small tuple per folder."""
-        values = rows.select(*self.partition_by).distinct()
-        as_text = values.select(*(F.col(name).cast("string") for name in self.partition_by))
-        return {tuple(row) for row in as_text.collect()}
+    def rows_per_partition(self, rows: DataFrame) -> dict[Partition, int]:
+        """How many of ``rows`` fall into each partition: one small entry per folder."""
+        sizes = rows.groupBy(*self.partition_by).count().select(self._partition_text(), "count")
+        return {tuple(partition): count for partition, count in sizes.collect()}
+
+    def is_in(self, partitions: Iterable[Partition]) -> Column:
+        """True for the rows that fall into one of ``partitions``."""
+        wanted = [F.lit(list(partition)).cast("array<string>") for partition in partitions]
+        return self._partition_text().isin(wanted)
 
     def append(self, rows: DataFrame, load: Load) -> None:
         """Add ``rows``, unless ``load`` has been applied before."""
@@ -150,10 +160,12 @@ class VersionedTable:
             if folder not in live
         ]
 
+    def _partition_text(self) -> Column:
+        return F.array(*(F.col(name).cast("string") for name in self.partition_by))
+
     def _write(self, rows: DataFrame) -> list[str]:
         version = f"table_version=v{self._commit.number + 1}-{uuid.uuid4().hex[:8]}"
-        if self.partition_by:
-            # Gathers each folder's rows into few files, and splits a large folder over many tasks.
+        if self.gather and self.partition_by:
             rows = rows.hint("rebalance", *self.partition_by)
         writer = rows.write.option("maxRecordsPerFile", self.rows_per_file)
         with session_settings(rows.sparkSession, _WRITE_SETTINGS):

@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from callgauge.functions.columns import named
 from callgauge.functions.numbers import finite_or_null
+from callgauge.operators.lookup import broadcast_limit
 from callgauge.operators.profile import is_missing, missing_values
 from callgauge.sources.metric_files import METRIC_SCHEMA
 from callgauge.sources.versioned import Load, VersionedTable
@@ -13,6 +15,8 @@ from callgauge.streaming.settings import StreamSettings
 
 ACCEPTED = "accepted"
 
+_HASH_BYTES = 8
+
 
 def validation_outcome() -> Column:
     """The first thing that is wrong with a metric record, or "accepted"."""
@@ -59,7 +63,7 @@ class DedupStream(TableStream):
         return self.rows.schema
 
     def apply(self, batch: DataFrame, table: VersionedTable, load: Load) -> None:
-        stored = table.read(table.partitions_in(batch)).withColumn("stored", F.lit(True))
+        stored = self._possible_copies(batch, table).withColumn("stored", F.lit(True))
         # One aggregation removes both copies within the batch and copies of stored readings.
         new = (
             stored.unionByName(batch.withColumn("stored", F.lit(False)))
@@ -69,6 +73,21 @@ class DedupStream(TableStream):
         )
         table.append(new.select(*batch.columns), load)
 
+    def _possible_copies(self, batch: DataFrame, table: VersionedTable) -> DataFrame:
+        """The stored readings of the batch's days, less those that certainly are not in it.
+
+        Usually only a few late readings reach back into stored days. If their hashes are few
+        enough to broadcast, the stored readings with other hashes are not even shuffled.
+        """
+        sizes = table.rows_per_partition(batch)
+        days = sizes.keys() & table.partitions
+        stored = table.read(days)
+        if not days or sum(sizes[day] for day in days) * _HASH_BYTES > broadcast_limit(self.spark):
+            return stored
+        hashed = {"hash": F.xxhash64(*METRIC_SCHEMA.names)}
+        reaching_back = batch.where(table.is_in(days)).select(*named(hashed))
+        return stored.withColumns(hashed).join(F.broadcast(reaching_back), "hash", "semi").drop("hash")
+
 
 class MissingProfileStream(TableStream):
     """Appends each batch's missing-value counts, and the running counts, to a history table.

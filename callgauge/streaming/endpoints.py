@@ -133,7 +133,8 @@ class TableStream(Stream):
         return self._table().read().drop(self.partition_column)
 
     def _table(self) -> VersionedTable:
-        table = VersionedTable(self.spark, self.settings.output_dir, [self.partition_column])
+        root = self.settings.output_dir
+        table = VersionedTable(self.spark, root, [self.partition_column], gather=False)
         return table if table.exists else table.create(self.table_schema())
 
     def _writer(self) -> DataStreamWriter:
