@@ -113,7 +113,7 @@ def _cell(random: Random, table: str, name: str, kind: pa.DataType, nullable: bo
         return [_cell(random, table, name, kind.value_type, True) for _ in range(random.randrange(4))]
     if table == "call_metrics" and name in ("value", "event_time"):
         return _reading(random, name)
-    if pool := KINDS[table] if name == "kind" else POOLS_BY_NAME.get(name):
+    if pool := KINDS.get(table) if name == "kind" else POOLS_BY_NAME.get(name):
         return random.choice(pool)
     if pa.types.is_floating(kind):
         return random.choice(ODD_NUMBERS) if random.random() < 0.15 else random.randrange(-2, 40) / 4
