@@ -22,6 +22,11 @@ def list_jobs(_: argparse.Namespace) -> None:
         print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
 
 
+def describe_job(arguments: argparse.Namespace) -> None:
+    """Print what a job does and why."""
+    print(inspect.getdoc(all_jobs()[arguments.job]))
+
+
 def run_job(arguments: argparse.Namespace) -> None:
     """Run one job over a folder of tables, and save or show its result."""
     job = all_jobs()[arguments.job]
@@ -59,9 +64,11 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(action=action)
         return subparser
 
+    job_names = sorted(all_jobs())
     command("list", list_jobs)
+    command("describe", describe_job).add_argument("job", choices=job_names, metavar="job")
     run = command("run", run_job)
-    run.add_argument("job", choices=sorted(all_jobs()), metavar="job")
+    run.add_argument("job", choices=job_names, metavar="job")
     run.add_argument("data_dir", help="the folder that holds the input tables")
     run.add_argument("--output-dir", help="where the job keeps its tables and checkpoints")
     run.add_argument("--save", help="a new folder for the result, which is otherwise shown")
@@ -73,6 +80,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Carry out the command that ``argv``, or else the process's own arguments, name."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("callgauge").setLevel(logging.INFO)
     parser = _parser()

@@ -4,6 +4,9 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructType
+
+NESTED_TYPES = (ArrayType, MapType, StructType)
 
 
 def column(name: str) -> Column:

@@ -41,6 +41,11 @@ def nearest_long(value: Column) -> Column:
     )
 
 
+def clamp(value: Column, lowest: float, highest: float) -> Column:
+    """``value`` moved into the range from ``lowest`` to ``highest``; null gives ``lowest``."""
+    return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))
+
+
 def percent(part: Column | str, whole: Column | str) -> Column:
     """``part`` as a percentage of ``whole``; null if ``whole`` is 0."""
     part = F.col(part) if isinstance(part, str) else part

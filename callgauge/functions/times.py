@@ -9,7 +9,8 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-HOUR_MS = 3_600_000
+MINUTE_MS = 60_000
+HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
 
 # Epoch milliseconds of 0001-01-01 00:00:00.000 and of 9999-12-31 23:59:59.999.
@@ -51,6 +52,11 @@ def date_of_millis(millis: Column) -> Column:
     return F.when(millis.between(FIRST_MS, LAST_MS), F.date_from_unix_date(day))
 
 
+def floor_millis(millis: Column, period_ms: int) -> Column:
+    """The start of the epoch-aligned period that holds ``millis``, negative ones included."""
+    return millis - F.pmod(millis, F.lit(period_ms))
+
+
 def hour_of_millis(millis: Column) -> Column:
     """The UTC hour of day (0 to 23) of epoch milliseconds, negative ones included."""
     return F.floor(F.pmod(millis, F.lit(DAY_MS)) / HOUR_MS).cast("int")

@@ -12,7 +12,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callgauge.functions.numbers import is_finite
+from callgauge.functions.numbers import clamp, is_finite
 from callgauge.sources.scratch import cached
 
 WORST_SCORE, BEST_SCORE = 1.0, 5.0
@@ -31,6 +31,8 @@ CATEGORIES = ("client.platform", "client.network.kind", "client.network.relayed"
 
 # The most frequent tags, codes and categories get a weight; rarer and unseen ones weigh nothing.
 VOCABULARY_SIZE = 1000
+# A fill value may be off by a thousandth in rank.
+_MEDIAN_ACCURACY = 1000
 
 
 def train_score_model(calls: DataFrame) -> PipelineModel:
@@ -40,7 +42,7 @@ def train_score_model(calls: DataFrame) -> PipelineModel:
 
 
 def predict_scores(model: PipelineModel, calls: DataFrame) -> DataFrame:
-    """``calls`` with a ``predicted`` score from 1 to 5, which is 3 if there was nothing to learn."""
+    """``calls`` with a ``predicted`` score from 1 to 5; it is 3 if untrained."""
     scored = model.transform(calls)
     estimate = F.col("prediction") if model.stages else F.lit(NEUTRAL_SCORE)
     return scored.select(*calls.columns, _on_scale(estimate).alias("predicted"))
@@ -60,32 +62,19 @@ def predict_complaints(model: PipelineModel, calls: DataFrame) -> DataFrame:
 
 
 def _on_scale(score: Column) -> Column:
-    return F.least(F.greatest(score, F.lit(WORST_SCORE)), F.lit(BEST_SCORE))
-
-
-def _adding(expressions: dict[str, str]) -> SQLTransformer:
-    added = ", ".join(f"{expression} AS {name}" for name, expression in expressions.items())
-    return SQLTransformer(statement=f"SELECT *, {added} FROM __THIS__")
+    return clamp(score, WORST_SCORE, BEST_SCORE)
 
 
 def _train(labelled: DataFrame, learner: Estimator) -> PipelineModel:
     """Learn the feature preparation and then the weights; without rows the model has no stages."""
-    # Logarithms tame the measures' long tails. NaN sorts above infinity, so it becomes null too.
-    logarithms = {
-        f"log_{path.replace('.', '_')}": f"if({path} >= 0 AND {path} < double('inf'), log1p({path}), NULL)"
-        for path in MEASURES
-    }
-    marks = [f"transform(coalesce({path}, array()), x -> concat('{path}=', x))" for path in LISTS]
-    marks += [f"array(concat_ws('=', '{path}', string({path})))" for path in CATEGORIES]
-    extract = _adding(logarithms | {"marks": f"array_compact(concat({', '.join(marks)}))"})
-
+    logarithms = _logarithms()
+    extract = _adding(logarithms | {"marks": _marks()})
     with cached(extract.transform(labelled).select(*logarithms, "marks", "label")) as training:
-        medians = [F.percentile_approx(name, 0.5).alias(name) for name in logarithms]
-        typical = training.agg(F.count("*").alias("rows"), *medians).first()
-        if not typical.rows:
+        medians = (F.percentile_approx(name, 0.5, _MEDIAN_ACCURACY) for name in logarithms)
+        rows, *typical = training.agg(F.count("*"), *medians).first()
+        if not rows:
             return PipelineModel([])
-        numbers = {f"{name}_filled": f"coalesce({name}, {typical[name] or 0.0}D)" for name in logarithms}
-        numbers |= {f"{name}_absent": f"double({name} IS NULL)" for name in logarithms}
+        numbers = _filled(dict(zip(logarithms, typical)))
         vocabulary = CountVectorizer(
             inputCol="marks", outputCol="flags", binary=True, vocabSize=VOCABULARY_SIZE
         )
@@ -96,3 +85,31 @@ def _train(labelled: DataFrame, learner: Estimator) -> PipelineModel:
         ]
         weights = learner.fit(PipelineModel(prepare).transform(training))
     return PipelineModel([extract, *prepare, weights])
+
+
+def _adding(expressions: dict[str, str]) -> SQLTransformer:
+    """A stage that adds columns. It is written in SQL so that it is saved with the model."""
+    added = ", ".join(f"{expression} AS {name}" for name, expression in expressions.items())
+    return SQLTransformer(statement=f"SELECT *, {added} FROM __THIS__")
+
+
+def _logarithms() -> dict[str, str]:
+    """Each measure's logarithm, which tames its long tail; null unless finite and not negative."""
+    logarithm = "if({0} >= 0 AND {0} < double('inf'), log1p({0}), NULL)"
+    return {f"log_{path.replace('.', '_')}": logarithm.format(path) for path in MEASURES}
+
+
+def _marks() -> str:
+    """One list of all that a call has of the lists and categories, like ``tags=echo``."""
+    marks = [f"transform(coalesce({path}, array()), x -> concat('{path}=', x))" for path in LISTS]
+    marks += [f"array(concat_ws('=', '{path}', string({path})))" for path in CATEGORIES]
+    return f"array_compact(concat({', '.join(marks)}))"
+
+
+def _filled(medians: dict[str, float | None]) -> dict[str, str]:
+    """Each number with its median in place of null, and a flag for where it was null."""
+    numbers = {}
+    for name, median in medians.items():
+        numbers[f"{name}_filled"] = f"coalesce({name}, {median or 0.0}D)"
+        numbers[f"{name}_absent"] = f"double({name} IS NULL)"
+    return numbers

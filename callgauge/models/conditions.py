@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from operator import and_
 
 from pyspark.ml.clustering import KMeans
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callgauge.functions.numbers import is_finite
+from callgauge.session import run_together
 from callgauge.sources.scratch import cached
 
 # K-means runs on grid cells of this width, in standard deviations, weighted by their rows. Their
@@ -74,7 +75,8 @@ def learn_conditions(
     with cached(_weighted(calls, point, [F.floor(x / _CELL_WIDTH) for x in point])) as cells:
         fine_enough = cells.count() >= clusters * _MIN_CELLS_PER_CLUSTER
         points = cells if fine_enough else _weighted(calls, point, point)
-        fits = [KMeans(k=clusters, weightCol="rows", seed=seed).fit(points) for seed in range(attempts)]
+        learners = [KMeans(k=clusters, weightCol="rows", seed=seed) for seed in range(attempts)]
+        fits = run_together(calls.sparkSession, [partial(one.fit, points) for one in learners])
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
     centres = sorted((centre.tolist() for centre in best.clusterCenters()), key=sum)
     return Conditions(measures, means, spreads, centres)

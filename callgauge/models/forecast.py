@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from callgauge.functions.numbers import clamp
+
 _HOURS_PER_DAY = 24
 
 
@@ -49,7 +51,7 @@ def next_hour_forecasts(
     fitted_share = F.try_divide(
         trained(F.sum, recent * (mean - usual)), trained(F.sum, recent * recent)
     )
-    share = F.least(F.greatest(fitted_share, F.lit(0.0)), F.lit(1.0))
+    share = clamp(fitted_share, 0.0, 1.0)
     return (
         centred.withColumn("usual", F.col("baseline") + cycle)
         .withColumn("recent", F.coalesce(F.avg(mean - usual).over(latest), F.lit(0.0)))

@@ -6,10 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callgauge.functions.columns import sum_or_zero
+from callgauge.functions.text import error_signature
 from callgauge.monitoring.tasks import APPLICATION, task_duration
 from callgauge.operators.lookup import Lookup
 from callgauge.operators.running import counter_range
 
+# The end reasons of tasks whose work went down with their executor.
+_LOST_WITH_EXECUTOR = ("ExecutorLostFailure", "Resubmitted")
+
 
 def live_executor_range(
     changes: DataFrame, by: Sequence[str] = APPLICATION, order: str = "time_ms"
@@ -93,3 +97,35 @@ def utilization(changes: DataFrame, task_ends: DataFrame) -> DataFrame:
         .withColumn("utilization", F.when(held_ms > 0, F.col("busy_ms") / held_ms))
         .select(*executor, "cores", "added_ms", "ended_ms", "busy_ms", "utilization")
     )
+
+
+def loss_causes(changes: DataFrame, task_ends: DataFrame) -> DataFrame:
+    """Per ``cause`` of removal: the executors and applications hit, and the work lost with them.
+
+    An executor's cause is the signature of its first removal's reason. Lost work is the tasks that
+    were running on it, and the finished ones whose output it held; each counts once.
+    """
+    executor = ["app_id", "executor_id"]
+    first_removal = F.min(F.struct("time_ms", error_signature("reason").alias("cause")))
+    removed = (
+        changes.where(F.col("kind") == "removed")
+        .groupBy(*executor)
+        .agg(first_removal.cause.alias("cause"))
+    )
+    lost = (
+        task_ends.where(F.col("reason").isin(*_LOST_WITH_EXECUTOR))
+        .groupBy(*executor, "task_id")
+        .agg(F.max(task_duration()).alias("took"))
+        .groupBy(*executor)
+        .agg(F.count("*").alias("tasks"), F.sum("took").alias("task_ms"))
+    )
+    return (
+        removed.join(lost, executor, "left")
+        .groupBy("cause")
+        .agg(
+            F.count("*").alias("executors"),
+            F.count_distinct("app_id").alias("apps"),
+            sum_or_zero("tasks").alias("lost_tasks"),
+            sum_or_zero("task_ms").alias("lost_task_ms"),
+        )
+    )

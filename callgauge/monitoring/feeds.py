@@ -1,11 +1,14 @@
 """Turn parsed event logs into the typed tables, or feeds, that the monitors read."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callgauge.functions.columns import named
 from callgauge.functions.times import parse_iso_millis
 from callgauge.operators.lookup import Lookup
+from callgauge.session import run_together
 from callgauge.sources.event_logs import QUARANTINE
 from callgauge.sources.versioned import VersionedTable
 
@@ -168,25 +171,30 @@ def applications(events: DataFrame) -> DataFrame:
     )
 
 
+STORED_FEEDS = {
+    "task_ends": task_ends,
+    "executor_changes": executor_changes,
+    "sql_events": sql_events,
+    "stream_progress": stream_progress,
+    "stream_lifecycle": stream_lifecycle,
+    "quarantine": quarantine,
+}
+
+
 def store_feeds(events: DataFrame, output_dir: str, load: str = "initial") -> DataFrame:
     """Store every feed and the quarantine as a table under ``output_dir``; account for each line.
 
     Rows are tagged with their log and application. Running a ``load`` again replaces it, while a
     new name adds more logs. Returns the number and range of lines per log and ``event_kind``.
     """
+    spark = events.sparkSession
     owners = Lookup(applications(events), ["log_dir"])
-    for feed in (
-        task_ends,
-        executor_changes,
-        sql_events,
-        stream_progress,
-        stream_lifecycle,
-        quarantine,
-    ):
-        root = f"{output_dir}/{feed.__name__}"
-        table = VersionedTable(events.sparkSession, root, ["load"], gather=False)
+    writes = []
+    for name, feed in STORED_FEEDS.items():
+        table = VersionedTable(spark, f"{output_dir}/{name}", ["load"], gather=False)
         rows = owners.attach_to(feed(events), "left").withColumn("load", F.lit(load))
-        table.replace_partitions(rows, [(load,)])
+        writes.append(partial(table.replace_partitions, rows, [(load,)]))
+    run_together(spark, writes)
 
     accounts = events.groupBy("log_dir", "event_kind").agg(
         F.count("*").alias("line_count"),

@@ -67,9 +67,10 @@ def source_offsets(progress: DataFrame) -> DataFrame:
     continues = F.coalesce(F.col("reached_by") < F.col("batch_id"), F.lit(False))
     return (
         Lookup(reached, link)
-        .attach_to(entries.distinct(), "left")
+        .attach_to(entries, "left")
         .withColumn("continues", F.when(F.col("start_offset").isNotNull(), continues))
         .drop("reached_by")
+        .distinct()
     )
 
 

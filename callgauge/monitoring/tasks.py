@@ -6,9 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callgauge.functions.columns import as_rows, sum_or_zero
+from callgauge.functions.numbers import percent
 from callgauge.functions.text import error_signature
+from callgauge.functions.times import MINUTE_MS, floor_millis, from_epoch_millis
 from callgauge.operators.lookup import Lookup
 from callgauge.operators.percentiles import approx_percentile_columns, exact_percentiles
+from callgauge.operators.running import counter_range
 from callgauge.sources.scratch import checkpoint
 
 APPLICATION = ("app_name", "app_id")
@@ -78,6 +81,32 @@ def cost_distributions(
     return task_ends.groupBy(*by).agg(distributions).where(F.col("samples") > 0)
 
 
+def cost_timeline(
+    task_ends: DataFrame, by: Sequence[str] = APPLICATION, period_ms: int = 10 * MINUTE_MS
+) -> DataFrame:
+    """The ``cost_distributions`` of each group per period, from ``window_start``, of task end."""
+    start = from_epoch_millis(floor_millis(F.col("finish_ms"), period_ms))
+    return cost_distributions(task_ends.withColumn("window_start", start), [*by, "window_start"])
+
+
+def memory_pressure(task_ends: DataFrame, by: Sequence[str] = STAGE) -> DataFrame:
+    """Per group of tasks with metrics: what they spilled, their peak memory and their GC share."""
+    metrics = F.col("metrics")
+    spilled = (metrics.disk_spilled > 0) | (metrics.memory_spilled > 0)
+    return (
+        task_ends.where(metrics.isNotNull())
+        .groupBy(*by)
+        .agg(
+            F.count("*").alias("tasks"),
+            F.count_if(spilled).alias("spilling_tasks"),
+            sum_or_zero(metrics.disk_spilled).alias("disk_spilled"),
+            sum_or_zero(metrics.memory_spilled).alias("memory_spilled"),
+            F.max(metrics.peak_memory).alias("peak_memory"),
+            percent(sum_or_zero(metrics.gc_ms), F.sum(metrics.run_ms)).alias("gc_pct"),
+        )
+    )
+
+
 def io_totals(task_ends: DataFrame, by: Sequence[str] = EXECUTOR) -> DataFrame:
     """Records, bytes and serialization time per group, and how many tasks reported them."""
     return task_ends.groupBy(*by).agg(
@@ -134,3 +163,58 @@ def stragglers(task_ends: DataFrame, factor: int = 3) -> DataFrame:
             F.min_by("task_id", F.struct(-took, "task_id")).alias("slowest_task_id"),
         )
     )
+
+
+def host_failures(task_ends: DataFrame, factor: float = 2.0, min_z: float = 4.0) -> DataFrame:
+    """Each host's share of failed tasks against that of all other hosts.
+
+    A host is ``suspect`` if it fails more than ``factor`` times as often as the others and the
+    two-proportion ``z`` is at least ``min_z``, so that a few unlucky tasks accuse nobody.
+    """
+    hosts = checkpoint(
+        task_ends.where(F.col("host").isNotNull())
+        .groupBy("host")
+        .agg(F.count("*").alias("tasks"), F.count_if("failed").alias("failures"))
+    )
+    tasks, failures, whole = F.col("tasks"), F.col("failures"), F.col("whole")
+    cluster = hosts.agg(F.struct(F.sum(tasks).alias("tasks"), F.sum(failures).alias("failures")))
+    other_tasks = F.nullif(whole.tasks - tasks, F.lit(0))
+    own, others = failures / tasks, (whole.failures - failures) / other_tasks
+    pooled = whole.failures / whole.tasks
+    z = F.try_divide(own - others, F.sqrt(pooled * (1 - pooled) * (1 / tasks + 1 / other_tasks)))
+    return hosts.withColumn("whole", cluster.scalar()).select(
+        "host",
+        tasks,
+        failures,
+        own.alias("failure_share"),
+        others.alias("others_share"),
+        z.alias("z"),
+        F.coalesce((own > factor * others) & (z >= min_z), F.lit(False)).alias("suspect"),
+    )
+
+
+def concurrency(task_ends: DataFrame, by: Sequence[str] = APPLICATION) -> DataFrame:
+    """Per group: the ``tasks`` that took any time, their ``task_ms`` and the most running at once.
+
+    A task runs from its launch up to, but not including, its end, and counts once however often
+    it was reported.
+    """
+    runs = task_ends.where(task_duration() > 0).select(*by, "task_id", "launch_ms", "finish_ms")
+    edges = as_rows(
+        {"time_ms": F.col(edge), "step": F.lit(step)}
+        for edge, step in (("launch_ms", 1), ("finish_ms", -1))
+    )
+    is_launch, net = F.col("step") == 1, F.col("net")
+    steps = (
+        runs.distinct()
+        .select("*", edges)
+        .groupBy(*by, "time_ms")
+        .agg(
+            F.sum("step").alias("net"),
+            F.count_if(is_launch).alias("tasks"),
+            F.sum(F.when(is_launch, task_duration())).alias("task_ms"),
+        )
+        .withColumns({"low": net, "high": net})
+    )
+    walked = counter_range(steps, by, "time_ms", totals=["tasks", "task_ms"])
+    return walked.select(*by, "tasks", "task_ms", F.col("high").alias("peak_running"))

@@ -1,4 +1,4 @@
-"""Turn nested call scores into what other jobs need: metric records, features, a current table."""
+"""Turn nested call scores into what other jobs need: metric records and model features."""
 
 from collections.abc import Sequence
 
@@ -7,13 +7,10 @@ from pyspark.sql import functions as F
 
 from callgauge.functions.columns import as_rows, column
 from callgauge.functions.numbers import finite_or_null, is_finite
-from callgauge.functions.times import date_of_millis, from_epoch_millis, hour_of_millis
-from callgauge.operators.maintenance import latest_per_key, merge_into
+from callgauge.functions.times import from_epoch_millis, hour_of_millis
 from callgauge.operators.nested import expand_array
 from callgauge.operators.percentiles import exact_percentiles
-from callgauge.sources.deliveries import daily_deliveries
 from callgauge.sources.metric_files import METRIC_SCHEMA
-from callgauge.sources.versioned import VersionedTable
 
 NETWORK_MEASURES = ("jitter_ms", "loss_pct", "rtt_ms")
 QUALITY_MEASURES = (*NETWORK_MEASURES, "post_dial_ms")
@@ -64,23 +61,3 @@ def feature_table(
     )
     features = expand_array(flat, "tags", tags).drop("tags")
     return features.select(*(column(name) for name in features.columns if name != "score"), "score")
-
-
-def upsert_scores(scores: DataFrame, root: str) -> DataFrame:
-    """Merge ``scores``, one day of scoring at a time, into the current table under ``root``.
-
-    The table keeps each call's latest scoring (on ties the best score, then the latest start),
-    filed under the day of that scoring. A load therefore rewrites its own day and the few days
-    from which it takes rescored calls. Loads may come in any order and more than once.
-    """
-    table = VersionedTable(scores.sparkSession, root, ["scored_day"], gather=False)
-    dated = scores.withColumn("scored_day", date_of_millis(F.col("scored_ms")))
-    table.create(dated.schema)
-    with daily_deliveries(dated, F.col("scored_day")) as loads:
-        for _, load in loads.read_each():
-            merge_into(table, load, _current_scores, moving_key=["call_id"])
-    return table.read().drop("scored_day")
-
-
-def _current_scores(scores: DataFrame) -> DataFrame:
-    return latest_per_key(scores, ["call_id"], ["scored_ms", "score", "start_ms"])

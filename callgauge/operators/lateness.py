@@ -1,57 +1,93 @@
-"""Work out in batch which readings a watermark drops, from when each of them arrived."""
+"""Work out in batch which readings a watermark drops, from when each of them arrived.
+
+An arrival's horizon is the newest ``event_time`` of all earlier arrivals: what a stream that
+finishes each arrival before the next has seen by then. A reading is late if its window ends at or
+before that horizon less the watermark's delay.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callgauge.functions.columns import as_rows, sum_or_zero
 from callgauge.functions.numbers import percent
 from callgauge.functions.times import epoch_micros, minutes
 from callgauge.operators.lookup import Lookup
-from callgauge.operators.rollup import WATERMARK_MINUTES, WINDOW
+from callgauge.operators.rollup import SERIES, WATERMARK_MINUTES, WINDOW, aggregate_windows
 from callgauge.operators.running import with_earlier_max
-
-
-def with_horizon(readings: DataFrame, window: str = WINDOW) -> DataFrame:
-    """The readings that have a time, with their ``window_end`` and their ``horizon``.
-
-    The horizon is the newest ``event_time`` of all readings with an earlier ``arrived_at``: what a
-    stream that takes arrivals one by one has seen when the reading reaches it.
-    """
-    timed = readings.where(F.col("event_time").isNotNull())
-    arrivals = timed.groupBy("arrived_at").agg(F.max("event_time").alias("newest"))
-    horizons = with_earlier_max(
-        arrivals, [], epoch_micros(F.col("arrived_at")), F.col("newest"), "horizon"
-    )
-    windowed = timed.withColumn("window_end", F.window("event_time", window).end)
-    return Lookup(horizons.drop("newest"), ["arrived_at"]).attach_to(windowed)
+from callgauge.sources.scratch import checkpoint
 
 
 def late_readings(
     readings: DataFrame, window: str = WINDOW, delay_minutes: int = WATERMARK_MINUTES
 ) -> DataFrame:
-    """The readings whose window had closed when they arrived, with that ``watermark``."""
-    return (
-        with_horizon(readings, window)
-        .withColumn("watermark", F.col("horizon") - minutes(delay_minutes))
-        .where(F.col("window_end") <= F.col("watermark"))
-        .drop("horizon")
-    )
+    """The late readings, with their ``window_end`` and the ``watermark`` that it had to beat."""
+    watermark = (F.col("horizon") - minutes(delay_minutes)).alias("watermark")
+    watermarks = _horizons(readings, "event_time").select("arrived_at", watermark)
+    windowed = readings.withColumn("window_end", F.window("event_time", window).end)
+    judged = Lookup(watermarks, ["arrived_at"]).attach_to(windowed)
+    return judged.where(F.col("window_end") <= F.col("watermark"))
 
 
 def loss_by_delay(
     readings: DataFrame, delays_minutes: Sequence[int], by: Sequence[str], window: str = WINDOW
 ) -> DataFrame:
     """Per group and candidate watermark delay: ``row_count``, ``late_rows`` and ``loss_pct``."""
-
-    def outcome(delay: int) -> dict:
-        late = F.col("window_end") <= F.col("horizon") - minutes(delay)
-        return {
+    outcomes = as_rows(
+        {
             "delay_minutes": F.lit(delay),
-            "row_count": F.count("*"),
-            "late_rows": sum_or_zero(late.cast("int")),
+            "row_count": F.sum("total"),
+            "late_rows": sum_or_zero(F.when(_is_late(delay), F.col("total"))),
         }
-
-    losses = with_horizon(readings, window).groupBy(*by).agg(as_rows(map(outcome, delays_minutes)))
+        for delay in delays_minutes
+    )
+    losses = _parcels(readings, by, window).groupBy(*by).agg(outcomes)
     return losses.withColumn("loss_pct", percent("late_rows", "row_count"))
+
+
+def late_corrections(
+    readings: DataFrame,
+    keys: Sequence[str] = SERIES,
+    window: str = WINDOW,
+    delay_minutes: int = WATERMARK_MINUTES,
+) -> DataFrame:
+    """The windows with ``late_rows``: their true ``total`` and ``mean``, and the ``emitted_mean``.
+
+    ``emitted_mean`` covers the values that came in time, and is null if none did.
+    """
+    late = _is_late(delay_minutes)
+    in_time = (F.sum(F.when(~late, F.col(name))) for name in ("value_sum", "valued"))
+    return (
+        _parcels(readings, keys, window, value_sum=F.sum("value"), valued=F.count("value"))
+        .groupBy(*keys, "window_start")
+        .agg(
+            F.sum(F.when(late, F.col("total"))).alias("late_rows"),
+            F.sum("total").alias("total"),
+            F.try_divide(F.sum("value_sum"), F.sum("valued")).alias("mean"),
+            F.try_divide(*in_time).alias("emitted_mean"),
+        )
+        .where(F.col("late_rows") > 0)
+    )
+
+
+def _horizons(rows: DataFrame, time: str) -> DataFrame:
+    """The ``horizon`` of each ``arrived_at``; null until something with a time has arrived."""
+    arrivals = rows.groupBy("arrived_at").agg(F.max(time).alias("newest"))
+    order = epoch_micros(F.col("arrived_at"))
+    return with_earlier_max(arrivals, [], order, F.col("newest"), "horizon").drop("newest")
+
+
+def _parcels(readings: DataFrame, by: Sequence[str], window: str, **others: Column) -> DataFrame:
+    """One row, with its ``horizon``, for the readings of a group and window that arrived together.
+
+    They are all late or all in time, so the readings themselves need to be read only once.
+    """
+    aggregates = {"total": F.count("*"), "newest": F.max("event_time"), **others}
+    parcels = checkpoint(aggregate_windows(readings, aggregates, [*by, "arrived_at"], window))
+    return Lookup(_horizons(parcels, "newest"), ["arrived_at"]).attach_to(parcels)
+
+
+def _is_late(delay_minutes: int) -> Column:
+    closed = F.col("window_end") <= F.col("horizon") - minutes(delay_minutes)
+    return F.coalesce(closed, F.lit(False))

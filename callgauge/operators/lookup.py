@@ -8,9 +8,9 @@ from operator import add
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import BinaryType, StringType, StructField
 
-from callgauge.functions.columns import column
+from callgauge.functions.columns import NESTED_TYPES, column
 from callgauge.sources.scratch import checkpoint
 
 # Keys are hashed into this many slots to find the heavy ones without counting every key.
@@ -87,13 +87,14 @@ def _slot(keys: Sequence[str]) -> Column:
 
 
 def _split_count(splits: dict[int, int], keys: Sequence[str]) -> Column:
+    """The pieces of a row's slot. Passing the list as text saves a JVM call for every element."""
     per_slot = ",".join(str(splits.get(slot, 1)) for slot in range(_SLOTS))
     return F.split(F.lit(per_slot), ",").cast("array<int>")[_slot(keys)]
 
 
 def _bytes_of(field: StructField) -> Column:
     value = column(field.name)
-    if isinstance(field.dataType, ArrayType | MapType | StructType):
+    if isinstance(field.dataType, NESTED_TYPES):
         value = F.to_json(value)
     elif not isinstance(field.dataType, StringType | BinaryType):
         return F.lit(8)

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from callgauge.sources.versioned import Load, VersionedTable
@@ -11,11 +11,11 @@ from callgauge.sources.versioned import Load, VersionedTable
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The whole row with the greatest ``order`` columns per key; null is least, NaN greatest.
 
-    This is an aggregate, not a ranking window, so copies of a key are reduced before the shuffle.
+    Spark keeps only each task's best row of a key before the shuffle, so copies do not pile up.
     """
-    others = [name for name in rows.columns if name not in key]
-    winner = F.max_by(F.struct(*others), F.struct(*order)).alias("winner")
-    return rows.groupBy(*key).agg(winner).select(*key, "winner.*").select(*rows.columns)
+    ranking = Window.partitionBy(*key).orderBy(*map(F.desc_nulls_last, order))
+    ranked = rows.withColumn("_place", F.row_number().over(ranking))
+    return ranked.where(F.col("_place") == 1).drop("_place")
 
 
 def merge_into(

@@ -138,8 +138,12 @@ def expand_array(df: DataFrame, name: str, values: Iterable | None = None) -> Da
     if not isinstance(data_type, ArrayType):
         raise TypeError(f"{name} is {data_type.simpleString()}, not an array")
 
+    # Dropping null elements changes no flag, but it makes Spark compile the flags as many small
+    # methods. As a single one they are too long for the JVM to optimize, and ten times slower.
+    elements = F.array_compact(column(name))
+
     def flag_for(value: Any) -> Column:
-        held = F.array_contains(column(name), F.lit(value).cast(data_type.elementType))
+        held = F.array_contains(elements, F.lit(value).cast(data_type.elementType))
         return F.when(held, 1).otherwise(0)
 
     flags = flag_names(df, name, discover_values(df, name) if values is None else values)

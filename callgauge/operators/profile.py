@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, MapType, StringType, StructField
 
-from callgauge.functions.columns import as_rows, column, sum_or_zero
+from callgauge.functions.columns import NESTED_TYPES, as_rows, column, sum_or_zero
 
 # 2**14 registers give a distinct count a standard error of about 0.8%.
 HLL_PRECISION = 14
@@ -85,18 +85,10 @@ def approx_distinct_values(df: DataFrame, precision: int = HLL_PRECISION) -> Dat
 
     Each task passes on one small HyperLogLog sketch per column instead of the values.
     """
-
-    def estimate(field: StructField) -> Column:
-        value = column(field.name)
-        if isinstance(field.dataType, MapType):
-            value = F.sort_array(F.map_entries(value))
-        fingerprint = F.when(value.isNotNull(), F.xxhash64(value))
-        return F.hll_sketch_estimate(F.hll_sketch_agg(fingerprint, precision))
-
     rows = (
         {
             "name": F.lit(field.name),
-            "distinct_values": estimate(field),
+            "distinct_values": F.hll_sketch_estimate(F.hll_sketch_agg(_hash_of(field), precision)),
             "non_null": F.count(column(field.name)),
         }
         for field in df.schema
@@ -104,6 +96,16 @@ def approx_distinct_values(df: DataFrame, precision: int = HLL_PRECISION) -> Dat
     return df.agg(as_rows(rows))
 
 
+def _hash_of(field: StructField) -> Column:
+    value = column(field.name)
+    if isinstance(field.dataType, MapType):
+        value = F.sort_array(F.map_entries(value))
+    if isinstance(field.dataType, NESTED_TYPES):
+        # Spark's hashes skip nested nulls, so they would confuse (1, null) with (null, 1).
+        value = F.to_json(value)
+    return F.when(value.isNotNull(), F.xxhash64(value))
+
+
 def top_values(df: DataFrame, places: int = 10) -> DataFrame:
     """The most frequent non-missing values of each column, as text, ties in text order.
 

@@ -1,4 +1,4 @@
-"""Look along each series of rollup windows: changes, silences, anomalies and a smoothed level.
+"""Look along each series of rollup windows: changes, silences, anomalies and levels.
 
 All of these start from one row per series and window. The calendar, not the number of readings,
 therefore bounds what a task orders: 52,560 rows per series and year for ten-minute windows.
@@ -13,6 +13,7 @@ from callgauge.functions.numbers import is_finite
 from callgauge.functions.times import epoch_seconds
 from callgauge.operators.rollup import SERIES, WINDOW, aggregate_windows
 
+_HOURS_PER_DAY = 24
 _DAY_SECONDS = 86_400
 # Dividing by less than this would turn arithmetic noise into huge ratios and scores.
 _NEGLIGIBLE_MEAN = 1e-9
@@ -87,6 +88,31 @@ def anomalies(
     )
 
 
+def level_shifts(hourly_means: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per series, the hour at which its level moved most: ``mean_before``, ``mean_after``, ``shift``.
+
+    Both sides are a full day without a silent hour. That cancels the daily cycle, and dilutes a
+    short incident against a change that lasts.
+    """
+    along = Window.partitionBy(*keys).orderBy("_second")
+    before = along.rangeBetween(-_DAY_SECONDS, -1)
+    after = along.rangeBetween(0, _DAY_SECONDS - 1)
+    levels = {
+        name: F.when(F.count("*").over(day) == _HOURS_PER_DAY, F.avg("mean").over(day))
+        for name, day in (("mean_before", before), ("mean_after", after))
+    }
+    moment = F.struct(F.col("window_start").alias("hour_start"), *levels, "shift")
+    return (
+        hourly_means.withColumn("_second", epoch_seconds(F.col("window_start")))
+        .withColumns(levels)
+        .withColumn("shift", F.col("mean_after") - F.col("mean_before"))
+        .where(F.col("shift").isNotNull())
+        .groupBy(*keys)
+        .agg(F.min_by(moment, F.struct(-F.abs("shift"), "window_start")).alias("largest"))
+        .select(*keys, "largest.*")
+    )
+
+
 def smoothed_level(means: DataFrame, keys: Sequence[str] = SERIES, alpha: float = 0.3) -> DataFrame:
     """Add ``expected``, the previous window's level, and the exponentially smoothed ``level``.
 

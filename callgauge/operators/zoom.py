@@ -54,4 +54,4 @@ def zoom_in(
         if not finer or cells.table.where(crowded).isEmpty():
             return choose_within(inside.withColumn("_piece", F.col("_value")))
         resolution, *finer = finer
-        chosen = choose_within(inside.withColumn("_piece", cell(resolution)))
+        chosen = choose_within(inside.withColumn("_piece", cell(resolution))).drop("_cell")

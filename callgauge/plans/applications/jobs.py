@@ -7,46 +7,125 @@ from callgauge.sources.tables import read_table
 
 
 def task_metric_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distributions of task duration and seven task costs per application and executor."""
+    """The distributions of task duration and seven task costs per application and executor.
+
+    Each ``measure`` gets its exact count, extremes and total, and p50, p95 and p99 within 1% in
+    rank. They show whether an executor is slow throughout or only in its tail.
+    """
     return tasks.cost_distributions(read_table(spark, data_dir, "task_ends"))
 
 
 def task_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Completed and failed tasks per application and executor."""
+    """Completed and failed tasks per application and executor.
+
+    The ``failed`` flag alone decides, so killed and resubmitted tasks count as completed. Every
+    reported end counts, as it would in a live counter.
+    """
     return tasks.outcome_counts(read_table(spark, data_dir, "task_ends"))
 
 
 def task_end_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Why each application's tasks ended, and the time that each reason cost."""
+    """Why each application's tasks ended, and the time that each reason cost.
+
+    The numbers of executors and stages tell a fault that is local from one that is everywhere.
+    """
     return tasks.end_reasons(read_table(spark, data_dir, "task_ends"))
 
 
 def task_io_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records, bytes and serialization time per application and executor."""
+    """Records, bytes and serialization time per application and executor.
+
+    ``measured_tasks`` says how many of the ``tasks`` stand behind the sums: lost tasks report no
+    metrics. Uneven totals within an application point to uneven input.
+    """
     return tasks.io_totals(read_table(spark, data_dir, "task_ends"))
 
 
 def task_failure_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Task failures of all applications, grouped into recurring errors."""
+    """Task failures of all applications, grouped into recurring errors.
+
+    Errors recur with other ids, sizes and ports, so they are grouped by their first line with the
+    digits masked. Each group shows how far it reached and when it was first and last seen.
+    """
     return tasks.failure_signatures(read_table(spark, data_dir, "task_ends"))
 
 
 def stage_stragglers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stage's slowest tasks against its median task, to find skewed stages."""
+    """Each stage's slowest tasks against its median task, to find skewed stages.
+
+    A straggler is a successful task that took more than three times the exact median of its stage
+    attempt.
+    """
     return tasks.stragglers(read_table(spark, data_dir, "task_ends"))
 
 
 def executor_count_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The least, greatest and final number of live executors of each application."""
+    """The least, greatest and final number of live executors of each application.
+
+    The range shows how far dynamic allocation swung; a count below 0 means that additions went
+    unreported.
+    """
     return executors.live_executor_range(read_table(spark, data_dir, "executor_changes"))
 
 
 def executor_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The task time that each executor delivered, against the core time that it held."""
+    """The task time that each executor delivered, against the core time that it held.
+
+    A low ``utilization`` is capacity that was paid for and left idle.
+    """
     changes = read_table(spark, data_dir, "executor_changes")
     return executors.utilization(changes, read_table(spark, data_dir, "task_ends"))
 
 
 def sql_execution_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distribution of SQL execution times per application."""
+    """The distribution of SQL execution times per application.
+
+    Times are exact and cover the finished executions. Those without an end, and those whose end has
+    no start before it, are counted apart, so that lost events cannot distort the times.
+    """
     return executions.execution_times(read_table(spark, data_dir, "sql_events"))
+
+
+def task_metric_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distributions of task duration and costs per application and ten minutes.
+
+    This is the time series that a dashboard plots: it shows when a long-running application began
+    to spill or to slow down, which its overall distribution hides.
+    """
+    return tasks.cost_timeline(read_table(spark, data_dir, "task_ends"))
+
+
+def task_concurrency_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most tasks that each application ran at once.
+
+    No number of cores above ``peak_running`` would have been used, so it bounds what the
+    application should ask for.
+    """
+    return tasks.concurrency(read_table(spark, data_dir, "task_ends"))
+
+
+def stage_memory_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spills, peak memory and garbage collection per stage attempt.
+
+    ``gc_pct`` is the share of run time spent collecting garbage. Where most tasks spill, the stage
+    needs more partitions; where only a few do, it is skewed.
+    """
+    return tasks.memory_pressure(read_table(spark, data_dir, "task_ends"))
+
+
+def host_failure_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each host's share of failed tasks against the rest of the cluster.
+
+    ``suspect`` marks the machines worth draining: those that fail over twice as often as the
+    others, by more than chance explains.
+    """
+    return tasks.host_failures(read_table(spark, data_dir, "task_ends"))
+
+
+def executor_loss_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why executors were removed, and how much work each cause destroyed.
+
+    It separates harmless removals, such as idling, from those that force tasks to run again.
+    """
+    changes = read_table(spark, data_dir, "executor_changes")
+    return executors.loss_causes(changes, read_table(spark, data_dir, "task_ends"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from callgauge.functions.numbers import finite_or_null
 from callgauge.functions.times import date_of_millis
 from callgauge.operators import calls, sketches
+from callgauge.operators.current_scores import CurrentScores
 from callgauge.sources.day_folders import DAY_FOLDERS, read_days, store_by_day
 from callgauge.sources.scratch import output_folder
 from callgauge.sources.tables import read_table, write_table
@@ -23,9 +24,15 @@ def call_scores_day_scan(
     output_dir: str | None = None,
     days: Sequence[date] = CHOSEN_DAYS,
 ) -> DataFrame:
-    """Store all calls by the day they started, then summarize chosen days from their folders."""
+    """Store all calls by the day they started, then summarize chosen days from their folders.
+
+    Every row is written whole to ``year=/month=/day=`` folders in UTC, and a rerun replaces its
+    days. The summary counts rows and calls and averages the finite scores per day and country;
+    other days' folders are not even listed.
+    """
     root = output_folder(spark, output_dir, "calls-by-day")
-    store_by_day(read_table(spark, data_dir, "call_scores"), date_of_millis(F.col("start_ms")), root)
+    scores = read_table(spark, data_dir, "call_scores")
+    store_by_day(scores, date_of_millis(F.col("start_ms")), root)
     return (
         read_days(spark, root, days)
         .groupBy(*DAY_FOLDERS, "country_code")
@@ -51,16 +58,25 @@ def call_scores_to_metrics(
 def call_scores_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep a table with each call's latest scoring, merging the scores in day by day."""
-    root = output_folder(spark, output_dir, "current-calls")
-    current = calls.upsert_scores(read_table(spark, data_dir, "call_scores"), root)
-    return current.select("call_id", "scored_ms", "score", "start_ms")
+    """Keep a table with each call's latest scoring, merging the scores in day by day.
+
+    A call that is scored again would otherwise count twice in every report. The winning row
+    replaces the stored one whole, and each day is one commit, so an interrupted run can simply be
+    repeated.
+    """
+    current = CurrentScores(spark, output_folder(spark, output_dir, "current-calls"))
+    current.upsert(read_table(spark, data_dir, "call_scores"))
+    return current.read().select("call_id", "scored_ms", "score", "start_ms")
 
 
 def call_feature_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the calls as a flat table without holes, ready for modelling."""
+    """Write the calls as a flat table without holes, ready for modelling.
+
+    Each scoring gets its UTC hour, its network measures and a flag per problem tag. A missing
+    measure takes the table's exact median, and ``filled`` counts how many did.
+    """
     features = calls.feature_table(read_table(spark, data_dir, "call_scores"))
     return write_table(features, output_folder(spark, output_dir, "call-features"))
 
@@ -68,7 +84,11 @@ def call_feature_table(
 def stored_distinct_accounts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store a sketch of each country's accounts per day, and count three-day spans from those."""
+    """Store a sketch of each country's accounts per day, and count three-day spans from those.
+
+    Daily distinct counts cannot be added up, but their sketches can be merged, so a span needs no
+    second look at the calls. A sketch takes at most 16 kB and errs by about 1%.
+    """
     scores = read_table(spark, data_dir, "call_scores")
     dated = scores.withColumn("scored_day", date_of_millis(F.col("scored_ms")))
     table = VersionedTable(spark, output_folder(spark, output_dir, "accounts"), ["scored_day"])

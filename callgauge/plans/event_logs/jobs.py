@@ -1,18 +1,29 @@
 """From the raw event logs of many applications to typed tables and overviews."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from callgauge.monitoring import feeds, reports
+from callgauge.session import run_together
 from callgauge.sources.event_logs import may_belong_to, staged_events
 from callgauge.sources.scratch import checkpoint, output_folder
-from callgauge.sources.tables import read_table
+from callgauge.sources.tables import read_table, table_path
 from callgauge.sources.versioned import VersionedTable
+from callgauge.streaming.replay import catch_up
+from callgauge.streaming.settings import StreamSettings
+from callgauge.streaming.upserts import LogCounterStream
 
 
 def event_log_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the logs as typed monitoring tables, quarantine broken lines, account for each line."""
+    """Store the logs as typed monitoring tables, quarantine broken lines, account for each line.
+
+    ``output_dir`` becomes a folder of tables on which every application and stream-health job
+    runs. The result counts the lines per log and ``event_kind``, which is null for quarantined
+    lines, so it adds up to the input. A rerun replaces what the run before it stored.
+    """
     root = output_folder(spark, output_dir, "monitoring-feeds")
     with staged_events(read_table(spark, data_dir, "event_log_lines")) as events:
         return checkpoint(feeds.store_feeds(events, root))
@@ -21,17 +32,43 @@ def event_log_ingest(
 def application_monitor_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store task distributions and outcomes per executor, and summarize each application."""
+    """Store task distributions and outcomes per executor, and summarize each application.
+
+    Every log gets a row, even one without a valid line: its completed and failed tasks, what they
+    cost, the most executors it held at once, and the time of its finished SQL executions.
+    """
     root = output_folder(spark, output_dir, "application-monitor")
     with staged_events(read_table(spark, data_dir, "event_log_lines")) as events:
-        for name, rows in reports.executor_tables(events).items():
-            VersionedTable(spark, f"{root}/{name}").replace(rows)
-        return checkpoint(reports.application_report(events))
+        summarize = partial(checkpoint, reports.application_report(events))
+        writes = [
+            partial(VersionedTable(spark, f"{root}/{name}").replace, rows)
+            for name, rows in reports.executor_tables(events).items()
+        ]
+        report, *_ = run_together(spark, [summarize, *writes])
+    return report
 
 
 def stream_monitor_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarize each streaming query in the logs: batches, rows, rates, starts and failures."""
+    """Summarize each streaming query in the logs: batches, rows, rates, starts and failures.
+
+    A query keeps its id across restarts, so many starts or failures in one row mark an unstable
+    stream. Lines that cannot concern a stream are not parsed.
+    """
     lines = read_table(spark, data_dir, "event_log_lines")
     relevant = may_belong_to(["applications", "stream_progress", "stream_lifecycle"])
     with staged_events(lines.where(relevant)) as events:
         return checkpoint(reports.stream_report(events))
+
+
+def event_log_stream_counters(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Follow raw log lines as they land and keep hourly task counters per log and executor.
+
+    This is the live side of the application monitor: a later run with the same ``output_dir``
+    reads only the files that are new and adds them to the stored counters.
+    """
+    work_dir = output_folder(spark, output_dir, "log-counters")
+    lines = table_path(data_dir, "event_log_lines")
+    settings = StreamSettings.single_delivery(lines, work_dir, "log-counters")
+    return catch_up(LogCounterStream(spark, settings))

@@ -22,7 +22,11 @@ TRAINING_ENDS = datetime(2019, 1, 4, tzinfo=UTC)
 
 
 def call_quality_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn four typical network conditions and assign every measurable call to one."""
+    """Learn four typical network conditions and assign every measurable call to one.
+
+    Calls are compared by the standardized logarithms of jitter, loss and round trip, so all three
+    must be finite and not negative. ``cluster`` runs from 0, the mildest conditions, to 3.
+    """
     measures = (F.col("quality")[name].cast("double").alias(name) for name in NETWORK_MEASURES)
     scores = read_table(spark, data_dir, "call_scores").select("call_id", "scored_ms", *measures)
     calls = measurable(scores, NETWORK_MEASURES)
@@ -32,7 +36,11 @@ def call_quality_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def call_score_regression(
     spark: SparkSession, data_dir: str, training_ends: datetime = TRAINING_ENDS
 ) -> DataFrame:
-    """Learn a call's score from its measures and tags, and estimate it for the later calls."""
+    """Learn a call's score from its measures and tags, and estimate it for the later calls.
+
+    ``predicted`` gives a score to calls that nobody rated. All that the model knows, its fill
+    values and vocabulary included, comes from calls scored before ``training_ends``.
+    """
     scores = read_table(spark, data_dir, "call_scores")
     is_training = F.col("scored_ms") < millis_of(training_ends)
     model = call_outcomes.train_score_model(scores.where(is_training))
@@ -46,7 +54,11 @@ def call_complaint_stream_scoring(
     output_dir: str | None = None,
     training_ends: datetime = TRAINING_ENDS,
 ) -> DataFrame:
-    """Train and save a complaint model, then score the later calls with it as they stream in."""
+    """Train and save a complaint model, then score the later calls with it as they stream in.
+
+    ``probability`` lets support reach out before the caller does. A later run with the same
+    ``output_dir`` loads the saved model and scores only the files that are new.
+    """
     work_dir = output_folder(spark, output_dir, "complaint-scoring")
     scores = read_table(spark, data_dir, "call_scores")
     is_training = F.col("scored_ms") < millis_of(training_ends)
@@ -67,6 +79,10 @@ def call_complaint_stream_scoring(
 def metric_next_hour_forecast(
     spark: SparkSession, data_dir: str, training_ends: datetime = TRAINING_ENDS
 ) -> DataFrame:
-    """Learn each metric's daily cycle and forecast its later hours, each one hour ahead."""
+    """Learn each metric's daily cycle and forecast its later hours, each one hour ahead.
+
+    A ``forecast`` uses only the time of day and earlier hours. It stands beside the ``actual`` mean
+    and the training average, the ``baseline`` that it has to beat.
+    """
     hourly = window_means(read_table(spark, data_dir, "call_metrics"), ["metric"], "1 hour")
     return next_hour_forecasts(hourly, ["metric"], F.col("window_start") < utc_time(training_ends))

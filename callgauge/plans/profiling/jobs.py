@@ -40,54 +40,88 @@ def _flat_books(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def call_scores_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count distinct and missing values in every column and nested field of the call scores."""
+    """Count distinct and missing values in every column and nested field of the call scores.
+
+    This is the first look at a table: it reveals keys, categories and fields too sparse to use. The
+    columns come from the schema, and nothing is filled before it is counted.
+    """
     return profile.column_profile(_flat_calls(spark, data_dir))
 
 
 def distinct_column_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count exactly the distinct values in every column of the flattened books."""
+    """Count exactly the distinct values in every column of the flattened books.
+
+    Filled defaults count as values, and the ``author`` struct is also counted as a whole.
+    """
     return profile.distinct_values(_flat_books(spark, data_dir))
 
 
 def missing_column_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count nulls and empty strings in every column of the flattened books."""
+    """Count nulls and empty strings in every column of the flattened books.
+
+    Text that was filled with the empty string is still missing; an age filled with 0 is not.
+    """
     return profile.missing_values(_flat_books(spark, data_dir)).drop("row_count")
 
 
 def approx_distinct_column_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distinct values in every column of the readings, without shuffling them."""
+    """Estimate the distinct values in every column of the readings, without shuffling them.
+
+    Use it where exact counts cost too much: an estimate errs by about 1%, and ``non_null`` is
+    exact.
+    """
     return profile.approx_distinct_values(read_table(spark, data_dir, "call_metrics"))
 
 
 def score_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The approximate quartiles of the calls' scores."""
+    """The approximate quartiles of the calls' scores.
+
+    The rows are labelled p25, p50 and p75. Null and NaN scores are ignored.
+    """
     return percentiles(read_table(spark, data_dir, "call_scores"), "score").drop("samples")
 
 
 def call_profile_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each column's missing share day by day, to catch a field that stops arriving."""
+    """Follow each column's missing share day by day, to catch a field that stops arriving.
+
+    A column has ``drifted`` if its share moved by more than a tenth since the calendar day before.
+    """
     calls = _flat_calls(spark, data_dir)
     dated = calls.withColumn("scored_day", date_of_millis(F.col("scored_ms")))
     return missing_share_drift(dated, "scored_day")
 
 
 def call_numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, extremes, mean, spread and quartiles of every numeric call measure."""
+    """Count, extremes, mean, spread and quartiles of every numeric call measure.
+
+    Only finite values count. The quartiles are within 0.1% in rank and everything else is exact.
+    """
     calls = _flat_calls(spark, data_dir)
     return statistics.numeric_summary(calls.select(*CALL_MEASURES, *PACKET_COUNTS))
 
 
 def call_column_top_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most frequent values of each categorical column, to reveal skew and dirt."""
+    """The ten most frequent values of each categorical column, to reveal skew and dirt.
+
+    Text is taken as it is, so variants in case or padding show up as values of their own. ``share``
+    is measured against the column's non-missing rows.
+    """
     return profile.top_values(_flat_calls(spark, data_dir).select(*CALL_CATEGORIES))
 
 
 def call_measure_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlate the call measures with each other and with the score."""
+    """Correlate the call measures with each other and with the score.
+
+    Each pair uses every row on which both are finite. The result shows which measures drive the
+    score and which merely repeat each other.
+    """
     return statistics.correlations(_flat_calls(spark, data_dir).select(*CALL_MEASURES))
 
 
 def call_tag_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare, for every tag, the mean score of the calls with it and without it."""
+    """Compare, for every tag, the mean score of the calls with it and without it.
+
+    The gap between the two means ranks problems by how much callers mind them.
+    """
     scores = read_table(spark, data_dir, "call_scores")
     return statistics.element_impact(scores, "tags", "score").withColumnRenamed("element", "tag")

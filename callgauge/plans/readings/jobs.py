@@ -22,36 +22,58 @@ def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def metric_exact_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact percentiles of every metric, for reports that allow no error."""
+    """Exact percentiles of every metric, for reports that allow no error.
+
+    Percentile p is the value at rank ``ceil(p * n)`` among those that are neither null nor NaN.
+    """
     readings = _readings(spark, data_dir)
     return percentiles(readings, "value", REPORT_PROBABILITIES, relative_error=0, by=["metric"])
 
 
 def metric_tail_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Percentiles out to p99.9 per metric and country, in one pass and within 0.01% in rank."""
+    """Percentiles out to p99.9 per metric and country, in one pass and within 0.01% in rank.
+
+    Service levels are set on the tails, where a coarse sketch would answer with the maximum.
+    """
     readings = _readings(spark, data_dir)
     return percentiles(readings, "value", TAIL_PROBABILITIES, relative_error=0.0001, by=SERIES)
 
 
 def metric_outlier_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings far outside the quartiles of their metric and country."""
+    """The readings far outside the quartiles of their metric and country.
+
+    The fences lie three interquartile ranges beyond the exact quartiles, which outliers cannot
+    move. Series with fewer than ten finite values are not judged.
+    """
     return outliers.outside_fences(_readings(spark, data_dir).select(*READING))
 
 
 def metric_clipped_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The normal level of each metric and country, with outliers repeatedly set aside."""
+    """The normal level of each metric and country, with outliers repeatedly set aside.
+
+    Up to five times, values more than three standard deviations from the mean are removed, so that
+    incidents do not raise the level that they are to be measured against.
+    """
     return outliers.clipped_baseline(_readings(spark, data_dir))
 
 
 def metric_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each metric's distribution of values moved from one day to the next."""
+    """How far each metric's distribution of values moved from one day to the next.
+
+    The exact Kolmogorov-Smirnov ``distance``, from 0 to 1, also catches changes of shape that leave
+    the mean where it was.
+    """
     return distribution_drift(_readings(spark, data_dir), ["metric"])
 
 
 def stored_percentile_summaries(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store a sketch of each metric's values per day, and read three-day percentiles from those."""
+    """Store a sketch of each metric's values per day, and read three-day percentiles from those.
+
+    Daily percentiles cannot be combined, but their sketches can, so a span needs no second look at
+    the readings. Counts and extremes are exact; p50 and p95 are within about 0.3% in rank.
+    """
     dated = _readings(spark, data_dir).withColumn("event_day", F.to_date("event_time"))
     dated = dated.where(F.col("event_time").isNotNull())
     table = VersionedTable(spark, output_folder(spark, output_dir, "values"), ["event_day"])
@@ -60,10 +82,17 @@ def stored_percentile_summaries(
 
 
 def late_metric_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings that the rollup stream drops as late when it takes arrivals one by one."""
+    """The readings that the rollup stream drops as late when it takes arrivals one by one.
+
+    The stream only counts what it drops. This finds the rows themselves, so that they can be
+    inspected or sent again.
+    """
     return lateness.late_readings(_readings(spark, data_dir).select(*READING, "arrived_at"))
 
 
 def watermark_delay_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many readings of each metric several watermark delays would lose, to choose one."""
+    """How many readings of each metric several watermark delays would lose, to choose one.
+
+    A longer delay loses less, but holds every window back for that long.
+    """
     return lateness.loss_by_delay(_readings(spark, data_dir), CANDIDATE_DELAYS_MINUTES, ["metric"])

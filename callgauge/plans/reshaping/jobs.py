@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callgauge.functions.times import from_epoch_millis
+from callgauge.operators.calls import PROBLEM_TAGS
 from callgauge.operators.nested import (
     discover_values,
     expand_array,
@@ -20,24 +21,37 @@ WATCHED_SIP_CODES = (200, 408, 486, 503)
 
 
 def flatten_book_authors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every book with its author's fields as flat columns, nulls replaced by defaults."""
+    """Every book with its author's fields as flat columns, nulls replaced by defaults.
+
+    The struct is kept beside its fields, which become empty text or 0 where they are null.
+    """
     return flatten_struct(read_table(spark, data_dir, "library_books"), "author")
 
 
 def library_stock_by_author(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the flat books as the SQL view ``library`` and count the books per author."""
+    """Publish the flat books as the SQL view ``library`` and count the books per author.
+
+    Books whose author has no id share the empty ``author_uuid``, so the stock adds up to the table.
+    """
     flatten_book_authors(spark, data_dir).createOrReplaceTempView("library")
     return spark.sql("SELECT count(*) AS stock, author_uuid FROM library GROUP BY ALL")
 
 
 def flatten_call_scores_deep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every leaf of each call's quality and client, filled with its type's default."""
+    """Every leaf of each call's quality and client, filled with its type's default.
+
+    A leaf is named by its path, like ``client_sdk_major``, and keeps its type. Dates have no
+    default and stay null.
+    """
     scores = read_table(spark, data_dir, "call_scores")
     return flatten(scores.select("call_id", "scored_ms", "quality", "client"))
 
 
 def flatten_custom_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every leaf of each call's client, with unknown names and versions marked as such."""
+    """Every leaf of each call's client, with unknown names and versions marked as such.
+
+    The given fills replace the defaults at every depth, so leaves of other types stay null.
+    """
     scores = read_table(spark, data_dir, "call_scores")
     fills = {"string": "unknown", "smallint": -1}
     return flatten(scores.select("call_id", "scored_ms", "client"), fills)
@@ -46,16 +60,35 @@ def flatten_custom_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 def expand_tags_discovered(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the user profiles with a 0/1 column per tag found, and count each column's flags."""
+    """Write the user profiles with a 0/1 column per tag found, and count each column's flags.
+
+    The columns depend on the data, so the result describes them: one row per ``tag`` with its
+    ``column_name``. Tags that differ only in case keep separate, numbered columns.
+    """
     profiles = read_table(spark, data_dir, "user_profiles")
     tags = discover_values(profiles, "tags")
     folder = output_folder(spark, output_dir, "tag-flags")
     written = write_table(expand_array(profiles, "tags", tags), folder)
-    return flag_counts(written, flag_names(profiles, "tags", tags)).withColumnRenamed("value", "tag")
+    flags = flag_names(profiles, "tags", tags)
+    return flag_counts(written, flags).withColumnRenamed("value", "tag")
+
+
+def expand_tags_given(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every scored call with a 0/1 column for each of the known problem tags.
+
+    Naming the values saves the pass that discovers them and keeps the columns the same from run to
+    run, as a trained model needs.
+    """
+    scores = read_table(spark, data_dir, "call_scores").select("call_id", "scored_ms", "tags")
+    return expand_array(scores, "tags", PROBLEM_TAGS).drop("tags")
 
 
 def sip_code_counts_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, per carrier, the scored calls that met each watched signalling response."""
+    """Count, per carrier, the scored calls that met each watched signalling response.
+
+    A response counts once per row, however often the call met it, so carriers can be compared by
+    their shares of timeouts and refusals.
+    """
     scores = read_table(spark, data_dir, "call_scores")
     flags = flag_names(scores, "sip_codes", WATCHED_SIP_CODES)
     return (

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callgauge.operators import rollup, rollup_store, series
+from callgauge.operators import lateness, rollup, rollup_store, series
 from callgauge.operators.lookup import join_per_key
 from callgauge.operators.maintenance import compact, file_counts
 from callgauge.sources.metric_files import ROLLUP_FOLDERS
@@ -18,7 +18,11 @@ def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def metric_rollup_backfill(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Rebuild the stored rollups from the readings, including those the stream found late."""
+    """Rebuild the stored rollups from the readings, including those the stream found late.
+
+    The table has the stream's columns and folders. Each day that the readings cover is replaced
+    whole, in one commit, and other days are left as they are.
+    """
     table = rollup_store.rollup_table(spark, output_folder(spark, output_dir, "rollups"))
     rollup_store.backfill(_readings(spark, data_dir), table)
     return table.read().drop(*ROLLUP_FOLDERS)
@@ -27,7 +31,11 @@ def metric_rollup_backfill(
 def rollup_late_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge each day's delivery into a rollup table, so late readings correct old windows."""
+    """Merge each day's delivery into a rollup table, so late readings correct old windows.
+
+    Unlike the stream, this drops nothing. The table remembers the days it has taken, so a repeated
+    or resumed run counts nothing twice.
+    """
     root = output_folder(spark, output_dir, "merged-rollups")
     return rollup_store.merge_deliveries(_readings(spark, data_dir), root)
 
@@ -35,7 +43,11 @@ def rollup_late_merge(
 def rollup_compaction(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Append each day's rollups to a store, compact it, and report rows and files per folder."""
+    """Append each day's rollups to a store, compact it, and report rows and files per folder.
+
+    Late readings add a small file to old folders with every delivery, and reading slows down with
+    the number of files. The rewrite takes effect in one commit and changes no row.
+    """
     table = rollup_store.rollup_table(spark, output_folder(spark, output_dir, "appended-rollups"))
     rollup_store.append_deliveries(_readings(spark, data_dir), table)
     folder = ["window_date", "metric"]
@@ -51,25 +63,60 @@ def rollup_compaction(
 
 
 def rollup_hour_day_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll ten-minute windows up to hours and days, with true means and means of means."""
+    """Roll ten-minute windows up to hours and days, with true means and means of means.
+
+    ``mean`` weighs every reading equally and ``mean_of_means`` every window; they part where
+    traffic is uneven.
+    """
     return rollup.hour_and_day_tiers(rollup.partial_rollup(_readings(spark, data_dir)))
 
 
 def rollup_window_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each window's mean with the previous window and with a day earlier."""
+    """Compare each window's mean with the previous window and with a day earlier.
+
+    The first comparison shows sudden steps, and the second is free of the daily cycle. Only finite
+    values count.
+    """
     return series.window_changes(series.window_means(_readings(spark, data_dir)))
 
 
 def rollup_silent_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches of an hour or more in which a country reported nothing for a metric."""
+    """The stretches of an hour or more in which a country reported nothing for a metric.
+
+    A broken reporter produces no bad values, only none, which no check on values can notice.
+    """
     return series.silent_gaps(rollup.metric_rollup(_readings(spark, data_dir)))
 
 
 def rollup_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The windows whose mean departs sharply from the recent history of their series."""
+    """The windows whose mean departs sharply from the recent history of their series.
+
+    Sharply means by more than three standard deviations of the 36 windows before, of which there
+    must be at least six.
+    """
     return series.anomalies(series.window_means(_readings(spark, data_dir)))
 
 
 def rollup_smoothed_level(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each series' exponentially smoothed level, which is what its next window should show."""
+    """Each series' exponentially smoothed level, which is what its next window should show.
+
+    A window's mean makes up 30% of the new level. Windows without readings are skipped.
+    """
     return series.smoothed_level(series.window_means(_readings(spark, data_dir)))
+
+
+def rollup_late_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The windows that the stream emits short because readings came late, and the true figures.
+
+    It shows whether lateness changes the picture enough to be worth a backfill, and of which days.
+    """
+    return lateness.late_corrections(_readings(spark, data_dir))
+
+
+def metric_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hour at which each metric's level changed most from one day to the next.
+
+    It dates a lasting change, such as a new route, to which the anomaly baseline soon adapts.
+    """
+    hourly = series.window_means(_readings(spark, data_dir), ["metric"], "1 hour")
+    return series.level_shifts(hourly, ["metric"])

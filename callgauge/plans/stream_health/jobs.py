@@ -11,36 +11,59 @@ def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_progress_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distributions of each stream's input and processing rates."""
+    """The distributions of each stream's input and processing rates.
+
+    Rates are rounded to whole rows per second, and those that are not finite count as 0. A stream
+    whose input rate tops its processing rate is falling behind.
+    """
     return progress.rate_distributions(_reports(spark, data_dir))
 
 
 def stream_source_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each batch's offsets and rows per source, showing where the chain of offsets breaks."""
+    """Each batch's offsets and rows per source, showing where the chain of offsets breaks.
+
+    A batch that starts where no earlier one ended points to lost reports or skipped data.
+    """
     return progress.source_offsets(_reports(spark, data_dir))
 
 
 def stream_event_time_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each batch's data and watermark trail the clock."""
+    """How far each batch's data and watermark trail the clock.
+
+    ``data_lag_ms`` is how stale the input is, and ``watermark_lag_ms`` how stale the output must
+    be.
+    """
     return progress.event_time_lag(_reports(spark, data_dir))
 
 
 def stream_watermark_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of each stream's input that its watermark dropped."""
+    """The share of each stream's input that its watermark dropped.
+
+    A batch that was replayed after a restart counts once. A high share calls for a longer delay.
+    """
     return progress.watermark_loss(_reports(spark, data_dir))
 
 
 def stream_state_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each query's state size across restarts, to find state that keeps growing."""
+    """Each query's state size across restarts, to find state that keeps growing.
+
+    Under a working watermark, ``growth_per_batch`` stays near 0.
+    """
     return progress.state_growth(_reports(spark, data_dir))
 
 
 def stream_trigger_overruns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each stream's batch time goes, and how often a batch outlasts five minutes."""
+    """Where each stream's batch time goes, and how often a batch outlasts five minutes.
+
+    A batch that outlasts its trigger delays the next, and ``overrun_ms`` adds up that delay.
+    """
     return progress.trigger_overruns(_reports(spark, data_dir))
 
 
 def stream_query_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every failed run with its error, its last batch and the time until it restarted."""
+    """Every failed run with its error, its last batch and the time until it restarted.
+
+    A null ``restarted_ms`` marks a stream that never came back.
+    """
     lifecycle = read_table(spark, data_dir, "stream_lifecycle")
     return failures.failed_runs(lifecycle, _reports(spark, data_dir))

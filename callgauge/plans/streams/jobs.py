@@ -12,8 +12,8 @@ from callgauge.functions.numbers import is_finite
 from callgauge.functions.times import utc_time
 from callgauge.monitoring import feeds
 from callgauge.operators.rollup import SERIES
-from callgauge.sources.event_logs import read_log_lines, staged_events
-from callgauge.sources.scratch import checkpoint, output_folder
+from callgauge.sources.event_logs import parse_events, read_log_lines
+from callgauge.sources.scratch import output_folder
 from callgauge.sources.tables import read_table, table_path
 from callgauge.sources.versioned import VersionedTable
 from callgauge.streaming import watch
@@ -23,7 +23,7 @@ from callgauge.streaming.journal import StreamJournal
 from callgauge.streaming.replay import catch_up, daily_replay
 from callgauge.streaming.rollups import delivery_progress, observe_delivery, rollup_stream
 from callgauge.streaming.settings import RollupSettings
-from callgauge.streaming.upserts import ExecutionStream, HostCounterStream
+from callgauge.streaming.upserts import ExecutionStream, TaskCounterStream
 
 ALERTS_FROM = datetime(2019, 1, 2, tzinfo=UTC)
 BAD_PACKET_LOSS_PCT = 3
@@ -40,13 +40,19 @@ def _whole_table(
     **rollup_shape,
 ) -> RollupSettings:
     work_dir = output_folder(spark, output_dir, name)
-    return RollupSettings.single_delivery(table_path(data_dir, table), work_dir, name, **rollup_shape)
+    files = table_path(data_dir, table)
+    return RollupSettings.single_delivery(files, work_dir, name, **rollup_shape)
 
 
 def metric_rollup_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Stream the readings into ten-minute rollups per metric and country: the main job."""
+    """Stream the readings into ten-minute rollups per metric and country: the main job.
+
+    All files that have landed are taken as one batch. Each window is appended once, to folders by
+    date and metric, when the newest reading is 30 minutes past its end. A rerun in the same
+    ``output_dir`` takes only new files. ``callgauge stream`` runs the same stream as a service.
+    """
     settings = _whole_table(spark, data_dir, output_dir, "metric-rollups")
     return catch_up(rollup_stream(spark, settings))
 
@@ -54,21 +60,30 @@ def metric_rollup_stream(
 def metric_stream_progress(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Replay the rollup stream under a journal and report what it saw in each delivery."""
+    """Replay the rollup stream under a journal and report what it saw in each delivery.
+
+    The rows, event times, watermark and rate come from the stream's own progress reports. The
+    journal under ``output_dir`` also keeps each batch's offsets and durations, and every start and
+    termination, under the names of the application and the stream.
+    """
     work_dir = output_folder(spark, output_dir, "monitored-rollups")
     table = read_table(spark, data_dir, "call_metrics").select(*ROLLUP_INPUT)
     with daily_replay(table, work_dir, "monitored-rollups") as replay:
         readings = observe_delivery(read_metrics(spark, replay.settings, for_watermark=True))
-        with StreamJournal(spark, f"{work_dir}/journal", replay.settings.name) as journal:
+        with StreamJournal(spark, f"{work_dir}/journal", replay.settings.name):
             replay.through(rollup_stream(spark, replay.settings, readings))
-    with staged_events(read_log_lines(spark, journal.folder)) as events:
-        return checkpoint(delivery_progress(feeds.stream_progress(events)))
+    events = parse_events(read_log_lines(spark, f"{work_dir}/journal"))
+    return delivery_progress(feeds.stream_progress(events)).drop("query_id")
 
 
 def metric_stream_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Stream five-minute rollups into the SQL view ``metric_windows`` and summarize each series."""
+    """Stream five-minute rollups into the SQL view ``metric_windows`` and summarize each series.
+
+    Windows close two hours late here. The view reads the stream's committed files, so it has no
+    size limit. ``mean`` weighs every window equally.
+    """
     settings = _whole_table(
         spark, data_dir, output_dir, "metric-windows", window="5 minutes", watermark="2 hours"
     )
@@ -85,7 +100,11 @@ def metric_stream_summary(
 def metric_stream_sliding(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Stream a half-hour view of each metric by call direction, renewed every ten minutes."""
+    """Stream a half-hour view of each metric by call direction, renewed every ten minutes.
+
+    Each reading falls into three windows, which steadies the view without making it slower to
+    renew.
+    """
     shape = {"keys": ("metric", "call_direction"), "window": "30 minutes", "slide": "10 minutes"}
     settings = _whole_table(spark, data_dir, output_dir, "sliding-rollups", **shape)
     return catch_up(rollup_stream(spark, settings))
@@ -94,7 +113,11 @@ def metric_stream_sliding(
 def metric_stream_percentiles(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Stream hourly percentiles of each metric, which show the tails that means hide."""
+    """Stream hourly percentiles of each metric, which show the tails that means hide.
+
+    An hour is emitted 30 minutes after its end, with its exact count and p50, p95 and p99 within 1%
+    in rank.
+    """
     settings = _whole_table(spark, data_dir, output_dir, "hourly-percentiles")
     hourly = watch.window_percentiles(read_metrics(spark, settings, for_watermark=True))
     return catch_up(AppendStream(hourly.drop("window_end"), settings))
@@ -103,7 +126,11 @@ def metric_stream_percentiles(
 def metric_stream_episodes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Stream readings of high packet loss into episodes of degraded service per country."""
+    """Stream readings of high packet loss into episodes of degraded service per country.
+
+    Readings above 3% belong together while they come at most ten minutes apart, so that an incident
+    is one row instead of hundreds of alerts.
+    """
     settings = _whole_table(spark, data_dir, output_dir, "loss-episodes")
     lossy = is_finite("value") & (F.col("value") > BAD_PACKET_LOSS_PCT)
     readings = read_metrics(spark, settings, for_watermark=True)
@@ -114,7 +141,11 @@ def metric_stream_episodes(
 def metric_stream_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, start: datetime = ALERTS_FROM
 ) -> DataFrame:
-    """Alert on readings that arrive from ``start`` on and exceed their series' earlier p99."""
+    """Alert on readings that arrive from ``start`` on and exceed their series' earlier p99.
+
+    The exact thresholds are stored once under ``output_dir`` and stay fixed. Series with fewer than
+    ten earlier values raise no alert, and a restart repeats none.
+    """
     work_dir = output_folder(spark, output_dir, "metric-alerts")
     is_history = F.col("arrived_at") < utc_time(start)
     thresholds = VersionedTable(spark, f"{work_dir}/thresholds")
@@ -131,7 +162,11 @@ def metric_stream_alerts(
 def metric_stream_quarantine(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Pass complete records on, set the others aside with a reason, and count both per day."""
+    """Pass complete records on, set the others aside with a reason, and count both per day.
+
+    Every record lands unchanged in exactly one of the two outputs, so a rise in one ``outcome``
+    points to the sender that broke.
+    """
     settings = _whole_table(spark, data_dir, output_dir, "metric-validation")
     return (
         catch_up(quarantine_stream(spark, settings))
@@ -143,7 +178,11 @@ def metric_stream_quarantine(
 def metric_stream_dedup(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Replay the readings and keep each one once, so redeliveries cannot inflate the rollups."""
+    """Replay the readings and keep each one once, so redeliveries cannot inflate the rollups.
+
+    Copies agree in all six fields of the record; the same id with another value is another reading.
+    Each keeps its first ``arrived_at``, however many days later its copies come.
+    """
     work_dir = output_folder(spark, output_dir, "metric-dedup")
     table = read_table(spark, data_dir, "call_metrics")
     with daily_replay(table, work_dir, "metric-dedup") as replay:
@@ -154,7 +193,11 @@ def metric_stream_dedup(
 def metric_stream_missing_profile(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Replay the readings and keep a running count of the missing values in each column."""
+    """Replay the readings and keep a running count of the missing values in each column.
+
+    Each delivery adds its own counts and the totals so far to a history, so the profile stays
+    current without the table being read again.
+    """
     work_dir = output_folder(spark, output_dir, "missing-profile")
     table = read_table(spark, data_dir, "call_metrics")
     with daily_replay(table, work_dir, "missing-profile") as replay:
@@ -164,14 +207,21 @@ def metric_stream_missing_profile(
 def task_stream_counters(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep hourly counters of completed and failed tasks per host, to spot faulty machines."""
+    """Keep hourly counters of completed and failed tasks per host, to spot faulty machines.
+
+    Each batch is merged into a stored table exactly once. No task is too late to count.
+    """
     settings = _whole_table(spark, data_dir, output_dir, "host-counters", "task_ends")
-    return catch_up(HostCounterStream(spark, settings))
+    return catch_up(TaskCounterStream(spark, settings))
 
 
 def sql_stream_durations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Match SQL starts and ends in any order and keep each execution's status and duration."""
+    """Match SQL starts and ends in any order and keep each execution's status and duration.
+
+    An event without its partner waits in the stored table, across batches and restarts, for as long
+    as it takes.
+    """
     settings = _whole_table(spark, data_dir, output_dir, "sql-durations", "sql_events")
     return catch_up(ExecutionStream(spark, settings))

@@ -1,10 +1,15 @@
-"""Spark session defaults, and temporary changes to a session's settings."""
+"""Spark session defaults, temporary changes to settings, and actions that run side by side."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.autoBroadcastJoinThreshold": "64m",
@@ -13,6 +18,14 @@ DEFAULT_SETTINGS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
 }
 
+# For writes that spread their rows over folders.
+FOLDER_WRITE_SETTINGS = {
+    # Writing costs time per file, not only per byte, so small writes to many folders stay parallel.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    # A task keeps a file open for each of a few folders instead of sorting its rows by folder.
+    "spark.sql.maxConcurrentOutputFileWriters": "12",
+}
+
 
 def build_session(
     app_name: str = "callgauge", settings: Mapping[str, object] | None = None
@@ -25,13 +38,20 @@ def build_session(
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on a single machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 @contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside the block and put the caller's values back after it."""
-    before = {key: spark.conf.get(key, None) for key in settings}
+    current = {key: spark.conf.get(key, None) for key in settings}
+    # What is already as wanted is left alone, so overlapping blocks never restore each other's.
+    before = {key: value for key, value in current.items() if value != settings[key]}
     try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
+        for key in before:
+            spark.conf.set(key, settings[key])
         yield
     finally:
         for key, value in before.items():
@@ -39,3 +59,13 @@ def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Ite
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def run_together(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> list[Result]:
+    """Run a few independent Spark actions at once, since a small one cannot fill a cluster.
+
+    They join the caller's job group, so cancelling that cancels them.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]

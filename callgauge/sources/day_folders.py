@@ -12,13 +12,16 @@ from callgauge.sources.versioned import VersionedTable
 DAY_FOLDERS = ("year", "month", "day")
 
 
-def store_by_day(rows: DataFrame, day: Column, root: str) -> None:
+def store_by_day(rows: DataFrame, day: Column, root: str, gather: bool = False) -> None:
     """Store every row under its ``day``, replacing those days and leaving all others.
 
-    Rows whose day is null are kept in a folder without a date.
+    Rows whose day is null are kept in a folder without a date. Nothing is shuffled: each task
+    writes a file for every day that it holds. Where input files mix very many days, ``gather``
+    trades a shuffle for fewer files.
     """
     dated = rows.withColumns({"year": F.year(day), "month": F.month(day), "day": F.day(day)})
-    VersionedTable(rows.sparkSession, root, DAY_FOLDERS).rebuild(dated, depth=len(DAY_FOLDERS))
+    table = VersionedTable(rows.sparkSession, root, DAY_FOLDERS, gather)
+    table.rebuild(dated, depth=len(DAY_FOLDERS))
 
 
 def read_days(spark: SparkSession, root: str, days: Iterable[date]) -> DataFrame:

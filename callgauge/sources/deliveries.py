@@ -5,6 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 
+from callgauge.session import FOLDER_WRITE_SETTINGS, session_settings
 from callgauge.sources.files import FileSystem
 from callgauge.sources.scratch import shared_folder
 
@@ -13,30 +14,31 @@ class Deliveries:
     """A table split into one folder of files per day, in a single pass without a shuffle."""
 
     def __init__(self, rows: DataFrame, day: Column, folder: str):
+        spark = rows.sparkSession
         self._folder = folder
-        self._reader = rows.sparkSession.read.schema(rows.schema)
-        self._files = FileSystem(rows.sparkSession, folder)
-        rows.withColumn("delivery", day).write.partitionBy("delivery").parquet(folder)
-        self.names = self._files.names_in(folder)
+        self._reader = spark.read.schema(rows.schema)
+        self._files = FileSystem(spark, folder)
+        with session_settings(spark, FOLDER_WRITE_SETTINGS):
+            rows.withColumn("delivery", day).write.partitionBy("delivery").parquet(folder)
+        self.days = [name.removeprefix("delivery=") for name in self._files.names_in(folder)]
 
     def read_each(self) -> Iterator[tuple[str, DataFrame]]:
-        """Yield each delivery's name and rows, oldest first."""
-        for name in self.names:
-            yield name, self._reader.parquet(f"{self._folder}/{name}")
-
-    def any_landed(self, inbox: str) -> bool:
-        return bool(self._files.names_in(inbox))
+        """Yield each delivery's day, as text, and its rows, oldest first."""
+        for day in self.days:
+            yield day, self._reader.parquet(f"{self._folder}/delivery={day}")
 
     def land_each(self, inbox: str) -> Iterator[str]:
-        """Move each delivery that ``inbox`` lacks into it, oldest first, and yield its name."""
-        for name in self.names:
-            if not self._files.exists(f"{inbox}/{name}"):
-                self._files.move(f"{self._folder}/{name}", f"{inbox}/{name}")
-                yield name
+        """Move each delivery that ``inbox`` lacks into it, oldest first, and yield its day."""
+        for day in self.days:
+            if not self._files.exists(f"{inbox}/{day}"):
+                self._files.move(f"{self._folder}/delivery={day}", f"{inbox}/{day}")
+                yield day
 
 
 @contextmanager
-def daily_deliveries(rows: DataFrame, day: Column, parent: str | None = None) -> Iterator[Deliveries]:
+def daily_deliveries(
+    rows: DataFrame, day: Column, parent: str | None = None
+) -> Iterator[Deliveries]:
     """Split ``rows`` by ``day`` into a working copy that lasts for one ``with`` block.
 
     The copy lies in the shared folder, or in ``parent`` if it is to be moved to an inbox there.

@@ -112,7 +112,8 @@ def parse_events(lines: DataFrame) -> DataFrame:
     readable = StructType(
         [StructField("time_ms", f.dataType) if f.name == "Timestamp" else f for f in schema]
     )
-    parsed = lines.withColumn("values", values.cast(ArrayType(readable)))
+    # Spark pushes no filter through a generator, so later filters cannot repeat the parse.
+    parsed = lines.withColumn("values", F.explode(F.array(values.cast(ArrayType(readable)))))
 
     event = F.get("values", 0)
     whole = (F.size("values") == 2) & (F.get("values", 1)["name"] == _END_MARK)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from callgauge.functions.columns import column
-from callgauge.session import session_settings
+from callgauge.session import FOLDER_WRITE_SETTINGS, session_settings
 from callgauge.sources.files import FileSystem
 
 Partition = tuple[str | None, ...]
@@ -31,9 +31,6 @@ Partition = tuple[str | None, ...]
 
 _NULL_IN_FOLDER_NAME = "__HIVE_DEFAULT_PARTITION__"
 
-# Writing costs time per file, not only per byte, so small writes to many folders stay parallel.
-_WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
-
 
 class Load(NamedTuple):
     """Identifies a write, so that repeating it has no effect.
@@ -168,7 +165,7 @@ class VersionedTable:
         if self.gather and self.partition_by:
             rows = rows.hint("rebalance", *self.partition_by)
         writer = rows.write.option("maxRecordsPerFile", self.rows_per_file)
-        with session_settings(rows.sparkSession, _WRITE_SETTINGS):
+        with session_settings(rows.sparkSession, FOLDER_WRITE_SETTINGS):
             writer.partitionBy(*self.partition_by).parquet(f"{self.root}/data/{version}")
         return self._leaf_folders(version)
 

@@ -1,10 +1,11 @@
 """Streams that guard the rollups' input: validation, deduplication and a running profile."""
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from callgauge.functions.columns import named
 from callgauge.functions.numbers import finite_or_null
 from callgauge.operators.lookup import broadcast_limit
 from callgauge.operators.profile import is_missing, missing_values
@@ -76,17 +77,21 @@ class DedupStream(TableStream):
     def _possible_copies(self, batch: DataFrame, table: VersionedTable) -> DataFrame:
         """The stored readings of the batch's days, less those that certainly are not in it.
 
-        Usually only a few late readings reach back into stored days. If their hashes are few
-        enough to broadcast, the stored readings with other hashes are not even shuffled.
+        Usually only a few late readings reach back into a stored day. Their hashes are broadcast,
+        for as many days as fit the limit, and stored readings with other hashes are not shuffled.
         """
         sizes = table.rows_per_partition(batch)
-        days = sizes.keys() & table.partitions
-        stored = table.read(days)
-        if not days or sum(sizes[day] for day in days) * _HASH_BYTES > broadcast_limit(self.spark):
-            return stored
-        hashed = {"hash": F.xxhash64(*METRIC_SCHEMA.names)}
-        reaching_back = batch.where(table.is_in(days)).select(*named(hashed))
-        return stored.withColumns(hashed).join(F.broadcast(reaching_back), "hash", "semi").drop("hash")
+        days = sorted(sizes.keys() & table.partitions, key=sizes.get)
+        room = broadcast_limit(self.spark) // _HASH_BYTES
+        sifted = [day for day, rows in zip(days, accumulate(map(sizes.get, days))) if rows <= room]
+        candidates = table.read(days[len(sifted) :])
+        if sifted:
+            fingerprint = F.xxhash64(*METRIC_SCHEMA.names)
+            wanted = batch.where(table.is_in(sifted)).select(fingerprint.alias("wanted"))
+            matching = fingerprint == F.col("wanted")
+            alike = table.read(sifted).join(F.broadcast(wanted), matching, "semi")
+            candidates = candidates.unionByName(alike)
+        return candidates
 
 
 class MissingProfileStream(TableStream):

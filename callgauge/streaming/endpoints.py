@@ -1,5 +1,6 @@
 """The two ends of a stream, set up from its settings: the metric source and exactly-once sinks."""
 
+import json
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 
@@ -7,13 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from callgauge.session import session_settings
+from callgauge.session import is_local, session_settings
 from callgauge.sources.files import FileSystem
 from callgauge.sources.metric_files import stream_metrics
 from callgauge.sources.versioned import Load, VersionedTable
 from callgauge.streaming.settings import StreamSettings
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # What the jobs rely on, whatever the session says.
 _REQUIRED_SETTINGS = {
@@ -47,7 +49,7 @@ def read_metrics(
 
 
 class Stream(ABC):
-    """A stream of ``rows`` on their way to the output folder; it can be started any number of times."""
+    """A stream of ``rows`` on their way to the output folder, which can be started repeatedly."""
 
     def __init__(self, rows: DataFrame, settings: StreamSettings):
         self.spark = rows.sparkSession
@@ -78,9 +80,16 @@ class Stream(ABC):
         if FileSystem(self.spark, self.settings.checkpoint_dir).scheme == "file":
             preferred |= _MOUNTED_DISK_SETTINGS
         chosen = {key: self.spark.conf.get(key, value) for key, value in preferred.items()}
+        return chosen | _REQUIRED_SETTINGS | {_SHUFFLE_PARTITIONS: str(self._state_partitions())}
+
+    def _state_partitions(self) -> int:
         if self.settings.state_partitions:
-            chosen["spark.sql.shuffle.partitions"] = str(self.settings.state_partitions)
-        return chosen | _REQUIRED_SETTINGS
+            return self.settings.state_partitions
+        partitions = int(self.spark.conf.get(_SHUFFLE_PARTITIONS))
+        # Each partition commits its own files in every batch, and Spark never merges them.
+        if is_local(self.spark):
+            return min(partitions, self.spark.sparkContext.defaultParallelism)
+        return partitions
 
 
 class AppendStream(Stream):
@@ -117,7 +126,7 @@ class AppendStream(Stream):
 class TableStream(Stream):
     """Applies each batch exactly once to a versioned table, which also serves as its state.
 
-    The table counts batches per checkpoint folder, so the two belong together.
+    The table remembers each query's last batch, so one that Spark replays is skipped.
     """
 
     partition_column: str
@@ -141,6 +150,11 @@ class TableStream(Stream):
         return self.rows.writeStream.foreachBatch(self._apply_once)
 
     def _apply_once(self, batch: DataFrame, batch_id: int) -> None:
-        table, load = self._table(), Load(self.settings.checkpoint_dir, batch_id)
+        table, load = self._table(), Load(self._query_id(), batch_id)
         if not table.has_applied(load):
             self.apply(batch, table, load)
+
+    def _query_id(self) -> str:
+        """The id that Spark gives a query with its checkpoint, and that restarts keep."""
+        path = f"{self.settings.checkpoint_dir}/metadata"
+        return json.loads(FileSystem(self.spark, path).read_text(path))["id"]

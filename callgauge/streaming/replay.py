@@ -33,9 +33,11 @@ class Replay:
         The stream is stopped while files land, so it never sees half a delivery, even where moving
         a folder is not atomic. Days that landed in an earlier replay do not land again.
         """
-        if self.deliveries.any_landed(self.settings.input_dir):
+        inbox = self.settings.input_dir
+        if FileSystem(stream.spark, inbox).names_in(inbox):
+            # An earlier replay may have stopped in the middle of its last delivery.
             supervise(stream.start, policy=policy)
-        for _ in self.deliveries.land_each(self.settings.input_dir):
+        for _ in self.deliveries.land_each(inbox):
             supervise(stream.start, policy=policy)
         return stream.emitted()
 

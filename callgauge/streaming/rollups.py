@@ -1,6 +1,6 @@
 """The rollup stream: metric files in, each closed window appended once to a Parquet folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from callgauge.functions.numbers import nearest_long
@@ -33,19 +33,24 @@ def observe_delivery(readings: DataFrame) -> DataFrame:
 
 
 def delivery_progress(progress: DataFrame) -> DataFrame:
-    """What an observed stream, run once per delivery, reported for each ``delivery_day``.
+    """What each observed stream reported about each ``delivery_day``.
 
-    A run has a batch that reads the delivery and often a second that emits the windows it closed,
-    whose report carries the new watermark.
+    A delivery owns the batches that read it and the empty ones that follow, which emit the windows
+    that it closed and carry the new watermark.
     """
-    runs = progress.groupBy("run_id").agg(
-        F.max(F.col("observed")["delivery"]["day"].cast("date")).alias("delivery_day"),
-        F.sum(input_rows()).alias("input_rows"),
-        from_epoch_millis(F.min(reported_millis("min"))).alias("event_min"),
-        from_epoch_millis(F.max(reported_millis("max"))).alias("event_max"),
-        from_epoch_millis(F.max(reported_millis("watermark"))).alias("watermark"),
-        F.sum("duration_ms.total").alias("busy_ms"),
+    observed_day = F.col("observed")["delivery"]["day"].cast("date")
+    batches_so_far = Window.partitionBy("query_id").orderBy("batch_id")
+    day = F.last(observed_day, ignorenulls=True).over(batches_so_far)
+    rate = F.try_divide(F.sum(input_rows()) * 1000.0, F.sum("duration_ms.total"))
+    return (
+        progress.withColumn("delivery_day", day)
+        .where(F.col("delivery_day").isNotNull())
+        .groupBy("query_id", "delivery_day")
+        .agg(
+            F.sum(input_rows()).alias("input_rows"),
+            from_epoch_millis(F.min(reported_millis("min"))).alias("event_min"),
+            from_epoch_millis(F.max(reported_millis("max"))).alias("event_max"),
+            from_epoch_millis(F.max(reported_millis("watermark"))).alias("watermark"),
+            nearest_long(rate).alias("processed_rate"),
+        )
     )
-    rate = nearest_long(F.try_divide(F.col("input_rows") * 1000.0, "busy_ms"))
-    delivered = runs.where(F.col("input_rows") > 0)
-    return delivered.withColumn("processed_rate", rate).drop("run_id", "busy_ms")

@@ -11,6 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 log = logging.getLogger(__name__)
 
 _POLL_SECONDS = 1
+# More than any sensible wait needs, and few enough not to overflow a float.
+_MAX_DOUBLINGS = 64
 
 
 @dataclass(frozen=True)
@@ -22,7 +24,9 @@ class RestartPolicy:
     max_wait_seconds: float = 300.0
 
     def wait_seconds(self, failures_in_a_row: int) -> float:
-        return min(self.first_wait_seconds * 2 ** (failures_in_a_row - 1), self.max_wait_seconds)
+        """The wait doubles with each failure in a row, up to ``max_wait_seconds``."""
+        doublings = min(failures_in_a_row - 1, _MAX_DOUBLINGS)
+        return min(self.first_wait_seconds * 2**doublings, self.max_wait_seconds)
 
 
 def supervise(

@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from callgauge.functions.times import HOUR_MS, date_of_millis, from_epoch_millis
+from callgauge.functions.times import HOUR_MS, date_of_millis, floor_millis, from_epoch_millis
+from callgauge.monitoring import feeds
 from callgauge.monitoring.executions import combine_executions, pair_events
 from callgauge.monitoring.tasks import outcome_counters, task_duration
 from callgauge.operators.maintenance import merge_into
+from callgauge.sources.event_logs import may_belong_to, parse_events
 from callgauge.sources.scratch import cached
 from callgauge.sources.tables import stream_files
 from callgauge.sources.versioned import Load, VersionedTable
@@ -51,30 +53,42 @@ class UpsertStream(TableStream):
             merge_into(table, updates, self.combine, load, self.moving_key)
 
 
-class HostCounterStream(UpsertStream):
+class TaskCounterStream(UpsertStream):
     """Hourly counters of completed and failed tasks per host, across applications."""
 
     input_schema = "host string, launch_ms bigint, finish_ms bigint, failed boolean"
+    keys: Sequence[str] = ("host",)
 
     def summarize(self, events: DataFrame) -> DataFrame:
-        hour_ms = F.col("finish_ms") - F.pmod("finish_ms", F.lit(HOUR_MS))
-        counters = events.groupBy("host", hour_ms.alias("hour_start")).agg(
+        start = F.col("hour_start")
+        hour_ms = floor_millis(F.col("finish_ms"), HOUR_MS)
+        counters = events.groupBy(*self.keys, hour_ms.alias("hour_start")).agg(
             *outcome_counters(),
             F.sum(task_duration()).alias("task_ms"),
             F.max(task_duration()).alias("max_task_ms"),
         )
-        start = F.col("hour_start")
         return counters.withColumns(
             {"hour_start": from_epoch_millis(start), "day": date_of_millis(start)}
         )
 
     def combine(self, rows: DataFrame) -> DataFrame:
         sums = (F.sum(name).alias(name) for name in ("tasks_completed", "tasks_failed", "task_ms"))
-        return rows.groupBy("host", "hour_start", "day").agg(
+        return rows.groupBy(*self.keys, "hour_start", "day").agg(
             *sums, F.max("max_task_ms").alias("max_task_ms")
         )
 
 
+class LogCounterStream(TaskCounterStream):
+    """The same counters per log and executor, straight from raw event-log lines."""
+
+    input_schema = "log_dir string, line_no bigint, line string"
+    keys = ("log_dir", "executor_id")
+
+    def summarize(self, events: DataFrame) -> DataFrame:
+        parsed = parse_events(events.where(may_belong_to(["task_ends"])))
+        return super().summarize(feeds.task_ends(parsed))
+
+
 class ExecutionStream(UpsertStream):
     """The status and duration of each SQL execution, whichever of its events comes first.
 
