@@ -1,11 +1,12 @@
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from callgauge.session import session_settings
+from callgauge.sources.files import FileSystem
 from tests.awkward_tables import write_awkward_tables, write_empty_tables
-from tests.support import data_folder
+from tests.support import arrow_table, data_folder
 
 
 @pytest.fixture(scope="session")
@@ -29,6 +30,27 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def frame(spark: SparkSession) -> Callable[[str, list], DataFrame]:
+    """Builds a DataFrame from a schema in Spark's notation and a list of rows."""
+    return lambda schema, rows: spark.createDataFrame(arrow_table(schema, rows), schema)
+
+
+@pytest.fixture
+def fail_commit(monkeypatch: pytest.MonkeyPatch) -> Callable[[int], None]:
+    """Makes a table's commit of a given number fail once, after its data has been written."""
+    publish, doomed = FileSystem.publish_text, set()
+
+    def publish_or_fail(files: FileSystem, folder: str, name: str, text: str) -> None:
+        if name in doomed:
+            doomed.remove(name)
+            raise OSError("failure made up for the test")
+        publish(files, folder, name, text)
+
+    monkeypatch.setattr(FileSystem, "publish_text", publish_or_fail)
+    return lambda number: doomed.add(f"{number:010d}.json")
+
+
 @pytest.fixture
 def no_broadcasts(spark: SparkSession) -> Iterator[None]:
     """Makes every lookup too large to broadcast, as it can be on a cluster."""

@@ -1,13 +1,19 @@
-"""Shared helpers: the test tables, DuckDB over them, and comparison of result sets."""
+"""Shared helpers: the test tables, DuckDB over them, small inputs and comparison of results."""
 
 import math
 import os
+from bisect import bisect_left, bisect_right
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def data_folder(name: str) -> str:
@@ -24,6 +30,37 @@ def duck(data_dir: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def sorted_groups(data_dir: str, sql: str) -> dict[tuple, list]:
+    """The last column of ``sql`` in ascending order, for each value of its other columns."""
+    groups = defaultdict(list)
+    for *key, value in tuples(duck(data_dir, sql)):
+        groups[tuple(key)].append(value)
+    return {key: sorted(values) for key, values in groups.items()}
+
+
+def at(clock: str, day: int = 1) -> datetime:
+    """A time such as "12:05" on a day of January 2019."""
+    return datetime.fromisoformat(f"2019-01-{day:02d}T{clock}")
+
+
+def arrow_table(schema: str, rows: Iterable[Sequence]) -> pa.Table:
+    """``rows`` under a schema in Spark's notation."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    return pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields)
+
+
+def land(folder: str | Path, schema: str, rows: Iterable[Sequence]) -> None:
+    """Add a Parquet file to ``folder`` that a stream takes after those already there."""
+    folder = Path(folder)
+    folder.mkdir(parents=True, exist_ok=True)
+    number = len(list(folder.iterdir()))
+    draft = folder / "_draft"
+    pq.write_table(arrow_table(schema, rows), draft)
+    modified = draft.stat().st_mtime + number
+    os.utime(draft, (modified, modified))
+    draft.rename(folder / f"{number}.parquet")
+
+
 def tuples(result: DataFrame | pa.Table) -> list[tuple]:
     table = result.toArrow() if isinstance(result, DataFrame) else result
     return list(zip(*(column.to_pylist() for column in table.columns)))
@@ -37,6 +74,8 @@ def _sort_key(row: Sequence) -> tuple:
 def _same(a: object, b: object) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(a) and math.isnan(b))
+    if isinstance(a, dict) and isinstance(b, dict):
+        return a.keys() == b.keys() and all(_same(a[field], b[field]) for field in a)
     return a == b
 
 
@@ -58,5 +97,13 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
     assert_rows(got, tuples(wanted))
 
 
+def assert_near_rank(value: float, ordered: Sequence, probability: float, error: float) -> None:
+    """``value`` occurs in ``ordered``, at a rank within ``error`` of ``probability``."""
+    first, last = bisect_left(ordered, value) + 1, bisect_right(ordered, value)
+    assert first <= last, f"{value} is not among the values"
+    slack = error * len(ordered) + 1
+    assert first - slack <= probability * len(ordered) <= last + slack
+
+
 def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()

@@ -1,11 +1,14 @@
 """Every job is held to its SQL statement, and copes with tables that have no rows."""
 
+import re
+
 import pytest
 
 from callgauge.plans import all_jobs, plain_sql
-from tests.support import assert_matches_sql, tuples
+from tests.support import assert_matches_sql, physical_plan, tuples
 
 JOBS = all_jobs()
+UNSCALABLE_OPERATORS = "CartesianProduct|NestedLoopJoin|EvalPython|CollectLimit"
 
 # Jobs that report one row per column, or per pair of columns, even when there is no data.
 ROWS_WITHOUT_DATA = {
@@ -20,7 +23,9 @@ ROWS_WITHOUT_DATA = {
 
 @pytest.mark.parametrize("name", [name for name, job in JOBS.items() if plain_sql(job)])
 def test_job_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(JOBS[name](spark, data_dir), data_dir, plain_sql(JOBS[name]))
+    result = JOBS[name](spark, data_dir)
+    assert_matches_sql(result, data_dir, plain_sql(JOBS[name]))
+    assert not re.findall(UNSCALABLE_OPERATORS, physical_plan(result))
 
 
 @pytest.mark.parametrize("name", JOBS)
