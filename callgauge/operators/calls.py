@@ -27,9 +27,8 @@ def _finite_measures(scores: DataFrame, measures: Sequence[str]) -> DataFrame:
 
 def metric_records(scores: DataFrame, measures: Sequence[str] = QUALITY_MEASURES) -> DataFrame:
     """One metric record per finite quality measure of each call with a usable start time."""
-    timed = scores.withColumns(
-        {"event_time": from_epoch_millis(F.col("start_ms")), "uuid": F.col("call_id").cast("string")}
-    )
+    started = from_epoch_millis(F.col("start_ms"))
+    timed = scores.withColumns({"event_time": started, "uuid": F.col("call_id").cast("string")})
     records = _finite_measures(timed.where(F.col("event_time").isNotNull()), measures)
     return records.select(*METRIC_SCHEMA.names)
 

@@ -43,7 +43,7 @@ class CurrentScores:
         return _standing(self._table.read()).drop("scored_day", "struck")
 
     def purge(self) -> None:
-        """Rewrite the days that have struck rows without them; do so now and then to speed reads."""
+        """Rewrite the days that have struck rows without them, which makes reading cheaper."""
         days = {day for day, content in self._table.partitions if content == _STRUCK}
         if partitions := [(day, content) for day in days for content in (_ROWS, _STRUCK)]:
             self._table.replace_partitions(_standing(self._table.read(partitions)), partitions)

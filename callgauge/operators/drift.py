@@ -11,6 +11,8 @@ from callgauge.functions.numbers import is_finite
 from callgauge.operators.profile import missing_values
 from callgauge.operators.zoom import MAX_SORTED_ROWS, piece_extent, zoom_in
 
+_DAY_SIZES = ("samples", "previous_samples")
+
 
 def _exact(count: str) -> Column:
     """A row count in a type in which products of two counts neither overflow nor lose digits."""
@@ -59,47 +61,52 @@ def distribution_drift(
     seen are looked into, so hardly any values are shuffled or ordered.
     """
     pair = [*keys, "event_day"]
-    sizes = ["samples", "previous_samples"]
-    own, prior = F.col("own"), F.col("prior")
-    own_below, prior_below = F.col("own_below"), F.col("prior_below")
-    counts = [F.sum(own).alias("own"), F.sum(prior).alias("prior"), *piece_extent()]
-
-    def gap(own_rows: Column, prior_rows: Column) -> Column:
-        return F.abs(own_rows / F.col("samples") - prior_rows / F.col("previous_samples"))
-
-    def contenders(pieces: DataFrame, siblings: Sequence[str]) -> DataFrame:
-        at_end = F.max(gap(own_below + own, prior_below + prior)).over(Window.partitionBy(*siblings))
-        possible = F.greatest(gap(own_below + own, prior_below), gap(own_below, prior_below + prior))
-        measured = pieces.withColumn("distance", F.greatest("distance", at_end))
-        return measured.where(possible >= F.col("distance")).drop("own", "prior")
+    # A reading takes part in two comparisons: on its own day, and as the prior day of the next.
+    day = F.to_date("event_time")
+    roles = as_rows(
+        {"event_day": F.date_add(day, lag), "own": F.lit(1 - lag), "prior": F.lit(lag)}
+        for lag in (0, 1)
+    )
+    usable = readings.where(F.col("event_time").isNotNull() & is_finite("value"))
+    values = usable.select(*keys, F.col("value").alias("_value"), roles)
+    counts = [F.sum("own").alias("own"), F.sum("prior").alias("prior"), *piece_extent()]
 
     def choose_first(rows: DataFrame) -> DataFrame:
         placement = {
             "own_below": sum_before("own", pair, "_piece"),
             "prior_below": sum_before("prior", pair, "_piece"),
-            "samples": F.sum(own).over(Window.partitionBy(*pair)),
-            "previous_samples": F.sum(prior).over(Window.partitionBy(*pair)),
+            "samples": F.sum("own").over(Window.partitionBy(*pair)),
+            "previous_samples": F.sum("prior").over(Window.partitionBy(*pair)),
             "distance": F.lit(0.0),
         }
         pieces = rows.groupBy(*pair, "_piece").agg(*counts).withColumns(placement)
-        return contenders(pieces.where(F.least(*sizes) > 0), pair)
+        return _contenders(pieces.where(F.least(*_DAY_SIZES) > 0), pair)
 
     def choose_within(rows: DataFrame) -> DataFrame:
         cell = [*pair, "_cell"]
         placement = {
-            "own_below": own_below + sum_before("own", cell, "_piece"),
-            "prior_below": prior_below + sum_before("prior", cell, "_piece"),
+            "own_below": F.col("own_below") + sum_before("own", cell, "_piece"),
+            "prior_below": F.col("prior_below") + sum_before("prior", cell, "_piece"),
         }
-        pieces = rows.groupBy(*cell, *sizes, *placement, "distance", "_piece").agg(*counts)
-        return contenders(pieces.withColumns(placement), cell)
+        pieces = rows.groupBy(*cell, *_DAY_SIZES, *placement, "distance", "_piece").agg(*counts)
+        return _contenders(pieces.withColumns(placement), cell)
 
-    # A reading takes part in two comparisons: on its own day, and as history on the next.
-    day = F.to_date("event_time")
-    roles = as_rows(
-        {"event_day": F.date_add(day, lag), "own": F.lit(1 - lag), "prior": F.lit(lag)}
-        for lag in (0, 1)
-    )
-    usable = readings.where(F.col("event_time").isNotNull() & is_finite("value"))
-    values = usable.select(*keys, F.col("value").alias("_value"), roles)
     widest = zoom_in(values, pair, choose_first, choose_within, max_sorted_rows)
-    return widest.groupBy(*pair, *sizes).agg(F.max("distance").alias("distance"))
+    return widest.groupBy(*pair, *_DAY_SIZES).agg(F.max("distance").alias("distance"))
+
+
+def _contenders(pieces: DataFrame, siblings: Sequence[str]) -> DataFrame:
+    """Raise ``distance`` to the widest gap at any sibling's end; keep the pieces that may reach it.
+
+    Inside a piece the gap is widest if all of one day's values come before the other's.
+    """
+    own_start, prior_start = F.col("own_below"), F.col("prior_below")
+    own_end, prior_end = own_start + F.col("own"), prior_start + F.col("prior")
+    seen = F.max(_gap(own_end, prior_end)).over(Window.partitionBy(*siblings))
+    possible = F.greatest(_gap(own_end, prior_start), _gap(own_start, prior_end))
+    measured = pieces.withColumn("distance", F.greatest("distance", seen))
+    return measured.where(possible >= F.col("distance")).drop("own", "prior")
+
+
+def _gap(own_rows: Column, prior_rows: Column) -> Column:
+    return F.abs(own_rows / F.col("samples") - prior_rows / F.col("previous_samples"))

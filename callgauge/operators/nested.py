@@ -151,7 +151,7 @@ def expand_array(df: DataFrame, name: str, values: Iterable | None = None) -> Da
 
 
 def flag_counts(df: DataFrame, flags: Mapping[str, str]) -> DataFrame:
-    """Per flag column: its ``value``, ``column_name`` and how many ``ones`` and ``zeros`` it has."""
+    """Per flag column: its ``value``, its ``column_name``, and its ``ones`` and ``zeros``."""
     sums = F.array(*(F.sum(column(flag)) for flag in flags)).cast("array<bigint>")
     counts = df.agg(F.count("*").alias("rows"), sums.alias("sums"))
     return counts.select("rows", F.posexplode("sums").alias("index", "ones")).select(

@@ -4,13 +4,34 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, FloatType, MapType, StringType, StructField
+from pyspark.sql.types import (
+    BooleanType,
+    ByteType,
+    DataType,
+    DoubleType,
+    FloatType,
+    IntegerType,
+    LongType,
+    MapType,
+    ShortType,
+    StringType,
+    StructField,
+)
 
 from callgauge.functions.columns import NESTED_TYPES, as_rows, column, sum_or_zero
 
 # 2**14 registers give a distinct count a standard error of about 0.8%.
 HLL_PRECISION = 14
 
+# Narrow types, and the wider ones that hold all their values apart.
+_WIDEST_TYPES = {
+    BooleanType(): LongType(),
+    ByteType(): LongType(),
+    ShortType(): LongType(),
+    IntegerType(): LongType(),
+    FloatType(): DoubleType(),
+}
+
 
 def is_missing(value: Column, data_type: DataType, nan_is_missing: bool = False) -> Column:
     """True for null and for the empty string; white space and empty lists are values."""
@@ -40,23 +61,23 @@ def missing_values(
 def column_profile(df: DataFrame) -> DataFrame:
     """Per column: ``name``, ``row_count``, exact non-null ``distinct_values`` and ``missing``.
 
-    Each cell becomes a narrow row with one slot per data type, so values keep their type and the
-    shuffle does not widen with the table. Equal cells are combined before the shuffle, which
-    spreads one column's values over the whole cluster.
+    Each cell becomes a narrow row with one slot per kind of type, so values need no conversion to
+    text and the shuffle does not widen with the table. Equal cells are combined before the
+    shuffle, which spreads one column's values over the whole cluster.
     """
-    types = list(dict.fromkeys(field.dataType for field in df.schema))
-    slots = {f"slot_{index}": data_type for index, data_type in enumerate(types)}
-    vacant = {slot: F.lit(None).cast(data_type) for slot, data_type in slots.items()}
+    types = [_WIDEST_TYPES.get(field.dataType, field.dataType) for field in df.schema]
+    slots = {kind: f"slot_{number}" for number, kind in enumerate(dict.fromkeys(types))}
+    vacant = {slot: F.lit(None).cast(kind) for kind, slot in slots.items()}
     cells = (
-        {"index": F.lit(index), **vacant, f"slot_{types.index(field.dataType)}": column(field.name)}
-        for index, field in enumerate(df.schema)
+        {"index": F.lit(index), **vacant, slots[kind]: column(name).cast(kind)}
+        for index, (name, kind) in enumerate(zip(df.columns, types))
     )
-    values = df.select(as_rows(cells)).groupBy("index", *slots).count()
+    values = df.select(as_rows(cells)).groupBy("index", *vacant).count()
 
     present, informative = F.lit(False), F.lit(False)
-    for slot, data_type in slots.items():
+    for kind, slot in slots.items():
         present |= F.col(slot).isNotNull()
-        informative |= ~is_missing(F.col(slot), data_type)
+        informative |= ~is_missing(F.col(slot), kind)
     # A weightless row per column makes an empty table report zeros.
     every_column = df.sparkSession.range(0, len(df.columns), numPartitions=1).toDF("index")
     profile = (

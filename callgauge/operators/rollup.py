@@ -16,13 +16,18 @@ WINDOW = f"{WINDOW_MINUTES} minutes"
 WATERMARK = f"{WATERMARK_MINUTES} minutes"
 
 
+def _has_plain_times(readings: DataFrame) -> bool:
+    """Whether ``event_time`` is a ``timestamp_ntz`` rather than a ``timestamp``."""
+    return isinstance(readings.schema["event_time"].dataType, TimestampNTZType)
+
+
 def on_event_clock(readings: DataFrame, watermark: str) -> DataFrame:
     """The stream's readings that have an ``event_time``, under a watermark on it.
 
     Spark's watermark starts at the epoch, so windows that end before 1970 are always late.
     """
     timed = readings.where(F.col("event_time").isNotNull())
-    if isinstance(timed.schema["event_time"].dataType, TimestampNTZType):
+    if _has_plain_times(readings):
         timed = timed.withColumn("event_time", to_instant(F.col("event_time")))
     return timed.withWatermark("event_time", watermark)
 
@@ -42,13 +47,18 @@ def aggregate_windows(
     passed its end. Tasks combine their readings before the shuffle, so a busy key costs no more
     there than a quiet one.
     """
+    span = F.window("event_time", window, slide)
     if readings.isStreaming:
-        readings = on_event_clock(readings, watermark)
-    bounds = {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
-    if not isinstance(readings.schema["event_time"].dataType, TimestampNTZType):
-        bounds = {name: from_instant(bound) for name, bound in bounds.items()}
-    grouped = readings.groupBy(*keys, F.window("event_time", window, slide))
-    return grouped.agg(*named(aggregates)).select(*keys, *named(bounds), *aggregates)
+        grouped = on_event_clock(readings, watermark).groupBy(*keys, span)
+        start, end = F.col("window.start"), F.col("window.end")
+    else:
+        # Only a watermark needs the window whole. Spark groups by plain columns a third faster.
+        grouped = readings.groupBy(*keys, span.start.alias("_start"), span.end.alias("_end"))
+        start, end = F.col("_start"), F.col("_end")
+    if readings.isStreaming or not _has_plain_times(readings):
+        start, end = from_instant(start), from_instant(end)
+    bounds = named({"window_start": start, "window_end": end})
+    return grouped.agg(*named(aggregates)).select(*keys, *bounds, *aggregates)
 
 
 def metric_rollup(

@@ -18,8 +18,8 @@ _DAY_SECONDS = 86_400
 # Dividing by less than this would turn arithmetic noise into huge ratios and scores.
 _NEGLIGIBLE_MEAN = 1e-9
 _NEGLIGIBLE_SPREAD = 1e-6
-# Smoothing works on stretches of this length, so no list outgrows a stretch's windows.
-_STRETCH_SECONDS = _DAY_SECONDS
+# The farthest that Spark looks back, in rows: some 40,000 years of ten-minute windows.
+_MAX_LAG = 2**31 - 1
 
 
 def _in_time_order(keys: Sequence[str]) -> WindowSpec:
@@ -89,7 +89,7 @@ def anomalies(
 
 
 def level_shifts(hourly_means: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per series, the hour at which its level moved most: ``mean_before``, ``mean_after``, ``shift``.
+    """Per series, the hour with the largest ``shift`` from ``mean_before`` to ``mean_after``.
 
     Both sides are a full day without a silent hour. That cancels the daily cycle, and dilutes a
     short incident against a change that lasts.
@@ -117,47 +117,17 @@ def smoothed_level(means: DataFrame, keys: Sequence[str] = SERIES, alpha: float
     """Add ``expected``, the previous window's level, and the exponentially smoothed ``level``.
 
     A series starts at its first mean; after that ``level = alpha * mean + (1 - alpha) * expected``.
-    That step is linear, so a stretch of windows acts on the level that enters it as
-    ``decay * level + gain``. Chaining those two numbers gives each stretch its entering level,
-    with no cut-off of old windows.
+    A level is thus a weighted sum of all means so far, which is built by doubling: a sum that
+    covers the last ``reach`` windows, plus the faded sum from ``reach`` windows back, covers twice
+    as many. That goes on until the weight of older windows is too small for a double to hold.
     """
     if not 0 < alpha <= 1:
         raise ValueError("alpha must be above 0 and at most 1")
-
-    def smooth(start: Column, values: Column) -> Column:
-        return F.aggregate(values, start, lambda level, mean: alpha * mean + (1 - alpha) * level)
-
-    stretch = F.floor(epoch_seconds(F.col("window_start")) / _STRETCH_SECONDS).alias("stretch")
-    windows = F.sort_array(F.collect_list(F.struct("window_start", "mean"))).alias("windows")
-    stretches = means.groupBy(*keys, stretch).agg(windows).withColumn("means", F.col("windows.mean"))
-
-    along = Window.partitionBy(*keys).orderBy("stretch")
-    effect = F.struct(
-        F.pow(F.lit(1 - alpha), F.size("means")).alias("decay"),
-        smooth(F.lit(0.0), F.col("means")).alias("gain"),
-    )
-    chained = stretches.withColumns(
-        {
-            "earlier": F.collect_list(effect).over(along.rowsBetween(Window.unboundedPreceding, -1)),
-            "origin": F.first(F.col("means")[0]).over(along),
-        }
-    )
-    entering = F.aggregate("earlier", "origin", lambda level, e: e.decay * level + e.gain)
-    entered = chained.select(
-        *keys, "windows", "means", entering.alias("entering"), (F.size("earlier") == 0).alias("opens")
-    )
-
-    index, mean = F.col("index"), F.col("window.mean")
-    expected = smooth(F.col("entering"), F.slice("means", 1, index))
-    return (
-        entered.select("*", F.posexplode("windows").alias("index", "window"))
-        .select(
-            *keys,
-            "window.window_start",
-            mean,
-            F.when(~F.col("opens") | (index > 0), expected).alias("expected"),
-        )
-        .withColumn(
-            "level", F.coalesce(alpha * F.col("mean") + (1 - alpha) * F.col("expected"), "mean")
-        )
-    )
+    along, mean, level = _in_time_order(keys), F.col("mean"), F.col("level")
+    is_first = F.row_number().over(along) == 1
+    levels = means.withColumn("level", F.when(is_first, mean).otherwise(alpha * mean))
+    reach, fading = 1, 1 - alpha
+    while fading > 0 and reach <= _MAX_LAG:
+        levels = levels.withColumn("level", level + fading * F.lag(level, reach, 0.0).over(along))
+        reach, fading = 2 * reach, fading * fading
+    return levels.select(*means.columns, F.lag(level).over(along).alias("expected"), level)

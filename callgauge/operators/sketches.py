@@ -64,7 +64,7 @@ def distinct_summaries(df: DataFrame, value: str, by: Sequence[str]) -> DataFram
 
 
 def trailing_distinct(summaries: DataFrame, keys: Sequence[str], day: str, days: int) -> DataFrame:
-    """Distinct values on each summary's day (``on_day``) and in the ``days`` up to it (``in_span``)."""
+    """Distinct values on each summary's day, ``on_day``, and the ``days`` to it, ``in_span``."""
     own_day = F.col("age") == 0
     return _merge_trailing_days(
         summaries,

@@ -2,7 +2,8 @@ WITH runs AS (
     SELECT DISTINCT app_name, app_id, task_id, launch_ms, finish_ms
     FROM task_ends WHERE finish_ms > launch_ms
 ), edges AS (
-    SELECT app_name, app_id, launch_ms AS time_ms, 1 AS step, finish_ms - launch_ms AS took FROM runs
+    SELECT app_name, app_id, launch_ms AS time_ms, 1 AS step, finish_ms - launch_ms AS took
+    FROM runs
     UNION ALL
     SELECT app_name, app_id, finish_ms, -1, NULL FROM runs
 ), walked AS (

@@ -6,7 +6,8 @@ WITH horizons AS (
 ), judged AS (
     SELECT metric, country_code, value,
            time_bucket(INTERVAL 10 MINUTES, event_time) AS window_start,
-           coalesce(window_start + INTERVAL 10 MINUTES <= horizon - INTERVAL 30 MINUTES, false) AS late
+           window_start + INTERVAL 10 MINUTES AS window_end,
+           coalesce(window_end <= horizon - INTERVAL 30 MINUTES, false) AS late
     FROM call_metrics JOIN horizons USING (arrived_at)
     WHERE event_time IS NOT NULL
 )

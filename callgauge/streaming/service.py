@@ -33,7 +33,8 @@ class ServiceConfig:
         if stream.get("files_per_trigger") == "all":
             stream["files_per_trigger"] = None
         try:
-            return cls(stream=RollupSettings(**stream), restart=RestartPolicy(**restart), **document)
+            policy = RestartPolicy(**restart)
+            return cls(stream=RollupSettings(**stream), restart=policy, **document)
         except TypeError as error:
             raise ValueError(f"{path}: {error}") from error
 

@@ -42,8 +42,9 @@ def alert_thresholds(
 
 def alerts(readings: DataFrame, thresholds: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """The finite readings above their series' ``threshold``. No state is kept and none is late."""
-    compared = Lookup(thresholds, keys, weight="samples").attach_to(readings)
-    return compared.where(is_finite("value") & (F.col("value") > F.col("threshold"))).drop("samples")
+    finite = readings.where(is_finite("value"))
+    compared = Lookup(thresholds, keys, weight="samples").attach_to(finite)
+    return compared.where(F.col("value") > F.col("threshold")).drop("samples")
 
 
 def episodes(

@@ -78,7 +78,7 @@ POOLS_BY_NAME = {
     "query_id": [f"query-{number}" for number in range(8)] + [""],
     "run_id": ["run-1", "run-1", "run-1", "run-2", "run-3"],
     "reason": ["Success"] * 6 + ["success", "TaskKilled", "Resubmitted", ""],
-    "error_text": ["lost 12 of 345\n\tat x", "lost 6 of 7", "\nlate", "", "a\r\nb", "٣ 😀", "￿"],
+    "error_text": ["lost 12 of 345\n\tat x", "lost 6 of 7", "\nlate", "", "a\r\nb", "٣ 😀", "\uffff"],
     "total": [0, 299_999, 300_000, 300_001, 900_000],
     "start_offset": ["1", "2", "3", ""],
     "end_offset": ["1", "2", "4", "5", ""],
@@ -110,13 +110,15 @@ def _cell(random: Random, table: str, name: str, kind: pa.DataType, nullable: bo
     if pa.types.is_struct(kind):
         return {field.name: _cell(random, table, field.name, field.type, True) for field in kind}
     if pa.types.is_list(kind):
-        return [_cell(random, table, name, kind.value_type, True) for _ in range(random.randrange(4))]
+        length = random.randrange(4)
+        return [_cell(random, table, name, kind.value_type, True) for _ in range(length)]
     if table == "call_metrics" and name in ("value", "event_time"):
         return _reading(random, name)
     if pool := KINDS.get(table) if name == "kind" else POOLS_BY_NAME.get(name):
         return random.choice(pool)
     if pa.types.is_floating(kind):
-        return random.choice(ODD_NUMBERS) if random.random() < 0.15 else random.randrange(-2, 40) / 4
+        is_odd = random.random() < 0.15
+        return random.choice(ODD_NUMBERS) if is_odd else random.randrange(-2, 40) / 4
     if pa.types.is_integer(kind):
         return random.randrange(-2, 50)
     pools = {pa.string(): TEXTS, pa.bool_(): [True, False], pa.date32(): [date(2018, 5, 20)]}

@@ -1,8 +1,8 @@
 """Jobs whose output SQL cannot state, against brute force over the same tables."""
 
-import statistics
 from collections import Counter
 from datetime import timedelta
+from statistics import mean, stdev
 
 import pyarrow.parquet as pq
 import pytest
@@ -77,7 +77,7 @@ def test_call_numeric_summary(spark, data_dir):
     for path in paths:
         finite = f"SELECT {path}::DOUBLE AS x FROM call_scores WHERE isfinite(x)"
         values = sorted_groups(data_dir, finite)[()]
-        exact = len(values), values[0], statistics.mean(values), values[-1], statistics.stdev(values)
+        exact = len(values), values[0], mean(values), values[-1], stdev(values)
         summary = result[path.replace(".", "_"),]
         assert summary[:5] == pytest.approx(exact)
         assert_percentiles(summary[5:], values, (0.25, 0.5, 0.75), 0.001)
@@ -162,7 +162,8 @@ def test_expand_tags_discovered(spark, data_dir, tmp_path):
     for (tag,), (name, ones, zeros) in result.items():
         assert (ones, zeros) == (holders[tag], len(profiles) - holders[tag])
         assert name == f"tags_{tag}" or spellings[tag.lower()] > 1
-        assert all(flag == (tag in (tags or ())) for flag, tags in tuples(wide.select([name, "tags"])))
+        for flag, tags in tuples(wide.select([name, "tags"])):
+            assert flag == (tag in (tags or ()))
 
 
 def test_rollup_compaction(spark, data_dir):

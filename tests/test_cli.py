@@ -1,5 +1,6 @@
 """The command line and the service's settings file."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -27,6 +28,11 @@ def test_list_names_every_job(capsys):
     assert listed == sorted(all_jobs())
 
 
+def test_the_catalogue_names_every_job():
+    catalogue = (REPOSITORY / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^\| `(\w+)`", catalogue, re.MULTILINE)) == sorted(all_jobs())
+
+
 def test_describe_tells_what_a_job_does(capsys):
     main(["describe", "rollup_silent_gaps"])
     assert "reported nothing" in capsys.readouterr().out

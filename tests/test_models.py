@@ -66,7 +66,8 @@ def test_score_model_beats_the_training_mean(spark, sample_dir):
     calls = jobs.call_score_regression(spark, sample_dir).toArrow().to_pandas()
     calls = calls[np.isfinite(calls.score)]
     assert len(calls) >= 500
-    assert np.linalg.norm(calls.score - calls.predicted) <= 0.55 * np.linalg.norm(calls.score - mean)
+    error = np.linalg.norm(calls.score - calls.predicted)
+    assert error <= 0.55 * np.linalg.norm(calls.score - mean)
 
 
 def test_complaint_model_ranks_well_and_is_calibrated(spark, sample_dir):
@@ -90,7 +91,8 @@ def test_awkward_calls_get_scores_that_ignore_their_labels(spark, awkward_dir, t
 
 
 def test_a_restart_scores_only_new_calls_and_keeps_the_model(spark, awkward_dir, tmp_path):
-    calls, files = read_table(spark, awkward_dir, "call_scores"), table_path(tmp_path, "call_scores")
+    calls = read_table(spark, awkward_dir, "call_scores")
+    files = table_path(tmp_path, "call_scores")
     calls.write.parquet(files)
     first = jobs.call_complaint_stream_scoring(spark, str(tmp_path), f"{tmp_path}/work").toArrow()
     assert_rows(first.drop_columns("probability"), later_calls(awkward_dir, "complaint"))

@@ -18,7 +18,8 @@ DEEP_ROWS = [(1, ("x", ("y", 2))), (2, (None, (" ", None))), (3, ("x", None)), (
 def test_flattening_keeps_the_struct_and_fills_at_every_depth(frame):
     flat = flatten_struct(frame(DEEP, DEEP_ROWS), "a")
     assert flat.columns == ["id", "a", "a_p", "a_b_q", "a_b_r"]
-    assert_rows(flat.drop("a"), [(1, "x", "y", 2), (2, "", " ", 0), (3, "x", "", 0), (4, "", "", 0)])
+    expected = [(1, "x", "y", 2), (2, "", " ", 0), (3, "x", "", 0), (4, "", "", 0)]
+    assert_rows(flat.drop("a"), expected)
 
 
 def test_flat_columns_can_be_queried_in_sql(spark, frame):

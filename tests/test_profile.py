@@ -46,7 +46,8 @@ def test_nan_can_be_counted_as_missing(mixed):
 
 
 def test_the_profile_joins_both_counts(mixed):
-    assert_rows(column_profile(mixed), [(name, 5, DISTINCT[name], MISSING[name]) for name in MISSING])
+    expected = [(name, len(MIXED_ROWS), DISTINCT[name], MISSING[name]) for name in mixed.columns]
+    assert_rows(column_profile(mixed), expected)
 
 
 def test_columns_may_be_named_like_the_results(frame):

@@ -83,7 +83,8 @@ def test_the_journal_shows_the_failure_and_the_restart(spark, failing_at, tmp_pa
     progress, lifecycle = feeds.stream_progress(events), feeds.stream_lifecycle(events)
 
     assert feeds.applications(events).first().app_name == spark.sparkContext.appName
-    assert [run.kind for run in lifecycle.sort("line_no").collect()] == ["started", "terminated"] * 2
+    kinds = [event.kind for event in lifecycle.sort("line_no").collect()]
+    assert kinds == ["started", "terminated"] * 2
     batches = progress.sort("line_no").collect()
     assert [(batch.stream_name, batch.batch_id) for batch in batches] == [
         ("numbers", number) for number in range(4)
