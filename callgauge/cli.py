@@ -3,9 +3,11 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import UTC, date, datetime
+from typing import Any, get_args, get_origin
 
-from callgauge.plans import all_jobs
+from callgauge.plans import Job, all_jobs
 from callgauge.session import build_session
 from callgauge.sources.event_logs import read_log_lines
 from callgauge.sources.tables import table_path, write_table
@@ -23,16 +25,22 @@ def list_jobs(_: argparse.Namespace) -> None:
 
 
 def describe_job(arguments: argparse.Namespace) -> None:
-    """Print what a job does and why."""
-    print(inspect.getdoc(all_jobs()[arguments.job]))
+    """Print what a job does and why, and the settings that it takes."""
+    job = all_jobs()[arguments.job]
+    print(inspect.getdoc(job))
+    for name, setting in _settings_of(job).items():
+        defaults = setting.default if isinstance(setting.default, tuple) else [setting.default]
+        print(f"  --set '{name}={','.join(map(str, defaults))}'")
 
 
 def run_job(arguments: argparse.Namespace) -> None:
     """Run one job over a folder of tables, and save or show its result."""
     job = all_jobs()[arguments.job]
-    options = {"output_dir": arguments.output_dir} if arguments.output_dir else {}
-    if options.keys() - inspect.signature(job).parameters.keys():
-        raise UsageError(f"{arguments.job} stores nothing; use --save to keep its result")
+    options = dict(_parse_setting(job, assignment) for assignment in arguments.set)
+    if arguments.output_dir:
+        if "output_dir" not in inspect.signature(job).parameters:
+            raise UsageError(f"{arguments.job} stores nothing; use --save to keep its result")
+        options["output_dir"] = arguments.output_dir
     result = job(build_session(arguments.job), arguments.data_dir, **options)
     if arguments.save:
         write_table(result, arguments.save)
@@ -52,14 +60,42 @@ def run_stream(arguments: argparse.Namespace) -> None:
 def collect_logs(arguments: argparse.Namespace) -> None:
     """Turn a folder of Spark event logs into the table event_log_lines."""
     lines = read_log_lines(build_session("collect-logs"), arguments.log_dir)
-    write_table(lines, table_path(arguments.data_dir, "event_log_lines"))
+    mode = "append" if arguments.append else "error"
+    lines.write.parquet(table_path(arguments.data_dir, "event_log_lines"), mode)
+
+
+def _settings_of(job: Job) -> dict[str, inspect.Parameter]:
+    parameters = inspect.signature(job).parameters
+    shared = ("spark", "data_dir", "output_dir")
+    return {name: parameter for name, parameter in parameters.items() if name not in shared}
+
+
+def _parse_setting(job: Job, assignment: str) -> tuple[str, Any]:
+    name, _, text = assignment.partition("=")
+    settings = _settings_of(job)
+    if name not in settings:
+        raise UsageError(f"{job.__name__} has no setting {name}; it has {list(settings)}")
+    try:
+        return name, _parse_value(text, settings[name].annotation)
+    except ValueError as error:
+        raise UsageError(f"{name}: {error}") from error
+
+
+def _parse_value(text: str, kind: Any) -> Any:
+    """``text`` as a ``kind``. Commas separate a list, and a time without a zone is in UTC."""
+    if get_origin(kind) is Sequence:
+        return [_parse_value(part, *get_args(kind)) for part in text.split(",")]
+    if kind is datetime:
+        moment = datetime.fromisoformat(text)
+        return moment.replace(tzinfo=moment.tzinfo or UTC)
+    return date.fromisoformat(text) if kind is date else kind(text)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="callgauge")
     commands = parser.add_subparsers(required=True)
 
-    def command(name: str, action) -> argparse.ArgumentParser:
+    def command(name: str, action: Callable) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         subparser.set_defaults(action=action)
         return subparser
@@ -67,15 +103,22 @@ def _parser() -> argparse.ArgumentParser:
     job_names = sorted(all_jobs())
     command("list", list_jobs)
     command("describe", describe_job).add_argument("job", choices=job_names, metavar="job")
+
     run = command("run", run_job)
     run.add_argument("job", choices=job_names, metavar="job")
     run.add_argument("data_dir", help="the folder that holds the input tables")
     run.add_argument("--output-dir", help="where the job keeps its tables and checkpoints")
     run.add_argument("--save", help="a new folder for the result, which is otherwise shown")
+    run.add_argument(
+        "--set", action="append", default=[], metavar="NAME=VALUE", help="see describe"
+    )
+
     command("stream", run_stream).add_argument("settings", help="a file like conf/rollups.toml")
+
     collect = command("collect-logs", collect_logs)
     collect.add_argument("log_dir", help="the folder that spark.eventLog.dir names")
     collect.add_argument("data_dir", help="the folder of tables to add it to")
+    collect.add_argument("--append", action="store_true", help="add new logs to an existing table")
     return parser
 
 

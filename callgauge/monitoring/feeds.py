@@ -155,6 +155,16 @@ def stream_lifecycle(events: DataFrame) -> DataFrame:
     )
 
 
+def timed_stream_lifecycle(events: DataFrame) -> DataFrame:
+    """``stream_lifecycle``, with each untimed termination dated to its run's last sign of life."""
+    run, lifecycle = ["log_dir", "run_id"], stream_lifecycle(events)
+    batch_end = F.col("trigger_ms") + F.col("duration_ms.total")
+    signs = lifecycle.select(*run, "time_ms").union(stream_progress(events).select(*run, batch_end))
+    last_seen = Lookup(signs.groupBy(*run).agg(F.max("time_ms").alias("seen_ms")), run)
+    timed = last_seen.attach_to(lifecycle).withColumn("time_ms", F.coalesce("time_ms", "seen_ms"))
+    return timed.drop("seen_ms")
+
+
 def quarantine(events: DataFrame) -> DataFrame:
     """The lines that are no valid event, with their text."""
     return _feed(events, QUARANTINE, line=F.col("line"))
@@ -176,12 +186,12 @@ STORED_FEEDS = {
     "executor_changes": executor_changes,
     "sql_events": sql_events,
     "stream_progress": stream_progress,
-    "stream_lifecycle": stream_lifecycle,
+    "stream_lifecycle": timed_stream_lifecycle,
     "quarantine": quarantine,
 }
 
 
-def store_feeds(events: DataFrame, output_dir: str, load: str = "initial") -> DataFrame:
+def store_feeds(events: DataFrame, output_dir: str, load: str) -> DataFrame:
     """Store every feed and the quarantine as a table under ``output_dir``; account for each line.
 
     Rows are tagged with their log and application. Running a ``load`` again replaces it, while a
@@ -189,12 +199,13 @@ def store_feeds(events: DataFrame, output_dir: str, load: str = "initial") -> Da
     """
     spark = events.sparkSession
     owners = Lookup(applications(events), ["log_dir"])
-    writes = []
-    for name, feed in STORED_FEEDS.items():
+
+    def store(name: str) -> None:
+        rows = owners.attach_to(STORED_FEEDS[name](events), "left").withColumn("load", F.lit(load))
         table = VersionedTable(spark, f"{output_dir}/{name}", ["load"], gather=False)
-        rows = owners.attach_to(feed(events), "left").withColumn("load", F.lit(load))
-        writes.append(partial(table.replace_partitions, rows, [(load,)]))
-    run_together(spark, writes)
+        table.replace_partitions(rows, [(load,)])
+
+    run_together(spark, [partial(store, name) for name in STORED_FEEDS])
 
     accounts = events.groupBy("log_dir", "event_kind").agg(
         F.count("*").alias("line_count"),

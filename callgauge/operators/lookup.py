@@ -3,7 +3,7 @@
 import math
 import re
 from collections.abc import Sequence
-from functools import cached_property, reduce
+from functools import reduce
 from operator import add
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,12 +35,7 @@ class Lookup:
         self.table = checkpoint(table)
         self.keys = list(keys)
         self.weight = weight
-
-    @cached_property
-    def fits_broadcast(self) -> bool:
-        limit = broadcast_limit(self.table.sparkSession)
-        row_bytes = reduce(add, map(_bytes_of, self.table.schema))
-        return limit > 0 and (self.table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+        self.fits_broadcast = _fits_broadcast(self.table)
 
     def attach_to(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """``rows`` with the table's other columns added, by an ``inner`` or a ``left`` join."""
@@ -92,6 +87,12 @@ def _split_count(splits: dict[int, int], keys: Sequence[str]) -> Column:
     return F.split(F.lit(per_slot), ",").cast("array<int>")[_slot(keys)]
 
 
+def _fits_broadcast(table: DataFrame) -> bool:
+    limit = broadcast_limit(table.sparkSession)
+    row_bytes = reduce(add, map(_bytes_of, table.schema))
+    return limit > 0 and (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+
+
 def _bytes_of(field: StructField) -> Column:
     value = column(field.name)
     if isinstance(field.dataType, NESTED_TYPES):

@@ -16,17 +16,17 @@ from callgauge.streaming.upserts import LogCounterStream
 
 
 def event_log_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, load: str = "initial"
 ) -> DataFrame:
     """Store the logs as typed monitoring tables, quarantine broken lines, account for each line.
 
     ``output_dir`` becomes a folder of tables on which every application and stream-health job
     runs. The result counts the lines per log and ``event_kind``, which is null for quarantined
-    lines, so it adds up to the input. A rerun replaces what the run before it stored.
+    lines, so it adds up to the input. Running a ``load`` again replaces it; a new name adds logs.
     """
     root = output_folder(spark, output_dir, "monitoring-feeds")
     with staged_events(read_table(spark, data_dir, "event_log_lines")) as events:
-        return checkpoint(feeds.store_feeds(events, root))
+        return checkpoint(feeds.store_feeds(events, root, load))
 
 
 def application_monitor_report(

@@ -1,5 +1,7 @@
 """Count distinct, missing and frequent values, and describe and correlate measures."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from callgauge.functions.times import date_of_millis
 from callgauge.operators import profile, statistics
 from callgauge.operators.drift import missing_share_drift
 from callgauge.operators.nested import NO_FILLS, flatten, flatten_struct
-from callgauge.operators.percentiles import percentiles
+from callgauge.operators.percentiles import DEFAULT_RELATIVE_ERROR, QUARTILES, percentiles
 from callgauge.sources.tables import read_table
 
 CALL_MEASURES = (
@@ -73,12 +75,19 @@ def approx_distinct_column_values(spark: SparkSession, data_dir: str) -> DataFra
     return profile.approx_distinct_values(read_table(spark, data_dir, "call_metrics"))
 
 
-def score_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The approximate quartiles of the calls' scores.
+def score_quartiles(
+    spark: SparkSession,
+    data_dir: str,
+    column: str = "score",
+    probabilities: Sequence[float] = QUARTILES,
+    relative_error: float = DEFAULT_RELATIVE_ERROR,
+) -> DataFrame:
+    """The approximate quartiles of the calls' scores, or any percentiles of another ``column``.
 
-    The rows are labelled p25, p50 and p75. Null and NaN scores are ignored.
+    The rows carry labels such as p25 and p99.9. Nulls and NaN are ignored.
     """
-    return percentiles(read_table(spark, data_dir, "call_scores"), "score").drop("samples")
+    scores = read_table(spark, data_dir, "call_scores")
+    return percentiles(scores, column, probabilities, relative_error).drop("samples")
 
 
 def call_profile_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,14 @@
 """Percentiles, outliers, drift and lateness of the raw metric readings."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callgauge.operators import lateness, outliers, sketches
 from callgauge.operators.drift import distribution_drift
 from callgauge.operators.percentiles import percentiles
-from callgauge.operators.rollup import SERIES
+from callgauge.operators.rollup import SERIES, WATERMARK_MINUTES
 from callgauge.sources.scratch import output_folder
 from callgauge.sources.tables import read_table
 from callgauge.sources.versioned import VersionedTable
@@ -21,22 +23,26 @@ def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "call_metrics")
 
 
-def metric_exact_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def metric_exact_percentiles(
+    spark: SparkSession, data_dir: str, probabilities: Sequence[float] = REPORT_PROBABILITIES
+) -> DataFrame:
     """Exact percentiles of every metric, for reports that allow no error.
 
     Percentile p is the value at rank ``ceil(p * n)`` among those that are neither null nor NaN.
     """
     readings = _readings(spark, data_dir)
-    return percentiles(readings, "value", REPORT_PROBABILITIES, relative_error=0, by=["metric"])
+    return percentiles(readings, "value", probabilities, relative_error=0, by=["metric"])
 
 
-def metric_tail_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def metric_tail_percentiles(
+    spark: SparkSession, data_dir: str, probabilities: Sequence[float] = TAIL_PROBABILITIES
+) -> DataFrame:
     """Percentiles out to p99.9 per metric and country, in one pass and within 0.01% in rank.
 
     Service levels are set on the tails, where a coarse sketch would answer with the maximum.
     """
     readings = _readings(spark, data_dir)
-    return percentiles(readings, "value", TAIL_PROBABILITIES, relative_error=0.0001, by=SERIES)
+    return percentiles(readings, "value", probabilities, relative_error=0.0001, by=SERIES)
 
 
 def metric_outlier_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,18 +87,23 @@ def stored_percentile_summaries(
     return sketches.trailing_percentiles(table.read(), ["metric"], "event_day", 3, (0.5, 0.95))
 
 
-def late_metric_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_metric_rows(
+    spark: SparkSession, data_dir: str, delay_minutes: int = WATERMARK_MINUTES
+) -> DataFrame:
     """The readings that the rollup stream drops as late when it takes arrivals one by one.
 
     The stream only counts what it drops. This finds the rows themselves, so that they can be
     inspected or sent again.
     """
-    return lateness.late_readings(_readings(spark, data_dir).select(*READING, "arrived_at"))
+    readings = _readings(spark, data_dir).select(*READING, "arrived_at")
+    return lateness.late_readings(readings, delay_minutes=delay_minutes)
 
 
-def watermark_delay_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+def watermark_delay_loss(
+    spark: SparkSession, data_dir: str, delays_minutes: Sequence[int] = CANDIDATE_DELAYS_MINUTES
+) -> DataFrame:
     """How many readings of each metric several watermark delays would lose, to choose one.
 
     A longer delay loses less, but holds every window back for that long.
     """
-    return lateness.loss_by_delay(_readings(spark, data_dir), CANDIDATE_DELAYS_MINUTES, ["metric"])
+    return lateness.loss_by_delay(_readings(spark, data_dir), delays_minutes, ["metric"])

@@ -1,5 +1,7 @@
 """Flatten structs, expand lists into flags and convert epoch times."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,26 +75,30 @@ def expand_tags_discovered(
     return flag_counts(written, flags).withColumnRenamed("value", "tag")
 
 
-def expand_tags_given(spark: SparkSession, data_dir: str) -> DataFrame:
+def expand_tags_given(
+    spark: SparkSession, data_dir: str, tags: Sequence[str] = PROBLEM_TAGS
+) -> DataFrame:
     """Every scored call with a 0/1 column for each of the known problem tags.
 
     Naming the values saves the pass that discovers them and keeps the columns the same from run to
     run, as a trained model needs.
     """
     scores = read_table(spark, data_dir, "call_scores").select("call_id", "scored_ms", "tags")
-    return expand_array(scores, "tags", PROBLEM_TAGS).drop("tags")
+    return expand_array(scores, "tags", tags).drop("tags")
 
 
-def sip_code_counts_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
+def sip_code_counts_by_carrier(
+    spark: SparkSession, data_dir: str, codes: Sequence[int] = WATCHED_SIP_CODES
+) -> DataFrame:
     """Count, per carrier, the scored calls that met each watched signalling response.
 
     A response counts once per row, however often the call met it, so carriers can be compared by
     their shares of timeouts and refusals.
     """
     scores = read_table(spark, data_dir, "call_scores")
-    flags = flag_names(scores, "sip_codes", WATCHED_SIP_CODES)
+    flags = flag_names(scores, "sip_codes", codes)
     return (
-        expand_array(scores, "sip_codes", WATCHED_SIP_CODES)
+        expand_array(scores, "sip_codes", codes)
         .groupBy("carrier")
         .agg(F.count("*").alias("row_count"), *(F.sum(flag).alias(flag) for flag in flags))
     )

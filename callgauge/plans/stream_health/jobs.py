@@ -52,12 +52,14 @@ def stream_state_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return progress.state_growth(_reports(spark, data_dir))
 
 
-def stream_trigger_overruns(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_trigger_overruns(
+    spark: SparkSession, data_dir: str, trigger_ms: int = progress.TRIGGER_MS
+) -> DataFrame:
     """Where each stream's batch time goes, and how often a batch outlasts five minutes.
 
     A batch that outlasts its trigger delays the next, and ``overrun_ms`` adds up that delay.
     """
-    return progress.trigger_overruns(_reports(spark, data_dir))
+    return progress.trigger_overruns(_reports(spark, data_dir), trigger_ms=trigger_ms)
 
 
 def stream_query_failures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,9 @@ from callgauge.session import FOLDER_WRITE_SETTINGS, session_settings
 from callgauge.sources.files import FileSystem
 from callgauge.sources.scratch import shared_folder
 
+# A day may lie in only a few files. Small row groups let many tasks share each of them.
+_ROW_GROUP_BYTES = 4 * 2**20
+
 
 class Deliveries:
     """A table split into one folder of files per day, in a single pass without a shuffle."""
@@ -18,8 +21,9 @@ class Deliveries:
         self._folder = folder
         self._reader = spark.read.schema(rows.schema)
         self._files = FileSystem(spark, folder)
+        writer = rows.withColumn("delivery", day).write.partitionBy("delivery")
         with session_settings(spark, FOLDER_WRITE_SETTINGS):
-            rows.withColumn("delivery", day).write.partitionBy("delivery").parquet(folder)
+            writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder)
         self.days = [name.removeprefix("delivery=") for name in self._files.names_in(folder)]
 
     def read_each(self) -> Iterator[tuple[str, DataFrame]]:

@@ -36,7 +36,7 @@ TABLES = {
 NEW_YEAR = datetime(2019, 1, 1)
 NEW_YEAR_MS = 1_546_300_800_000
 DAY_MS = 86_400_000
-TEXTS = ["a", "A", "a ", "", " ", "é", "é", "x/y=z%", "dot.ted", "back`tick", "it's", "静"]
+TEXTS = ["a", "A", "a ", "", " ", "é", "e\u0301", "x/y=z%", "dot.ted", "back`tick", "it's", "静"]
 ODD_NUMBERS = [math.nan, math.inf, -math.inf, 0.0, -0.0]
 INSTANTS_MS = [NEW_YEAR_MS + gap for gap in (0, 1, 2, 999, 65_536, 5_000_000, DAY_MS, 9 * DAY_MS)]
 REPORTED_TIMES = [

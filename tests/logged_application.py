@@ -1,12 +1,12 @@
 """A small Spark application that writes a real event log into the folder given as its argument.
 
-It runs three tasks that succeed, one that fails on purpose, and a stream with one batch.
+It writes 100 numbers and streams them twice: first with a made-up failure, then without.
 """
 
 import sys
 from contextlib import suppress
 
-from pyspark.errors import SparkRuntimeException
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 
 
@@ -21,11 +21,11 @@ def main(log_dir: str, work_dir: str) -> None:
     )
     spark.sparkContext.setLogLevel("OFF")
     spark.range(100, numPartitions=3).write.parquet(f"{work_dir}/numbers")
-    with suppress(SparkRuntimeException):
-        spark.range(1, numPartitions=1).selectExpr("raise_error('made-up failure 42')").collect()
-    numbers = spark.readStream.schema("id bigint").parquet(f"{work_dir}/numbers")
-    writer = numbers.writeStream.format("noop").queryName("numbers").trigger(availableNow=True)
-    writer.start(checkpointLocation=f"{work_dir}/checkpoint").awaitTermination()
+    numbers = spark.readStream.schema("id bigint").parquet(f"{work_dir}/numbers").coalesce(1)
+    for rows in (numbers.selectExpr("raise_error('made-up failure 42')"), numbers):
+        writer = rows.writeStream.format("noop").queryName("numbers").trigger(availableNow=True)
+        with suppress(StreamingQueryException):
+            writer.start(checkpointLocation=f"{work_dir}/checkpoint").awaitTermination()
     spark.stop()
 
 

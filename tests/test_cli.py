@@ -34,15 +34,42 @@ def test_the_catalogue_names_every_job():
 
 
 def test_describe_tells_what_a_job_does(capsys):
-    main(["describe", "rollup_silent_gaps"])
-    assert "reported nothing" in capsys.readouterr().out
+    main(["describe", "watermark_delay_loss"])
+    description = capsys.readouterr().out
+    assert "watermark delays" in description and "delays_minutes=10,30," in description
 
 
-def test_run_shows_or_saves_a_result(spark, tmp_path, capsys):
+@pytest.mark.parametrize(
+    "job, setting, column, values",
+    [
+        ("score_quartiles", "probabilities=0.9,0.1", "percentile", {"p10", "p90"}),
+        ("call_scores_day_scan", "days=2019-01-03", "day", {3}),
+        ("metric_next_hour_forecast", "training_ends=2019-01-05", "day(hour_start)", {5}),
+    ],
+)
+def test_settings_reach_the_job(spark, tmp_path, job, setting, column, values):
+    main(["run", job, data_folder("sf0.001"), "--set", setting, "--save", f"{tmp_path}/result"])
+    result = spark.read.parquet(f"{tmp_path}/result").selectExpr(column)
+    assert {value for (value,) in tuples(result)} == values
+
+
+@pytest.mark.parametrize(
+    "option, complaint",
+    [
+        ("--set=colunm=score", "no setting colunm"),
+        ("--set=relative_error=small", "relative_error: could not convert"),
+        ("--output-dir=somewhere", "stores nothing"),
+    ],
+)
+def test_unusable_options_are_explained(capsys, option, complaint):
+    with pytest.raises(SystemExit):
+        main(["run", "score_quartiles", data_folder("sf0.001"), option])
+    assert complaint in capsys.readouterr().err
+
+
+def test_run_shows_a_result(capsys):
     main(["run", "score_quartiles", data_folder("sf0.001")])
     assert "p75" in capsys.readouterr().out
-    main(["run", "score_quartiles", data_folder("sf0.001"), "--save", f"{tmp_path}/result"])
-    assert spark.read.parquet(f"{tmp_path}/result").count() == 3
 
 
 def test_the_example_settings_are_valid():

@@ -46,7 +46,7 @@ def test_reports_on_a_real_log(spark, lines_dir):
 
     [stream] = JOBS["stream_monitor_report"](spark, lines_dir).collect()
     assert (stream.stream_name, stream.batches, stream.input_rows) == ("numbers", 1, 100)
-    assert (stream.starts, stream.failures) == (1, 0)
+    assert (stream.starts, stream.failures) == (2, 1)
 
 
 def test_feeds_of_a_real_log_hold_its_details(spark, feeds_dir):
@@ -57,6 +57,12 @@ def test_feeds_of_a_real_log_hold_its_details(spark, feeds_dir):
     assert failure.reason == "ExceptionFailure" and "made-up failure #" in failure.signature
 
 
+def test_a_failed_stream_is_dated_although_the_log_gives_it_no_time(spark, feeds_dir):
+    [failure] = JOBS["stream_query_failures"](spark, feeds_dir).collect()
+    assert "made-up failure 42" in failure.error_line
+    assert failure.last_batch_id is None and failure.downtime_ms > 0
+
+
 @pytest.mark.parametrize("name", FEED_JOBS)
 def test_monitors_run_on_ingested_feeds(spark, feeds_dir, name):
     tuples(JOBS[name](spark, feeds_dir))
