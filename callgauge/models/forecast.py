@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from callgauge.functions.numbers import clamp
@@ -28,40 +28,38 @@ def next_hour_forecasts(
     Every series is fitted at once, in one shuffle, on one row per hour.
     """
     series = Window.partitionBy(*keys)
-    mean, hour = F.col("mean"), F.hour("window_start")
+    latest = series.orderBy("window_start").rowsBetween(-recent_hours, -1)
+    mean, usual, recent = F.col("mean"), F.col("usual"), F.col("recent")
+    # The least-squares slope of an hour's departure from the cycle on that of the hours before.
+    share = F.try_divide(
+        _training_sum(recent * (mean - usual), series), _training_sum(recent * recent, series)
+    )
+    return (
+        hourly_means.withColumn("training", is_training)
+        .withColumn("baseline", F.avg(F.when(F.col("training"), mean)).over(series))
+        .transform(_with_daily_cycle, series, harmonics)
+        .withColumn("recent", F.coalesce(F.avg(mean - usual).over(latest), F.lit(0.0)))
+        .withColumn("forecast", usual + clamp(share, 0.0, 1.0) * recent)
+        .where(~F.col("training") & F.col("baseline").isNotNull())
+        .withColumnsRenamed({"window_start": "hour_start", "mean": "actual"})
+        .select(*keys, "hour_start", "actual", "baseline", "forecast")
+    )
 
-    def trained(aggregate, value: Column) -> Column:
-        return aggregate(F.when(is_training, value)).over(series)
 
-    # Each hour of the day weighs the same in the cycle, however often it was seen.
-    same_hour = series.orderBy(hour).rangeBetween(0, 0)
-    centred = hourly_means.withColumns(
-        {"baseline": trained(F.avg, mean), "sightings": F.count_if(is_training).over(same_hour)}
-    )
-    swing = F.try_divide(mean - F.col("baseline"), "sightings")
+def _with_daily_cycle(hours: DataFrame, series: WindowSpec, harmonics: int) -> DataFrame:
+    """Add ``usual``: the baseline plus the training hours' Fourier series at this hour of day."""
+    hour = F.hour("window_start")
     waves = [
         wave(hour * (2 * math.pi * harmonic / _HOURS_PER_DAY))
         for harmonic in range(1, harmonics + 1)
         for wave in (F.sin, F.cos)
     ]
-    cycle = sum(wave * trained(F.sum, swing * wave) * (2 / _HOURS_PER_DAY) for wave in waves)
+    # Each hour of the day weighs the same in the cycle, however often it was seen.
+    sightings = F.count_if("training").over(series.orderBy(hour).rangeBetween(0, 0))
+    swing = F.try_divide(F.col("mean") - F.col("baseline"), "sightings")
+    cycle = sum(wave * _training_sum(swing * wave, series) for wave in waves) * 2 / _HOURS_PER_DAY
+    return hours.withColumn("sightings", sightings).withColumn("usual", F.col("baseline") + cycle)
 
-    usual, recent = F.col("usual"), F.col("recent")
-    latest = series.orderBy("window_start").rowsBetween(-recent_hours, -1)
-    fitted_share = F.try_divide(
-        trained(F.sum, recent * (mean - usual)), trained(F.sum, recent * recent)
-    )
-    share = clamp(fitted_share, 0.0, 1.0)
-    return (
-        centred.withColumn("usual", F.col("baseline") + cycle)
-        .withColumn("recent", F.coalesce(F.avg(mean - usual).over(latest), F.lit(0.0)))
-        .withColumn("forecast", usual + share * recent)
-        .where(~is_training & F.col("baseline").isNotNull())
-        .select(
-            *keys,
-            F.col("window_start").alias("hour_start"),
-            mean.alias("actual"),
-            "baseline",
-            "forecast",
-        )
-    )
+
+def _training_sum(value: Column, series: WindowSpec) -> Column:
+    return F.sum(F.when(F.col("training"), value)).over(series)

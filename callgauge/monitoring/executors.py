@@ -11,6 +11,7 @@ from callgauge.monitoring.tasks import APPLICATION, task_duration
 from callgauge.operators.lookup import Lookup
 from callgauge.operators.running import counter_range
 
+_EXECUTOR = ["app_id", "executor_id"]
 # The end reasons of tasks whose work went down with their executor.
 _LOST_WITH_EXECUTOR = ("ExecutorLostFailure", "Resubmitted")
 
@@ -55,47 +56,49 @@ def utilization(changes: DataFrame, task_ends: DataFrame) -> DataFrame:
     It is held from its first addition to the next removal or, without one, to the application's
     last sign of life. A task that was reported several times counts once.
     """
-    executor = ["app_id", "executor_id"]
+    executors = Lookup(_executor_facts(changes, task_ends), _EXECUTOR)
+    removals = (
+        executors.attach_to(changes.where(F.col("kind") == "removed"))
+        .where(F.col("time_ms") >= F.col("added_ms"))
+        .groupBy(_EXECUTOR)
+        .agg(F.min("time_ms").alias("removed_ms"))
+    )
+    last_seen = executors.table.groupBy("app_id").agg(F.max("seen_ms").alias("app_seen_ms"))
+    added = executors.table.where(F.col("added_ms").isNotNull())
+    held_ms = F.col("cores") * (F.col("ended_ms") - F.col("added_ms")).cast("double")
+    return (
+        Lookup(last_seen, ["app_id"])
+        .attach_to(added)
+        .join(removals, _EXECUTOR, "left")
+        .withColumn("ended_ms", F.coalesce("removed_ms", "app_seen_ms"))
+        .withColumn("utilization", F.when(held_ms > 0, F.col("busy_ms") / held_ms))
+        .select(*_EXECUTOR, "cores", "added_ms", "ended_ms", "busy_ms", "utilization")
+    )
+
+
+def _executor_facts(changes: DataFrame, task_ends: DataFrame) -> DataFrame:
+    """Per executor in either feed: its cores, first addition, task time and last sign of life."""
     is_addition = F.col("kind") == "added"
     from_changes = changes.select(
-        *executor,
+        *_EXECUTOR,
         F.when(is_addition, F.col("total_cores")).alias("cores"),
         F.when(is_addition, F.col("time_ms")).alias("added_ms"),
         F.col("time_ms").alias("seen_ms"),
     )
     from_tasks = (
-        task_ends.select(*executor, "task_id", "launch_ms", "finish_ms")
+        task_ends.select(*_EXECUTOR, "task_id", "launch_ms", "finish_ms")
         .distinct()
-        .select(*executor, task_duration().alias("busy_ms"), F.col("finish_ms").alias("seen_ms"))
+        .select(*_EXECUTOR, task_duration().alias("busy_ms"), F.col("finish_ms").alias("seen_ms"))
     )
-    executors = Lookup(
+    return (
         from_changes.unionByName(from_tasks, allowMissingColumns=True)
-        .groupBy(*executor)
+        .groupBy(_EXECUTOR)
         .agg(
             F.max("cores").alias("cores"),
             F.min("added_ms").alias("added_ms"),
             sum_or_zero("busy_ms").alias("busy_ms"),
             F.max("seen_ms").alias("seen_ms"),
-        ),
-        executor,
-    )
-
-    removals = (
-        executors.attach_to(changes.where(F.col("kind") == "removed"))
-        .where(F.col("time_ms") >= F.col("added_ms"))
-        .groupBy(*executor)
-        .agg(F.min("time_ms").alias("removed_ms"))
-    )
-    last_seen = executors.table.groupBy("app_id").agg(F.max("seen_ms").alias("app_seen_ms"))
-    added = executors.table.where(F.col("added_ms").isNotNull())
-    held_ms = F.col("cores") * (F.col("ended_ms") - F.col("added_ms")).cast("double")
-    return (
-        Lookup(last_seen, ["app_id"])
-        .attach_to(added)
-        .join(removals, executor, "left")
-        .withColumn("ended_ms", F.coalesce("removed_ms", "app_seen_ms"))
-        .withColumn("utilization", F.when(held_ms > 0, F.col("busy_ms") / held_ms))
-        .select(*executor, "cores", "added_ms", "ended_ms", "busy_ms", "utilization")
+        )
     )
 
 
@@ -105,22 +108,21 @@ def loss_causes(changes: DataFrame, task_ends: DataFrame) -> DataFrame:
     An executor's cause is the signature of its first removal's reason. Lost work is the tasks that
     were running on it, and the finished ones whose output it held; each counts once.
     """
-    executor = ["app_id", "executor_id"]
     first_removal = F.min(F.struct("time_ms", error_signature("reason").alias("cause")))
     removed = (
         changes.where(F.col("kind") == "removed")
-        .groupBy(*executor)
+        .groupBy(_EXECUTOR)
         .agg(first_removal.cause.alias("cause"))
     )
     lost = (
         task_ends.where(F.col("reason").isin(*_LOST_WITH_EXECUTOR))
-        .groupBy(*executor, "task_id")
+        .groupBy(*_EXECUTOR, "task_id")
         .agg(F.max(task_duration()).alias("took"))
-        .groupBy(*executor)
+        .groupBy(_EXECUTOR)
         .agg(F.count("*").alias("tasks"), F.sum("took").alias("task_ms"))
     )
     return (
-        removed.join(lost, executor, "left")
+        removed.join(lost, _EXECUTOR, "left")
         .groupBy("cause")
         .agg(
             F.count("*").alias("executors"),

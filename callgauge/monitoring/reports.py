@@ -28,8 +28,8 @@ def executor_tables(events: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def application_report(events: DataFrame) -> DataFrame:
-    """Per log: task outcomes and costs, the peak of live executors, and finished SQL time."""
+def application_report(logs: DataFrame, events: DataFrame) -> DataFrame:
+    """Per ``log_dir`` of ``logs``: task outcomes and costs, peak executors, finished SQL time."""
     log = ["log_dir"]
     tasks = (
         feeds.task_ends(events)
@@ -48,7 +48,7 @@ def application_report(events: DataFrame) -> DataFrame:
         .groupBy(log)
         .agg(F.count("duration_ms").alias("sql_executions"), F.sum("duration_ms").alias("sql_ms"))
     )
-    report = events.select(log).distinct()
+    report = logs.select(log).distinct()
     for part in (feeds.applications(events), tasks, executors, sql):
         report = report.join(part, log, "left")
     return report.fillna(0)

@@ -26,8 +26,8 @@ def late_readings(
     watermark = (F.col("horizon") - minutes(delay_minutes)).alias("watermark")
     watermarks = _horizons(readings, "event_time").select("arrived_at", watermark)
     windowed = readings.withColumn("window_end", F.window("event_time", window).end)
-    judged = Lookup(watermarks, ["arrived_at"]).attach_to(windowed)
-    return judged.where(F.col("window_end") <= F.col("watermark"))
+    marked = Lookup(watermarks, ["arrived_at"]).attach_to(windowed)
+    return marked.where(F.col("window_end") <= F.col("watermark"))
 
 
 def loss_by_delay(

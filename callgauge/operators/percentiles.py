@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from callgauge.functions.columns import as_rows, column, named, sum_before
 from callgauge.operators.zoom import MAX_SORTED_ROWS, piece_extent, zoom_in
 
+# The default request: the quartiles, each allowed to be off by a quarter of all ranks.
 QUARTILES = (0.25, 0.5, 0.75)
 DEFAULT_RELATIVE_ERROR = 0.25
 

@@ -9,6 +9,7 @@ from pyspark.sql.types import TimestampNTZType
 from callgauge.functions.columns import as_rows, named
 from callgauge.functions.times import from_instant, to_instant
 
+# The default shape of a rollup: its keys, its window and how long it waits for late readings.
 SERIES = ("metric", "country_code")
 WINDOW_MINUTES = 10
 WATERMARK_MINUTES = 30

@@ -6,7 +6,7 @@ therefore bounds what a task orders: 52,560 rows per series and year for ten-min
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from callgauge.functions.numbers import is_finite

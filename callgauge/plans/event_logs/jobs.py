@@ -38,8 +38,10 @@ def application_monitor_report(
     cost, the most executors it held at once, and the time of its finished SQL executions.
     """
     root = output_folder(spark, output_dir, "application-monitor")
-    with staged_events(read_table(spark, data_dir, "event_log_lines")) as events:
-        summarize = partial(checkpoint, reports.application_report(events))
+    lines = read_table(spark, data_dir, "event_log_lines")
+    relevant = may_belong_to(["applications", "task_ends", "executor_changes", "sql_events"])
+    with staged_events(lines.where(relevant)) as events:
+        summarize = partial(checkpoint, reports.application_report(lines, events))
         writes = [
             partial(VersionedTable(spark, f"{root}/{name}").replace, rows)
             for name, rows in reports.executor_tables(events).items()

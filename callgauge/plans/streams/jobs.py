@@ -20,15 +20,18 @@ from callgauge.streaming import watch
 from callgauge.streaming.cleaning import DedupStream, MissingProfileStream, quarantine_stream
 from callgauge.streaming.endpoints import AppendStream, read_metrics
 from callgauge.streaming.journal import StreamJournal
-from callgauge.streaming.replay import catch_up, daily_replay
-from callgauge.streaming.rollups import delivery_progress, observe_delivery, rollup_stream
+from callgauge.streaming.replay import catch_up, replay_daily
+from callgauge.streaming.rollups import (
+    delivery_progress,
+    observe_delivery,
+    replay_rollups,
+    rollup_stream,
+)
 from callgauge.streaming.settings import RollupSettings
 from callgauge.streaming.upserts import ExecutionStream, TaskCounterStream
 
 ALERTS_FROM = datetime(2019, 1, 2, tzinfo=UTC)
 BAD_PACKET_LOSS_PCT = 3
-# All that a replay of the rollup stream has to copy.
-ROLLUP_INPUT = ("event_time", *SERIES, "value", "arrived_at")
 
 
 def _whole_table(
@@ -57,6 +60,19 @@ def metric_rollup_stream(
     return catch_up(rollup_stream(spark, settings))
 
 
+def metric_rollup_replay(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Replay the readings day by day through the supervised rollup stream.
+
+    Unlike a single delivery, this drops the readings whose window an earlier day has closed. After
+    a failure the stream restarts from its checkpoint, with its open windows and its watermark, so
+    no window is lost or repeated.
+    """
+    work_dir = output_folder(spark, output_dir, "replayed-rollups")
+    return replay_rollups(read_table(spark, data_dir, "call_metrics"), work_dir, "replayed-rollups")
+
+
 def metric_stream_progress(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -66,12 +82,11 @@ def metric_stream_progress(
     journal under ``output_dir`` also keeps each batch's offsets and durations, and every start and
     termination, under the names of the application and the stream.
     """
-    work_dir = output_folder(spark, output_dir, "monitored-rollups")
-    table = read_table(spark, data_dir, "call_metrics").select(*ROLLUP_INPUT)
-    with daily_replay(table, work_dir, "monitored-rollups") as replay:
-        readings = observe_delivery(read_metrics(spark, replay.settings, for_watermark=True))
-        with StreamJournal(spark, f"{work_dir}/journal", replay.settings.name):
-            replay.through(rollup_stream(spark, replay.settings, readings))
+    name = "monitored-rollups"
+    work_dir = output_folder(spark, output_dir, name)
+    readings = read_table(spark, data_dir, "call_metrics")
+    with StreamJournal(spark, f"{work_dir}/journal", name):
+        replay_rollups(readings, work_dir, name, prepare=observe_delivery)
     events = parse_events(read_log_lines(spark, f"{work_dir}/journal"))
     return delivery_progress(feeds.stream_progress(events)).drop("query_id")
 
@@ -185,8 +200,7 @@ def metric_stream_dedup(
     """
     work_dir = output_folder(spark, output_dir, "metric-dedup")
     table = read_table(spark, data_dir, "call_metrics")
-    with daily_replay(table, work_dir, "metric-dedup") as replay:
-        readings = replay.through(DedupStream(spark, replay.settings))
+    readings = replay_daily(table, DedupStream, work_dir, "metric-dedup")
     return readings.select("uuid", *readings.drop("uuid").columns)
 
 
@@ -200,8 +214,7 @@ def metric_stream_missing_profile(
     """
     work_dir = output_folder(spark, output_dir, "missing-profile")
     table = read_table(spark, data_dir, "call_metrics")
-    with daily_replay(table, work_dir, "missing-profile") as replay:
-        return replay.through(MissingProfileStream(spark, replay.settings))
+    return replay_daily(table, MissingProfileStream, work_dir, "missing-profile")
 
 
 def task_stream_counters(

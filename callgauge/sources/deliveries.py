@@ -25,18 +25,20 @@ class Deliveries:
         with session_settings(spark, FOLDER_WRITE_SETTINGS):
             writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder)
         self.days = [name.removeprefix("delivery=") for name in self._files.names_in(folder)]
+        self._waiting = iter(self.days)
 
     def read_each(self) -> Iterator[tuple[str, DataFrame]]:
         """Yield each delivery's day, as text, and its rows, oldest first."""
         for day in self.days:
             yield day, self._reader.parquet(f"{self._folder}/delivery={day}")
 
-    def land_each(self, inbox: str) -> Iterator[str]:
-        """Move each delivery that ``inbox`` lacks into it, oldest first, and yield its day."""
-        for day in self.days:
+    def land_next(self, inbox: str) -> bool:
+        """Move the oldest delivery that ``inbox`` lacks into it; false if it has them all."""
+        for day in self._waiting:
             if not self._files.exists(f"{inbox}/{day}"):
                 self._files.move(f"{self._folder}/delivery={day}", f"{inbox}/{day}")
-                yield day
+                return True
+        return False
 
 
 @contextmanager

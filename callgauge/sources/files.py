@@ -16,12 +16,15 @@ class FileSystem:
 
     @property
     def scheme(self) -> str:
+        """The kind of file system, such as "hdfs" or "file"."""
         return self._fs.getUri().getScheme()
 
     def exists(self, path: str) -> bool:
+        """Whether there is a file or a folder at ``path``."""
         return self._fs.exists(self._path(path))
 
     def is_file(self, path: str) -> bool:
+        """Whether there is a file, and not a folder, at ``path``."""
         return self.exists(path) and self._fs.getFileStatus(self._path(path)).isFile()
 
     def names_in(self, folder: str) -> list[str]:
@@ -32,6 +35,7 @@ class FileSystem:
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def make_folder(self, folder: str) -> None:
+        """Create ``folder`` and its parents, unless they exist."""
         if not self._fs.mkdirs(self._path(folder)):
             raise OSError(f"cannot create {folder}")
 
@@ -43,6 +47,7 @@ class FileSystem:
             raise OSError(f"cannot move {source} to {target}")
 
     def read_text(self, path: str) -> str:
+        """The content of a small UTF-8 file."""
         stream = self._fs.open(self._path(path))
         try:
             return bytes(stream.readAllBytes()).decode()

@@ -83,13 +83,16 @@ class VersionedTable:
 
     @property
     def exists(self) -> bool:
+        """Whether anything has been committed."""
         return self._commit.number > 0
 
     @property
     def partitions(self) -> set[Partition]:
+        """The partitions that hold rows."""
         return set(map(_partition_of, self._commit.folders))
 
     def has_applied(self, load: Load | None) -> bool:
+        """Whether ``load``, or a later one of its name, is in the table."""
         return load is not None and self._commit.applied.get(load.name, -1) >= load.sequence
 
     def create(self, schema: StructType) -> "VersionedTable":

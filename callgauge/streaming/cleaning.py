@@ -42,9 +42,9 @@ def quarantine_stream(spark: SparkSession, settings: StreamSettings) -> AppendSt
     any failure a record is in exactly one of them. Read them through their parent folder, whose
     commit log hides the files of failed batches.
     """
-    judged = read_metrics(spark, settings).withColumn("outcome", validation_outcome())
+    checked = read_metrics(spark, settings).withColumn("outcome", validation_outcome())
     route = F.when(F.col("outcome") == ACCEPTED, "clean").otherwise("quarantine")
-    return AppendStream(judged, settings, {"route": route})
+    return AppendStream(checked, settings, {"route": route})
 
 
 class DedupStream(TableStream):

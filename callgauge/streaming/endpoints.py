@@ -61,7 +61,8 @@ class Stream(ABC):
         """What the stream has committed so far."""
 
     @abstractmethod
-    def _writer(self) -> DataStreamWriter: ...
+    def _writer(self) -> DataStreamWriter:
+        """The sink, still without a trigger, a name or a checkpoint."""
 
     def start(self) -> StreamingQuery:
         """Start the stream, or resume it from its checkpoint with its state and watermark."""
@@ -93,22 +94,13 @@ class Stream(ABC):
 
 
 class AppendStream(Stream):
-    """Appends each row exactly once to a Parquet folder, in subfolders by ``folders``.
-
-    With ``gather``, a batch adds one file to a subfolder instead of one per task. That suits
-    aggregates; rows that grow with the input should stay spread over their tasks.
-    """
+    """Appends each row exactly once to a Parquet folder, in subfolders by ``folders``."""
 
     def __init__(
-        self,
-        rows: DataFrame,
-        settings: StreamSettings,
-        folders: Mapping[str, Column] | None = None,
-        gather: bool = False,
+        self, rows: DataFrame, settings: StreamSettings, folders: Mapping[str, Column] | None = None
     ):
         super().__init__(rows, settings)
         self.folders = dict(folders or {})
-        self.gather = gather
 
     def emitted(self) -> DataFrame:
         folder = self.settings.output_dir
@@ -117,8 +109,6 @@ class AppendStream(Stream):
 
     def _writer(self) -> DataStreamWriter:
         rows = self.rows.withColumns(self.folders)
-        if self.gather:
-            rows = rows.repartition(*self.folders)
         writer = rows.writeStream.format("parquet").partitionBy(*self.folders)
         return writer.option("path", self.settings.output_dir)
 
@@ -132,7 +122,8 @@ class TableStream(Stream):
     partition_column: str
 
     @abstractmethod
-    def table_schema(self) -> StructType: ...
+    def table_schema(self) -> StructType:
+        """The table's columns, ``partition_column`` included."""
 
     @abstractmethod
     def apply(self, batch: DataFrame, table: VersionedTable, load: Load) -> None:

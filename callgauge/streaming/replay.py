@@ -1,51 +1,53 @@
 """Run a stream over stored data, to catch up with a backlog or to rehearse it on history."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from callgauge.sources.deliveries import Deliveries, daily_deliveries
+from callgauge.sources.deliveries import daily_deliveries
 from callgauge.sources.files import FileSystem
 from callgauge.streaming.endpoints import Stream
 from callgauge.streaming.settings import RollupSettings
-from callgauge.streaming.supervisor import RestartPolicy, supervise
+from callgauge.streaming.supervisor import DEFAULT_POLICY, RestartPolicy, supervise
 
 
-def catch_up(stream: Stream, policy: RestartPolicy = RestartPolicy()) -> DataFrame:
+def catch_up(stream: Stream, policy: RestartPolicy = DEFAULT_POLICY) -> DataFrame:
     """Run a stream that stops when drained, under supervision, and return its output."""
     supervise(stream.start, policy=policy)
     return stream.emitted()
 
 
-@dataclass(frozen=True)
-class Replay:
-    """Daily deliveries, and the ``settings`` for a stream that is to receive them."""
+def replay_daily(
+    readings: DataFrame,
+    build: Callable[[SparkSession, RollupSettings], Stream],
+    work_dir: str,
+    name: str,
+    policy: RestartPolicy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Deliver ``readings`` to a supervised stream by day of ``arrived_at``; return its output.
+
+    ``build`` makes the stream, anew for every start. It takes each delivery as one batch and
+    finishes it before the next lands. Days that have landed in ``work_dir`` before do not land
+    again. Like any stream checkpoint, ``work_dir`` needs a file system with atomic renames.
+    """
+    spark, inbox = readings.sparkSession, f"{work_dir}/inbox"
+    settings = RollupSettings.single_delivery(inbox, work_dir, name)
+    settings = replace(settings, stop_when_drained=False, timed_trigger=False)
+    FileSystem(spark, work_dir).make_folder(inbox)
 
-    deliveries: Deliveries
-    settings: RollupSettings
-
-    def through(self, stream: Stream, policy: RestartPolicy = RestartPolicy()) -> DataFrame:
-        """Land one delivery at a time, let ``stream`` finish it, and return the final output.
-
-        The stream is stopped while files land, so it never sees half a delivery, even where moving
-        a folder is not atomic. Days that landed in an earlier replay do not land again.
-        """
-        inbox = self.settings.input_dir
-        if FileSystem(stream.spark, inbox).names_in(inbox):
-            # An earlier replay may have stopped in the middle of its last delivery.
-            supervise(stream.start, policy=policy)
-        for _ in self.deliveries.land_each(inbox):
-            supervise(stream.start, policy=policy)
-        return stream.emitted()
-
-
-@contextmanager
-def daily_replay(readings: DataFrame, work_dir: str, name: str) -> Iterator[Replay]:
-    """Prepare to replay ``readings`` by their day of ``arrived_at``, working in ``work_dir``."""
-    settings = RollupSettings.single_delivery(f"{work_dir}/inbox", work_dir, name)
-    FileSystem(readings.sparkSession, work_dir).make_folder(settings.input_dir)
     with daily_deliveries(readings, F.to_date("arrived_at"), work_dir) as deliveries:
-        yield Replay(deliveries, settings)
+
+        def feed(queries: Sequence[StreamingQuery]) -> None:
+            [query] = queries
+            # After a failure, the delivery that landed last is still to be finished.
+            query.processAllAvailable()
+            while query.isActive and deliveries.land_next(inbox):
+                query.processAllAvailable()
+            if failure := query.exception():
+                raise failure
+
+        supervise(lambda: build(spark, settings).start(), policy=policy, attend=feed)
+    return build(spark, settings).emitted()

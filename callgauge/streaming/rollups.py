@@ -1,15 +1,19 @@
 """The rollup stream: metric files in, each closed window appended once to a Parquet folder."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from callgauge.functions.numbers import nearest_long
 from callgauge.functions.times import from_epoch_millis
 from callgauge.monitoring.progress import input_rows, reported_millis
-from callgauge.operators.rollup import metric_rollup
+from callgauge.operators.rollup import SERIES, metric_rollup
 from callgauge.sources.metric_files import rollup_folders
 from callgauge.streaming.endpoints import AppendStream, read_metrics
+from callgauge.streaming.replay import replay_daily
 from callgauge.streaming.settings import RollupSettings
+from callgauge.streaming.supervisor import DEFAULT_POLICY, RestartPolicy
 
 
 def rollup_stream(
@@ -21,7 +25,30 @@ def rollup_stream(
     rollups = metric_rollup(
         readings, settings.keys, settings.window, settings.slide, settings.watermark
     )
-    return AppendStream(rollups, settings, rollup_folders(), gather=True)
+    # Left as they are, the closed windows would add a file to each folder from every state task.
+    folders = rollup_folders()
+    file_number = F.pmod(F.hash(*settings.keys), F.lit(settings.files_per_folder))
+    return AppendStream(rollups.repartition(*folders.values(), file_number), settings, folders)
+
+
+def replay_rollups(
+    readings: DataFrame,
+    work_dir: str,
+    name: str,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
+    policy: RestartPolicy = DEFAULT_POLICY,
+) -> DataFrame:
+    """The windows that the supervised rollup stream emits when ``readings`` come day by day.
+
+    ``prepare`` is applied to the stream of readings, at every start, before they are rolled up.
+    """
+
+    def build(spark: SparkSession, settings: RollupSettings) -> AppendStream:
+        arriving = read_metrics(spark, settings, for_watermark=True)
+        return rollup_stream(spark, settings, prepare(arriving) if prepare else arriving)
+
+    needed = readings.select("event_time", *SERIES, "value", "arrived_at")
+    return replay_daily(needed, build, work_dir, name, policy)
 
 
 def observe_delivery(readings: DataFrame) -> DataFrame:

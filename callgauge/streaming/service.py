@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from callgauge.streaming.journal import StreamJournal
 from callgauge.streaming.rollups import rollup_stream
 from callgauge.streaming.settings import RollupSettings
-from callgauge.streaming.supervisor import RestartPolicy, supervise
+from callgauge.streaming.supervisor import DEFAULT_POLICY, RestartPolicy, supervise
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -20,7 +20,7 @@ class ServiceConfig:
     """All that the service needs; ``conf/rollups.toml`` shows every setting."""
 
     stream: RollupSettings
-    restart: RestartPolicy = RestartPolicy()
+    restart: RestartPolicy = DEFAULT_POLICY
     app_name: str = "metric-rollups"
     journal_dir: str | None = None
     spark: Mapping[str, object] = field(default_factory=dict)

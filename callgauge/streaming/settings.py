@@ -14,6 +14,12 @@ def _require_text(settings: object, *names: str) -> None:
             raise ValueError(f"{name} must be set and cannot be empty")
 
 
+def _require_count(settings: object, name: str) -> None:
+    count = getattr(settings, name)
+    if not isinstance(count, int) or count < 1:
+        raise ValueError(f"{name} must be a whole number of at least 1")
+
+
 @dataclass(frozen=True, kw_only=True)
 class StreamSettings:
     """Where a stream reads, writes and keeps its place, and how it cuts its input into batches.
@@ -42,9 +48,8 @@ class StreamSettings:
     def __post_init__(self) -> None:
         _require_text(self, "input_dir", "output_dir", "checkpoint_dir", "name", "trigger_interval")
         for name in ("files_per_trigger", "state_partitions"):
-            count = getattr(self, name)
-            if count is not None and (not isinstance(count, int) or count < 1):
-                raise ValueError(f"{name} must be a whole number of at least 1")
+            if getattr(self, name) is not None:
+                _require_count(self, name)
 
     @classmethod
     def single_delivery(cls, input_dir: str, work_dir: str, name: str, **others) -> Self:
@@ -62,15 +67,25 @@ class StreamSettings:
 
 @dataclass(frozen=True, kw_only=True)
 class RollupSettings(StreamSettings):
-    """A stream's settings plus the shape of its rollup; ``keys`` must include the metric."""
+    """A stream's settings plus the shape of its rollup.
+
+    Attributes:
+        keys: The columns that make a series. They must include the metric.
+        slide: The time between window starts, if windows are to overlap.
+        watermark: How far the newest reading must be past a window's end to close it.
+        files_per_folder: The most files, and so tasks, that a batch uses for one date and metric.
+            Raise it if a metric has millions of series.
+    """
 
     keys: Sequence[str] = SERIES
     window: str = WINDOW
     slide: str | None = None
     watermark: str = WATERMARK
+    files_per_folder: int = 1
 
     def __post_init__(self) -> None:
         super().__post_init__()
         _require_text(self, "window", "watermark")
+        _require_count(self, "files_per_folder")
         if "metric" not in self.keys:
             raise ValueError("keys must include metric, by which the output is laid out")

@@ -29,10 +29,21 @@ class RestartPolicy:
         return min(self.first_wait_seconds * 2**doublings, self.max_wait_seconds)
 
 
+DEFAULT_POLICY = RestartPolicy()
+
+
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Return when all queries have stopped cleanly; raise as soon as one has failed."""
+    while queries:
+        queries = [query for query in queries if not query.awaitTermination(_POLL_SECONDS)]
+
+
 def supervise(
-    *starters: Callable[[], StreamingQuery], policy: RestartPolicy = RestartPolicy()
+    *starters: Callable[[], StreamingQuery],
+    policy: RestartPolicy = DEFAULT_POLICY,
+    attend: Callable[[Sequence[StreamingQuery]], None] = await_all,
 ) -> int:
-    """Run the streams that ``starters`` start until all have stopped cleanly.
+    """Run the streams that ``starters`` start until ``attend`` returns, and then stop them.
 
     When one fails, the job's others are stopped and all are started again; streams of other jobs
     in the session are left alone. An attempt in which the failed stream finished a batch resets
@@ -45,22 +56,17 @@ def supervise(
         try:
             for start in starters:
                 queries.append(start())
-            _await_all(queries)
+            attend(queries)
             return restarts
         except StreamingQueryException as error:
             reports = [query.lastProgress for query in queries if query.exception() is not None]
             failures_in_a_row = 1 if any(reports) else failures_in_a_row + 1
             if failures_in_a_row > policy.max_restarts:
                 raise
-            log.warning("restarting after %s; last progress: %s", error.getMessage(), reports)
+            last_batches = [report.batchId for report in reports if report]
+            log.warning("restarting after %s; last batch: %s", error.getMessage(), last_batches)
         finally:
             for query in queries:
                 query.stop()
         time.sleep(policy.wait_seconds(failures_in_a_row))
         restarts += 1
-
-
-def _await_all(queries: Sequence[StreamingQuery]) -> None:
-    """Return when all queries have stopped cleanly; raise as soon as one has failed."""
-    while queries:
-        queries = [query for query in queries if not query.awaitTermination(_POLL_SECONDS)]

@@ -78,7 +78,7 @@ POOLS_BY_NAME = {
     "query_id": [f"query-{number}" for number in range(8)] + [""],
     "run_id": ["run-1", "run-1", "run-1", "run-2", "run-3"],
     "reason": ["Success"] * 6 + ["success", "TaskKilled", "Resubmitted", ""],
-    "error_text": ["lost 12 of 345\n\tat x", "lost 6 of 7", "\nlate", "", "a\r\nb", "٣ 😀", "\uffff"],
+    "error_text": ["lost 12 of 34\n\tat", "lost 6 of 7", "\nlate", "", "a\r\nb", "٣ 😀", "\uffff"],
     "total": [0, 299_999, 300_000, 300_001, 900_000],
     "start_offset": ["1", "2", "3", ""],
     "end_offset": ["1", "2", "4", "5", ""],
@@ -166,6 +166,7 @@ def _event(random: Random) -> dict:
 
 def _log_lines(random: Random, count: int) -> list[dict]:
     def damaged(line: str) -> str:
+        # Corruption made up for the tests.
         others = ["", "  ", "log rolled over", "{}", '{"Event":null}', '{"Event":5}', '"Event"']
         return random.choice(
             [line[: random.randrange(len(line))], line + " x", line + line, f"[{line}]", line + "]"]

@@ -96,6 +96,15 @@ def test_a_running_stream_takes_files_as_they_land(spark, settings, timed):
     assert spark.conf.getAll == before
 
 
+@pytest.mark.parametrize("files_per_folder", [1, 3])
+def test_a_batch_adds_few_files_to_a_folder(spark, settings, files_per_folder):
+    rows = [(at(clock), "m", 1.0, str(code)) for clock in ("12:01", "13:00") for code in range(50)]
+    land(settings.input_dir, f"{READINGS}, country_code string", rows)
+    emitted = catch_up(rollup_stream(spark, replace(settings, files_per_folder=files_per_folder)))
+    assert emitted.count() == 50
+    assert min(files_per_folder, 2) <= len(emitted.inputFiles()) <= files_per_folder
+
+
 def test_files_may_use_their_own_names_and_zoned_times(spark, settings):
     rows = [(at(clock).replace(tzinfo=UTC), "m", "BR", 2.0) for clock in ("12:01", "13:00")]
     land(settings.input_dir, "time timestamp, metric string, country string, value double", rows)

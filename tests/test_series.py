@@ -9,8 +9,7 @@ import pytest
 
 from callgauge import metric_rollup
 from callgauge.operators import lateness, outliers, series
-from callgauge.streaming.replay import daily_replay
-from callgauge.streaming.rollups import rollup_stream
+from callgauge.streaming.rollups import replay_rollups
 from tests.support import assert_rows, at, tuples
 
 MEANS = "metric string, window_start timestamp_ntz, mean double"
@@ -68,7 +67,7 @@ def test_clipping_stops_after_five_passes(frame):
     assert_rows(baseline, [("m", 57, 52, 5, 1001 / 52), (None, 1, 1, 0, 4.0)])
 
 
-def test_the_late_readings_are_those_that_the_stream_drops(spark, frame, tmp_path):
+def test_the_late_readings_are_those_that_the_stream_drops(frame, tmp_path):
     clocks_by_day = {1: ["12:01", "13:00"], 2: ["12:29", "12:30", "14:05"], 3: ["13:29", "13:31"]}
     rows = [
         (at(clock), "m", "MX", 1.0, at("23:00", day))
@@ -82,7 +81,6 @@ def test_the_late_readings_are_those_that_the_stream_drops(spark, frame, tmp_pat
     )
     late = lateness.late_readings(readings).select(*readings.columns)
     assert sorted(time for time, *_ in tuples(late)) == [at("12:29"), at("13:29")]
-    with daily_replay(readings, str(tmp_path), "late") as replay:
-        emitted = replay.through(rollup_stream(spark, replay.settings))
+    emitted = replay_rollups(readings, str(tmp_path), "late")
     in_time = metric_rollup(readings.exceptAll(late)).where("hour(window_start) < 20")
     assert_rows(emitted, tuples(in_time))
