@@ -9,7 +9,7 @@ from typing import Any, get_args, get_origin
 
 from callgauge.plans import Job, all_jobs
 from callgauge.session import build_session
-from callgauge.sources.event_logs import read_log_lines
+from callgauge.sources.event_logs import collect_log_lines
 from callgauge.sources.tables import table_path, write_table
 from callgauge.streaming.service import ServiceConfig, run_service
 
@@ -59,9 +59,8 @@ def run_stream(arguments: argparse.Namespace) -> None:
 
 def collect_logs(arguments: argparse.Namespace) -> None:
     """Turn a folder of Spark event logs into the table event_log_lines."""
-    lines = read_log_lines(build_session("collect-logs"), arguments.log_dir)
-    mode = "append" if arguments.append else "error"
-    lines.write.parquet(table_path(arguments.data_dir, "event_log_lines"), mode)
+    table = table_path(arguments.data_dir, "event_log_lines")
+    collect_log_lines(build_session("collect-logs"), arguments.log_dir, table, arguments.append)
 
 
 def _settings_of(job: Job) -> dict[str, inspect.Parameter]:

@@ -1,7 +1,6 @@
 """Attach per-key results to the rows they were computed from, however skewed the keys are."""
 
 import math
-import re
 from collections.abc import Sequence
 from functools import reduce
 from operator import add
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructField
 
 from callgauge.functions.columns import NESTED_TYPES, column
+from callgauge.session import bytes_setting
 from callgauge.sources.scratch import checkpoint
 
 # Keys are hashed into this many slots to find the heavy ones without counting every key.
@@ -104,6 +104,4 @@ def _bytes_of(field: StructField) -> Column:
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that the session allows to be broadcast; negative if it allows none."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** " kmgtp".index(unit or " ")
+    return bytes_setting(spark, "spark.sql.autoBroadcastJoinThreshold")

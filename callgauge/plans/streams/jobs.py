@@ -20,7 +20,7 @@ from callgauge.streaming import watch
 from callgauge.streaming.cleaning import DedupStream, MissingProfileStream, quarantine_stream
 from callgauge.streaming.endpoints import AppendStream, read_metrics
 from callgauge.streaming.journal import StreamJournal
-from callgauge.streaming.replay import catch_up, replay_daily
+from callgauge.streaming.replay import catch_up, landed_rows, replay_daily
 from callgauge.streaming.rollups import (
     delivery_progress,
     observe_delivery,
@@ -87,8 +87,8 @@ def metric_stream_progress(
     readings = read_table(spark, data_dir, "call_metrics")
     with StreamJournal(spark, f"{work_dir}/journal", name):
         replay_rollups(readings, work_dir, name, prepare=observe_delivery)
-    events = parse_events(read_log_lines(spark, f"{work_dir}/journal"))
-    return delivery_progress(feeds.stream_progress(events)).drop("query_id")
+    progress = feeds.stream_progress(parse_events(read_log_lines(spark, f"{work_dir}/journal")))
+    return delivery_progress(progress, landed_rows(spark, work_dir)).drop("query_id")
 
 
 def metric_stream_summary(

@@ -1,5 +1,6 @@
 """Spark session defaults, temporary changes to settings, and actions that run side by side."""
 
+import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -10,6 +11,8 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+_SIZE_UNITS = ("", "k", "m", "g", "t", "p")
+
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.autoBroadcastJoinThreshold": "64m",
@@ -43,6 +46,13 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def bytes_setting(spark: SparkSession, key: str) -> int:
+    """A size setting of the session, such as "64m", in bytes."""
+    text = spark.conf.get(key).strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", text).groups()
+    return int(number) * 1024 ** _SIZE_UNITS.index(unit)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside the block and put the caller's values back after it."""

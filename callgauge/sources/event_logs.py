@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
+from callgauge.session import bytes_setting, session_settings
 from callgauge.sources.scratch import temporary_folder
 from callgauge.sources.tables import write_table
 
@@ -69,13 +70,28 @@ _END_MARK = "end of line"
 _ROLLED_FILE = r"\Aevents_(\d+)_"
 _BITS_PER_FILE = 40
 _ROW_IN_TASK_BITS = 33
+_SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
+
+
+def collect_log_lines(spark: SparkSession, root: str, path: str, append: bool = False) -> None:
+    """Write the lines of all plain and ``.zstd`` event logs under ``root`` as a table at ``path``.
+
+    Spark would cut a large ``.zstd`` file into splits that it then cannot read, so the splits are
+    made as large as the largest such file.
+    """
+    compressed = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.zstd")
+    [largest] = compressed.load(root, "binaryFile").agg(F.max("length")).first()
+    split_size = max(largest or 0, bytes_setting(spark, _SPLIT_SIZE))
+    whole_files = {_SPLIT_SIZE: str(split_size), "spark.sql.files.minPartitionNum": "1"}
+    with session_settings(spark, whole_files):
+        read_log_lines(spark, root).write.parquet(path, "append" if append else "error")
 
 
 def read_log_lines(spark: SparkSession, root: str) -> DataFrame:
-    """The lines of all event logs under ``root``, as ``log_dir``, ``line_no`` and ``line``.
+    """The lines of the plain event logs under ``root``, as ``log_dir``, ``line_no`` and ``line``.
 
-    A log is one file or one folder of rolled files, plain or compressed. ``line_no`` rises through
-    a log but has gaps: it comes from file offsets, so numbering needs no shuffle.
+    A log is one file or one folder of rolled files. ``line_no`` rises through a log but has gaps:
+    it comes from file offsets, so numbering needs no shuffle.
     """
     lines = spark.read.option("recursiveFileLookup", True).text(root)
     path = F.col("_metadata.file_path")

@@ -13,6 +13,8 @@ from callgauge.streaming.endpoints import Stream
 from callgauge.streaming.settings import RollupSettings
 from callgauge.streaming.supervisor import DEFAULT_POLICY, RestartPolicy, supervise
 
+_INBOX = "inbox"
+
 
 def catch_up(stream: Stream, policy: RestartPolicy = DEFAULT_POLICY) -> DataFrame:
     """Run a stream that stops when drained, under supervision, and return its output."""
@@ -33,7 +35,7 @@ def replay_daily(
     finishes it before the next lands. Days that have landed in ``work_dir`` before do not land
     again. Like any stream checkpoint, ``work_dir`` needs a file system with atomic renames.
     """
-    spark, inbox = readings.sparkSession, f"{work_dir}/inbox"
+    spark, inbox = readings.sparkSession, f"{work_dir}/{_INBOX}"
     settings = RollupSettings.single_delivery(inbox, work_dir, name)
     settings = replace(settings, stop_when_drained=False, timed_trigger=False)
     FileSystem(spark, work_dir).make_folder(inbox)
@@ -51,3 +53,11 @@ def replay_daily(
 
         supervise(lambda: build(spark, settings).start(), policy=policy, attend=feed)
     return build(spark, settings).emitted()
+
+
+def landed_rows(spark: SparkSession, work_dir: str) -> DataFrame:
+    """The number of ``landed_rows`` of each ``delivery_day`` that was replayed in ``work_dir``."""
+    reader = spark.read.schema("arrived_at timestamp_ntz").option("recursiveFileLookup", True)
+    day = F.to_date("arrived_at").alias("delivery_day")
+    landed = reader.parquet(f"{work_dir}/{_INBOX}")
+    return landed.groupBy(day).agg(F.count("*").alias("landed_rows"))

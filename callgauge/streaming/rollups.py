@@ -59,11 +59,12 @@ def observe_delivery(readings: DataFrame) -> DataFrame:
     return readings.observe("delivery", F.to_date(F.max("arrived_at")).cast("string").alias("day"))
 
 
-def delivery_progress(progress: DataFrame) -> DataFrame:
+def delivery_progress(progress: DataFrame, landed: DataFrame) -> DataFrame:
     """What each observed stream reported about each ``delivery_day``.
 
     A delivery owns the batches that read it and the empty ones that follow, which emit the windows
-    that it closed and carry the new watermark.
+    that it closed and carry the new watermark. Spark counts a task's rows again when it redoes the
+    task for a lost executor, so the stream's count is held to the delivery's ``landed_rows``.
     """
     observed_day = F.col("observed")["delivery"]["day"].cast("date")
     batches_so_far = Window.partitionBy("query_id").orderBy("batch_id")
@@ -80,4 +81,7 @@ def delivery_progress(progress: DataFrame) -> DataFrame:
             from_epoch_millis(F.max(reported_millis("watermark"))).alias("watermark"),
             nearest_long(rate).alias("processed_rate"),
         )
+        .join(landed, "delivery_day", "left")
+        .withColumn("input_rows", F.least("input_rows", "landed_rows"))
+        .drop("landed_rows")
     )

@@ -20,6 +20,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.driver.memory", "4g")
+        # Some tests take a stage's input away more often than Spark tolerates by default.
+        .config("spark.stage.maxConsecutiveAttempts", "20")
         # The tests are many and short, so the JVM's quick compiler serves them best.
         .config("spark.driver.extraJavaOptions", _QUICK_JVM)
         .config("spark.ui.enabled", "false")

@@ -9,8 +9,8 @@ import zstandard
 from callgauge.monitoring import feeds
 from callgauge.plans import all_jobs
 from callgauge.session import session_settings
-from callgauge.sources.event_logs import parse_events, read_log_lines
-from callgauge.sources.tables import read_table, table_path, write_table
+from callgauge.sources.event_logs import collect_log_lines, parse_events
+from callgauge.sources.tables import read_table, table_path
 from tests import logged_application
 from tests.support import assert_rows, physical_plan, tuples
 
@@ -28,7 +28,7 @@ def lines_dir(spark, tmp_path_factory):
     logs, work = tmp_path_factory.mktemp("logs"), tmp_path_factory.mktemp("work")
     command = [sys.executable, logged_application.__file__, logs, work]
     subprocess.run(command, check=True, capture_output=True, timeout=300)
-    write_table(read_log_lines(spark, str(logs)), table_path(work, "event_log_lines"))
+    collect_log_lines(spark, str(logs), table_path(work, "event_log_lines"))
     return str(work)
 
 
@@ -91,13 +91,16 @@ def test_stored_executor_tables_add_up_to_the_report(spark, awkward_dir, tmp_pat
 
 def test_lines_keep_their_order_across_splits_and_rolled_files(spark, tmp_path):
     numbers = [str(number) for number in range(1200)]
-    (tmp_path / "single").write_text("\n".join(numbers))
-    (tmp_path / "rolled").mkdir()
+    rolled = tmp_path / "logs" / "rolled"
+    rolled.mkdir(parents=True)
+    rolled.with_name("single").write_text("\n".join(numbers))
     for part in range(12):
         text = "\n".join(numbers[part * 100 : (part + 1) * 100]).encode()
-        (tmp_path / "rolled" / f"events_{part + 1}_app.zstd").write_bytes(zstandard.compress(text))
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        lines = sorted(tuples(read_log_lines(spark, str(tmp_path))))
+        (rolled / f"events_{part + 1}_app.zstd").write_bytes(zstandard.compress(text))
+    # Every file, compressed or not, is larger than this.
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "50"}):
+        collect_log_lines(spark, f"{tmp_path}/logs", f"{tmp_path}/lines")
+    lines = sorted(tuples(spark.read.parquet(f"{tmp_path}/lines")))
     assert len({(log, line_no) for log, line_no, _ in lines}) == len(lines)
     for name in ("single", "rolled"):
         assert [line for log, _, line in lines if log.endswith(name)] == numbers
