@@ -87,6 +87,10 @@ def _parse_value(text: str, kind: Any) -> Any:
     if kind is datetime:
         moment = datetime.fromisoformat(text)
         return moment.replace(tzinfo=moment.tzinfo or UTC)
+    if kind is bool:
+        if text.lower() not in ("true", "false"):
+            raise ValueError("give true or false")
+        return text.lower() == "true"
     return date.fromisoformat(text) if kind is date else kind(text)
 
 

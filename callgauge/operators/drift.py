@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from callgauge.functions.columns import as_rows, sum_before
 from callgauge.functions.numbers import is_finite
 from callgauge.operators.profile import missing_values
-from callgauge.operators.zoom import MAX_SORTED_ROWS, piece_extent, zoom_in
+from callgauge.operators.zoom import MAX_SORTED_ROWS, combined_extent, piece_extent, zoom_in
 
 _DAY_SIZES = ("samples", "previous_samples")
 
@@ -60,52 +61,72 @@ def distribution_drift(
     the widest that gap could get inside the cell. Only the cells that could match the widest gap
     seen are looked into, so hardly any values are shuffled or ordered.
     """
-    pair = [*keys, "event_day"]
-    # A reading takes part in two comparisons: on its own day, and as the prior day of the next.
-    day = F.to_date("event_time")
-    roles = as_rows(
-        {"event_day": F.date_add(day, lag), "own": F.lit(1 - lag), "prior": F.lit(lag)}
-        for lag in (0, 1)
-    )
     usable = readings.where(F.col("event_time").isNotNull() & is_finite("value"))
-    values = usable.select(*keys, F.col("value").alias("_value"), roles)
-    counts = [F.sum("own").alias("own"), F.sum("prior").alias("prior"), *piece_extent()]
-
-    def choose_first(rows: DataFrame) -> DataFrame:
-        placement = {
-            "own_below": sum_before("own", pair, "_piece"),
-            "prior_below": sum_before("prior", pair, "_piece"),
-            "samples": F.sum("own").over(Window.partitionBy(*pair)),
-            "previous_samples": F.sum("prior").over(Window.partitionBy(*pair)),
-            "distance": F.lit(0.0),
-        }
-        pieces = rows.groupBy(*pair, "_piece").agg(*counts).withColumns(placement)
-        return _contenders(pieces.where(F.least(*_DAY_SIZES) > 0), pair)
-
-    def choose_within(rows: DataFrame) -> DataFrame:
-        cell = [*pair, "_cell"]
-        placement = {
-            "own_below": F.col("own_below") + sum_before("own", cell, "_piece"),
-            "prior_below": F.col("prior_below") + sum_before("prior", cell, "_piece"),
-        }
-        pieces = rows.groupBy(*cell, *_DAY_SIZES, *placement, "distance", "_piece").agg(*counts)
-        return _contenders(pieces.withColumns(placement), cell)
+    day = F.to_date("event_time").alias("day")
+    widest = zoom_in(
+        usable.select(*keys, day, F.col("value").alias("_value")),
+        [*keys, "day"],
+        partial(_first_contenders, keys=keys),
+        partial(_inner_contenders, keys=keys),
+        max_sorted_rows,
+    )
+    return widest.groupBy(*keys, "event_day", *_DAY_SIZES).agg(F.max("distance").alias("distance"))
 
-    widest = zoom_in(values, pair, choose_first, choose_within, max_sorted_rows)
-    return widest.groupBy(*pair, *_DAY_SIZES).agg(F.max("distance").alias("distance"))
+
+def _first_contenders(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    pair = [*keys, "event_day"]
+    # A day takes part in two comparisons: as the own day, and as the prior day of the next.
+    count, none = F.col("_size"), F.lit(0).cast("bigint")
+    roles = [
+        {"event_day": F.col("day"), "own": count, "prior": none},
+        {"event_day": F.date_add("day", 1), "own": none, "prior": count},
+    ]
+    pieces = (
+        rows.groupBy(*keys, "day", "_piece")
+        .agg(*piece_extent())
+        .select("*", as_rows(roles))
+        .groupBy(*pair, "_piece")
+        .agg(*(F.sum(name).alias(name) for name in ("own", "prior")), *combined_extent())
+    )
+    placement = {
+        "own_below": sum_before("own", pair, "_piece"),
+        "prior_below": sum_before("prior", pair, "_piece"),
+        "samples": F.sum("own").over(Window.partitionBy(*pair)),
+        "previous_samples": F.sum("prior").over(Window.partitionBy(*pair)),
+        "distance": F.lit(0.0),
+    }
+    return _contenders(pieces.withColumns(placement).where(F.least(*_DAY_SIZES) > 0), pair)
+
+
+def _inner_contenders(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    cell = [*keys, "event_day", "_cell"]
+    is_own = F.col("day") == F.col("event_day")
+    placement = {
+        "own_below": F.col("own_below") + sum_before("own", cell, "_piece"),
+        "prior_below": F.col("prior_below") + sum_before("prior", cell, "_piece"),
+    }
+    pieces = rows.groupBy(*cell, *_DAY_SIZES, *placement, "distance", "_piece").agg(
+        F.count_if(is_own).alias("own"), F.count_if(~is_own).alias("prior"), *piece_extent()
+    )
+    return _contenders(pieces.withColumns(placement), cell)
 
 
 def _contenders(pieces: DataFrame, siblings: Sequence[str]) -> DataFrame:
     """Raise ``distance`` to the widest gap at any sibling's end; keep the pieces that may reach it.
 
-    Inside a piece the gap is widest if all of one day's values come before the other's.
+    Inside a piece the gap is widest if all of one day's values come before the other's. A kept
+    piece gets a row for each ``day`` of the two, by which that day's readings find it.
     """
     own_start, prior_start = F.col("own_below"), F.col("prior_below")
     own_end, prior_end = own_start + F.col("own"), prior_start + F.col("prior")
     seen = F.max(_gap(own_end, prior_end)).over(Window.partitionBy(*siblings))
     possible = F.greatest(_gap(own_end, prior_start), _gap(own_start, prior_end))
-    measured = pieces.withColumn("distance", F.greatest("distance", seen))
-    return measured.where(possible >= F.col("distance")).drop("own", "prior")
+    return (
+        pieces.withColumn("distance", F.greatest("distance", seen))
+        .where(possible >= F.col("distance"))
+        .drop("own", "prior")
+        .withColumn("day", F.explode(F.array("event_day", F.date_sub("event_day", 1))))
+    )
 
 
 def _gap(own_rows: Column, prior_rows: Column) -> Column:

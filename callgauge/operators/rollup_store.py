@@ -37,9 +37,9 @@ def append_deliveries(readings: DataFrame, table: VersionedTable, window: str =
     rollups = metric_rollup(_by_delivery(readings), _DELIVERED_SERIES, window)
     rollups = rollups.withColumns(rollup_folders())
     table.create(rollups.drop("delivery_day").schema)
-    with daily_deliveries(rollups, F.col("delivery_day")) as deliveries:
-        for name, delivered in deliveries.read_each():
-            table.append(delivered.drop("delivery_day"), Load(name))
+    with daily_deliveries(rollups, F.col("delivery_day"), table.loads) as deliveries:
+        for day, delivered in deliveries.read_each():
+            table.append(delivered.drop("delivery_day"), Load(day))
 
 
 def merge_deliveries(readings: DataFrame, root: str, window: str = WINDOW) -> DataFrame:
@@ -57,9 +57,9 @@ def merge_deliveries(readings: DataFrame, root: str, window: str = WINDOW) -> Da
         .drop("window_end")
     )
     table.create(_combine_deliveries(partials).schema)
-    with daily_deliveries(partials, F.col("last_delivery")) as deliveries:
-        for name, delivered in deliveries.read_each():
-            merge_into(table, delivered, _combine_deliveries, Load(name))
+    with daily_deliveries(partials, F.col("last_delivery"), table.loads) as deliveries:
+        for day, delivered in deliveries.read_each():
+            merge_into(table, delivered, _combine_deliveries, Load(day))
     statistics = ["min", partial_mean().alias("mean"), "max", "total", "valued"]
     return table.read().select(*SERIES, "window_start", *statistics, "deliveries", "last_delivery")
 

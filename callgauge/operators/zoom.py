@@ -23,8 +23,15 @@ _RESOLUTIONS = (2**8, 2**20, 2**32, 2**42)
 
 
 def piece_extent() -> list[Column]:
-    """The aggregates by which ``zoom_in`` judges whether a piece needs a finer ruler."""
-    return [F.count("*").alias("_size"), (F.min("_value") < F.max("_value")).alias("_varied")]
+    """The aggregates that tell ``zoom_in`` whether a piece needs a finer ruler."""
+    least, greatest = F.min("_value").alias("_least"), F.max("_value").alias("_greatest")
+    return [F.count("*").alias("_size"), least, greatest]
+
+
+def combined_extent() -> list[Column]:
+    """The aggregates that turn the extents of several parts of a piece into that of the whole."""
+    least, greatest = F.min("_least").alias("_least"), F.max("_greatest").alias("_greatest")
+    return [F.sum("_size").alias("_size"), least, greatest]
 
 
 def zoom_in(
@@ -45,7 +52,7 @@ def zoom_in(
     def cell(resolution: int) -> Column:
         return magnitude_cell(F.col("_value"), resolution)
 
-    crowded = F.col("_varied") & (F.col("_size") > max_sorted_rows)
+    crowded = (F.col("_least") < F.col("_greatest")) & (F.col("_size") > max_sorted_rows)
     resolution, *finer = _RESOLUTIONS
     chosen = choose_first(values.withColumn("_piece", cell(resolution)))
     while True:

@@ -56,16 +56,18 @@ def call_scores_to_metrics(
 
 
 def call_scores_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, purge: bool = False
 ) -> DataFrame:
     """Keep a table with each call's latest scoring, merging the scores in day by day.
 
     A call that is scored again would otherwise count twice in every report. The winning row
     replaces the stored one whole, and each day is one commit, so an interrupted run can simply be
-    repeated.
+    repeated. ``purge`` also rewrites the files that still hold replaced rows.
     """
     current = CurrentScores(spark, output_folder(spark, output_dir, "current-calls"))
     current.upsert(read_table(spark, data_dir, "call_scores"))
+    if purge:
+        current.purge()
     return current.read().select("call_id", "scored_ms", "score", "start_ms")
 
 

@@ -1,6 +1,6 @@
 """Hand a stored table to an incremental job day by day, in the order in which it arrived."""
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
@@ -9,9 +9,6 @@ from callgauge.session import FOLDER_WRITE_SETTINGS, session_settings
 from callgauge.sources.files import FileSystem
 from callgauge.sources.scratch import shared_folder
 
-# A day may lie in only a few files. Small row groups let many tasks share each of them.
-_ROW_GROUP_BYTES = 4 * 2**20
-
 
 class Deliveries:
     """A table split into one folder of files per day, in a single pass without a shuffle."""
@@ -21,9 +18,8 @@ class Deliveries:
         self._folder = folder
         self._reader = spark.read.schema(rows.schema)
         self._files = FileSystem(spark, folder)
-        writer = rows.withColumn("delivery", day).write.partitionBy("delivery")
         with session_settings(spark, FOLDER_WRITE_SETTINGS):
-            writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder)
+            rows.withColumn("delivery", day).write.partitionBy("delivery").parquet(folder)
         self.days = [name.removeprefix("delivery=") for name in self._files.names_in(folder)]
         self._waiting = iter(self.days)
 
@@ -33,22 +29,23 @@ class Deliveries:
             yield day, self._reader.parquet(f"{self._folder}/delivery={day}")
 
     def land_next(self, inbox: str) -> bool:
-        """Move the oldest delivery that ``inbox`` lacks into it; false if it has them all."""
-        for day in self._waiting:
-            if not self._files.exists(f"{inbox}/{day}"):
-                self._files.move(f"{self._folder}/delivery={day}", f"{inbox}/{day}")
-                return True
-        return False
+        """Move the oldest waiting delivery into ``inbox``, named by its day; false if none is."""
+        if day := next(self._waiting, None):
+            self._files.move(f"{self._folder}/delivery={day}", f"{inbox}/{day}")
+        return day is not None
 
 
 @contextmanager
 def daily_deliveries(
-    rows: DataFrame, day: Column, parent: str | None = None
+    rows: DataFrame, day: Column, taken: Collection[str] = (), parent: str | None = None
 ) -> Iterator[Deliveries]:
     """Split ``rows`` by ``day`` into a working copy that lasts for one ``with`` block.
 
-    The copy lies in the shared folder, or in ``parent`` if it is to be moved to an inbox there.
+    The days that the job has already ``taken`` are left out. The copy lies in the shared folder,
+    or in ``parent`` if it is to be moved to an inbox there.
     """
+    if taken:
+        rows = rows.where(~day.cast("string").isin(*taken))
     parent = parent or shared_folder(rows.sparkSession)
     with FileSystem(rows.sparkSession, parent).temporary_folder(parent, "deliveries") as folder:
         yield Deliveries(rows, day, f"{folder}/days")

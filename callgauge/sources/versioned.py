@@ -91,6 +91,11 @@ class VersionedTable:
         """The partitions that hold rows."""
         return set(map(_partition_of, self._commit.folders))
 
+    @property
+    def loads(self) -> set[str]:
+        """The names of the loads that have been applied."""
+        return set(self._commit.applied)
+
     def has_applied(self, load: Load | None) -> bool:
         """Whether ``load``, or a later one of its name, is in the table."""
         return load is not None and self._commit.applied.get(load.name, -1) >= load.sequence

@@ -3,6 +3,7 @@
 import json
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -138,10 +139,10 @@ class TableStream(Stream):
         return table if table.exists else table.create(self.table_schema())
 
     def _writer(self) -> DataStreamWriter:
-        return self.rows.writeStream.foreachBatch(self._apply_once)
+        return self.rows.writeStream.foreachBatch(partial(self._apply_once, self._table()))
 
-    def _apply_once(self, batch: DataFrame, batch_id: int) -> None:
-        table, load = self._table(), Load(self._query_id(), batch_id)
+    def _apply_once(self, table: VersionedTable, batch: DataFrame, batch_id: int) -> None:
+        load = Load(self._query_id(), batch_id)
         if not table.has_applied(load):
             self.apply(batch, table, load)
 

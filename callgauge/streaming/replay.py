@@ -38,9 +38,11 @@ def replay_daily(
     spark, inbox = readings.sparkSession, f"{work_dir}/{_INBOX}"
     settings = RollupSettings.single_delivery(inbox, work_dir, name)
     settings = replace(settings, stop_when_drained=False, timed_trigger=False)
-    FileSystem(spark, work_dir).make_folder(inbox)
+    files = FileSystem(spark, work_dir)
+    files.make_folder(inbox)
+    landed = files.names_in(inbox)
 
-    with daily_deliveries(readings, F.to_date("arrived_at"), work_dir) as deliveries:
+    with daily_deliveries(readings, F.to_date("arrived_at"), landed, work_dir) as deliveries:
 
         def feed(queries: Sequence[StreamingQuery]) -> None:
             [query] = queries

@@ -81,7 +81,7 @@ def delivery_progress(progress: DataFrame, landed: DataFrame) -> DataFrame:
             from_epoch_millis(F.max(reported_millis("watermark"))).alias("watermark"),
             nearest_long(rate).alias("processed_rate"),
         )
-        .join(landed, "delivery_day", "left")
+        .join(landed, "delivery_day")
         .withColumn("input_rows", F.least("input_rows", "landed_rows"))
         .drop("landed_rows")
     )

@@ -54,16 +54,17 @@ def test_settings_reach_the_job(spark, tmp_path, job, setting, column, values):
 
 
 @pytest.mark.parametrize(
-    "option, complaint",
+    "job, option, complaint",
     [
-        ("--set=colunm=score", "no setting colunm"),
-        ("--set=relative_error=small", "relative_error: could not convert"),
-        ("--output-dir=somewhere", "stores nothing"),
+        ("score_quartiles", "--set=colunm=score", "no setting colunm"),
+        ("score_quartiles", "--set=relative_error=small", "relative_error: could not convert"),
+        ("score_quartiles", "--output-dir=somewhere", "stores nothing"),
+        ("call_scores_upsert", "--set=purge=no", "purge: give true or false"),
     ],
 )
-def test_unusable_options_are_explained(capsys, option, complaint):
+def test_unusable_options_are_explained(capsys, job, option, complaint):
     with pytest.raises(SystemExit):
-        main(["run", "score_quartiles", data_folder("sf0.001"), option])
+        main(["run", job, data_folder("sf0.001"), option])
     assert complaint in capsys.readouterr().err
 
 
