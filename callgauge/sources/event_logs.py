@@ -63,7 +63,11 @@ FEEDS = {
 OTHER = "other"
 QUARANTINE = "quarantine"
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_JSON_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "stumbled",
+}
 _END_MARK = "end of line"
 
 # A rolling log is a folder of files named events_1_..., events_2_... and so on.
@@ -119,21 +123,14 @@ def parse_events(lines: DataFrame) -> DataFrame:
     A line is valid if it is one complete JSON object whose "Event" is a string. Any other line
     has no kind, goes to the quarantine feed and keeps its text in ``line``.
     """
-    schema = StructType.fromDDL(EVENT_SCHEMA)
-    # from_json stops after the first complete value and ignores the rest. In a list that closes
-    # with a mark, anything after the line's object either breaks the parse or displaces the mark.
-    listed = F.concat(F.lit("["), "line", F.lit(f',{{"name":"{_END_MARK}"}}]'))
-    values = F.from_json(listed, ArrayType(schema), _STRICT_JSON)
-    # "Timestamp" and "timestamp" are one name to Spark SQL, so the first is renamed.
-    readable = StructType(
-        [StructField("time_ms", f.dataType) if f.name == "Timestamp" else f for f in schema]
-    )
     # Spark pushes no filter through a generator, so later filters cannot repeat the parse.
-    parsed = lines.withColumn("values", F.explode(F.array(values.cast(ArrayType(readable)))))
-
+    parsed = lines.select("*", F.inline(F.array(_parse_with_end_mark(F.col("line")))))
     event = F.get("values", 0)
-    whole = (F.size("values") == 2) & (F.get("values", 1)["name"] == _END_MARK)
-    valid = whole & (F.schema_of_variant(event["Event"]) == "STRING")
+    alone = (F.size("values") == 2) & (F.get("values", 1)["name"] == _END_MARK)
+    # The parser reads on past a field of the wrong type, but also past some broken syntax. The few
+    # lines that it stumbled over are checked again, strictly.
+    well_formed = F.col("stumbled").isNull() | F.try_parse_json("line").isNotNull()
+    valid = alone & well_formed & (F.schema_of_variant(event["Event"]) == "STRING")
     named = parsed.withColumn("event_name", F.when(valid, event["Event"].cast("string")))
 
     name = F.col("event_name")
@@ -150,6 +147,25 @@ def parse_events(lines: DataFrame) -> DataFrame:
     )
 
 
+def _parse_with_end_mark(line: Column) -> Column:
+    """A struct of the JSON ``values`` in ``line``, followed by a mark, and whether it ``stumbled``.
+
+    ``from_json`` stops after the first complete value and ignores the rest. In a list that closes
+    with a mark, anything after the line's object either breaks the parse or displaces the mark.
+    """
+
+    def envelope(event: StructType) -> StructType:
+        return StructType().add("values", ArrayType(event)).add("stumbled", "string")
+
+    schema = StructType.fromDDL(EVENT_SCHEMA)
+    # "Timestamp" and "timestamp" are one name to Spark SQL, so the first is renamed.
+    readable = StructType(
+        [StructField("time_ms", f.dataType) if f.name == "Timestamp" else f for f in schema]
+    )
+    text = F.concat(F.lit('{"values":['), line, F.lit(f',{{"name":"{_END_MARK}"}}]}}'))
+    return F.from_json(text, envelope(schema), _JSON_OPTIONS).cast(envelope(readable))
+
+
 @contextmanager
 def staged_events(lines: DataFrame) -> Iterator[DataFrame]:
     """The parsed events, kept for one ``with`` block as Parquet in a folder per feed.

@@ -1,5 +1,6 @@
 """From event logs on disk, written by Spark itself, through the stored feeds to the monitors."""
 
+import json
 import subprocess
 import sys
 
@@ -113,6 +114,7 @@ def test_only_one_whole_object_with_a_text_event_is_valid(frame):
         ' {"Event":""} ': "",
         '{"Event":"Kind"': None,
         '{"Event":"Kind"} x': None,
+        '{"Event":"Kind","Executor Info":{]"Host":"h","Total Cores":2}}': None,
         '{"Event":"Kind"},{"Event":"Kind"}': None,
         '[{"Event":"Kind"}]': None,
         '{"Event":7}': None,
@@ -124,6 +126,24 @@ def test_only_one_whole_object_with_a_text_event_is_valid(frame):
     assert sorted(tuples(events.select("line_no", "event_kind"))) == list(enumerate(kinds.values()))
 
 
+def test_validity_agrees_with_a_strict_parser_wherever_a_line_is_damaged(frame):
+    def is_event(text):
+        try:
+            return "Event" in json.loads(text)
+        except ValueError:
+            return False
+
+    # One made-up line, cut off or given a stray character at every position.
+    progress = {"id": "q", "sources": [{"numInputRows": 10}, {}], "sink": {"description": "s"}}
+    line = json.dumps({"Event": "Kind", "progress": progress, "unknown": [{"a": 1}], "time": 5})
+    halves = [(line[:position], line[position:]) for position in range(len(line) + 1)]
+    texts = [head for head, _ in halves]
+    texts += [head + stray + tail for head, tail in halves for stray in 'x0"{}[],:']
+    events = parse_events(frame(LINES, [("log", *numbered) for numbered in enumerate(texts)]))
+    valid = tuples(events.where(events.event_kind.isNotNull()).select("line_no"))
+    assert {texts[number] for (number,) in valid} == set(filter(is_event, texts))
+
+
 def test_a_line_is_parsed_once(spark, awkward_dir):
     events = parse_events(read_table(spark, awkward_dir, "event_log_lines"))
     assert physical_plan(feeds.task_ends(events)).count("from_json") == 1
