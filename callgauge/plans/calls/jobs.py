@@ -15,6 +15,7 @@ from callgauge.sources.scratch import output_folder
 from callgauge.sources.tables import read_table, write_table
 from callgauge.sources.versioned import VersionedTable
 
+# The days to summarize unless the job is given others.
 CHOSEN_DAYS = (date(2018, 12, 31), date(2019, 1, 2), date(2019, 1, 4))
 
 

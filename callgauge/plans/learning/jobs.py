@@ -18,6 +18,7 @@ from callgauge.streaming.endpoints import AppendStream
 from callgauge.streaming.replay import catch_up
 from callgauge.streaming.settings import StreamSettings
 
+# The cut-off between training and application unless a job is given another.
 TRAINING_ENDS = datetime(2019, 1, 4, tzinfo=UTC)
 
 

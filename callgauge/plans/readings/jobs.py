@@ -35,14 +35,19 @@ def metric_exact_percentiles(
 
 
 def metric_tail_percentiles(
-    spark: SparkSession, data_dir: str, probabilities: Sequence[float] = TAIL_PROBABILITIES
+    spark: SparkSession,
+    data_dir: str,
+    probabilities: Sequence[float] = TAIL_PROBABILITIES,
+    relative_error: float = 0.0001,
 ) -> DataFrame:
     """Percentiles out to p99.9 per metric and country, in one pass and within 0.01% in rank.
 
-    Service levels are set on the tails, where a coarse sketch would answer with the maximum.
+    Service levels are set on the tails, where a coarse sketch would answer with the maximum. One
+    task merges a series' sketches, so for an input of very many splits a ``relative_error`` of 0,
+    which is exact and merges only counts, is the faster choice.
     """
     readings = _readings(spark, data_dir)
-    return percentiles(readings, "value", probabilities, relative_error=0.0001, by=SERIES)
+    return percentiles(readings, "value", probabilities, relative_error, by=SERIES)
 
 
 def metric_outlier_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,6 +30,7 @@ from callgauge.streaming.rollups import (
 from callgauge.streaming.settings import RollupSettings
 from callgauge.streaming.upserts import ExecutionStream, TaskCounterStream
 
+# Where history ends and alerting begins unless the job is given another start.
 ALERTS_FROM = datetime(2019, 1, 2, tzinfo=UTC)
 BAD_PACKET_LOSS_PCT = 3
 
