@@ -1,7 +1,7 @@
 """The rollup stream: its settings, late readings, folders and restarts."""
 
 from dataclasses import replace
-from datetime import UTC
+from datetime import UTC, date
 from pathlib import Path
 
 import pytest
@@ -9,7 +9,7 @@ import pytest
 from callgauge import metric_rollup
 from callgauge.plans.calls.jobs import call_scores_to_metrics
 from callgauge.streaming.replay import catch_up
-from callgauge.streaming.rollups import rollup_stream
+from callgauge.streaming.rollups import delivery_progress, rollup_stream
 from callgauge.streaming.settings import RollupSettings
 from tests.support import assert_rows, at, data_folder, land, tuples
 
@@ -119,3 +119,26 @@ def test_call_scores_flow_through_the_stream_as_through_a_batch(spark, settings)
     expected = tuples(metric_rollup(records).where(closed))
     assert expected
     assert_rows(catch_up(rollup_stream(spark, settings)).where(closed), expected)
+
+
+def test_a_delivery_owns_its_empty_batches_and_no_rows_counted_twice(frame):
+    def report(batch_id, day, rows, watermark):
+        times = (None, None, f"2019-01-01T{watermark}:00.000Z")
+        return "q", batch_id, [("delivery", [("day", day)])], [(rows,)], (500,), times
+
+    progress = frame(
+        "query_id string, batch_id bigint, observed map<string, map<string, string>>, "
+        "sources array<struct<input_rows bigint>>, duration_ms struct<total bigint>, "
+        "event_time struct<min string, max string, watermark string>",
+        [
+            report(0, "2019-01-01", 20, "10:00"),
+            report(1, None, 0, "11:00"),
+            report(2, "2019-01-02", 7, "11:00"),
+        ],
+    )
+    days = date(2019, 1, 1), date(2019, 1, 2)
+    landed = frame("delivery_day date, landed_rows bigint", [(day, 10) for day in days])
+    assert_rows(
+        delivery_progress(progress, landed).select("delivery_day", "input_rows", "watermark"),
+        [(days[0], 10, at("11:00")), (days[1], 7, at("11:00"))],
+    )
