@@ -55,11 +55,15 @@ class FileSystem:
             stream.close()
 
     def publish_text(self, folder: str, name: str, text: str) -> None:
+        """Create a new UTF-8 file that readers see either complete or not at all."""
+        self.publish_bytes(folder, name, text.encode())
+
+    def publish_bytes(self, folder: str, name: str, content: bytes) -> None:
         """Create a new file that readers see either complete or not at all."""
         draft = f"{folder}/_{uuid.uuid4().hex}"
         stream = self._fs.create(self._path(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, f"{folder}/{name}")
