@@ -148,7 +148,7 @@ _END = r"(?![0-9A-Za-z]|[.-][0-9])"
 _CARD = r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}"
 _IBAN = r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?)"
 _NORTH_AMERICAN = r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}"
-_INTERNATIONAL = r"\+[1-9](?:[ .-]?\(?\d\)?){6,13}[ .-]?\d"
+_INTERNATIONAL = r"\+[1-9](?:[ .-]?\(?\d\)?){6,13}[ .-]?\d(?!/\d)"
 
 # Where several formats match at one place, the first valid one wins.
 FORMATS = (
