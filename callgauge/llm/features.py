@@ -31,12 +31,17 @@ _STEM_LENGTHS = (4, 5, 7)
 _REPEATED_WORD = np.uint64(0x5EED5EED5EED5EED)
 
 
-def _byte_table(replacement: Callable[[str], str]) -> np.ndarray:
-    """What replaces each ASCII byte; the bytes of all other characters count as small letters."""
-    return np.array([ord(replacement(chr(b) if b < 128 else "a")) for b in range(256)], np.uint8)
+def _shape_of(byte: int) -> int:
+    """A byte's class. Those of characters beyond ASCII count as small letters."""
+    character = chr(byte)
+    if byte >= 128 or character.islower():
+        return ord("a")
+    if character.isupper():
+        return ord("A")
+    return ord("0") if character.isdigit() else byte
 
 
-_SHAPES = _byte_table(lambda c: "a" if c.islower() else "A" if c.isupper() else c.isdigit() * "0" or c)
+_SHAPES = np.array([_shape_of(byte) for byte in range(256)], np.uint8)
 _IS_SIGN = ~np.isin(_SHAPES, list(b"aA0"))
 
 

@@ -13,9 +13,8 @@ from callgauge.functions.columns import column
 from callgauge.llm.features import Grams, Indicators
 from callgauge.llm.frames import text_of
 from callgauge.llm.tasks import batch_function, in_slices
+from callgauge.sources.scratch import checkpoint
 
-# The most labelled rows that a classifier is fitted on, unless the caller says otherwise.
-MAX_EXAMPLES = 12_000
 FOLDS = 5
 
 # A feature is used if its G statistic says that chance explains it less than once in a thousand.
@@ -23,6 +22,17 @@ _LEAST_EVIDENCE = 10.83
 _NEWTON_STEPS, _CONJUGATE_STEPS = 30, 30
 
 
+@dataclass(frozen=True)
+class SampleBound:
+    """The most labelled ``rows`` that a classifier is fitted on, and their most ``features``.
+
+    The second bound, about 100 MB, matters only if the texts are long; it then means fewer rows.
+    """
+
+    rows: int = 12_000
+    features: int = 25_000_000
+
+
 @dataclass(frozen=True)
 class Examples:
     """Labelled texts: their ``indicators``, a column of ``labels`` per name, and their ``folds``.
@@ -45,11 +55,11 @@ def sample_examples(
     labels: DataFrame,
     label_columns: Sequence[str],
     grams: Grams,
-    max_examples: int,
+    bound: SampleBound,
     id_column: str,
     text_column: str,
 ) -> Examples:
-    """The features of at most ``max_examples`` labelled documents, drawn by a hash of their ids.
+    """The features of the labelled documents that come first by a hash of their ids.
 
     The sample's ids are broadcast, so the corpus is not shuffled, and the executors turn the whole
     texts into features. Labels other than 0 and 1 are unknown. An id counts once, with its greatest
@@ -64,7 +74,7 @@ def sample_examples(
         .where(F.array_max("labels") >= 0)
         .join(docs.select(ids).distinct(), "id")
         .orderBy(F.xxhash64("id"), "id")
-        .limit(max_examples)
+        .limit(bound.rows)
     )
     texts = docs.select(ids, text_of(text_column).alias("text")).join(F.broadcast(sample), "id")
 
@@ -72,10 +82,16 @@ def sample_examples(
         return in_slices(lambda part: Indicators.of(part, grams).to_arrow(), some_texts)
 
     features = batch_function(docs.sparkSession, list_features, "array<int>")("text")
-    fold = F.pmod(F.xxhash64("text"), F.lit(FOLDS))
-    examples = texts.groupBy("id", "labels").agg(F.max("text").alias("text"))
-    table = examples.select("id", "labels", fold.alias("fold"), features.alias("features")).toArrow()
-    table = table.sort_by("id")
+    lot, fold = F.xxhash64("id"), F.pmod(F.xxhash64("text"), F.lit(FOLDS))
+    examples = checkpoint(
+        texts.groupBy("id", "labels")
+        .agg(F.max("text").alias("text"))
+        .select(lot.alias("lot"), "labels", fold.alias("fold"), features.alias("features"))
+    )
+    sizes = examples.selectExpr("lot", "size(features) AS size").toArrow().sort_by("lot")
+    if beyond := sizes["lot"].filter(np.cumsum(sizes["size"]) > bound.features).to_pylist():
+        examples = examples.where(F.col("lot") < beyond[0])
+    table = examples.toArrow().sort_by("lot")
     return Examples(
         Indicators.from_arrow(table["features"].combine_chunks()),
         table["labels"].combine_chunks().flatten().to_numpy().reshape(-1, len(label_columns)),
@@ -83,7 +99,9 @@ def sample_examples(
     )
 
 
-def log_count_ratios(indicators: Indicators, positive: np.ndarray, negative: np.ndarray) -> np.ndarray:
+def log_count_ratios(
+    indicators: Indicators, positive: np.ndarray, negative: np.ndarray
+) -> np.ndarray:
     """For each feature, the log of how much more often positive rows have it than negative ones.
 
     Both rates are smoothed by one row's worth. A feature whose difference could well be chance gets
@@ -96,7 +114,8 @@ def log_count_ratios(indicators: Indicators, positive: np.ndarray, negative: np.
         seen = np.flatnonzero(counts.sum(axis=0) > 1)
         observed = np.stack([counts[:, seen], sizes - counts[:, seen]])
         expected = observed.sum(axis=1, keepdims=True) * sizes / sizes.sum()
-        surprise = np.log(np.divide(observed, expected, np.ones(expected.shape), where=observed > 0))
+        excess = np.divide(observed, expected, np.ones(expected.shape), where=observed > 0)
+        surprise = np.log(excess)
         telling = seen[2 * (observed * surprise).sum(axis=(0, 1)) >= _LEAST_EVIDENCE]
         rates = counts[:, telling] / sizes + 1 / sizes.sum()
         ratios[telling] = np.log(rates[0] / rates[1])

@@ -15,7 +15,7 @@ from callgauge.llm.features import Indicators, style_grams
 from callgauge.llm.frames import text_of
 from callgauge.llm.learning import (
     FOLDS,
-    MAX_EXAMPLES,
+    SampleBound,
     fit_logistic,
     log_count_ratios,
     sample_examples,
@@ -61,18 +61,18 @@ def fit_quality_model(
     labels: DataFrame,
     label_column: str = "quality",
     cost: float = 1.0,
-    max_examples: int = MAX_EXAMPLES,
+    sample: SampleBound = SampleBound(),
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> QualityModel:
-    """Learn ``label_column``, 0 or 1, from the texts of at most ``max_examples`` labelled rows.
+    """Learn ``label_column``, 0 or 1, from the texts of a bounded ``sample`` of labelled rows.
 
     ``cost`` weighs the hinge loss against the length of the weights. Null ids and labels are left
     out, and repeated ids count once, as ``sample_examples`` says. If nothing tells the classes
     apart, all texts score the smoothed share of label 1, which is 0.5 if there are no examples.
     """
     examples = sample_examples(
-        docs, labels, [label_column], style_grams, max_examples, id_column, text_column
+        docs, labels, [label_column], style_grams, sample, id_column, text_column
     )
     indicators, good = examples.indicators, examples.labels[:, 0] == 1
     margins = np.zeros(len(good))
@@ -119,7 +119,8 @@ def fit_support_vectors(
     duals, weights, bias = np.zeros(len(rows)), np.zeros_like(ratios), 0.0
     random = np.random.default_rng(0)
     for _ in range(_MAX_SWEEPS):
-        slopes = signs * (np.bincount(rows.rows, values * weights[rows.features], len(rows)) + bias) - 1
+        margins = np.bincount(rows.rows, values * weights[rows.features], len(rows)) + bias
+        slopes = signs * margins - 1
         movable = np.where(slopes < 0, duals < cost, duals > 0)
         if np.abs(slopes[movable]).max(initial=0) < _TOLERANCE:
             break
@@ -136,7 +137,8 @@ def fit_support_vectors(
 
 def _lengths(indicators: Indicators, ratios: np.ndarray) -> np.ndarray:
     """The length of each scaled row, with 1 added so that slight evidence stays slight."""
-    return np.sqrt(1 + np.bincount(indicators.rows, ratios[indicators.features] ** 2, len(indicators)))
+    squares = ratios[indicators.features] ** 2
+    return np.sqrt(1 + np.bincount(indicators.rows, squares, len(indicators)))
 
 
 def _calibrate(margins: np.ndarray, good: np.ndarray) -> tuple[float, float]:

@@ -18,8 +18,8 @@ from callgauge.llm.features import Indicators, vocabulary_grams
 from callgauge.llm.frames import text_of
 from callgauge.llm.learning import (
     FOLDS,
-    MAX_EXAMPLES,
     Examples,
+    SampleBound,
     fit_logistic,
     log_count_ratios,
     sample_examples,
@@ -68,11 +68,11 @@ def fit_toxicity_chain(
     labels: DataFrame,
     categories: Sequence[str],
     penalty: float = 3.0,
-    max_examples: int = MAX_EXAMPLES,
+    sample: SampleBound = SampleBound(),
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> ToxicityChain:
-    """Learn ``categories``, 0/1 columns of ``labels``, from at most ``max_examples`` rows.
+    """Learn ``categories``, 0/1 columns of ``labels``, from a bounded ``sample`` of the rows.
 
     Name first the categories that are easy to tell and that help with the others. A row whose label
     is null for one category still teaches the rest. Null ids are left out, and repeated ids count
@@ -82,7 +82,7 @@ def fit_toxicity_chain(
     if not categories or len(set(categories)) < len(categories):
         raise ValueError("name at least one category, and each once")
     examples = sample_examples(
-        docs, labels, categories, vocabulary_grams, max_examples, id_column, text_column
+        docs, labels, categories, vocabulary_grams, sample, id_column, text_column
     )
     links, earlier = {}, np.zeros((len(examples.folds), 0))
     for category, marks in zip(categories, examples.labels.T):
@@ -123,7 +123,9 @@ def out_of_fold_chances(
     return chances
 
 
-def _fit_link(indicators: Indicators, earlier: np.ndarray, marks: np.ndarray, penalty: float) -> Link:
+def _fit_link(
+    indicators: Indicators, earlier: np.ndarray, marks: np.ndarray, penalty: float
+) -> Link:
     """Fit on the rows with a known mark.
 
     Only features that speak for the category are used, so that harmless text cannot outweigh an
