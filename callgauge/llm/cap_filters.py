@@ -30,7 +30,7 @@ def book_size_for(vector_count: int) -> int:
 
 
 class CapFilters:
-    """Enough independent codes that two vectors at ``cosine`` share a filter, but for ``miss_rate``.
+    """Enough codes that two vectors at ``cosine`` share a filter, but for ``miss_rate``.
 
     Each code turns the vectors by a random rotation of its own, so how often a pair shares a filter
     depends on its angle alone. The bound and the number of codes are therefore set by a trial on

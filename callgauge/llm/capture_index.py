@@ -65,9 +65,9 @@ def capture_histories(records: DataFrame, captures_per_merge: int = 1 << 17) ->
     with workspace(spark, "capture-index") as store:
         places = {"run": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
         runs = store(keyed.sortWithinPartitions(*_ORDER).withColumns(places))
-        ranges = math.ceil(runs.count() / captures_per_merge)
-        stretches = runs.repartitionByRange(max(ranges, spark.sparkContext.defaultParallelism), *_ORDER)
-        merged = _merge(stretches.sortWithinPartitions("place"))
+        needed = math.ceil(runs.count() / captures_per_merge)
+        ranges = max(needed, spark.sparkContext.defaultParallelism)
+        merged = _merge(runs.repartitionByRange(ranges, *_ORDER).sortWithinPartitions("place"))
         merged = store(merged.withColumn("range", F.spark_partition_id()))
 
         continued = F.when(F.col("url_key") == F.col("open_key"), F.col("open_captures"))
@@ -95,8 +95,8 @@ def _merge(stretches: DataFrame) -> DataFrame:
         merged = merged.append_column("position", [np.arange(len(merged)) + 1])
         yield from merged.append_column("number", [places_of(history_sizes) + 1]).to_batches(8192)
 
-    schema = f"{stretches.select('url_key', 'record').schema.toDDL()}, position bigint, number bigint"
-    return map_batches(stretches, merge_stretches, schema)
+    carried = stretches.select("url_key", "record").schema.toDDL()
+    return map_batches(stretches, merge_stretches, f"{carried}, position bigint, number bigint")
 
 
 def _range_starts(merged: DataFrame) -> DataFrame:

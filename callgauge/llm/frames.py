@@ -88,7 +88,8 @@ def attach(
     added = [name for name in table.columns if name != key]
     values = [F.struct(*added).alias(holder)] if added else []
     packed = table.select(F.col(key).alias(table_key), *values)
-    joined = rows.join(packed, (column(key) if on is None else on).eqNullSafe(F.col(table_key)), how)
+    own_key = column(key) if on is None else on
+    joined = rows.join(packed, own_key.eqNullSafe(F.col(table_key)), how)
     return joined.withColumns({name: F.col(holder)[name] for name in added}).drop(holder, table_key)
 
 

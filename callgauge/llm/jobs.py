@@ -1,20 +1,18 @@
 """Each operator applied to its whole table, as a function of a session and a folder of tables."""
 
-import logging
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callgauge.llm.bpe import Vocabulary, decode_ids, encode_texts
+from callgauge.llm import defaults
+from callgauge.llm.bpe import decode_ids, encode_texts
 from callgauge.llm.capture_index import capture_histories
 from callgauge.llm.frames import bytes_of
 from callgauge.llm.learning import is_held_out
-from callgauge.llm.mixing import Recipe, plan_mix
+from callgauge.llm.mixing import plan_mix
 from callgauge.llm.near_duplicates import Likeness, near_duplicate_groups
 from callgauge.llm.near_vectors import Closeness, near_vector_groups
 from callgauge.llm.pii import pseudonymize
-from callgauge.llm.quality import QualityModel, fit_quality_model, score_quality
+from callgauge.llm.quality import score_quality
 from callgauge.llm.repeated_spans import remove_repeated_spans
 from callgauge.llm.top_k import top_k_inner_products
 from callgauge.llm.toxicity import fit_toxicity_chain, score_toxicity
@@ -22,41 +20,6 @@ from callgauge.llm.warc import read_archives, resolve_revisits, write_archives
 from callgauge.sources.scratch import output_folder
 from callgauge.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
-QUALITY_THRESHOLD = 0.3
-VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
-# Spark hides settings whose name holds "secret" from its logs.
-PSEUDONYM_KEY_SETTING = "spark.callgauge.pseudonym.secret"
-_TRIAL_KEY = "a public key for trials, which protects nothing"
-
-
-def pseudonym_key(spark: SparkSession) -> bytes:
-    """The key in the session's setting, or with a warning a public one that serves for trials."""
-    if not (key := spark.conf.get(PSEUDONYM_KEY_SETTING, None)):
-        log.warning("%s is not set, so anyone can undo the pseudonyms", PSEUDONYM_KEY_SETTING)
-    return (key or _TRIAL_KEY).encode()
-
-
-def standard_vocabulary(spark: SparkSession, tokenizer_dir: str | None = None) -> Vocabulary:
-    """The multilingual vocabulary in ``tokenizer_dir``, by default the folder TOKENIZER_DIR."""
-    return Vocabulary.load(spark, f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/{VOCABULARY_FILE}")
-
-
-def standard_recipe() -> Recipe:
-    """Sources weigh 1, 2, 3, 1, ... by name and share all words, in three epochs at most."""
-    return Recipe(weight=(F.col("source_number") - 1) % 3 + 1, budget_share=1.0, max_epochs=3)
-
-
-def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of ``labels`` that are not held out."""
-    return read_table(spark, data_dir, "labels").where(~is_held_out())
-
-
-def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
-    """The quality classifier, fitted to the folder's documents and training labels."""
-    return fit_quality_model(_texts(spark, data_dir), training_labels(spark, data_dir))
-
 
 def repeated_span_removal(spark: SparkSession, data_dir: str, min_bytes: int = 400) -> DataFrame:
     """Cut all passages that occur twice out of the documents, and report what each one loses.
@@ -83,7 +46,7 @@ def token_round_trip(
     The ids are digested as decimal numbers joined by commas. A ``decoded_sha256`` that equals the
     digest of the text shows that tokenizing lost nothing.
     """
-    vocabulary = standard_vocabulary(spark, tokenizer_dir)
+    vocabulary = defaults.vocabulary(spark, tokenizer_dir)
     encoded = encode_texts(_texts(spark, data_dir), vocabulary).drop("text")
     listed = F.array_join(F.col("token_ids").cast("array<string>"), ",")
     return decode_ids(encoded, vocabulary).select(
@@ -99,7 +62,7 @@ def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The key comes from the session setting ``spark.callgauge.pseudonym.secret``.
     """
-    return pseudonymize(_texts(spark, data_dir), pseudonym_key(spark)).select(
+    return pseudonymize(_texts(spark, data_dir), defaults.pseudonym_key(spark)).select(
         "doc_id",
         "text",
         F.size("pii_spans").cast("bigint").alias("n_replaced"),
@@ -114,7 +77,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     counts the document's words in the mix, repeats included.
     """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "source")
-    return plan_mix(docs, standard_recipe()).select(
+    return plan_mix(docs, defaults.recipe()).select(
         F.col("key.id").alias("doc_id"),
         "size",
         "source_size",
@@ -129,9 +92,8 @@ def near_duplicate_documents(
 ) -> DataFrame:
     """Group the documents whose five-word shingles nearly agree, and keep each group's first."""
     groups = near_duplicate_groups(_texts(spark, data_dir), Likeness(threshold))
-    return groups.selectExpr(
-        "key.id AS doc_id", "n_shingles", "keeper.id AS component_id", "key.id <=> keeper.id AS kept"
-    )
+    grouped = groups.selectExpr("key.id AS doc_id", "n_shingles", "keeper.id AS component_id")
+    return grouped.withColumn("kept", F.expr("doc_id <=> component_id"))
 
 
 def archived_pages(
@@ -156,10 +118,10 @@ def archived_pages(
 
 
 def quality_scores(
-    spark: SparkSession, data_dir: str, threshold: float = QUALITY_THRESHOLD
+    spark: SparkSession, data_dir: str, threshold: float = defaults.QUALITY_THRESHOLD
 ) -> DataFrame:
     """Learn quality from four fifths of the labels, and score every document's text."""
-    scored = score_quality(_texts(spark, data_dir), quality_model(spark, data_dir))
+    scored = score_quality(_texts(spark, data_dir), defaults.quality_model(spark, data_dir))
     return scored.select(
         "doc_id",
         is_held_out().alias("held_out"),
@@ -168,7 +130,9 @@ def quality_scores(
     )
 
 
-def near_duplicate_embeddings(spark: SparkSession, data_dir: str, cosine: float = 0.93) -> DataFrame:
+def near_duplicate_embeddings(
+    spark: SparkSession, data_dir: str, cosine: float = 0.93
+) -> DataFrame:
     """Group the embeddings of one label that point the same way, and keep each group's first."""
     embeddings = read_table(spark, data_dir, "embeddings")
     groups = near_vector_groups(embeddings, Closeness(cosine), label_column="label")
@@ -193,7 +157,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = 0.5)
     and its chance is an input of the model for toxic language.
     """
     docs = _texts(spark, data_dir)
-    labels = training_labels(spark, data_dir).withColumn("spam", 1 - F.col("quality"))
+    labels = defaults.training_labels(spark, data_dir).withColumn("spam", 1 - F.col("quality"))
     scored = score_toxicity(docs, fit_toxicity_chain(docs, labels, ["spam", "toxic"]))
     return scored.select(
         "doc_id",

@@ -131,7 +131,8 @@ def _sketch(texts: DataFrame, likeness: Likeness) -> DataFrame:
 def _bucket_members(nodes: DataFrame) -> DataFrame:
     """The nodes of every bucket that has several: their number ``crowd``, led by ``other``."""
     members = nodes.select("node", "size", F.explode("buckets").alias("bucket"))
-    buckets = members.groupBy("bucket").agg(F.min("node").alias("other"), F.count("*").alias("crowd"))
+    leader, crowd = F.min("node").alias("other"), F.count("*").alias("crowd")
+    buckets = members.groupBy("bucket").agg(leader, crowd)
     return attach(members, buckets.where("crowd > 1"), "bucket")
 
 
@@ -144,7 +145,8 @@ def _full_sets(texts: DataFrame, likeness: Likeness) -> DataFrame:
 
     def list_shingles(batches: Batches) -> Batches:
         for batch in filter(len, batches):
-            yield batch.select(["node"]).append_column("shingles", in_slices(as_lists, batch["text"]))
+            shingles = in_slices(as_lists, batch["text"])
+            yield pa.record_batch({"node": batch["node"], "shingles": shingles})
 
     once = texts.select("node", "text").dropDuplicates(["node"])
     return map_batches(once, list_shingles, "node bigint, shingles array<bigint>")
@@ -175,7 +177,7 @@ def _confirm(pairs: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame
 def _link_the_rest(
     members: DataFrame, sets: DataFrame, stars: DataFrame, likeness: Likeness, store: Store
 ) -> DataFrame:
-    """``stars``, joined by all links among the nodes of buckets that their leader did not settle."""
+    """``stars``, joined by all links among the nodes of buckets that no leader has settled."""
     crowds = store(with_components(members.where("crowd > 2").select("bucket", "node"), stars))
     unsettled = attach(crowds, _across_components(crowds, "bucket"), "bucket")
     unsettled = unsettled.select("node", "component").distinct()
@@ -207,9 +209,8 @@ def _prefixes(sets: DataFrame, likeness: Likeness) -> DataFrame:
     With a node's shingles ordered from rare to common, ``rest`` counts those from this one on, and
     so bounds the overlap. Shingles that only one component holds cannot be part of it at all.
     """
-    held = sets.select(
-        "node", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
-    )
+    sized = sets.withColumn("size", F.size("shingles"))
+    held = sized.select("node", "component", "size", F.explode("shingles").alias("shingle"))
     common_first = Window.partitionBy("node").orderBy(F.desc("holders"), "shingle")
     return (
         attach(held, _across_components(held, "shingle"), "shingle")

@@ -153,7 +153,8 @@ def _verify(tiles: DataFrame, cosine: float) -> DataFrame:
             links, others = np.zeros_like(nodes), nodes.copy()
             for start, stop in pairwise(bounds.tolist()):
                 tile = slice(start, stop)
-                close = vectors[tile] @ vectors[tile].T / np.outer(norms[tile], norms[tile]) >= cosine
+                products = vectors[tile] @ vectors[tile].T
+                close = products / np.outer(norms[tile], norms[tile]) >= cosine
                 # A tile of two blocks has the sides -1 and 1, and a block with itself has side 0.
                 close &= (sides[tile, None] == -sides[tile]) & (labels[tile, None] == labels[tile])
                 if not (close := np.triu(close, 1)).any():
@@ -161,7 +162,8 @@ def _verify(tiles: DataFrame, cosine: float) -> DataFrame:
                 close &= ~_met_earlier(batch["filters"][tile], batch["filter"][start].as_py())
                 links[tile] = (close | close.T) @ copies[tile]
                 others[tile] = nodes[tile][least_reachable(*np.nonzero(close), stop - start)]
-            yield pa.record_batch({"node": nodes, "other": others, "links": links}).filter(links > 0)
+            per_node = pa.record_batch({"node": nodes, "other": others, "links": links})
+            yield per_node.filter(links > 0)
 
     by_tile = tiles.repartition("tile").sortWithinPartitions("tile")
     return map_batches(by_tile, verify_tiles, "node bigint, other bigint, links bigint")

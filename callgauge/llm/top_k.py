@@ -71,8 +71,8 @@ class SortedLists:
     def _bound(self, queries: np.ndarray, top: np.ndarray, bottom: np.ndarray) -> np.ndarray:
         """The most that a vector between these rows of each list can score, rounded upwards."""
         dimensions = np.arange(len(top))
-        edge = np.where(queries >= 0, self.vectors[top, dimensions], self.vectors[bottom, dimensions])
-        terms = queries.astype(float) * edge
+        highest, lowest = self.vectors[top, dimensions], self.vectors[bottom, dimensions]
+        terms = queries.astype(float) * np.where(queries >= 0, highest, lowest)
         return terms.sum(axis=1) + 1e-12 * np.abs(terms).sum(axis=1)
 
 
@@ -132,8 +132,8 @@ def top_k_inner_products(
                     yield pa.record_batch(lists.search(ids[some], vectors[some], k, skip_own))
 
     with workspace(candidates.sparkSession, "top-k") as store:
-        sides = [store(_quantized(df, scale, id_column, vector_column)) for df in (queries, candidates)]
-        meetings = _meetings(*sides, block_size).repartition("meeting")
+        sides = (_quantized(df, scale, id_column, vector_column) for df in (queries, candidates))
+        meetings = _meetings(*map(store, sides), block_size).repartition("meeting")
         found = map_batches(
             meetings.sortWithinPartitions("meeting"),
             search_blocks,
