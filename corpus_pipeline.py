@@ -8,7 +8,7 @@ repeated rows and empty tables as its operator says; further columns pass throug
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callgauge.llm import jobs
+from callgauge.llm import defaults
 from callgauge.llm.bpe import decode_ids, encode_texts
 from callgauge.llm.frames import bytes_of, spare_name
 from callgauge.llm.mixing import mix_sources
@@ -22,8 +22,8 @@ from callgauge.sources.tables import read_table, write_table
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the classifier, fitted to the folder's labels, rejects."""
     score = spare_name(docs, "quality_score")
-    scored = score_quality(docs, jobs.quality_model(spark, sf_dir), score_column=score)
-    return scored.where(F.col(score) >= jobs.QUALITY_THRESHOLD).drop(score)
+    scored = score_quality(docs, defaults.quality_model(spark, sf_dir), score_column=score)
+    return scored.where(F.col(score) >= defaults.QUALITY_THRESHOLD).drop(score)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put pseudonyms into the texts, and keep ``n_chars`` true for those that change."""
     spans = spare_name(docs, "pii_spans")
-    rewritten = pseudonymize(docs, jobs.pseudonym_key(spark), spans_column=spans)
+    rewritten = pseudonymize(docs, defaults.pseudonym_key(spark), spans_column=spans)
     if "n_chars" in docs.columns:
         n_chars = F.when(F.size(spans) > 0, F.length("text")).otherwise(F.col("n_chars"))
         rewritten = rewritten.withColumn("n_chars", n_chars)
@@ -42,8 +42,8 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave documents out or repeat them, up to three times, until the sources have their shares."""
-    return mix_sources(docs, jobs.standard_recipe())
+    """Leave documents out, or take them up to three times, until the sources have their shares."""
+    return mix_sources(docs, defaults.recipe())
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     ``decodes_exactly`` tells that the ids give the text back, byte for byte.
     """
-    vocabulary = jobs.standard_vocabulary(spark)
+    vocabulary = defaults.vocabulary(spark)
     decoded = spare_name(docs, "decoded")
     both_ways = decode_ids(encode_texts(docs, vocabulary), vocabulary, bytes_column=decoded)
     summary = {
