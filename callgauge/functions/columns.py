@@ -1,4 +1,4 @@
-"""Helpers for naming, stacking and summing columns."""
+"""Helpers for naming, stacking, hashing and summing columns."""
 
 from collections.abc import Iterable, Mapping, Sequence
 
@@ -24,6 +24,12 @@ def as_rows(rows: Iterable[Mapping[str, Column]]) -> Column:
     return F.inline(F.array(*(F.struct(*named(row)) for row in rows)))
 
 
+def content_hash(names: Iterable[str], seed: int = 0) -> Column:
+    """A 64-bit hash of some columns. Unlike Spark's own, it tells which of them are null."""
+    parts = (part for name in names for part in (column(name).isNull(), column(name)))
+    return F.xxhash64(F.lit(seed), *parts)
+
+
 def sum_or_zero(value: Column | str) -> Column:
     """An aggregate sum that is 0, not null, when there is nothing to add."""
     return F.coalesce(F.sum(value), F.lit(0))

@@ -4,6 +4,7 @@ The library reports times as ``timestamp_ntz`` holding UTC. Casting between that
 ``timestamp`` goes through the session's zone, so these helpers count from the epoch instead.
 """
 
+import re
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
@@ -19,6 +20,7 @@ LAST_MS = 253_402_300_799_999
 
 # The form in which Spark prints times in streaming progress: 2019-01-01T19:18:05.000Z.
 _ISO_MILLIS = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}Z\z"
+_DURATION = r"(-?[\d.]+)\s*(week|day|hour|minute|second|millisecond|microsecond)"
 
 
 def _epoch() -> Column:
@@ -35,6 +37,13 @@ def millis_of(moment: datetime) -> int:
     return (moment - datetime(1970, 1, 1, tzinfo=UTC)) // timedelta(milliseconds=1)
 
 
+def duration_of(text: str) -> timedelta:
+    """A length of time as Spark's windows take it, such as "1 hour 30 minutes"."""
+    if not (amounts := re.findall(_DURATION, text.lower())):
+        raise ValueError(f"{text!r} is no length of time")
+    return sum((timedelta(**{f"{unit}s": float(count)}) for count, unit in amounts), timedelta())
+
+
 def minutes(count: Column | int) -> Column:
     """An interval of ``count`` minutes."""
     return F.make_dt_interval(mins=F.lit(count))
@@ -72,14 +81,19 @@ def epoch_micros(time: Column) -> Column:
     return ((time - _epoch()).cast("decimal(19,6)") * 1_000_000).cast("bigint")
 
 
+def from_epoch_micros(micros: Column) -> Column:
+    """The UTC time ``micros`` after the epoch."""
+    return F.timestamp_add("MICROSECOND", micros, _epoch())
+
+
 def to_instant(time: Column) -> Column:
-    """A ``timestamp_ntz`` holding UTC as the ``timestamp`` that watermarks require."""
+    """A ``timestamp_ntz`` holding UTC as a ``timestamp``."""
     return F.timestamp_micros(epoch_micros(time))
 
 
 def from_instant(instant: Column) -> Column:
     """A ``timestamp`` as a ``timestamp_ntz`` holding UTC."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _epoch())
+    return from_epoch_micros(F.unix_micros(instant))
 
 
 def parse_iso_millis(text: Column) -> Column:

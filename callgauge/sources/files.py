@@ -6,6 +6,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_HIDDEN = ("_", ".")
+
 
 class FileSystem:
     """The Hadoop file system that holds ``path``: HDFS, an object store or a mounted disk."""
@@ -32,7 +34,39 @@ class FileSystem:
         if not self.exists(folder):
             return []
         names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(name for name in names if not name.startswith(_HIDDEN))
+
+    def paths_below(self, folder: str, depth: int) -> list[str]:
+        """The visible paths ``depth`` levels under ``folder``, relative to it."""
+        paths = [""]
+        for _ in range(depth):
+            paths = [f"{path}/{name}" for path in paths for name in self.names_in(folder + path)]
+        return [path.lstrip("/") for path in paths]
+
+    def file_sizes(self, folder: str) -> dict[str, int]:
+        """The size of every visible file at any depth under ``folder``, by its relative path."""
+        sizes = {}
+        for entry in self._fs.listStatus(self._path(folder)):
+            if (name := entry.getPath().getName()).startswith(_HIDDEN):
+                continue
+            if entry.isFile():
+                sizes[name] = entry.getLen()
+            else:
+                below = self.file_sizes(f"{folder}/{name}")
+                sizes |= {f"{name}/{path}": size for path, size in below.items()}
+        return sizes
+
+    def absolute(self, path: str) -> str:
+        """``path`` from the file system's root on, without a scheme or a closing slash."""
+        return self._fs.makeQualified(self._path(path)).toUri().getPath().rstrip("/")
+
+    def refuse_stream_output(self, folder: str) -> None:
+        """Raise if a stream writes to ``folder``: its readers see only what the stream commits."""
+        if any(self.exists(f"{place}/_spark_metadata") for place in (folder, f"{folder}/output")):
+            raise ValueError(
+                f"{folder} holds the output of a stream, which only that stream may change; "
+                "backfill into another folder, and read both with read_corrected"
+            )
 
     def make_folder(self, folder: str) -> None:
         """Create ``folder`` and its parents, unless they exist."""
@@ -43,6 +77,7 @@ class FileSystem:
         """Rename ``source``; an existing ``target`` is an error and is left alone."""
         if self.exists(target):
             raise FileExistsError(target)
+        self._fs.mkdirs(self._path(target).getParent())
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"cannot move {source} to {target}")
 

@@ -58,6 +58,11 @@ def stream_metrics(
     return stream_files(spark, path, schema, files_per_trigger).toDF(*fields)
 
 
+def arrival_day() -> Column:
+    """The day on which a reading's file landed."""
+    return F.to_date(ARRIVED_AT.name)
+
+
 def rollup_folders() -> dict[str, Column]:
     """The folder columns of a rollup row: a folder per day, and in it one per metric."""
     return dict(zip(ROLLUP_FOLDERS, (F.to_date("window_start"), folder_label(F.col("metric")))))

@@ -13,6 +13,7 @@ policy what it may expire. A table has one writer at a time.
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
@@ -80,6 +81,8 @@ class VersionedTable:
         if names := self._files.names_in(f"{root}/commits"):
             latest = self._files.read_text(f"{root}/commits/{names[-1]}")
             self._commit = _Commit(**json.loads(latest))
+        else:
+            self._files.refuse_stream_output(root)
 
     @property
     def exists(self) -> bool:
@@ -89,7 +92,12 @@ class VersionedTable:
     @property
     def partitions(self) -> set[Partition]:
         """The partitions that hold rows."""
-        return set(map(_partition_of, self._commit.folders))
+        return set(self.writes_per_partition)
+
+    @property
+    def writes_per_partition(self) -> Counter[Partition]:
+        """For each partition, the number of separate writes that its rows come from."""
+        return Counter(map(_partition_of, self._commit.folders))
 
     @property
     def loads(self) -> set[str]:
@@ -148,11 +156,11 @@ class VersionedTable:
         kept = [folder for folder in self._commit.folders if _partition_of(folder) not in retired]
         self._publish(rows.schema, kept + self._write(rows), load)
 
-    def rebuild(self, rows: DataFrame, depth: int = 1) -> None:
-        """Replace each folder, ``depth`` levels down, for which ``rows`` has any row."""
+    def rebuild(self, rows: DataFrame) -> None:
+        """Replace each partition for which ``rows`` has any row."""
         written = self._write(rows)
-        rebuilt = {_partition_of(folder)[:depth] for folder in written}
-        kept = [old for old in self._commit.folders if _partition_of(old)[:depth] not in rebuilt]
+        rebuilt = set(map(_partition_of, written))
+        kept = [old for old in self._commit.folders if _partition_of(old) not in rebuilt]
         self._publish(rows.schema, kept + written, None)
 
     def superseded_folders(self) -> list[str]:
@@ -178,14 +186,8 @@ class VersionedTable:
         return self._leaf_folders(version)
 
     def _leaf_folders(self, version: str) -> list[str]:
-        folders = [version]
-        for _ in self.partition_by:
-            folders = [
-                f"{folder}/{name}"
-                for folder in folders
-                for name in self._files.names_in(f"{self.root}/data/{folder}")
-            ]
-        return folders
+        leaves = self._files.paths_below(f"{self.root}/data/{version}", len(self.partition_by))
+        return [f"{version}/{leaf}".rstrip("/") for leaf in leaves]
 
     def _publish(self, schema: StructType, folders: list[str], load: Load | None) -> None:
         applied = self._commit.applied | ({load.name: load.sequence} if load else {})
