@@ -4,10 +4,10 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampNTZType
 
 from callgauge.functions.columns import as_rows, named
-from callgauge.functions.times import from_instant, to_instant
+from callgauge.functions.times import from_instant
+from callgauge.operators.event_clock import clock_window, has_plain_times, on_event_clock, true_time
 
 # The default shape of a rollup: its keys, its window and how long it waits for late readings.
 SERIES = ("metric", "country_code")
@@ -17,22 +17,6 @@ WINDOW = f"{WINDOW_MINUTES} minutes"
 WATERMARK = f"{WATERMARK_MINUTES} minutes"
 
 
-def _has_plain_times(readings: DataFrame) -> bool:
-    """Whether ``event_time`` is a ``timestamp_ntz`` rather than a ``timestamp``."""
-    return isinstance(readings.schema["event_time"].dataType, TimestampNTZType)
-
-
-def on_event_clock(readings: DataFrame, watermark: str) -> DataFrame:
-    """The stream's readings that have an ``event_time``, under a watermark on it.
-
-    Spark's watermark starts at the epoch, so windows that end before 1970 are always late.
-    """
-    timed = readings.where(F.col("event_time").isNotNull())
-    if _has_plain_times(readings):
-        timed = timed.withColumn("event_time", to_instant(F.col("event_time")))
-    return timed.withWatermark("event_time", watermark)
-
-
 def aggregate_windows(
     readings: DataFrame,
     aggregates: Mapping[str, Column],
@@ -48,16 +32,16 @@ def aggregate_windows(
     passed its end. Tasks combine their readings before the shuffle, so a busy key costs no more
     there than a quiet one.
     """
-    span = F.window("event_time", window, slide)
     if readings.isStreaming:
-        grouped = on_event_clock(readings, watermark).groupBy(*keys, span)
-        start, end = F.col("window.start"), F.col("window.end")
+        grouped = on_event_clock(readings, watermark).groupBy(*keys, clock_window(window, slide))
+        start, end = true_time(F.col("window.start")), true_time(F.col("window.end"))
     else:
         # Only a watermark needs the window whole. Spark groups by plain columns a third faster.
+        span = F.window("event_time", window, slide)
         grouped = readings.groupBy(*keys, span.start.alias("_start"), span.end.alias("_end"))
         start, end = F.col("_start"), F.col("_end")
-    if readings.isStreaming or not _has_plain_times(readings):
-        start, end = from_instant(start), from_instant(end)
+        if not has_plain_times(readings):
+            start, end = from_instant(start), from_instant(end)
     bounds = named({"window_start": start, "window_end": end})
     return grouped.agg(*named(aggregates)).select(*keys, *bounds, *aggregates)
 

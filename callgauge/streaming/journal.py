@@ -16,6 +16,7 @@ from pyspark.sql.streaming.listener import (
     StreamingQueryListener,
 )
 
+from callgauge.operators.event_clock import true_reported_times
 from callgauge.sources.files import FileSystem
 
 log = logging.getLogger(__name__)
@@ -29,12 +30,16 @@ class StreamJournal(StreamingQueryListener):
 
     The journal is a rolling event log in a new folder under ``root``, so ``read_log_lines`` and
     all stream monitors read it, even while the stream runs and with Spark's own log turned off.
+    The times of a stream that runs ``on_event_clock``, as the library's do, are recorded as true.
     """
 
-    def __init__(self, spark: SparkSession, root: str, stream_name: str):
+    def __init__(
+        self, spark: SparkSession, root: str, stream_name: str, on_event_clock: bool = True
+    ):
         self.folder = f"{root}/journal-{uuid.uuid4().hex}"
         self._session = spark
         self._stream_name = stream_name
+        self._on_event_clock = on_event_clock
         self._files = FileSystem(spark, root)
         self._numbers = count(1)
         self._open_runs: set[uuid.UUID] = set()
@@ -71,8 +76,10 @@ class StreamJournal(StreamingQueryListener):
         progress = event.progress
         if progress.runId in self._open_runs:
             log.info("%s batch %d: %d rows", progress.name, progress.batchId, progress.numInputRows)
-            report = {"progress": json.loads(progress.json)}
-            self._write(f"{_EVENT_PREFIX}QueryProgressEvent", report)
+            report = json.loads(progress.json)
+            if self._on_event_clock and "eventTime" in report:
+                report["eventTime"] = true_reported_times(report["eventTime"])
+            self._write(f"{_EVENT_PREFIX}QueryProgressEvent", {"progress": report})
 
     def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
         if event.runId in self._open_runs:

@@ -1,15 +1,20 @@
 """Stream transformations that watch call quality: tail percentiles, alerts and bad episodes."""
 
 from collections.abc import Iterable, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callgauge.functions.numbers import is_finite
-from callgauge.functions.times import from_instant
+from callgauge.functions.times import duration_of, epoch_micros, from_epoch_micros
+from callgauge.operators.event_clock import on_event_clock, true_time
 from callgauge.operators.lookup import Lookup
 from callgauge.operators.percentiles import approx_percentile_columns, exact_percentiles
-from callgauge.operators.rollup import SERIES, WATERMARK, aggregate_windows, on_event_clock
+from callgauge.operators.rollup import SERIES, WATERMARK, aggregate_windows
+from callgauge.session import session_settings
+from callgauge.streaming.endpoints import AppendStream
+from callgauge.streaming.settings import StreamSettings
 
 
 def window_percentiles(
@@ -47,22 +52,45 @@ def alerts(readings: DataFrame, thresholds: DataFrame, keys: Sequence[str] = SER
     return compared.where(F.col("value") > F.col("threshold")).drop("samples")
 
 
-def episodes(
-    bad_readings: DataFrame,
-    keys: Sequence[str] = ("country_code",),
-    gap: str = "10 minutes",
-    watermark: str = WATERMARK,
-) -> DataFrame:
-    """Join readings that follow each other within ``gap`` into episodes, emitted once closed."""
-    return (
-        on_event_clock(bad_readings, watermark)
-        .groupBy(*keys, F.session_window("event_time", gap))
-        .agg(
-            from_instant(F.min("event_time")).alias("first_time"),
-            from_instant(F.max("event_time")).alias("last_time"),
-            F.count("*").alias("readings"),
-            F.avg("value").alias("mean"),
-            F.max("value").alias("max"),
+class EpisodeStream(AppendStream):
+    """Joins readings that follow each other within ``gap`` into episodes, emitted once closed.
+
+    An episode is closed when the newest reading is ``gap`` and ``watermark`` past its last one.
+    Spark's watermark drops the microseconds, so it is run a millisecond ahead, and an episode that
+    was written that little early is withheld until the newest reading has exactly closed it.
+    """
+
+    def __init__(
+        self,
+        bad_readings: DataFrame,
+        settings: StreamSettings,
+        keys: Sequence[str] = ("country_code",),
+        gap: str = "10 minutes",
+        watermark: str = WATERMARK,
+    ):
+        self._patience = duration_of(watermark)
+        self._gap = duration_of(gap)
+        delay_ms = max(self._patience // timedelta(milliseconds=1) - 1, 0)
+        episodes = (
+            on_event_clock(bad_readings, f"{delay_ms} milliseconds")
+            .groupBy(*keys, F.session_window("event_time", gap))
+            .agg(
+                true_time(F.min("event_time")).alias("first_time"),
+                true_time(F.max("event_time")).alias("last_time"),
+                F.count("*").alias("readings"),
+                F.avg("value").alias("mean"),
+                F.max("value").alias("max"),
+            )
         )
-        .drop("session_window")
-    )
+        super().__init__(episodes.drop("session_window"), settings)
+
+    def emitted(self) -> DataFrame:
+        written = super().emitted()
+        if written.isEmpty():
+            return written
+        # The newest reading belongs to an open episode, which the stream's state holds.
+        with session_settings(self.spark, self._session_settings()):
+            state = self.spark.read.format("statestore").load(self.settings.checkpoint_dir)
+            newest = true_time(F.max("value.session_window.end")) - self._gap
+            [closed_by] = state.agg(epoch_micros(newest - self._patience - self._gap)).first()
+        return written.where(F.col("last_time") <= from_epoch_micros(F.lit(closed_by)))

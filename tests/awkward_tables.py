@@ -98,6 +98,8 @@ def _reading(random: Random, name: str) -> object:
     if name == "value":
         wild = random.choice([*ODD_NUMBERS, 3.0, -40.0, 10.0 ** random.randrange(2, 6)])
         return wild if random.random() < 0.1 else round(random.gauss(4, 1), 1)
+    if random.random() < 0.02:
+        return datetime(1970, 1, 1) + timedelta(milliseconds=random.choice([-DAY_MS, -1, 0]))
     minutes = 5 * random.randrange(288) if random.random() < 0.7 else 5 * random.randrange(-9, 9)
     edge = random.choice([0, 0, -1, 1, 61_000])
     day = random.choice([-1, 0, 1, 3])
