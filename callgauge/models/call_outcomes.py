@@ -29,8 +29,8 @@ MEASURES = (
 LISTS = ("tags", "sip_codes")
 CATEGORIES = ("client.platform", "client.network.kind", "client.network.relayed", "call_direction")
 
-# The most frequent tags, codes and categories get a weight; rarer and unseen ones weigh nothing.
-VOCABULARY_SIZE = 1000
+# Every tag, code and category of the training calls gets a weight, so Spark's bound is lifted.
+_ANY_NUMBER_OF_MARKS = 2**31 - 1
 # A fill value may be off by a thousandth in rank.
 _MEDIAN_ACCURACY = 1000
 
@@ -38,7 +38,7 @@ _MEDIAN_ACCURACY = 1000
 def train_score_model(calls: DataFrame) -> PipelineModel:
     """Fit a ridge regression to the calls that have a finite ``score``."""
     labelled = calls.where(is_finite("score")).withColumn("label", _on_scale(F.col("score")))
-    return _train(labelled, LinearRegression(regParam=1e-3, solver="normal"))
+    return _train(labelled, LinearRegression(regParam=1e-3, solver="l-bfgs", tol=1e-5))
 
 
 def predict_scores(model: PipelineModel, calls: DataFrame) -> DataFrame:
@@ -76,7 +76,7 @@ def _train(labelled: DataFrame, learner: Estimator) -> PipelineModel:
             return PipelineModel([])
         numbers = _filled(dict(zip(logarithms, typical)))
         vocabulary = CountVectorizer(
-            inputCol="marks", outputCol="flags", binary=True, vocabSize=VOCABULARY_SIZE
+            inputCol="marks", outputCol="flags", binary=True, vocabSize=_ANY_NUMBER_OF_MARKS
         )
         prepare = [
             _adding(numbers),

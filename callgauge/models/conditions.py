@@ -14,12 +14,6 @@ from callgauge.functions.numbers import is_finite
 from callgauge.session import run_together
 from callgauge.sources.scratch import cached
 
-# K-means runs on grid cells of this width, in standard deviations, weighted by their rows. Their
-# number depends on the spread of the data and hardly on its size.
-_CELL_WIDTH = 0.05
-# With fewer cells than this per cluster the grid would blur the clusters, and is not used.
-_MIN_CELLS_PER_CLUSTER = 50
-
 
 @dataclass(frozen=True)
 class Conditions:
@@ -58,7 +52,7 @@ def learn_conditions(
 ) -> Conditions:
     """Cluster ``measurable`` rows by k-means, keeping the tightest of several seeded attempts.
 
-    The rows are read to scale them and to count them into a grid; only the grid is iterated over.
+    The rows are read to scale them and to count equal points, which then weigh by their number.
     Clusters are numbered from the mildest conditions to the harshest.
     """
     logarithms = [F.log1p(name) for name in measures]
@@ -71,19 +65,11 @@ def learn_conditions(
     if not rows:
         return scaling
 
-    point = scaling.point()
-    with cached(_weighted(calls, point, [F.floor(x / _CELL_WIDTH) for x in point])) as cells:
-        fine_enough = cells.count() >= clusters * _MIN_CELLS_PER_CLUSTER
-        points = cells if fine_enough else _weighted(calls, point, point)
+    counted = calls.groupBy(*measures).agg(F.count("*").alias("rows"))
+    features = array_to_vector(F.array(*scaling.point())).alias("features")
+    with cached(counted.select(features, "rows")) as points:
         learners = [KMeans(k=clusters, weightCol="rows", seed=seed) for seed in range(attempts)]
         fits = run_together(calls.sparkSession, [partial(one.fit, points) for one in learners])
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
     centres = sorted((centre.tolist() for centre in best.clusterCenters()), key=sum)
     return Conditions(measures, means, spreads, centres)
-
-
-def _weighted(calls: DataFrame, point: list[Column], cell: list[Column]) -> DataFrame:
-    """The mean point of each cell as ``features``, and its number of ``rows``."""
-    return calls.groupBy(*(x.alias(f"cell_{axis}") for axis, x in enumerate(cell))).agg(
-        array_to_vector(F.array(*map(F.avg, point))).alias("features"), F.count("*").alias("rows")
-    )

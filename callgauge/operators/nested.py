@@ -31,8 +31,7 @@ DEFAULT_FILLS: Fills = MappingProxyType(
 )
 NO_FILLS: Fills = MappingProxyType({})
 
-# Every discovered value becomes a column. Spark applies the same bound to a pivot.
-MAX_FLAG_COLUMNS = 10_000
+_FLAGS_PER_METHOD = 16
 
 
 class _Leaf(NamedTuple):
@@ -93,15 +92,16 @@ def flatten(df: DataFrame, fills: Fills = DEFAULT_FILLS) -> DataFrame:
     return df.drop(*structs)
 
 
-def discover_values(df: DataFrame, name: str, max_values: int = MAX_FLAG_COLUMNS) -> list:
+def discover_values(df: DataFrame, name: str, max_values: int | None = None) -> list:
     """The sorted, distinct, non-null elements of a list column over the whole table.
 
-    More than ``max_values`` is an error: no value is ever left out silently.
+    Each is to become a column, so they are brought to the driver. As a guard, more than
+    ``max_values`` can be made an error; no value is ever left out.
     """
     elements = df.select(F.explode(column(name)).alias("element"))
-    distinct = elements.where(F.col("element").isNotNull()).distinct()
-    found = distinct.orderBy("element").take(max_values + 1)
-    if len(found) > max_values:
+    distinct = elements.where(F.col("element").isNotNull()).distinct().orderBy("element")
+    found = distinct.collect() if max_values is None else distinct.take(max_values + 1)
+    if max_values is not None and len(found) > max_values:
         raise ValueError(f"{name} holds more than {max_values} values; pass the ones to flag")
     return [row.element for row in found]
 
@@ -129,24 +129,28 @@ def flag_names(df: DataFrame, name: str, values: Iterable) -> dict[str, Any]:
     return flags
 
 
-def expand_array(df: DataFrame, name: str, values: Iterable | None = None) -> DataFrame:
+def expand_array(
+    df: DataFrame, name: str, values: Iterable | None = None, max_values: int | None = None
+) -> DataFrame:
     """Add a flag per value: 1 if the row's list holds it, else 0, also for null lists.
 
-    Without ``values`` they are discovered, at the cost of one more pass over that column.
+    Without ``values`` they come from ``discover_values``, in one more pass over that column.
     """
     data_type = df.schema[name].dataType
     if not isinstance(data_type, ArrayType):
         raise TypeError(f"{name} is {data_type.simpleString()}, not an array")
 
+    if values is None:
+        values = discover_values(df, name, max_values)
+    flags = flag_names(df, name, values)
     # Dropping null elements changes no flag, but it makes Spark compile the flags as many small
-    # methods. As a single one they are too long for the JVM to optimize, and ten times slower.
-    elements = F.array_compact(column(name))
+    # methods. Many flags in one are too long for the JVM to optimize, and ten times slower.
+    elements = column(name) if len(flags) <= _FLAGS_PER_METHOD else F.array_compact(column(name))
 
     def flag_for(value: Any) -> Column:
         held = F.array_contains(elements, F.lit(value).cast(data_type.elementType))
         return F.when(held, 1).otherwise(0)
 
-    flags = flag_names(df, name, discover_values(df, name) if values is None else values)
     return _add_columns(df, [(flag, flag_for(value)) for flag, value in flags.items()])
 
 

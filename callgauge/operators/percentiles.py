@@ -14,9 +14,6 @@ from callgauge.operators.zoom import MAX_SORTED_ROWS, piece_extent, zoom_in
 QUARTILES = (0.25, 0.5, 0.75)
 DEFAULT_RELATIVE_ERROR = 0.25
 
-# A sketch this accurate costs next to nothing, so looser requests get it too.
-_LEAST_ACCURACY = 1000
-
 
 def percentile_labels(probabilities: Iterable[float]) -> dict[str, float]:
     """The probabilities in ascending order, under labels such as ``p50`` and ``p99.9``."""
@@ -37,8 +34,7 @@ def approx_percentile_columns(
     if not 0 < relative_error <= 1:
         raise ValueError("relative_error must be above 0 and at most 1")
     labels = percentile_labels(probabilities)
-    accuracy = max(math.ceil(2 / relative_error), _LEAST_ACCURACY)
-    answers = F.percentile_approx(value, list(labels.values()), accuracy)
+    answers = F.percentile_approx(value, list(labels.values()), math.ceil(2 / relative_error))
     return {label: answers[index] for index, label in enumerate(labels)}
 
 
@@ -75,20 +71,23 @@ def exact_percentiles(
     probabilities: Iterable[float],
     by: Sequence[str] = (),
     max_sorted_rows: int = MAX_SORTED_ROWS,
+    frequency: str | None = None,
 ) -> DataFrame:
     """One row per group: ``samples`` and, under each label, the value at rank ``ceil(p * n)``.
 
     No group is sorted or gathered: the search zooms in on the cell that holds each wanted rank.
-    That usually reads ``df`` twice, so checkpoint it first if it is costly to compute.
+    That usually reads ``df`` twice, so checkpoint it first if it is costly to compute. If rows have
+    been counted already, the column ``frequency`` tells how many each stands for.
     """
     labels = percentile_labels(probabilities)
+    extent = piece_extent(frequency)
 
     def rank(probability: float) -> Column:
         exact = F.col("samples").cast("decimal(19,0)") * F.lit(Decimal(repr(probability)))
         return F.greatest(F.ceil(exact).cast("bigint"), F.lit(1))
 
     def choose_first(rows: DataFrame) -> DataFrame:
-        pieces = rows.groupBy(*by, "_piece").agg(*piece_extent())
+        pieces = rows.groupBy(*by, "_piece").agg(*extent)
         placed = pieces.withColumns(
             {
                 "_below": sum_before("_size", by, "_piece"),
@@ -99,11 +98,12 @@ def exact_percentiles(
         return _holding_rank(placed.select("*", wanted))
 
     def choose_within(rows: DataFrame) -> DataFrame:
-        pieces = rows.groupBy(*by, "samples", "_label", "_rank", "_piece").agg(*piece_extent())
+        pieces = rows.groupBy(*by, "samples", "_label", "_rank", "_piece").agg(*extent)
         below = sum_before("_size", [*by, "_label"], "_piece")
         return _holding_rank(pieces.withColumn("_below", below))
 
-    found = zoom_in(_usable_values(df, value, by), by, choose_first, choose_within, max_sorted_rows)
+    values = _usable_values(df, value, [*by, frequency] if frequency else by)
+    found = zoom_in(values, by, choose_first, choose_within, max_sorted_rows)
     answers = {label: F.max(F.when(F.col("_label") == label, F.col("_piece"))) for label in labels}
     return found.groupBy(*by, "samples").agg(*named(answers))
 

@@ -22,10 +22,11 @@ MAX_SORTED_ROWS = 1_000_000
 _RESOLUTIONS = (2**8, 2**20, 2**32, 2**42)
 
 
-def piece_extent() -> list[Column]:
+def piece_extent(frequency: str | None = None) -> list[Column]:
     """The aggregates that tell ``zoom_in`` whether a piece needs a finer ruler."""
     least, greatest = F.min("_value").alias("_least"), F.max("_value").alias("_greatest")
-    return [F.count("*").alias("_size"), least, greatest]
+    size = F.sum(frequency) if frequency else F.count("*")
+    return [size.alias("_size"), least, greatest]
 
 
 def combined_extent() -> list[Column]:

@@ -38,13 +38,13 @@ def metric_tail_percentiles(
     spark: SparkSession,
     data_dir: str,
     probabilities: Sequence[float] = TAIL_PROBABILITIES,
-    relative_error: float = 0.0001,
+    relative_error: float = 0.0,
 ) -> DataFrame:
-    """Percentiles out to p99.9 per metric and country, in one pass and within 0.01% in rank.
+    """Percentiles out to p99.9 per metric and country, exact unless an error is allowed.
 
     Service levels are set on the tails, where a coarse sketch would answer with the maximum. One
-    task merges a series' sketches, so for an input of very many splits a ``relative_error`` of 0,
-    which is exact and merges only counts, is the faster choice.
+    that is fine enough hardly shrinks its input, and all of a series' sketches meet in one task.
+    The exact search shuffles only counts, and spreads a busy series over many tasks.
     """
     readings = _readings(spark, data_dir)
     return percentiles(readings, "value", probabilities, relative_error, by=SERIES)

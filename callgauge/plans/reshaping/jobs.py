@@ -60,15 +60,16 @@ def flatten_custom_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def expand_tags_discovered(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_tags: int | None = None
 ) -> DataFrame:
     """Write the user profiles with a 0/1 column per tag found, and count each column's flags.
 
     The columns depend on the data, so the result describes them: one row per ``tag`` with its
-    ``column_name``. Tags that differ only in case keep separate, numbered columns.
+    ``column_name``. Tags that differ only in case keep separate, numbered columns. With
+    ``max_tags``, finding more than that many is an error.
     """
     profiles = read_table(spark, data_dir, "user_profiles")
-    tags = discover_values(profiles, "tags")
+    tags = discover_values(profiles, "tags", max_tags)
     folder = output_folder(spark, output_dir, "tag-flags")
     written = write_table(expand_array(profiles, "tags", tags), folder)
     flags = flag_names(profiles, "tags", tags)

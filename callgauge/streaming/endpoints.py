@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from callgauge.session import is_local, session_settings
+from callgauge.session import session_settings
 from callgauge.sources.files import FileSystem
 from callgauge.sources.metric_files import stream_metrics
 from callgauge.sources.versioned import Load, VersionedTable
@@ -85,13 +85,9 @@ class Stream(ABC):
         return chosen | _REQUIRED_SETTINGS | {_SHUFFLE_PARTITIONS: str(self._state_partitions())}
 
     def _state_partitions(self) -> int:
-        if self.settings.state_partitions:
-            return self.settings.state_partitions
-        partitions = int(self.spark.conf.get(_SHUFFLE_PARTITIONS))
         # Each partition commits its own files in every batch, and Spark never merges them.
-        if is_local(self.spark):
-            return min(partitions, self.spark.sparkContext.defaultParallelism)
-        return partitions
+        wanted = self.settings.state_partitions or self.spark.conf.get(_SHUFFLE_PARTITIONS, None)
+        return int(wanted or self.spark.sparkContext.defaultParallelism)
 
 
 class AppendStream(Stream):
@@ -121,6 +117,7 @@ class TableStream(Stream):
     """
 
     partition_column: str
+    gather = False
 
     @abstractmethod
     def table_schema(self) -> StructType:
@@ -135,7 +132,7 @@ class TableStream(Stream):
 
     def _table(self) -> VersionedTable:
         root = self.settings.output_dir
-        table = VersionedTable(self.spark, root, [self.partition_column], gather=False)
+        table = VersionedTable(self.spark, root, [self.partition_column], self.gather)
         return table if table.exists else table.create(self.table_schema())
 
     def _writer(self) -> DataStreamWriter:

@@ -30,7 +30,7 @@ class StreamSettings:
             a batch starts as soon as there is input.
         stop_when_drained: Work through the files that have landed, untimed, and then stop.
         state_partitions: The number of tasks that hold state, fixed by a checkpoint's first run.
-            ``None`` follows ``spark.sql.shuffle.partitions``, on one machine up to its cores.
+            ``None`` follows ``spark.sql.shuffle.partitions``, or if that is unset the cores.
         file_columns: The input files' name for each metric field that they call differently.
     """
 

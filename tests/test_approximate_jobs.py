@@ -33,11 +33,13 @@ def last_three_days(daily, key, day):
     return sorted(value for values in days for value in values)
 
 
-def test_score_quartiles(spark, data_dir):
+@pytest.mark.parametrize("settings", [{}, {"relative_error": 0.002}])
+def test_score_quartiles(spark, data_dir, settings):
     scores = sorted_groups(data_dir, "SELECT score FROM call_scores WHERE NOT isnan(score)")[()]
-    quartiles = dict(tuples(JOBS["score_quartiles"](spark, data_dir)))
+    quartiles = dict(tuples(JOBS["score_quartiles"](spark, data_dir, **settings)))
     assert list(quartiles) == ["p25", "p50", "p75"]
-    assert_percentiles(quartiles.values(), scores, (0.25, 0.5, 0.75), 0.002)
+    error = settings.get("relative_error", 0.25)
+    assert_percentiles(quartiles.values(), scores, (0.25, 0.5, 0.75), error)
 
 
 def test_metric_tail_percentiles(spark, data_dir):

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from callgauge.functions.times import millis_of
+from callgauge.models.call_outcomes import predict_scores, train_score_model
 from callgauge.models.conditions import learn_conditions
 from callgauge.models.forecast import next_hour_forecasts
 from callgauge.plans.learning import jobs
@@ -116,6 +117,16 @@ def test_models_with_nothing_or_one_label_to_learn(
     assert tuples(chances.select("probability").distinct()) == [(chance,)]
 
 
+def test_a_rare_tag_counts_beside_a_thousand_common_ones(spark, empty_dir):
+    tagged = spark.range(4003).selectExpr(
+        "array(if(id < 4000, string(id % 1000), 'rare')) AS tags", "if(id < 4000, 4D, 1D) AS score"
+    )
+    no_calls = read_table(spark, empty_dir, "call_scores")
+    calls = no_calls.unionByName(tagged, allowMissingColumns=True)
+    predicted = predict_scores(train_score_model(calls), calls).groupBy("score").avg("predicted")
+    assert dict(tuples(predicted)) == pytest.approx({1.0: 1.0, 4.0: 4.0}, abs=0.1)
+
+
 def test_forecasts_cover_every_later_hour_of_the_trained_metrics(spark, data_dir):
     expected = """
         SELECT metric, time_bucket(INTERVAL 1 HOUR, event_time) AS hour_start, avg(value) AS actual,

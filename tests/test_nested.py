@@ -106,3 +106,10 @@ def test_too_many_values_are_an_error_and_not_a_cut(frame):
     assert discover_values(rows, "codes", max_values=3) == [1, 2, 3]
     with pytest.raises(ValueError, match="more than 2"):
         discover_values(rows, "codes", max_values=2)
+    with pytest.raises(ValueError, match="more than 2"):
+        expand_array(rows, "codes", max_values=2)
+
+
+def test_discovery_has_no_bound_of_its_own(spark):
+    rows = spark.range(10_001).selectExpr("array(id) AS codes")
+    assert discover_values(rows, "codes") == list(range(10_001))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from callgauge.operators.lookup import Lookup, broadcast_limit
 from callgauge.operators.maintenance import latest_per_key
 from callgauge.operators.running import counter_range, with_earlier_max, with_later_min
+from callgauge.plans.readings.jobs import metric_tail_percentiles
 from callgauge.session import session_settings
 from tests.support import assert_rows, physical_plan, tuples
 
@@ -50,6 +51,22 @@ def test_identical_rows_of_a_hot_key_are_spread_over_tasks(spark, no_broadcasts,
     assert max(hot_rows) < 10_000 / 3
 
 
+def test_no_task_receives_a_dominant_series_for_its_tail_percentiles(spark, tmp_path):
+    series = ["if(id % 10 < 9, 'busy', 'quiet') AS metric", "'MX' AS country_code"]
+    readings = spark.range(200_000, numPartitions=4).selectExpr(*series, "exp(id / 2e4) AS value")
+    readings.write.parquet(f"{tmp_path}/call_metrics.parquet")
+    tracker = spark._jsc.sc().statusStore()
+
+    def shuffled_bytes():
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return tracker.executorSummary("driver").totalShuffleRead()
+
+    before = shuffled_bytes()
+    assert len(tuples(metric_tail_percentiles(spark, str(tmp_path)))) == 12
+    # All tasks together receive less than a quarter of the busy series' eight-byte values.
+    assert 0 < shuffled_bytes() - before < 180_000 * 8 / 4
+
+
 def test_copies_of_a_key_are_reduced_before_the_shuffle(spark):
     rows = spark.range(100, numPartitions=4).withColumn("k", F.col("id") % 2)
     latest = latest_per_key(rows, ["k"], ["id"])
