@@ -1,72 +1,47 @@
-"""A stored table with one row per call, into which new and corrected scores are merged by day.
+"""A stored table with one row per call, into which new and corrected scores are merged by day."""
 
-A row is filed under the day of its scoring. Few calls are scored again on a later day, but every
-recent day holds some of them, so rewriting those days would cost a load several times its own
-size. A load strikes the rows that it replaces off instead, in the commit that adds its own::
-
-    scored_day=2019-01-02/struck=false    that day's latest scoring of each call
-    scored_day=2019-01-02/struck=true     the ids of those that a later day has replaced
-"""
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callgauge.functions.numbers import clamp
 from callgauge.functions.times import FIRST_MS, LAST_MS, date_of_millis
-from callgauge.operators.maintenance import latest_per_key
-from callgauge.sources.deliveries import daily_deliveries
-from callgauge.sources.versioned import VersionedTable
+from callgauge.operators.maintenance import MergedTable, latest_per_key
+from callgauge.sources.deliveries import daily_deliveries, day_contents, day_label
+from callgauge.sources.versioned import Load
 
 # Of a call's scorings the latest wins; on ties the best score, and then the latest start.
 PRECEDENCE = ("scored_ms", "score", "start_ms")
 
-_ROWS, _STRUCK = "false", "true"
+_winners = partial(latest_per_key, key=["call_id"], order=PRECEDENCE)
 
 
 class CurrentScores:
     """The table under ``root``. Loads may come in any order, in parts and more than once."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._table = VersionedTable(spark, root, ["scored_day", "struck"], gather=False)
+        self._merged = MergedTable.open(spark, root, _winners)
 
     def upsert(self, scores: DataFrame) -> None:
-        """Insert new calls and replace rescored ones, in one commit per UTC day of scoring."""
+        """Insert new calls and replace rescored ones, in one load per UTC day of scoring.
+
+        A load is known by its day and content, so one that has been applied is not even copied,
+        while a day that has changed is applied again.
+        """
         day = date_of_millis(clamp(F.col("scored_ms"), FIRST_MS, LAST_MS))
-        filed = scores.withColumns({"scored_day": day, "struck": F.lit(False)})
-        self._table.create(filed.schema)
-        with daily_deliveries(filed, day) as loads:
-            for load_day, load in loads.read_each():
-                self._apply(load_day, load)
+        self._merged.create(scores.schema)
+        contents = day_contents(scores.select("call_id", *PRECEDENCE), day)
+        loads = {label: Load(f"{label}/{checksum}") for label, checksum in contents.items()}
+        due = [label for label, load in loads.items() if not self._merged.table.has_applied(load)]
+        with daily_deliveries(scores.where(day_label(day).isin(due)), day) as deliveries:
+            for label, rows in deliveries.read_each():
+                self._merged.add(_winners(rows), loads[label])
 
     def read(self) -> DataFrame:
         """Each call's whole winning row."""
-        return _standing(self._table.read()).drop("scored_day", "struck")
+        return self._merged.read()
 
     def purge(self) -> None:
-        """Rewrite the days that have struck rows without them, which makes reading cheaper."""
-        days = {day for day, content in self._table.partitions if content == _STRUCK}
-        if partitions := [(day, content) for day in days for content in (_ROWS, _STRUCK)]:
-            self._table.replace_partitions(_standing(self._table.read(partitions)), partitions)
-
-    def _apply(self, day: str, load: DataFrame) -> None:
-        same_day = self._table.read([(day, _ROWS)])
-        winners = latest_per_key(same_day.unionByName(load), ["call_id"], PRECEDENCE)
-
-        # Where another day holds a call too, the earlier of the two rows loses. Of the other days
-        # only the ids are read.
-        load_day = F.lit(day).cast("date")
-        losers = (
-            self._table.read()
-            .where(~F.col("struck") & (F.col("scored_day") != load_day))
-            .join(load.select("call_id").distinct(), "call_id", "semi")
-            .groupBy("call_id")
-            .agg(F.least(F.max("scored_day"), load_day).alias("scored_day"))
-            .withColumn("struck", F.lit(True))
-        )
-        changes = winners.unionByName(losers, allowMissingColumns=True)
-        self._table.replace_partitions(changes, [(day, _ROWS)])
-
-
-def _standing(stored: DataFrame) -> DataFrame:
-    rows, struck = stored.where(~F.col("struck")), stored.where("struck")
-    return rows.join(struck, ["call_id", "scored_day"], "anti").select(*stored.columns)
+        """Rewrite the table without its replaced rows, after which reading needs no shuffle."""
+        self._merged.settle()

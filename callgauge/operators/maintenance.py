@@ -1,11 +1,16 @@
 """Keep stored tables current and compact, rewriting only the partitions that need it."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
+from typing import Self
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from callgauge.sources.versioned import Load, VersionedTable
+from callgauge.sources.versioned import Load, Partition, VersionedTable
+
+# Reduces any mix of stored and new rows to one row per key.
+Combine = Callable[[DataFrame], DataFrame]
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -18,30 +23,64 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     return ranked.where(F.col("_place") == 1).drop("_place")
 
 
-def merge_into(
-    table: VersionedTable,
-    updates: DataFrame,
-    combine: Callable[[DataFrame], DataFrame],
-    load: Load | None = None,
-    moving_key: Sequence[str] = (),
-) -> None:
-    """Upsert ``updates`` into a partitioned table in one commit, at most once per ``load``.
+def merge_into(table: VersionedTable, updates: DataFrame, combine: Combine) -> None:
+    """Upsert ``updates`` in one commit, reading and rewriting only the partitions they touch."""
+    if touched := table.rows_per_partition(updates):
+        table.replace_partitions(combine(table.read(touched).unionByName(updates)), touched)
+
 
-    ``combine`` reduces any mix of stored and new rows to one row per key. Only the partitions that
-    the updates touch are read and rewritten. If an update can move its row to another partition,
-    name the (never null) key as ``moving_key``: those columns alone are then scanned to find
-    where the row lies now.
+class MergedTable:
+    """A table of one row per key, to which a load costs what it brings, however old the table is.
+
+    A load is appended as it is, and reading combines the loads. Whenever ``FAN_IN`` writes have
+    gathered in a tier, they are combined into one write of the next. So a row is rewritten, and a
+    key is spread over writes, only logarithmically often in the number of loads.
     """
-    if table.has_applied(load):
-        return
-    table.create(combine(updates).schema)
-    affected = updates.select(*table.partition_by)
-    if moving_key:
-        keys = updates.select(*moving_key).distinct()
-        displaced = table.read().join(keys, list(moving_key), "left_semi")
-        affected = affected.unionByName(displaced.select(*table.partition_by))
-    touched = table.rows_per_partition(affected)
-    table.replace_partitions(combine(table.read(touched).unionByName(updates)), touched, load)
+
+    TIER = "tier"
+    FAN_IN = 8
+
+    def __init__(self, table: VersionedTable, combine: Combine):
+        self.table = table
+        self._combine = combine
+
+    @classmethod
+    def open(cls, spark: SparkSession, root: str, combine: Combine) -> Self:
+        """The table under ``root``, which need not exist yet."""
+        return cls(VersionedTable(spark, root, [cls.TIER], gather=False), combine)
+
+    @classmethod
+    def stored_schema(cls, schema: StructType) -> StructType:
+        """The columns in which rows of ``schema`` are stored."""
+        return StructType(list(schema)).add(cls.TIER, "integer")
+
+    def create(self, schema: StructType) -> None:
+        """Make the table readable, and empty, unless it exists already."""
+        self.table.create(self.stored_schema(schema))
+
+    def add(self, rows: DataFrame, load: Load) -> None:
+        """Merge in ``rows``, which have one row per key, unless ``load`` has been applied."""
+        self.table.append(rows.withColumn(self.TIER, F.lit(0)), load)
+        while full := [t for t, n in self.table.writes_per_partition.items() if n >= self.FAN_IN]:
+            self._rewrite(full[:1], int(full[0][0]) + 1)
+
+    def read(self) -> DataFrame:
+        """The current row of each key."""
+        rows = self.table.read().drop(self.TIER)
+        return rows if self._is_settled() else self._combine(rows)
+
+    def settle(self) -> None:
+        """Combine all writes into one, so that reading has nothing left to do."""
+        if not self._is_settled():
+            tiers = self.table.partitions
+            self._rewrite(tiers, max(int(tier) for (tier,) in tiers))
+
+    def _is_settled(self) -> bool:
+        return self.table.writes_per_partition.total() <= 1
+
+    def _rewrite(self, tiers: Collection[Partition], into: int) -> None:
+        combined = self._combine(self.table.read(tiers).drop(self.TIER))
+        self.table.replace_partitions(combined.withColumn(self.TIER, F.lit(into)), tiers)
 
 
 def file_counts(table: VersionedTable, by: Sequence[str], totals: Sequence[str] = ()) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callgauge.operators.maintenance import merge_into
+from callgauge.operators.maintenance import latest_per_key, merge_into
 from callgauge.operators.rollup import (
     SERIES,
     WINDOW,
@@ -12,64 +12,123 @@ from callgauge.operators.rollup import (
     partial_mean,
     partial_rollup,
 )
-from callgauge.sources.deliveries import daily_deliveries
+from callgauge.sources.files import FileSystem
+from callgauge.sources.folder_swap import replace_folders
 from callgauge.sources.metric_files import ROLLUP_FOLDERS, rollup_folders
+from callgauge.sources.scratch import cached
 from callgauge.sources.versioned import Load, VersionedTable
 
-_DELIVERED_SERIES = ("delivery_day", *SERIES)
+_WINDOW_KEY = (*SERIES, "window_start", "window_end", "window_date")
+_ARRIVAL_KEY = ("arrived_at", *SERIES, "window_start")
 
 
-def rollup_table(spark: SparkSession, root: str) -> VersionedTable:
-    """A table of rollups with the rollup stream's columns and folders."""
-    return VersionedTable(spark, root, ROLLUP_FOLDERS)
+def backfill(readings: DataFrame, root: str, window: str = WINDOW) -> DataFrame:
+    """Rebuild each day that ``readings`` cover, late ones included, and return the whole table.
+
+    ``root`` is plain Parquet with the rollup stream's columns and folders. Other days stay as they
+    are. A stream's own output is refused, since its readers would not see the change; use
+    ``read_corrected`` to lay the rebuilt days over it.
+    """
+    rollups = metric_rollup(readings, window=window)
+    laid_out = rollups.withColumns(rollup_folders()).hint("rebalance", *ROLLUP_FOLDERS)
+    replace_folders(laid_out, root, ROLLUP_FOLDERS, depth=1)
+    return readings.sparkSession.read.schema(rollups.schema).parquet(root).drop(*ROLLUP_FOLDERS)
+
 
+def read_corrected(spark: SparkSession, stream_output: str, backfill_root: str) -> DataFrame:
+    """The stream's rollups, with each backfilled day in place of what the stream emitted for it."""
+    folders = FileSystem(spark, backfill_root).names_in(backfill_root)
+    rebuilt = F.col("window_date").cast("string").isin([f.partition("=")[2] for f in folders])
+    emitted = spark.read.parquet(stream_output)
+    return emitted.where(~rebuilt).union(spark.read.schema(emitted.schema).parquet(backfill_root))
 
-def backfill(readings: DataFrame, table: VersionedTable, window: str = WINDOW) -> None:
-    """Rebuild each day that ``readings`` cover, late ones included; other days stay as they are."""
-    table.rebuild(metric_rollup(readings, window=window).withColumns(rollup_folders()))
+
+def rollup_table(spark: SparkSession, root: str) -> VersionedTable:
+    """A table for appended rollups, in the rollup stream's folders."""
+    return VersionedTable(spark, root, ROLLUP_FOLDERS)
 
 
 def append_deliveries(readings: DataFrame, table: VersionedTable, window: str = WINDOW) -> None:
-    """Append the rollups of each day of arrival, unless that day has been appended before.
+    """Append the rollups of each day of arrival. A window fed on several days gets a row for each.
 
-    A window that was fed on several days gets a row for each of them.
+    A day that has been appended before is skipped, unless it has grown; then it is replaced.
     """
-    rollups = metric_rollup(_by_delivery(readings), _DELIVERED_SERIES, window)
-    rollups = rollups.withColumns(rollup_folders())
-    table.create(rollups.drop("delivery_day").schema)
-    with daily_deliveries(rollups, F.col("delivery_day"), table.loads) as deliveries:
-        for day, delivered in deliveries.read_each():
-            table.append(delivered.drop("delivery_day"), Load(day))
+
+    def rolled_up(partials: DataFrame) -> DataFrame:
+        windows = partials.groupBy(*_WINDOW_KEY, "delivery_day").agg(*combined_partials())
+        derived = {"mean": partial_mean(), **rollup_folders()}
+        return windows.withColumns(derived).drop("value_sum", "valued")
+
+    arrivals = _record_arrivals(readings, table, window)
+    table.create(rolled_up(arrivals.read([])).schema)
+    for load in _due_loads(arrivals, table):
+        delivered = rolled_up(arrivals.read([(load.name,)]))
+        if load.name in table.loads:
+            touched = table.rows_per_partition(delivered)
+            others = table.read(touched).where(F.col("delivery_day") != load.name)
+            table.replace_partitions(others.unionByName(delivered), touched, load)
+        else:
+            table.append(delivered, load)
 
 
 def merge_deliveries(readings: DataFrame, root: str, window: str = WINDOW) -> DataFrame:
-    """Merge each whole day of arrival into the complete rollups under ``root``, and return them.
+    """Merge each day of arrival into the complete rollups under ``root``, and return them.
 
-    Late readings correct their old windows. A day that has been merged before is skipped, so the
-    job can be repeated or resumed. The readings are aggregated once, whatever the number of days,
-    and each merge rewrites only the window dates that its day feeds.
+    Late readings correct their old windows. The job can be repeated or resumed, and may run at any
+    time of day: a day that has grown since it was merged counts once, with all that it now holds.
+    The readings are aggregated once, and each merge rewrites only the window dates that it feeds.
     """
     table = VersionedTable(readings.sparkSession, root, ["window_date"], gather=False)
-    partials = (
-        partial_rollup(_by_delivery(readings), _DELIVERED_SERIES, window)
-        .withColumnRenamed("delivery_day", "last_delivery")
-        .withColumns({"deliveries": F.lit(1), "window_date": F.to_date("window_start")})
-        .drop("window_end")
-    )
-    table.create(_combine_deliveries(partials).schema)
-    with daily_deliveries(partials, F.col("last_delivery"), table.loads) as deliveries:
-        for day, delivered in deliveries.read_each():
-            merge_into(table, delivered, _combine_deliveries, Load(day))
+    arrivals = _record_arrivals(readings, table, window)
+    table.create(_combine_deliveries(_by_delivery(arrivals.read([]))).schema)
+    for load in _due_loads(arrivals, table):
+        delivered = arrivals.read([(load.name,)])
+        touched = table.rows_per_partition(delivered)
+        if load.name in table.loads:
+            # A day's share cannot be taken out of a merged window, so the others are added up anew.
+            others = arrivals.read((day,) for day in table.loads - {load.name})
+            stored = _by_delivery(others.where(table.is_in(touched)))
+        else:
+            stored = table.read(touched)
+        merged = _combine_deliveries(stored.unionByName(_by_delivery(delivered)))
+        table.replace_partitions(merged, touched, load)
     statistics = ["min", partial_mean().alias("mean"), "max", "total", "valued"]
     return table.read().select(*SERIES, "window_start", *statistics, "deliveries", "last_delivery")
 
 
-def _by_delivery(readings: DataFrame) -> DataFrame:
-    return readings.withColumn("delivery_day", F.to_date("arrived_at"))
+def _record_arrivals(readings: DataFrame, table: VersionedTable, window: str) -> VersionedTable:
+    """Keep, beside ``table``, a partial rollup of what each arrival brought to each window.
+
+    An arrival that is offered again replaces its record only where it now has more readings.
+    """
+    arrivals = VersionedTable(table.spark, f"{table.root}/arrivals", ["delivery_day"], gather=False)
+    partials = partial_rollup(readings, ("arrived_at", *SERIES), window).withColumns(
+        {"window_date": F.to_date("window_start"), "delivery_day": F.to_date("arrived_at")}
+    )
+    if not arrivals.exists:
+        arrivals.replace(partials)
+        return arrivals
+    known = arrivals.read()
+    same = [partials[name].eqNullSafe(known[name]) for name in _ARRIVAL_KEY]
+    with cached(partials.join(known, [*same, partials.total <= known.total], "anti")) as grown:
+        merge_into(arrivals, grown, lambda rows: latest_per_key(rows, _ARRIVAL_KEY, ["total"]))
+    return arrivals
+
+
+def _due_loads(arrivals: VersionedTable, table: VersionedTable) -> list[Load]:
+    """The days, oldest first, of which ``table`` has taken fewer readings than have arrived."""
+    sizes = arrivals.read().groupBy(F.col("delivery_day").cast("string")).sum("total").collect()
+    return [load for load in sorted(map(Load._make, sizes)) if not table.has_applied(load)]
+
+
+def _by_delivery(partials: DataFrame) -> DataFrame:
+    return partials.groupBy(*_WINDOW_KEY, F.col("delivery_day").alias("last_delivery")).agg(
+        *combined_partials(), F.lit(1).alias("deliveries")
+    )
 
 
 def _combine_deliveries(partials: DataFrame) -> DataFrame:
-    return partials.groupBy(*SERIES, "window_start", "window_date").agg(
+    return partials.groupBy(*_WINDOW_KEY).agg(
         *combined_partials(),
         F.sum("deliveries").alias("deliveries"),
         F.max("last_delivery").alias("last_delivery"),

@@ -10,6 +10,7 @@ from callgauge.functions.numbers import finite_or_null
 from callgauge.functions.times import date_of_millis
 from callgauge.operators import calls, sketches
 from callgauge.operators.current_scores import CurrentScores
+from callgauge.operators.scorecard import scorecard
 from callgauge.sources.day_folders import DAY_FOLDERS, read_days, store_by_day
 from callgauge.sources.scratch import output_folder
 from callgauge.sources.tables import read_table, write_table
@@ -27,15 +28,15 @@ def call_scores_day_scan(
 ) -> DataFrame:
     """Store all calls by the day they started, then summarize chosen days from their folders.
 
-    Every row is written whole to ``year=/month=/day=`` folders in UTC, and a rerun replaces its
-    days. The summary counts rows and calls and averages the finite scores per day and country;
-    other days' folders are not even listed.
+    Every row is written whole, as plain Parquet, to ``year=/month=/day=`` folders in UTC, and a
+    rerun replaces its days. The summary counts rows and calls and averages the finite scores per
+    day and country; other days' folders are not even listed.
     """
     root = output_folder(spark, output_dir, "calls-by-day")
     scores = read_table(spark, data_dir, "call_scores")
-    store_by_day(scores, date_of_millis(F.col("start_ms")), root)
+    schema = store_by_day(scores, date_of_millis(F.col("start_ms")), root)
     return (
-        read_days(spark, root, days)
+        read_days(spark, root, days, schema)
         .groupBy(*DAY_FOLDERS, "country_code")
         .agg(
             F.count("*").alias("row_count"),
@@ -98,3 +99,14 @@ def stored_distinct_accounts(
     table.rebuild(sketches.distinct_summaries(dated, "account_id", ["country_code", "scored_day"]))
     counts = sketches.trailing_distinct(table.read(), ["country_code"], "scored_day", days=3)
     return counts.withColumnsRenamed({"on_day": "day_accounts", "in_span": "three_day_accounts"})
+
+
+def call_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find where calls are bad: scores, complaints and accounts by country, carrier and network.
+
+    Every subtotal is there, up to the row for "all", so a poor cell can be held against its country
+    and its carrier. ``level`` names the dimensions that a row distinguishes. Quartiles are exact.
+    """
+    scores = read_table(spark, data_dir, "call_scores")
+    with_network = scores.withColumn("network_kind", F.col("client.network.kind"))
+    return scorecard(with_network, ["country_code", "carrier", "network_kind"])

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from callgauge.operators import lateness, rollup, rollup_store, series
 from callgauge.operators.lookup import join_per_key
 from callgauge.operators.maintenance import compact, file_counts
-from callgauge.sources.metric_files import ROLLUP_FOLDERS
 from callgauge.sources.scratch import output_folder
 from callgauge.sources.tables import read_table
 
@@ -20,12 +19,11 @@ def metric_rollup_backfill(
 ) -> DataFrame:
     """Rebuild the stored rollups from the readings, including those the stream found late.
 
-    The table has the stream's columns and folders. Each day that the readings cover is replaced
-    whole, in one commit, and other days are left as they are.
+    ``output_dir`` is plain Parquet with the stream's columns and folders. Each day that the
+    readings cover is replaced whole, and other days are left as they are.
     """
-    table = rollup_store.rollup_table(spark, output_folder(spark, output_dir, "rollups"))
-    rollup_store.backfill(_readings(spark, data_dir), table)
-    return table.read().drop(*ROLLUP_FOLDERS)
+    root = output_folder(spark, output_dir, "rollups")
+    return rollup_store.backfill(_readings(spark, data_dir), root)
 
 
 def rollup_late_merge(
@@ -33,8 +31,8 @@ def rollup_late_merge(
 ) -> DataFrame:
     """Merge each day's delivery into a rollup table, so late readings correct old windows.
 
-    Unlike the stream, this drops nothing. The table remembers the days it has taken, so a repeated
-    or resumed run counts nothing twice.
+    Unlike the stream, this drops nothing. The table remembers what it has taken of each day, so a
+    repeated or resumed run counts nothing twice, and a later run takes the rest of a day.
     """
     root = output_folder(spark, output_dir, "merged-rollups")
     return rollup_store.merge_deliveries(_readings(spark, data_dir), root)

@@ -5,36 +5,36 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from callgauge.sources.files import FileSystem
-from callgauge.sources.versioned import VersionedTable
+from callgauge.sources.folder_swap import replace_folders
 
 DAY_FOLDERS = ("year", "month", "day")
 
 
-def store_by_day(rows: DataFrame, day: Column, root: str, gather: bool = False) -> None:
-    """Store every row under its ``day``, replacing those days and leaving all others.
+def store_by_day(rows: DataFrame, day: Column, root: str, gather: bool = False) -> StructType:
+    """Store every row under its ``day``, replacing those days only; return the table's schema.
 
     Rows whose day is null are kept in a folder without a date. Nothing is shuffled: each task
     writes a file for every day that it holds. Where input files mix very many days, ``gather``
     trades a shuffle for fewer files.
     """
     dated = rows.withColumns({"year": F.year(day), "month": F.month(day), "day": F.day(day)})
-    table = VersionedTable(rows.sparkSession, root, DAY_FOLDERS, gather)
-    table.rebuild(dated, depth=len(DAY_FOLDERS))
+    laid_out = dated.hint("rebalance", *DAY_FOLDERS) if gather else dated
+    replace_folders(laid_out, root, DAY_FOLDERS, depth=len(DAY_FOLDERS))
+    return dated.schema
 
 
-def read_days(spark: SparkSession, root: str, days: Iterable[date]) -> DataFrame:
+def read_days(
+    spark: SparkSession, root: str, days: Iterable[date], schema: StructType | None = None
+) -> DataFrame:
     """The rows of the chosen days, without listing or reading any other day.
 
-    ``root`` was either filled by ``store_by_day`` or holds the year folders directly.
+    Only a table that may have no files at all needs its ``schema``.
     """
-    chosen = sorted({(str(day.year), str(day.month), str(day.day)) for day in days})
-    table = VersionedTable(spark, root, DAY_FOLDERS)
-    if table.exists:
-        return table.read(chosen)
-    files = FileSystem(spark, root)
-    folders = [f"{root}/year={year}/month={month}/day={day}" for year, month, day in chosen]
-    if present := [folder for folder in folders if files.exists(folder)]:
-        return spark.read.option("basePath", root).parquet(*present)
-    return spark.read.parquet(root).where(F.lit(False))
+    files, reader = FileSystem(spark, root), spark.read.schema(schema) if schema else spark.read
+    folders = {f"{root}/year={day.year}/month={day.month}/day={day.day}" for day in days}
+    if present := sorted(filter(files.exists, folders)):
+        return reader.option("basePath", root).parquet(*present)
+    return reader.parquet(root).where(F.lit(False))

@@ -1,25 +1,45 @@
 """Hand a stored table to an incremental job day by day, in the order in which it arrived."""
 
-from collections.abc import Collection, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from callgauge.functions.columns import content_hash
 from callgauge.session import FOLDER_WRITE_SETTINGS, session_settings
 from callgauge.sources.files import FileSystem
 from callgauge.sources.scratch import shared_folder
 
+# The day of the rows that have none. It sorts after all dates.
+UNDATED = "undated"
+# So few rows make one row group, which is never divided between tasks.
+_ROWS_PER_FILE = 1_000_000
+
+
+def day_label(day: Column) -> Column:
+    """A date as the text by which its delivery is known."""
+    return F.coalesce(day.cast("string"), F.lit(UNDATED))
+
+
+def day_contents(rows: DataFrame, day: Column) -> dict[str, str]:
+    """For each day's label, a checksum of its rows that does not depend on their order."""
+    checksum = F.sum(content_hash(rows.columns).cast("decimal(38,0)")).cast("string")
+    return dict(rows.groupBy(day_label(day)).agg(checksum).collect())
+
 
 class Deliveries:
     """A table split into one folder of files per day, in a single pass without a shuffle."""
 
     def __init__(self, rows: DataFrame, day: Column, folder: str):
-        spark = rows.sparkSession
+        self.spark = rows.sparkSession
         self._folder = folder
-        self._reader = spark.read.schema(rows.schema)
-        self._files = FileSystem(spark, folder)
-        with session_settings(spark, FOLDER_WRITE_SETTINGS):
-            rows.withColumn("delivery", day).write.partitionBy("delivery").parquet(folder)
+        self._reader = self.spark.read.schema(rows.schema)
+        self._files = FileSystem(self.spark, folder)
+        labelled = rows.withColumn("delivery", day_label(day))
+        with session_settings(self.spark, FOLDER_WRITE_SETTINGS):
+            writer = labelled.write.option("maxRecordsPerFile", _ROWS_PER_FILE)
+            writer.partitionBy("delivery").parquet(folder)
         self.days = [name.removeprefix("delivery=") for name in self._files.names_in(folder)]
         self._waiting = iter(self.days)
 
@@ -29,23 +49,41 @@ class Deliveries:
             yield day, self._reader.parquet(f"{self._folder}/delivery={day}")
 
     def land_next(self, inbox: str) -> bool:
-        """Move the oldest waiting delivery into ``inbox``, named by its day; false if none is."""
+        """Move the oldest waiting delivery, if any, into ``inbox`` as its day's next part."""
         if day := next(self._waiting, None):
-            self._files.move(f"{self._folder}/delivery={day}", f"{inbox}/{day}")
+            part = 1 + sum(name.startswith(f"{day}.") for name in self._files.names_in(inbox))
+            self._files.move(f"{self._folder}/delivery={day}", f"{inbox}/{day}.{part}")
         return day is not None
 
 
 @contextmanager
 def daily_deliveries(
-    rows: DataFrame, day: Column, taken: Collection[str] = (), parent: str | None = None
+    rows: DataFrame, day: Column, parent: str | None = None
 ) -> Iterator[Deliveries]:
     """Split ``rows`` by ``day`` into a working copy that lasts for one ``with`` block.
 
-    The days that the job has already ``taken`` are left out. The copy lies in the shared folder,
-    or in ``parent`` if it is to be moved to an inbox there.
+    The copy lies in the shared folder, or in ``parent`` if it is to be moved to an inbox there.
     """
-    if taken:
-        rows = rows.where(~day.cast("string").isin(*taken))
     parent = parent or shared_folder(rows.sparkSession)
     with FileSystem(rows.sparkSession, parent).temporary_folder(parent, "deliveries") as folder:
         yield Deliveries(rows, day, f"{folder}/days")
+
+
+def not_yet_landed(rows: DataFrame, day: Column, inbox: str) -> DataFrame:
+    """What ``rows`` hold beyond the deliveries in ``inbox``; a further copy of a row is new too.
+
+    Checksums tell which days have changed since they landed, and only those are compared row by
+    row. So a job may run at any time of day, and later runs take the remainder.
+    """
+    spark = rows.sparkSession
+    if not (parts := FileSystem(spark, inbox).names_in(inbox)):
+        return rows
+    offered = day_contents(rows, day)
+    folders = [f"{inbox}/{part}" for part in parts if part.partition(".")[0] in offered]
+    landed = spark.read.schema(rows.schema).parquet(*folders)
+    taken = day_contents(landed, day)
+    new = rows.where(~day_label(day).isin(*taken))
+    if changed := [label for label, checksum in taken.items() if checksum != offered[label]]:
+        has_changed = day_label(day).isin(changed)
+        return new.unionByName(rows.where(has_changed).exceptAll(landed.where(has_changed)))
+    return new

@@ -1,7 +1,7 @@
 """Stored tables under reruns, crashes and loads in any order."""
 
 from datetime import date
-from itertools import permutations
+from itertools import permutations, product
 from pathlib import Path
 
 import pytest
@@ -12,12 +12,16 @@ from callgauge.functions.times import DAY_MS, date_of_millis
 from callgauge.operators import rollup_store
 from callgauge.operators.current_scores import CurrentScores
 from callgauge.operators.maintenance import compact
+from callgauge.plans.rollups.jobs import metric_rollup_backfill, rollup_compaction
+from callgauge.plans.streams.jobs import metric_rollup_replay
 from callgauge.session import session_settings
 from callgauge.sources import scratch
 from callgauge.sources.day_folders import DAY_FOLDERS, read_days, store_by_day
-from callgauge.sources.tables import read_table, write_table
+from callgauge.sources.files import FileSystem
+from callgauge.sources.folder_swap import replace_folders
+from callgauge.sources.tables import read_table, table_path, write_table
 from callgauge.sources.versioned import Load, VersionedTable
-from tests.support import assert_rows, at, tuples
+from tests.support import assert_rows, at, land, tuples
 
 NUMBERS = "n int, part string"
 SCORES = "call_id bigint, scored_ms bigint, score double, start_ms bigint, note string"
@@ -92,7 +96,7 @@ def test_day_folders_keep_every_row_whole_and_once(spark, awkward_dir, tmp_path)
     calls = read_table(spark, awkward_dir, "call_scores")
     for _ in range(2):
         store_by_day(calls, date_of_millis(F.col("start_ms")), str(tmp_path))
-    assert_rows(VersionedTable(spark, str(tmp_path)).read().drop(*DAY_FOLDERS), tuples(calls))
+    assert_rows(spark.read.parquet(str(tmp_path)).drop(*DAY_FOLDERS), tuples(calls))
     files = read_days(spark, str(tmp_path), [date(2019, 1, 2), date(2030, 1, 1)]).inputFiles()
     assert files and all("/year=2019/month=1/day=2/" in file for file in files)
 
@@ -132,13 +136,45 @@ def test_an_upsert_cut_short_can_be_repeated_and_purged(spark, frame, tmp_path,
 
 
 def test_a_backfill_replaces_whole_days_and_no_others(spark, frame, tmp_path):
-    table = rollup_store.rollup_table(spark, str(tmp_path))
-    rollup_store.backfill(frame(READINGS, THREE_DELIVERIES), table)
-    rollup_store.backfill(frame(READINGS, [(at("06:00"), "", "MX", 2.0, at("06:05"))]), table)
-    stored = table.read().select("metric", "window_start", "total")
+    for rows in (THREE_DELIVERIES, [(at("06:00"), "", "MX", 2.0, at("06:05"))]):
+        rollup_store.backfill(frame(READINGS, rows), str(tmp_path))
+    stored = spark.read.parquet(str(tmp_path)).select("metric", "window_start", "total")
     assert_rows(stored, [("", at("06:00", 1), 1), ("m", at("08:00", 3), 1)])
 
 
+@pytest.mark.parametrize("moves_before_the_crash", range(6))
+def test_a_swap_that_is_cut_short_is_undone_or_finished_by_the_next(
+    spark, frame, tmp_path, monkeypatch, moves_before_the_crash
+):
+    def store(*rows):
+        replace_folders(frame(NUMBERS, rows), str(tmp_path), ["part"], depth=1)
+
+    move, allowed = FileSystem.move, iter(range(moves_before_the_crash))
+    store((1, "a"), (1, "b"))
+    with monkeypatch.context() as patch, pytest.raises(StopIteration):
+        patch.setattr(FileSystem, "move", lambda *given: (next(allowed), move(*given)))
+        store((2, "a"), (2, "b"))
+    store((3, "c"))
+    version = 2 if moves_before_the_crash else 1
+    assert_rows(spark.read.parquet(str(tmp_path)), [(version, "a"), (version, "b"), (3, "c")])
+
+
+def test_a_streams_output_is_corrected_from_beside_and_never_changed(spark, frame, tmp_path):
+    closing = (at("13:00", 1), "m", "MX", 9.0, at("13:00", 1))
+    land(table_path(tmp_path, "call_metrics"), READINGS, [*THREE_DELIVERIES, closing])
+    metric_rollup_replay(spark, str(tmp_path), f"{tmp_path}/stream")
+    for job, folder in product((metric_rollup_backfill, rollup_compaction), ("", "/output")):
+        with pytest.raises(ValueError, match="output of a stream"):
+            job(spark, str(tmp_path), f"{tmp_path}/stream{folder}")
+
+    rebuilt = f"{tmp_path}/rebuilt"
+    for readings, noon_total in (([], 2), ([*THREE_DELIVERIES[:3], closing], 3)):
+        rollup_store.backfill(frame(READINGS, readings), rebuilt)
+        both = rollup_store.read_corrected(spark, f"{tmp_path}/stream/output", rebuilt)
+        assert_rows(both["window_start", "total"], [(at("12:00"), noon_total), (at("13:00"), 1)])
+    assert spark.read.parquet(rebuilt).dtypes == both.dtypes
+
+
 def test_a_merge_resumes_and_rewrites_only_what_it_must(spark, frame, tmp_path, fail_commit):
     readings, root = frame(READINGS, THREE_DELIVERIES), str(tmp_path)
     fail_commit(4)
