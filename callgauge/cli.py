@@ -3,13 +3,14 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, date, datetime
+from types import UnionType
 from typing import Any, get_args, get_origin
 
 from callgauge.plans import Job, all_jobs
 from callgauge.session import build_session
-from callgauge.sources.event_logs import collect_log_lines
+from callgauge.sources.log_files import collect_log_lines
 from callgauge.sources.tables import table_path, write_table
 from callgauge.streaming.service import ServiceConfig, run_service
 
@@ -18,15 +19,15 @@ class UsageError(Exception):
     """Arguments or settings that cannot work, found before Spark is started."""
 
 
-def list_jobs(_: argparse.Namespace) -> None:
+def list_jobs(arguments: argparse.Namespace) -> None:
     """Print each job's name and purpose."""
-    for name, job in sorted(all_jobs().items()):
+    for name, job in sorted(arguments.jobs.items()):
         print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
 
 
 def describe_job(arguments: argparse.Namespace) -> None:
     """Print what a job does and why, and the settings that it takes."""
-    job = all_jobs()[arguments.job]
+    job = arguments.jobs[arguments.job]
     print(inspect.getdoc(job))
     for name, setting in _settings_of(job).items():
         defaults = setting.default if isinstance(setting.default, tuple) else [setting.default]
@@ -35,7 +36,7 @@ def describe_job(arguments: argparse.Namespace) -> None:
 
 def run_job(arguments: argparse.Namespace) -> None:
     """Run one job over a folder of tables, and save or show its result."""
-    job = all_jobs()[arguments.job]
+    job = arguments.jobs[arguments.job]
     options = dict(_parse_setting(job, assignment) for assignment in arguments.set)
     if arguments.output_dir:
         if "output_dir" not in inspect.signature(job).parameters:
@@ -58,9 +59,9 @@ def run_stream(arguments: argparse.Namespace) -> None:
 
 
 def collect_logs(arguments: argparse.Namespace) -> None:
-    """Turn a folder of Spark event logs into the table event_log_lines."""
+    """Add the new, finished files in a folder of Spark event logs to the table event_log_lines."""
     table = table_path(arguments.data_dir, "event_log_lines")
-    collect_log_lines(build_session("collect-logs"), arguments.log_dir, table, arguments.append)
+    collect_log_lines(build_session("collect-logs"), arguments.log_dir, table)
 
 
 def _settings_of(job: Job) -> dict[str, inspect.Parameter]:
@@ -82,6 +83,8 @@ def _parse_setting(job: Job, assignment: str) -> tuple[str, Any]:
 
 def _parse_value(text: str, kind: Any) -> Any:
     """``text`` as a ``kind``. Commas separate a list, and a time without a zone is in UTC."""
+    if get_origin(kind) is UnionType:
+        return None if text == "None" else _parse_value(text, get_args(kind)[0])
     if get_origin(kind) is Sequence:
         return [_parse_value(part, *get_args(kind)) for part in text.split(",")]
     if kind is datetime:
@@ -94,8 +97,9 @@ def _parse_value(text: str, kind: Any) -> Any:
     return date.fromisoformat(text) if kind is date else kind(text)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="callgauge")
+    parser.set_defaults(jobs=jobs)
     commands = parser.add_subparsers(required=True)
 
     def command(name: str, action: Callable) -> argparse.ArgumentParser:
@@ -103,7 +107,7 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(action=action)
         return subparser
 
-    job_names = sorted(all_jobs())
+    job_names = sorted(jobs)
     command("list", list_jobs)
     command("describe", describe_job).add_argument("job", choices=job_names, metavar="job")
 
@@ -121,15 +125,14 @@ def _parser() -> argparse.ArgumentParser:
     collect = command("collect-logs", collect_logs)
     collect.add_argument("log_dir", help="the folder that spark.eventLog.dir names")
     collect.add_argument("data_dir", help="the folder of tables to add it to")
-    collect.add_argument("--append", action="store_true", help="add new logs to an existing table")
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Carry out the command that ``argv``, or else the process's own arguments, name."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("callgauge").setLevel(logging.INFO)
-    parser = _parser()
+    parser = _parser(jobs or all_jobs())
     arguments = parser.parse_args(argv)
     try:
         arguments.action(arguments)

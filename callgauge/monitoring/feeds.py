@@ -33,6 +33,23 @@ TASK_METRIC_FIELDS = {
 # Where each kind of failed task explains itself, most detailed first.
 _ERROR_TEXT_FIELDS = ("Full Stack Trace", "Description", "Message", "Loss Reason", "Kill Reason")
 
+# Per column, the end reasons that fill it, and from which of their fields.
+_EXPLANATIONS = {
+    "error_class": {"ExceptionFailure": "Class Name"},
+    "detail": {
+        "ExceptionFailure": "Full Stack Trace",
+        "TaskKilled": "Kill Reason",
+        "FetchFailed": "Message",
+        "ExecutorLostFailure": "Loss Reason",
+    },
+}
+_CIRCUMSTANCES = {
+    "lost_executor_id": {"ExecutorLostFailure": "Executor ID"},
+    "caused_by_app": {"ExecutorLostFailure": "Exit Caused By App"},
+    "job_id": {"TaskCommitDenied": "Job ID"},
+    "attempt_number": {"TaskCommitDenied": "Attempt Number"},
+}
+
 
 def _feed(events: DataFrame, feed: str, **columns: Column) -> DataFrame:
     return events.where(F.col("feed") == feed).select("log_dir", "line_no", *named(columns))
@@ -67,7 +84,30 @@ def task_ends(events: DataFrame) -> DataFrame:
         error_class=reason["Class Name"],
         error_text=F.coalesce(*(reason[name] for name in _ERROR_TEXT_FIELDS)),
         metrics=F.when(event["Task Metrics"].isNotNull(), F.struct(*named(metrics))),
+        **_reason_details(_CIRCUMSTANCES),
+    )
+
+
+def unsuccessful_task_ends(events: DataFrame) -> DataFrame:
+    """One row per task that Spark reported as anything but a success, with its reason's details."""
+    info = F.col("event")["Task Info"]
+    ends = _feed(
+        events.where(F.col("event_name") == "SparkListenerTaskEnd"),
+        "task_ends",
+        task_id=info["Task ID"],
+        executor_id=info["Executor ID"],
+        reason=F.col("event")["Task End Reason"]["Reason"],
+        **_reason_details(_EXPLANATIONS | _CIRCUMSTANCES),
     )
+    return ends.where(~F.col("reason").eqNullSafe("Success"))
+
+
+def _reason_details(sources: dict[str, dict[str, str]]) -> dict[str, Column]:
+    end = F.col("event")["Task End Reason"]
+    return {
+        name: F.coalesce(*(F.when(end["Reason"] == reason, end[f]) for reason, f in fields.items()))
+        for name, fields in sources.items()
+    }
 
 
 def executor_changes(events: DataFrame) -> DataFrame:
@@ -198,7 +238,8 @@ def store_feeds(events: DataFrame, output_dir: str, load: str) -> DataFrame:
     new name adds more logs. Returns the number and range of lines per log and ``event_kind``.
     """
     spark = events.sparkSession
-    owners = Lookup(applications(events), ["log_dir"])
+    starts = events.where(F.col("event_name") == "SparkListenerApplicationStart")
+    owners = Lookup(applications(starts), ["log_dir"])
 
     def store(name: str) -> None:
         rows = owners.attach_to(STORED_FEEDS[name](events), "left").withColumn("load", F.lit(load))

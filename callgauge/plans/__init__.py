@@ -10,6 +10,7 @@ from collections.abc import Callable
 from importlib import import_module
 from pathlib import Path
 from pkgutil import iter_modules
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -19,9 +20,13 @@ Job = Callable[..., DataFrame]
 def all_jobs() -> dict[str, Job]:
     """Every job, by name."""
     modules = [import_module(f"{__name__}.{area.name}.jobs") for area in iter_modules(__path__)]
+    return {name: job for module in modules for name, job in jobs_in(module).items()}
+
+
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """The public functions that ``module`` defines, by name."""
     return {
         name: job
-        for module in modules
         for name, job in inspect.getmembers(module, inspect.isfunction)
         if job.__module__ == module.__name__ and not name.startswith("_")
     }

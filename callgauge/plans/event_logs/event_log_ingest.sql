@@ -6,7 +6,7 @@ WITH events AS MATERIALIZED (
 ), applications AS (
     SELECT log_dir, body ->> 'App Name' AS app_name, body ->> 'App ID' AS app_id
     FROM events
-    WHERE event LIKE '%ApplicationStart'
+    WHERE event = 'SparkListenerApplicationStart'
     QUALIFY row_number() OVER (PARTITION BY log_dir ORDER BY line_no) = 1
 )
 SELECT log_dir, regexp_extract(event, '[^.$]*$') AS event_kind, app_name, app_id,

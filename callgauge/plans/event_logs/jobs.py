@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from callgauge.monitoring import feeds, reports
 from callgauge.session import run_together
-from callgauge.sources.event_logs import may_belong_to, staged_events
+from callgauge.sources.event_logs import may_belong_to, parse_events, staged_events
 from callgauge.sources.scratch import checkpoint, output_folder
 from callgauge.sources.tables import read_table, table_path
 from callgauge.sources.versioned import VersionedTable
@@ -62,6 +62,16 @@ def stream_monitor_report(spark: SparkSession, data_dir: str) -> DataFrame:
         return checkpoint(reports.stream_report(events))
 
 
+def task_end_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every task in the raw logs that did not succeed, with what its reason tells.
+
+    That is the error and its stack trace, the reason for a kill, the lost executor and whether the
+    application was to blame, or the job and attempt of a denied commit. Nothing is shuffled.
+    """
+    lines = read_table(spark, data_dir, "event_log_lines").where(may_belong_to(["task_ends"]))
+    return feeds.unsuccessful_task_ends(parse_events(lines))
+
+
 def event_log_stream_counters(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -1,15 +1,15 @@
-"""Read Spark event logs: from files to numbered lines, and from lines to typed events."""
+"""Parse the lines of Spark event logs into typed events."""
 
+import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
-from callgauge.session import bytes_setting, session_settings
 from callgauge.sources.scratch import temporary_folder
 from callgauge.sources.tables import write_table
 
@@ -23,7 +23,8 @@ EVENT_SCHEMA = """
     `Stage ID` bigint, `Stage Attempt ID` int, `Task Type` string,
     `Task End Reason` struct<
         Reason: string, `Class Name`: string, `Full Stack Trace`: string, Description: string,
-        Message: string, `Loss Reason`: string, `Kill Reason`: string>,
+        Message: string, `Loss Reason`: string, `Kill Reason`: string, `Executor ID`: string,
+        `Exit Caused By App`: boolean, `Job ID`: bigint, `Attempt Number`: bigint>,
     `Task Info` struct<
         `Task ID`: bigint, Index: int, Attempt: int, `Executor ID`: string, Host: string,
         `Launch Time`: bigint, `Finish Time`: bigint, Failed: boolean>,
@@ -68,46 +69,6 @@ _JSON_OPTIONS = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "stumbled",
 }
-_END_MARK = "end of line"
-
-# A rolling log is a folder of files named events_1_..., events_2_... and so on.
-_ROLLED_FILE = r"\Aevents_(\d+)_"
-_BITS_PER_FILE = 40
-_ROW_IN_TASK_BITS = 33
-_SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
-
-
-def collect_log_lines(spark: SparkSession, root: str, path: str, append: bool = False) -> None:
-    """Write the lines of all plain and ``.zstd`` event logs under ``root`` as a table at ``path``.
-
-    Spark would cut a large ``.zstd`` file into splits that it then cannot read, so the splits are
-    made as large as the largest such file.
-    """
-    compressed = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.zstd")
-    [largest] = compressed.load(root, "binaryFile").agg(F.max("length")).first()
-    split_size = max(largest or 0, bytes_setting(spark, _SPLIT_SIZE))
-    whole_files = {_SPLIT_SIZE: str(split_size), "spark.sql.files.minPartitionNum": "1"}
-    with session_settings(spark, whole_files):
-        read_log_lines(spark, root).write.parquet(path, "append" if append else "error")
-
-
-def read_log_lines(spark: SparkSession, root: str) -> DataFrame:
-    """The lines of the plain event logs under ``root``, as ``log_dir``, ``line_no`` and ``line``.
-
-    A log is one file or one folder of rolled files. ``line_no`` rises through a log but has gaps:
-    it comes from file offsets, so numbering needs no shuffle.
-    """
-    lines = spark.read.option("recursiveFileLookup", True).text(root)
-    path = F.col("_metadata.file_path")
-    rolled = F.regexp_extract("_metadata.file_name", _ROLLED_FILE, 1).try_cast("bigint")
-    row_in_task = F.monotonically_increasing_id() % 2**_ROW_IN_TASK_BITS
-    file_start = F.shiftleft(F.coalesce(rolled, F.lit(0)), _BITS_PER_FILE)
-    log_dir = F.when(rolled.isNull(), path).otherwise(F.regexp_replace(path, "/[^/]*$", ""))
-    return lines.select(
-        log_dir.alias("log_dir"),
-        (file_start + F.col("_metadata.file_block_start") + row_in_task).alias("line_no"),
-        F.col("value").alias("line"),
-    )
 
 
 def may_belong_to(feeds: Iterable[str]) -> Column:
@@ -118,19 +79,31 @@ def may_belong_to(feeds: Iterable[str]) -> Column:
 
 
 def parse_events(lines: DataFrame) -> DataFrame:
-    """Parse each line once into ``event_kind``, the struct ``event`` and the name of its ``feed``.
+    """Parse each line once into ``event_name``, the struct ``event`` and the name of its ``feed``.
 
+    ``event_kind`` is the name without its package and outer class.
     A line is valid if it is one complete JSON object whose "Event" is a string. Any other line
     has no kind, goes to the quarantine feed and keeps its text in ``line``.
     """
-    # Spark pushes no filter through a generator, so later filters cannot repeat the parse.
-    parsed = lines.select("*", F.inline(F.array(_parse_with_end_mark(F.col("line")))))
-    event = F.get("values", 0)
-    alone = (F.size("values") == 2) & (F.get("values", 1)["name"] == _END_MARK)
+    # ``from_json`` stops after the first complete value and ignores the rest. In a list that closes
+    # with a mark, anything after the line's object either breaks the parse or displaces the mark.
+    # The mark is new each time, so that no line can imitate it.
+    mark = uuid.uuid4().hex
+    marked = F.concat(F.lit('{"values":['), "line", F.lit(f',{{"name":"{mark}"}}]}}'))
     # The parser reads on past a field of the wrong type, but also past some broken syntax. The few
-    # lines that it stumbled over are checked again, strictly.
-    well_formed = F.col("stumbled").isNull() | F.try_parse_json("line").isNotNull()
-    valid = alone & well_formed & (F.schema_of_variant(event["Event"]) == "STRING")
+    # lines that it stumbled over are parsed again without types, where only syntax can be wrong.
+    untyped = F.from_json(marked, _envelope(StructType().add("name", "string")), _JSON_OPTIONS)
+
+    def sole_value(typed: Column) -> Column:
+        values = typed["values"]
+        alone = (F.size(values) == 2) & (F.get(values, 1)["name"] == mark)
+        well_formed = typed["stumbled"].isNull() | untyped["stumbled"].isNull()
+        return F.when(alone & well_formed, F.get(values, 0))
+
+    # Spark pushes no filter through a generator, so later filters cannot repeat the parse.
+    values = F.transform(F.array(_parse_typed(marked)), sole_value)
+    parsed, event = lines.withColumn("value", F.explode_outer(values)), F.col("value")
+    valid = F.schema_of_variant(event["Event"]) == "STRING"
     named = parsed.withColumn("event_name", F.when(valid, event["Event"].cast("string")))
 
     name = F.col("event_name")
@@ -140,6 +113,7 @@ def parse_events(lines: DataFrame) -> DataFrame:
     return named.select(
         "log_dir",
         "line_no",
+        name,
         F.substring_index(F.substring_index(name, ".", -1), "$", -1).alias("event_kind"),
         F.when(name.isNotNull(), event.dropFields("Event")).alias("event"),
         F.when(name.isNull(), F.col("line")).alias("line"),
@@ -147,23 +121,18 @@ def parse_events(lines: DataFrame) -> DataFrame:
     )
 
 
-def _parse_with_end_mark(line: Column) -> Column:
-    """A struct of the JSON ``values`` in ``line``, followed by a mark, and whether it ``stumbled``.
-
-    ``from_json`` stops after the first complete value and ignores the rest. In a list that closes
-    with a mark, anything after the line's object either breaks the parse or displaces the mark.
-    """
+def _envelope(event: StructType) -> StructType:
+    """A list of JSON ``values``, and the text in which the parser ``stumbled``, if it did."""
+    return StructType().add("values", ArrayType(event)).add("stumbled", "string")
 
-    def envelope(event: StructType) -> StructType:
-        return StructType().add("values", ArrayType(event)).add("stumbled", "string")
 
+def _parse_typed(marked: Column) -> Column:
     schema = StructType.fromDDL(EVENT_SCHEMA)
     # "Timestamp" and "timestamp" are one name to Spark SQL, so the first is renamed.
     readable = StructType(
         [StructField("time_ms", f.dataType) if f.name == "Timestamp" else f for f in schema]
     )
-    text = F.concat(F.lit('{"values":['), line, F.lit(f',{{"name":"{_END_MARK}"}}]}}'))
-    return F.from_json(text, envelope(schema), _JSON_OPTIONS).cast(envelope(readable))
+    return F.from_json(marked, _envelope(schema), _JSON_OPTIONS).cast(_envelope(readable))
 
 
 @contextmanager

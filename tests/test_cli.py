@@ -68,6 +68,11 @@ def test_unusable_options_are_explained(capsys, job, option, complaint):
     assert complaint in capsys.readouterr().err
 
 
+def test_a_bound_on_discovered_tags_reaches_the_job():
+    with pytest.raises(ValueError, match="more than 3 values"):
+        main(["run", "expand_tags_discovered", data_folder("sf0.001"), "--set", "max_tags=3"])
+
+
 def test_run_shows_a_result(capsys):
     main(["run", "score_quartiles", data_folder("sf0.001")])
     assert "p75" in capsys.readouterr().out
@@ -114,6 +119,7 @@ def test_the_service_writes_rollups_and_a_journal_that_the_monitors_read(spark,
     rollups = spark.read.parquet(f"{tmp_path}/rollups")
     assert tuples(rollups.select("window_end", "mean")) == [(at("12:05"), 2.0)]
 
-    main(["collect-logs", f"{tmp_path}/journal", str(tmp_path)])
+    for _ in range(2):
+        main(["collect-logs", f"{tmp_path}/journal", str(tmp_path)])
     report = all_jobs()["stream_monitor_report"](spark, str(tmp_path))
     assert tuples(report.select("stream_name", "input_rows", "starts")) == [("from-settings", 2, 1)]

@@ -5,12 +5,11 @@ import subprocess
 import sys
 
 import pytest
-import zstandard
 
 from callgauge.monitoring import feeds
 from callgauge.plans import all_jobs
-from callgauge.session import session_settings
-from callgauge.sources.event_logs import collect_log_lines, parse_events
+from callgauge.sources.event_logs import parse_events
+from callgauge.sources.log_files import collect_log_lines
 from callgauge.sources.tables import read_table, table_path
 from tests import logged_application
 from tests.support import assert_rows, physical_plan, tuples
@@ -65,8 +64,12 @@ def test_a_failed_stream_is_dated_although_the_log_gives_it_no_time(spark, feeds
 
 
 @pytest.mark.parametrize("name", FEED_JOBS)
-def test_monitors_run_on_ingested_feeds(spark, feeds_dir, name):
-    tuples(JOBS[name](spark, feeds_dir))
+def test_monitors_find_the_application_in_ingested_feeds(spark, feeds_dir, name):
+    # The application loses no executor, and its stream has neither state nor event times.
+    silent = name in ("executor_loss_causes", "stream_event_time_lag", "stream_state_growth")
+    rows = JOBS[name](spark, feeds_dir).toArrow().to_pylist()
+    assert bool(rows) != silent
+    assert {row["app_name"] for row in rows if "app_name" in row} <= {"logged-application"}
 
 
 def test_ingest_stores_each_line_once_even_after_a_rerun(spark, awkward_dir, tmp_path):
@@ -90,28 +93,13 @@ def test_stored_executor_tables_add_up_to_the_report(spark, awkward_dir, tmp_pat
     assert [(totals["duration_ms"], totals["cpu_ns"])] == tuples(report.sum("task_ms", "cpu_ns"))
 
 
-def test_lines_keep_their_order_across_splits_and_rolled_files(spark, tmp_path):
-    numbers = [str(number) for number in range(1200)]
-    rolled = tmp_path / "logs" / "rolled"
-    rolled.mkdir(parents=True)
-    rolled.with_name("single").write_text("\n".join(numbers))
-    for part in range(12):
-        text = "\n".join(numbers[part * 100 : (part + 1) * 100]).encode()
-        (rolled / f"events_{part + 1}_app.zstd").write_bytes(zstandard.compress(text))
-    # Every file, compressed or not, is larger than this.
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "50"}):
-        collect_log_lines(spark, f"{tmp_path}/logs", f"{tmp_path}/lines")
-    lines = sorted(tuples(spark.read.parquet(f"{tmp_path}/lines")))
-    assert len({(log, line_no) for log, line_no, _ in lines}) == len(lines)
-    for name in ("single", "rolled"):
-        assert [line for log, _, line in lines if log.endswith(name)] == numbers
-
-
 def test_only_one_whole_object_with_a_text_event_is_valid(frame):
     # Damaged lines, made up for the test.
     kinds = {
         '{"Event":"a.b$Kind","time":"noon"}': "Kind",
         ' {"Event":""} ': "",
+        '{"Event":"C","time":1.5,"k":1,"k":2}': "C",
+        '{"Event":"J"},{"name":"end of line"}]}junk': None,
         '{"Event":"Kind"': None,
         '{"Event":"Kind"} x': None,
         '{"Event":"Kind","Executor Info":{]"Host":"h","Total Cores":2}}': None,
@@ -146,4 +134,6 @@ def test_validity_agrees_with_a_strict_parser_wherever_a_line_is_damaged(frame):
 
 def test_a_line_is_parsed_once(spark, awkward_dir):
     events = parse_events(read_table(spark, awkward_dir, "event_log_lines"))
-    assert physical_plan(feeds.task_ends(events)).count("from_json") == 1
+    plan = physical_plan(feeds.task_ends(events))
+    only_after_stumbling = plan.count(".stumbled) OR isnull(from_json")
+    assert (plan.count("from_json") - only_after_stumbling, only_after_stumbling) == (1, 1)

@@ -27,7 +27,7 @@ def plan_of(spark):
         ("approx_distinct_column_values", 1),
         ("call_measure_correlations", 1),
         ("task_metric_distributions", 1),
-        ("metric_tail_percentiles", 1),
+        ("task_end_details", 0),
         ("call_scores_profile", 2),
         ("rollup_hour_day_tiers", 2),
         ("rollup_window_changes", 2),
