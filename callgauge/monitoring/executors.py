@@ -5,12 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callgauge.functions.columns import sum_or_zero
+from callgauge.functions.columns import earlier_rows, sum_or_zero
 from callgauge.functions.text import error_signature
+from callgauge.functions.times import HOUR_MS, floor_millis, from_epoch_millis
 from callgauge.monitoring.tasks import APPLICATION, task_duration
 from callgauge.operators.lookup import Lookup
 from callgauge.operators.running import counter_range
 
+CHANGES = ("additions", "removals")
+
 _EXECUTOR = ["app_id", "executor_id"]
 # The end reasons of tasks whose work went down with their executor.
 _LOST_WITH_EXECUTOR = ("ExecutorLostFailure", "Resubmitted")
@@ -24,29 +27,59 @@ def live_executor_range(
     The count moves by one per change along ``order``, additions first where changes coincide.
     It is not clamped, so a negative count reveals additions that were never reported.
     """
-    added, removed = F.col("additions"), F.col("removals")
-    steps = (
-        changes.where(F.col("kind").isin("added", "removed"))
+    steps = _as_steps(change_counts(changes, by, order))
+    return counter_range(steps, by, order, totals=CHANGES).select(
+        *by,
+        *CHANGES,
+        F.col("low").alias("min_live"),
+        F.col("high").alias("max_live"),
+        F.col("net").alias("final_live"),
+    )
+
+
+def change_counts(
+    changes: DataFrame, by: Sequence[str] = APPLICATION, order: str = "time_ms"
+) -> DataFrame:
+    """The ``additions`` and ``removals`` per group and value of ``order``."""
+    kind = F.col("kind")
+    return (
+        changes.where(kind.isin("added", "removed"))
         .groupBy(*by, order)
         .agg(
-            F.count_if(F.col("kind") == "added").alias("additions"),
-            F.count_if(F.col("kind") == "removed").alias("removals"),
-        )
-        .withColumns(
-            {
-                "net": added - removed,
-                "low": F.least(F.lit(1), added - removed),
-                "high": F.when(added > 0, added).otherwise(-1),
-            }
+            F.count_if(kind == "added").alias("additions"),
+            F.count_if(kind == "removed").alias("removals"),
         )
     )
-    return counter_range(steps, by, order, totals=["additions", "removals"]).select(
+
+
+def hourly_live_executors(counts: DataFrame, by: Sequence[str] = APPLICATION) -> DataFrame:
+    """From ``change_counts``, the range of live executors in each hour that has a change.
+
+    From a group's second such hour on, the range includes the count that the hour began with.
+    """
+    steps = _as_steps(counts).withColumn("hour_ms", floor_millis(F.col("time_ms"), HOUR_MS))
+    hours = counter_range(steps, [*by, "hour_ms"], "time_ms", totals=CHANGES)
+    opening = F.sum("net").over(earlier_rows(by, "hour_ms"))
+    start = F.coalesce(opening, F.lit(0))
+    return hours.select(
         *by,
-        added,
-        removed,
-        F.col("low").alias("min_live"),
-        F.col("high").alias("max_live"),
-        F.col("net").alias("final_live"),
+        from_epoch_millis(F.col("hour_ms")).alias("hour_start"),
+        *CHANGES,
+        F.least(opening, start + F.col("low")).alias("min_live"),
+        F.greatest(opening, start + F.col("high")).alias("max_live"),
+        (start + F.col("net")).alias("final_live"),
+    )
+
+
+def _as_steps(counts: DataFrame) -> DataFrame:
+    """How far coinciding changes move the count, and the extremes that it has after any of them."""
+    added, removed = map(F.col, CHANGES)
+    return counts.withColumns(
+        {
+            "net": added - removed,
+            "low": F.least(F.lit(1), added - removed),
+            "high": F.when(added > 0, added).otherwise(-1),
+        }
     )
 
 

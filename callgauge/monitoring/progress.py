@@ -28,24 +28,24 @@ def reported_millis(field: str) -> Column:
     return F.nullif(millis, F.lit(0)) if field == "watermark" else millis
 
 
+def rates() -> dict[str, Column]:
+    """A batch's input and processing rate, in whole rows per second."""
+    return {kind: nearest_long(F.col(f"{kind}_rate")) for kind in ("input", "processed")}
+
+
 def rate_distributions(progress: DataFrame, by: Sequence[str] = STREAM) -> DataFrame:
     """The exact distributions of input and processing rates, in whole rows per second."""
     group = [*by, "rate_kind"]
-    rates = progress.select(
-        *by,
-        as_rows(
-            {"rate_kind": F.lit(kind), "rate": nearest_long(F.col(f"{kind}_rate"))}
-            for kind in ("input", "processed")
-        ),
-    )
-    summary = rates.groupBy(*group).agg(
+    stacked = as_rows({"rate_kind": F.lit(kind), "rate": rate} for kind, rate in rates().items())
+    samples = progress.select(*by, stacked)
+    summary = samples.groupBy(*group).agg(
         F.count("*").alias("samples"),
         F.count_if(F.col("rate") == 0).alias("zero_samples"),
         F.min("rate").alias("min"),
         F.avg("rate").alias("mean"),
         F.max("rate").alias("max"),
     )
-    ranked = exact_percentiles(rates, "rate", (0.5, 0.95), group).drop("samples")
+    ranked = exact_percentiles(samples, "rate", (0.5, 0.95), group).drop("samples")
     return join_per_key(summary, ranked, group)
 
 

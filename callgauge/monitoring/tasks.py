@@ -44,6 +44,12 @@ def task_duration() -> Column:
     return F.col("finish_ms") - F.col("launch_ms")
 
 
+def task_measures() -> dict[str, Column]:
+    """A task's duration and costs, by name."""
+    costs = {name: F.col("metrics")[name] for name in COST_MEASURES}
+    return {"duration_ms": task_duration(), **costs}
+
+
 def outcome_counters() -> list[Column]:
     """Aggregates that count completed and failed tasks. A killed task has not failed."""
     return [
@@ -65,8 +71,6 @@ def cost_distributions(
     A task without metrics still has a duration. The measures are aggregated side by side and
     stacked afterwards, so the task rows are not multiplied.
     """
-    measures = {"duration_ms": task_duration()}
-    measures |= {name: F.col("metrics")[name] for name in COST_MEASURES}
     distributions = as_rows(
         {
             "measure": F.lit(name),
@@ -76,7 +80,7 @@ def cost_distributions(
             "total": F.sum(value),
             **approx_percentile_columns(value, (0.5, 0.95, 0.99), relative_error),
         }
-        for name, value in measures.items()
+        for name, value in task_measures().items()
     )
     return task_ends.groupBy(*by).agg(distributions).where(F.col("samples") > 0)
 

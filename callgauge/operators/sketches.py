@@ -1,11 +1,11 @@
-"""Small daily summaries that can be stored, and merged later to answer for several days."""
+"""Small summaries that can be stored, and merged later to answer for many days or batches."""
 
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callgauge.functions.columns import named
+from callgauge.functions.columns import as_rows, named
 from callgauge.functions.numbers import is_finite
 from callgauge.operators.percentiles import percentile_labels
 from callgauge.operators.profile import HLL_PRECISION
@@ -51,6 +51,47 @@ def trailing_percentiles(
     return merged.withColumns(answers).drop("sketch")
 
 
+def measure_summaries(
+    df: DataFrame, by: Sequence[str], label: str, measures: Mapping[str, Column]
+) -> DataFrame:
+    """Per group and whole-number measure, named in ``label``: exact figures and a ``sketch``.
+
+    ``total`` is a decimal, which no sum of 64-bit numbers overflows. The measures are aggregated
+    side by side and stacked afterwards, so the rows are not multiplied.
+    """
+    summaries = as_rows(
+        {
+            label: F.lit(name),
+            "samples": F.count(value),
+            "min": F.min(value),
+            "max": F.max(value),
+            "total": F.sum(value.cast("decimal(38,0)")),
+            "sketch": F.kll_sketch_agg_bigint(value, KLL_SIZE),
+        }
+        for name, value in measures.items()
+    )
+    return df.groupBy(*by).agg(summaries).where(F.col("samples") > 0)
+
+
+def merge_measure_summaries(summaries: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Reduce ``measure_summaries`` to one per group, whose sketch stays as small as theirs."""
+    return summaries.groupBy(*by).agg(
+        F.sum("samples").alias("samples"),
+        F.min("min").alias("min"),
+        F.max("max").alias("max"),
+        F.sum("total").alias("total"),
+        F.kll_merge_agg_bigint("sketch", KLL_SIZE).alias("sketch"),
+    )
+
+
+def measure_percentiles(probabilities: Iterable[float]) -> dict[str, Column]:
+    """The percentiles of a row of ``measure_summaries``, under their labels."""
+    return {
+        label: F.kll_sketch_get_quantile_bigint("sketch", F.lit(probability))
+        for label, probability in percentile_labels(probabilities).items()
+    }
+
+
 def distinct_summaries(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     """Per group: the ``row_count`` with a value, and a ``sketch`` of the distinct values."""
     return (

@@ -7,28 +7,30 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from callgauge.functions.numbers import is_finite
-from callgauge.functions.times import utc_time
+from callgauge.functions.times import date_of_millis, utc_time
 from callgauge.monitoring import feeds
 from callgauge.operators.rollup import SERIES
-from callgauge.sources.event_logs import parse_events, read_log_lines
+from callgauge.sources.event_logs import parse_events
+from callgauge.sources.log_files import read_log_lines
+from callgauge.sources.metric_files import arrival_day
 from callgauge.sources.scratch import output_folder
 from callgauge.sources.tables import read_table, table_path
 from callgauge.sources.versioned import VersionedTable
-from callgauge.streaming import watch
+from callgauge.streaming import upserts, watch
 from callgauge.streaming.cleaning import DedupStream, MissingProfileStream, quarantine_stream
 from callgauge.streaming.endpoints import AppendStream, read_metrics
 from callgauge.streaming.journal import StreamJournal
-from callgauge.streaming.replay import catch_up, landed_rows, replay_daily
+from callgauge.streaming.replay import catch_up, replay_daily
 from callgauge.streaming.rollups import (
+    ROLLUP_INPUT,
     delivery_progress,
-    observe_delivery,
-    replay_rollups,
+    observed_rollup_stream,
     rollup_stream,
 )
 from callgauge.streaming.settings import RollupSettings
-from callgauge.streaming.upserts import ExecutionStream, TaskCounterStream
 
 # Where history ends and alerting begins unless the job is given another start.
 ALERTS_FROM = datetime(2019, 1, 2, tzinfo=UTC)
@@ -48,6 +50,19 @@ def _whole_table(
     return RollupSettings.single_delivery(files, work_dir, name, **rollup_shape)
 
 
+def _day_by_day(
+    feed: DataFrame,
+    time: str,
+    stream: type[upserts.UpsertStream],
+    output_dir: str | None,
+    name: str,
+) -> DataFrame:
+    """Replay the columns of a monitoring feed that ``stream`` reads, by the day of ``time``."""
+    needed = dict.fromkeys([*StructType.fromDDL(stream.input_schema).names, time])
+    work_dir = output_folder(feed.sparkSession, output_dir, name)
+    return replay_daily(feed.select(*needed), date_of_millis(F.col(time)), stream, work_dir, name)
+
+
 def metric_rollup_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -71,7 +86,8 @@ def metric_rollup_replay(
     no window is lost or repeated.
     """
     work_dir = output_folder(spark, output_dir, "replayed-rollups")
-    return replay_rollups(read_table(spark, data_dir, "call_metrics"), work_dir, "replayed-rollups")
+    readings = read_table(spark, data_dir, "call_metrics").select(*ROLLUP_INPUT)
+    return replay_daily(readings, arrival_day(), rollup_stream, work_dir, "replayed-rollups")
 
 
 def metric_stream_progress(
@@ -85,11 +101,11 @@ def metric_stream_progress(
     """
     name = "monitored-rollups"
     work_dir = output_folder(spark, output_dir, name)
-    readings = read_table(spark, data_dir, "call_metrics")
+    readings = read_table(spark, data_dir, "call_metrics").select(*ROLLUP_INPUT)
     with StreamJournal(spark, f"{work_dir}/journal", name):
-        replay_rollups(readings, work_dir, name, prepare=observe_delivery)
+        replay_daily(readings, arrival_day(), observed_rollup_stream, work_dir, name)
     progress = feeds.stream_progress(parse_events(read_log_lines(spark, f"{work_dir}/journal")))
-    return delivery_progress(progress, landed_rows(spark, work_dir)).drop("query_id")
+    return delivery_progress(progress).drop("query_id")
 
 
 def metric_stream_summary(
@@ -151,7 +167,7 @@ def metric_stream_episodes(
     lossy = is_finite("value") & (F.col("value") > BAD_PACKET_LOSS_PCT)
     readings = read_metrics(spark, settings, for_watermark=True)
     bad = readings.where((F.col("metric") == "packet_loss_pct") & lossy)
-    return catch_up(AppendStream(watch.episodes(bad), settings))
+    return catch_up(watch.EpisodeStream(bad, settings))
 
 
 def metric_stream_alerts(
@@ -186,7 +202,7 @@ def metric_stream_quarantine(
     settings = _whole_table(spark, data_dir, output_dir, "metric-validation")
     return (
         catch_up(quarantine_stream(spark, settings))
-        .groupBy(F.to_date("arrived_at").alias("delivery_day"), "outcome")
+        .groupBy(arrival_day().alias("delivery_day"), "outcome")
         .agg(F.count("*").alias("row_count"))
     )
 
@@ -201,7 +217,7 @@ def metric_stream_dedup(
     """
     work_dir = output_folder(spark, output_dir, "metric-dedup")
     table = read_table(spark, data_dir, "call_metrics")
-    readings = replay_daily(table, DedupStream, work_dir, "metric-dedup")
+    readings = replay_daily(table, arrival_day(), DedupStream, work_dir, "metric-dedup")
     return readings.select("uuid", *readings.drop("uuid").columns)
 
 
@@ -215,7 +231,7 @@ def metric_stream_missing_profile(
     """
     work_dir = output_folder(spark, output_dir, "missing-profile")
     table = read_table(spark, data_dir, "call_metrics")
-    return replay_daily(table, MissingProfileStream, work_dir, "missing-profile")
+    return replay_daily(table, arrival_day(), MissingProfileStream, work_dir, "missing-profile")
 
 
 def task_stream_counters(
@@ -226,7 +242,7 @@ def task_stream_counters(
     Each batch is merged into a stored table exactly once. No task is too late to count.
     """
     settings = _whole_table(spark, data_dir, output_dir, "host-counters", "task_ends")
-    return catch_up(TaskCounterStream(spark, settings))
+    return catch_up(upserts.TaskCounterStream(spark, settings))
 
 
 def sql_stream_durations(
@@ -238,4 +254,40 @@ def sql_stream_durations(
     as it takes.
     """
     settings = _whole_table(spark, data_dir, output_dir, "sql-durations", "sql_events")
-    return catch_up(ExecutionStream(spark, settings))
+    return catch_up(upserts.ExecutionStream(spark, settings))
+
+
+def task_stream_distributions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Keep the distributions of the eight task measures per executor current as tasks end.
+
+    Each batch adds a small summary per executor and measure, and the answer comes from those alone.
+    Counts, extremes and totals are exact; p50, p95 and p99 are well within 1% in rank.
+    """
+    tasks = read_table(spark, data_dir, "task_ends")
+    return _day_by_day(tasks, "finish_ms", upserts.TaskDistributionStream, output_dir, "task-costs")
+
+
+def executor_stream_counts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Keep each application's live executors current, with the low, high and close of every hour.
+
+    A change that is reported late corrects its own hour and all later ones. A count below zero
+    reveals additions that were never reported.
+    """
+    changes = read_table(spark, data_dir, "executor_changes")
+    return _day_by_day(changes, "time_ms", upserts.ExecutorCountStream, output_dir, "executors")
+
+
+def stream_live_rates(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Keep the distributions of each stream's input and processing rates current as it reports.
+
+    A stream whose input outruns its processing is falling behind. Rates are whole rows per second,
+    and 0 where Spark could not compute one; p50 and p95 are well within 1% in rank.
+    """
+    reports = read_table(spark, data_dir, "stream_progress")
+    return _day_by_day(reports, "trigger_ms", upserts.RateDistributionStream, output_dir, "rates")

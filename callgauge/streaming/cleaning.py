@@ -6,17 +6,19 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from callgauge.functions.columns import content_hash, named
 from callgauge.functions.numbers import finite_or_null
 from callgauge.operators.lookup import broadcast_limit
 from callgauge.operators.profile import is_missing, missing_values
-from callgauge.sources.metric_files import METRIC_SCHEMA
-from callgauge.sources.versioned import Load, VersionedTable
+from callgauge.sources.metric_files import METRIC_SCHEMA, arrival_day
+from callgauge.sources.scratch import cached
+from callgauge.sources.versioned import Load, Partition, VersionedTable
 from callgauge.streaming.endpoints import AppendStream, TableStream, read_metrics
 from callgauge.streaming.settings import StreamSettings
 
 ACCEPTED = "accepted"
 
-_HASH_BYTES = 8
+_FINGERPRINT_BYTES = 16
 
 
 def validation_outcome() -> Column:
@@ -51,47 +53,57 @@ class DedupStream(TableStream):
     """Writes each distinct reading once, with its first ``arrived_at``, however late copies come.
 
     A state store would need to hold every reading for ever. The output already does, so it serves
-    as the memory: copies share their event day, and a batch is compared with just those days.
+    as the memory. Each stored reading carries a 128-bit ``fingerprint``. Copies share their event
+    day, so a batch reads just that column of just those days.
     """
 
     partition_column = "event_day"
+    gather = True
 
     def __init__(self, spark: SparkSession, settings: StreamSettings):
-        dated = read_metrics(spark, settings).withColumn("event_day", F.to_date("event_time"))
-        super().__init__(dated, settings)
+        super().__init__(read_metrics(spark, settings), settings)
 
     def table_schema(self) -> StructType:
-        return self.rows.schema
+        return self._distinct(self.rows).schema
 
     def apply(self, batch: DataFrame, table: VersionedTable, load: Load) -> None:
-        stored = self._possible_copies(batch, table).withColumn("stored", F.lit(True))
-        # One aggregation removes both copies within the batch and copies of stored readings.
-        new = (
-            stored.unionByName(batch.withColumn("stored", F.lit(False)))
-            .groupBy(*METRIC_SCHEMA.names, "event_day")
-            .agg(F.min("arrived_at").alias("arrived_at"), F.max("stored").alias("stored"))
-            .where(~F.col("stored"))
-        )
-        table.append(new.select(*batch.columns), load)
-
-    def _possible_copies(self, batch: DataFrame, table: VersionedTable) -> DataFrame:
-        """The stored readings of the batch's days, less those that certainly are not in it.
+        with cached(self._distinct(batch)) as readings:
+            sizes = table.rows_per_partition(readings)
+            stored_days = table.partitions
+            if days := {day: size for day, size in sizes.items() if day in stored_days}:
+                doubtful = readings.where(table.is_in(days))
+                stored = self._stored_fingerprints(doubtful, days, table)
+                new = doubtful.join(stored, "fingerprint", "anti")
+                readings = readings.where(~table.is_in(days)).unionByName(new)
+            table.append(readings, load)
 
-        Usually only a few late readings reach back into a stored day. Their hashes are broadcast,
-        for as many days as fit the limit, and stored readings with other hashes are not shuffled.
+    def emitted(self) -> DataFrame:
+        return super().emitted().drop("fingerprint")
+
+    @staticmethod
+    def _distinct(batch: DataFrame) -> DataFrame:
+        halves = {f"half_{seed}": content_hash(METRIC_SCHEMA.names, seed) for seed in (1, 2)}
+        added = {"fingerprint": F.struct(*named(halves)), "event_day": F.to_date("event_time")}
+        first = F.min("arrived_at").alias("arrived_at")
+        return batch.groupBy(*METRIC_SCHEMA.names).agg(first).withColumns(added)
+
+    def _stored_fingerprints(
+        self, readings: DataFrame, sizes: dict[Partition, int], table: VersionedTable
+    ) -> DataFrame:
+        """The fingerprints of the days in ``sizes``, less those that ``readings`` certainly lack.
+
+        Usually only a few late readings reach back into a stored day. Theirs are broadcast, for as
+        many days as fit the limit, and all other fingerprints of those days are not shuffled.
         """
-        sizes = table.rows_per_partition(batch)
-        days = sorted(sizes.keys() & table.partitions, key=sizes.get)
-        room = broadcast_limit(self.spark) // _HASH_BYTES
+        days = sorted(sizes, key=sizes.get)
+        room = broadcast_limit(self.spark) // _FINGERPRINT_BYTES
         sifted = [day for day, rows in zip(days, accumulate(map(sizes.get, days))) if rows <= room]
-        candidates = table.read(days[len(sifted) :])
+        stored = table.read(days[len(sifted) :]).select("fingerprint")
         if sifted:
-            fingerprint = F.xxhash64(*METRIC_SCHEMA.names)
-            wanted = batch.where(table.is_in(sifted)).select(fingerprint.alias("wanted"))
-            matching = fingerprint == F.col("wanted")
-            alike = table.read(sifted).join(F.broadcast(wanted), matching, "semi")
-            candidates = candidates.unionByName(alike)
-        return candidates
+            wanted = F.broadcast(readings.where(table.is_in(sifted)).select("fingerprint"))
+            alike = table.read(sifted).select("fingerprint").join(wanted, "fingerprint", "semi")
+            stored = stored.union(alike)
+        return stored
 
 
 class MissingProfileStream(TableStream):
@@ -103,7 +115,7 @@ class MissingProfileStream(TableStream):
     partition_column = "batch_id"
 
     def __init__(self, spark: SparkSession, settings: StreamSettings):
-        day = F.to_date("arrived_at").alias("delivery_day")
+        day = arrival_day().alias("delivery_day")
         super().__init__(read_metrics(spark, settings).select(*METRIC_SCHEMA.names, day), settings)
 
     def table_schema(self) -> StructType:
@@ -121,21 +133,20 @@ class MissingProfileStream(TableStream):
         )
         batch_id = F.lit(load.sequence).cast("bigint")
         profile = missing_values(batch, by=["delivery_day"]).withColumn("batch_id", batch_id)
-        so_far = Window.partitionBy("name").orderBy("batch_id", "delivery_day")
-        running = profile.unionByName(carried, allowMissingColumns=True).withColumns(
-            {
-                "rows_so_far": F.sum("row_count").over(so_far),
-                "missing_so_far": F.sum("missing").over(so_far),
-            }
-        )
+        both = profile.unionByName(carried, allowMissingColumns=True)
+        running = both.withColumns(_running_counts("batch_id", "delivery_day"))
         table.append(running.where(F.col("batch_id").isNotNull()), load)
 
     def emitted(self) -> DataFrame:
         """The history per ``delivery_day`` and column, however the days were cut into batches."""
-        history = super().emitted()
-        return history.groupBy("delivery_day", "name").agg(
-            F.sum("row_count").alias("row_count"),
-            F.sum("missing").alias("missing"),
-            F.max("rows_so_far").alias("rows_so_far"),
-            F.max("missing_so_far").alias("missing_so_far"),
-        )
+        days = super().emitted().groupBy("delivery_day", "name")
+        totals = days.agg(F.sum("row_count").alias("row_count"), F.sum("missing").alias("missing"))
+        return totals.withColumns(_running_counts("delivery_day"))
+
+
+def _running_counts(*order: str) -> dict[str, Column]:
+    so_far = Window.partitionBy("name").orderBy(*order)
+    return {
+        "rows_so_far": F.sum("row_count").over(so_far),
+        "missing_so_far": F.sum("missing").over(so_far),
+    }

@@ -1,18 +1,21 @@
 """Run a stream over stored data, to catch up with a backlog or to rehearse it on history."""
 
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from callgauge.sources.deliveries import daily_deliveries
+from callgauge.sources.deliveries import Deliveries, daily_deliveries, not_yet_landed
 from callgauge.sources.files import FileSystem
 from callgauge.streaming.endpoints import Stream
 from callgauge.streaming.settings import RollupSettings
 from callgauge.streaming.supervisor import DEFAULT_POLICY, RestartPolicy, supervise
 
+# Makes a stream, anew for every start.
+StreamBuilder = Callable[[SparkSession, RollupSettings], Stream]
+
 _INBOX = "inbox"
 
 
@@ -23,43 +26,45 @@ def catch_up(stream: Stream, policy: RestartPolicy = DEFAULT_POLICY) -> DataFram
 
 
 def replay_daily(
-    readings: DataFrame,
-    build: Callable[[SparkSession, RollupSettings], Stream],
+    rows: DataFrame, day: Column, build: StreamBuilder, work_dir: str, name: str
+) -> DataFrame:
+    """Deliver ``rows`` to a supervised stream by ``day``, and return the stream's output.
+
+    Rows that have landed in ``work_dir`` before do not land again, and all others do. Like any
+    stream checkpoint, ``work_dir`` needs a file system with atomic renames.
+    """
+    with pending_deliveries(rows, day, work_dir) as deliveries:
+        return replay(deliveries, build, work_dir, name)
+
+
+def pending_deliveries(
+    rows: DataFrame, day: Column, work_dir: str
+) -> AbstractContextManager[Deliveries]:
+    """Those of ``rows`` that have not landed in ``work_dir`` yet, ready to land there by day."""
+    return daily_deliveries(not_yet_landed(rows, day, f"{work_dir}/{_INBOX}"), day, work_dir)
+
+
+def replay(
+    deliveries: Deliveries,
+    build: StreamBuilder,
     work_dir: str,
     name: str,
     policy: RestartPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
-    """Deliver ``readings`` to a supervised stream by day of ``arrived_at``; return its output.
-
-    ``build`` makes the stream, anew for every start. It takes each delivery as one batch and
-    finishes it before the next lands. Days that have landed in ``work_dir`` before do not land
-    again. Like any stream checkpoint, ``work_dir`` needs a file system with atomic renames.
-    """
-    spark, inbox = readings.sparkSession, f"{work_dir}/{_INBOX}"
+    """Let a supervised stream take each delivery as one batch before the next one lands."""
+    spark, inbox = deliveries.spark, f"{work_dir}/{_INBOX}"
     settings = RollupSettings.single_delivery(inbox, work_dir, name)
     settings = replace(settings, stop_when_drained=False, timed_trigger=False)
-    files = FileSystem(spark, work_dir)
-    files.make_folder(inbox)
-    landed = files.names_in(inbox)
+    FileSystem(spark, work_dir).make_folder(inbox)
 
-    with daily_deliveries(readings, F.to_date("arrived_at"), landed, work_dir) as deliveries:
-
-        def feed(queries: Sequence[StreamingQuery]) -> None:
-            [query] = queries
-            # After a failure, the delivery that landed last is still to be finished.
+    def feed(queries: Sequence[StreamingQuery]) -> None:
+        [query] = queries
+        # After a failure, the delivery that landed last is still to be finished.
+        query.processAllAvailable()
+        while query.isActive and deliveries.land_next(inbox):
             query.processAllAvailable()
-            while query.isActive and deliveries.land_next(inbox):
-                query.processAllAvailable()
-            if failure := query.exception():
-                raise failure
+        if failure := query.exception():
+            raise failure
 
-        supervise(lambda: build(spark, settings).start(), policy=policy, attend=feed)
+    supervise(lambda: build(spark, settings).start(), policy=policy, attend=feed)
     return build(spark, settings).emitted()
-
-
-def landed_rows(spark: SparkSession, work_dir: str) -> DataFrame:
-    """The number of ``landed_rows`` of each ``delivery_day`` that was replayed in ``work_dir``."""
-    reader = spark.read.schema("arrived_at timestamp_ntz").option("recursiveFileLookup", True)
-    day = F.to_date("arrived_at").alias("delivery_day")
-    landed = reader.parquet(f"{work_dir}/{_INBOX}")
-    return landed.groupBy(day).agg(F.count("*").alias("landed_rows"))

@@ -1,19 +1,23 @@
 """The rollup stream: metric files in, each closed window appended once to a Parquet folder."""
 
-from collections.abc import Callable
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from callgauge.functions.numbers import nearest_long
-from callgauge.functions.times import from_epoch_millis
-from callgauge.monitoring.progress import input_rows, reported_millis
+from callgauge.functions.times import from_epoch_millis, parse_iso_millis
+from callgauge.monitoring.progress import input_rows
 from callgauge.operators.rollup import SERIES, metric_rollup
-from callgauge.sources.metric_files import rollup_folders
+from callgauge.sources.metric_files import arrival_day, rollup_folders
+from callgauge.sources.scratch import checkpoint
 from callgauge.streaming.endpoints import AppendStream, read_metrics
-from callgauge.streaming.replay import replay_daily
 from callgauge.streaming.settings import RollupSettings
-from callgauge.streaming.supervisor import DEFAULT_POLICY, RestartPolicy
+
+# The columns that a replay of the rollup stream has to deliver.
+ROLLUP_INPUT = ("event_time", *SERIES, "value", "arrived_at")
+
+_DELIVERY = ("query_id", "delivery_day")
 
 
 def rollup_stream(
@@ -31,57 +35,65 @@ def rollup_stream(
     return AppendStream(rollups.repartition(*folders.values(), file_number), settings, folders)
 
 
-def replay_rollups(
-    readings: DataFrame,
-    work_dir: str,
-    name: str,
-    prepare: Callable[[DataFrame], DataFrame] | None = None,
-    policy: RestartPolicy = DEFAULT_POLICY,
-) -> DataFrame:
-    """The windows that the supervised rollup stream emits when ``readings`` come day by day.
+def observed_rollup_stream(spark: SparkSession, settings: RollupSettings) -> AppendStream:
+    """The rollup stream, whose progress reports also name each batch's day of arrival.
 
-    ``prepare`` is applied to the stream of readings, at every start, before they are rolled up.
+    Spark pushes no filter past an observation, so the reported input counts every row. It counts a
+    file's rows again when a lost executor's task is redone, so the stream also reports each time
+    that it met the first row of a file anew.
     """
-
-    def build(spark: SparkSession, settings: RollupSettings) -> AppendStream:
-        arriving = read_metrics(spark, settings, for_watermark=True)
-        return rollup_stream(spark, settings, prepare(arriving) if prepare else arriving)
-
-    needed = readings.select("event_time", *SERIES, "value", "arrived_at")
-    return replay_daily(needed, build, work_dir, name, policy)
-
-
-def observe_delivery(readings: DataFrame) -> DataFrame:
-    """Make each batch's progress report name the day on which its readings arrived.
-
-    Spark pushes no filter past an observation, so the reported input also counts every row.
-    """
-    return readings.observe("delivery", F.to_date(F.max("arrived_at")).cast("string").alias("day"))
+    readings = read_metrics(spark, settings, for_watermark=True)
+    file = F.col("_metadata")
+    readings = readings.withColumn("opened", F.when(file.row_index == 0, file.file_path))
+    opened = F.sort_array(F.collect_list("opened"))
+    reread = F.filter(opened, lambda path, index: path == F.get(opened, index + 1))
+    observed = readings.observe(
+        "delivery",
+        F.max(arrival_day()).cast("string").alias("day"),
+        F.array_join(reread, " ").alias("reread"),
+    )
+    return rollup_stream(spark, settings, observed)
 
 
-def delivery_progress(progress: DataFrame, landed: DataFrame) -> DataFrame:
+def delivery_progress(progress: DataFrame) -> DataFrame:
     """What each observed stream reported about each ``delivery_day``.
 
     A delivery owns the batches that read it and the empty ones that follow, which emit the windows
-    that it closed and carry the new watermark. Spark counts a task's rows again when it redoes the
-    task for a lost executor, so the stream's count is held to the delivery's ``landed_rows``.
+    that it closed and carry the new watermark.
     """
-    observed_day = F.col("observed")["delivery"]["day"].cast("date")
+
+    def reported(field: str) -> Column:
+        return from_epoch_millis(parse_iso_millis(F.col("event_time")[field]))
+
+    delivery = F.col("observed")["delivery"]
     batches_so_far = Window.partitionBy("query_id").orderBy("batch_id")
-    day = F.last(observed_day, ignorenulls=True).over(batches_so_far)
-    rate = F.try_divide(F.sum(input_rows()) * 1000.0, F.sum("duration_ms.total"))
-    return (
-        progress.withColumn("delivery_day", day)
+    day = F.last(delivery["day"].cast("date"), ignorenulls=True).over(batches_so_far)
+    batches = checkpoint(
+        progress.withColumns({"delivery_day": day, "reread": delivery["reread"]})
         .where(F.col("delivery_day").isNotNull())
-        .groupBy("query_id", "delivery_day")
+        .select(*_DELIVERY, "reread", "event_time", "duration_ms", input_rows().alias("rows"))
+    )
+    rate = F.try_divide(F.sum("rows") * 1000.0, F.sum("duration_ms.total"))
+    return (
+        _less_redone_work(batches)
+        .groupBy(*_DELIVERY)
         .agg(
-            F.sum(input_rows()).alias("input_rows"),
-            from_epoch_millis(F.min(reported_millis("min"))).alias("event_min"),
-            from_epoch_millis(F.max(reported_millis("max"))).alias("event_max"),
-            from_epoch_millis(F.max(reported_millis("watermark"))).alias("watermark"),
+            F.sum("rows").alias("input_rows"),
+            F.min(reported("min")).alias("event_min"),
+            F.max(reported("max")).alias("event_max"),
+            F.max(reported("watermark")).alias("watermark"),
             nearest_long(rate).alias("processed_rate"),
         )
-        .join(landed, "delivery_day")
-        .withColumn("input_rows", F.least("input_rows", "landed_rows"))
-        .drop("landed_rows")
     )
+
+
+def _less_redone_work(batches: DataFrame) -> DataFrame:
+    """Add negative ``rows`` for each time that a batch reread a file. Usually there is none."""
+    rereads = batches.where(F.col("reread") != "").select(
+        *_DELIVERY, F.explode(F.split("reread", " ")).alias("file_path")
+    )
+    if not (paths := {unquote(row.file_path) for row in rereads.collect()}):
+        return batches
+    sizes = batches.sparkSession.read.parquet(*paths).groupBy("_metadata.file_path").count()
+    excess = rereads.join(sizes, "file_path").select(*_DELIVERY, (-F.col("count")).alias("rows"))
+    return batches.unionByName(excess, allowMissingColumns=True)

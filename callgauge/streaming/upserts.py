@@ -1,7 +1,7 @@
 """Streams that keep a stored table of mergeable facts up to date.
 
 Their inputs have no bound on lateness, so a state store could never drop a key. The table is the
-state instead: each batch is reduced to one row per key and merged into the days it touches.
+state instead: each batch is reduced to one row per key and added to a ``MergedTable``.
 """
 
 from abc import abstractmethod
@@ -11,13 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from callgauge.functions.times import HOUR_MS, date_of_millis, floor_millis, from_epoch_millis
-from callgauge.monitoring import feeds
+from callgauge.functions.times import HOUR_MS, floor_millis, from_epoch_millis
+from callgauge.monitoring import executors, feeds, progress, tasks
 from callgauge.monitoring.executions import combine_executions, pair_events
-from callgauge.monitoring.tasks import outcome_counters, task_duration
-from callgauge.operators.maintenance import merge_into
+from callgauge.operators import sketches
+from callgauge.operators.maintenance import MergedTable
 from callgauge.sources.event_logs import may_belong_to, parse_events
-from callgauge.sources.scratch import cached
 from callgauge.sources.tables import stream_files
 from callgauge.sources.versioned import Load, VersionedTable
 from callgauge.streaming.endpoints import TableStream
@@ -25,11 +24,10 @@ from callgauge.streaming.settings import StreamSettings
 
 
 class UpsertStream(TableStream):
-    """Merges each batch of files with ``input_schema`` into a table in folders by ``day``."""
+    """Merges each batch of files with ``input_schema`` into a table, at the cost of the batch."""
 
-    partition_column = "day"
+    partition_column = MergedTable.TIER
     input_schema: str
-    moving_key: Sequence[str] = ()
 
     def __init__(self, spark: SparkSession, settings: StreamSettings):
         events = stream_files(
@@ -46,11 +44,13 @@ class UpsertStream(TableStream):
         """Reduce table rows to one per key."""
 
     def table_schema(self) -> StructType:
-        return self.summarize(self.rows).schema
+        return MergedTable.stored_schema(self.summarize(self.rows).schema)
 
     def apply(self, batch: DataFrame, table: VersionedTable, load: Load) -> None:
-        with cached(self.summarize(batch)) as updates:
-            merge_into(table, updates, self.combine, load, self.moving_key)
+        MergedTable(table, self.combine).add(self.summarize(batch), load)
+
+    def emitted(self) -> DataFrame:
+        return MergedTable(self._table(), self.combine).read()
 
 
 class TaskCounterStream(UpsertStream):
@@ -60,20 +60,17 @@ class TaskCounterStream(UpsertStream):
     keys: Sequence[str] = ("host",)
 
     def summarize(self, events: DataFrame) -> DataFrame:
-        start = F.col("hour_start")
         hour_ms = floor_millis(F.col("finish_ms"), HOUR_MS)
         counters = events.groupBy(*self.keys, hour_ms.alias("hour_start")).agg(
-            *outcome_counters(),
-            F.sum(task_duration()).alias("task_ms"),
-            F.max(task_duration()).alias("max_task_ms"),
-        )
-        return counters.withColumns(
-            {"hour_start": from_epoch_millis(start), "day": date_of_millis(start)}
+            *tasks.outcome_counters(),
+            F.sum(tasks.task_duration()).alias("task_ms"),
+            F.max(tasks.task_duration()).alias("max_task_ms"),
         )
+        return counters.withColumn("hour_start", from_epoch_millis(F.col("hour_start")))
 
     def combine(self, rows: DataFrame) -> DataFrame:
         sums = (F.sum(name).alias(name) for name in ("tasks_completed", "tasks_failed", "task_ms"))
-        return rows.groupBy(*self.keys, "hour_start", "day").agg(
+        return rows.groupBy(*self.keys, "hour_start").agg(
             *sums, F.max("max_task_ms").alias("max_task_ms")
         )
 
@@ -90,20 +87,71 @@ class LogCounterStream(TaskCounterStream):
 
 
 class ExecutionStream(UpsertStream):
-    """The status and duration of each SQL execution, whichever of its events comes first.
+    """The status and duration of each SQL execution, whichever of its events comes first."""
+
+    input_schema = "app_id string, execution_id bigint, kind string, time_ms bigint"
+
+    def summarize(self, events: DataFrame) -> DataFrame:
+        return pair_events(events, ["app_id"])
+
+    def combine(self, rows: DataFrame) -> DataFrame:
+        return combine_executions(rows, ["app_id"])
+
+
+class TaskDistributionStream(UpsertStream):
+    """The distribution of each task measure per executor, kept as a sketch with exact totals."""
+
+    input_schema = (
+        "app_name string, app_id string, executor_id string, launch_ms bigint, finish_ms bigint, "
+        f"metrics struct<{', '.join(f'{name}: bigint' for name in tasks.COST_MEASURES)}>"
+    )
+
+    def summarize(self, events: DataFrame) -> DataFrame:
+        return sketches.measure_summaries(events, tasks.EXECUTOR, "measure", tasks.task_measures())
+
+    def combine(self, rows: DataFrame) -> DataFrame:
+        return sketches.merge_measure_summaries(rows, [*tasks.EXECUTOR, "measure"])
+
+    def emitted(self) -> DataFrame:
+        answers = sketches.measure_percentiles((0.5, 0.95, 0.99))
+        total = F.col("total").cast("bigint")
+        return super().emitted().withColumns({"total": total, **answers}).drop("sketch")
+
+
+class RateDistributionStream(UpsertStream):
+    """The distributions of each stream's input and processing rates, in whole rows per second."""
+
+    input_schema = "app_name string, stream_name string, input_rate double, processed_rate double"
+
+    def summarize(self, events: DataFrame) -> DataFrame:
+        return sketches.measure_summaries(events, progress.STREAM, "rate_kind", progress.rates())
 
-    An execution is filed under the day of its earliest event, which a late start can move.
+    def combine(self, rows: DataFrame) -> DataFrame:
+        return sketches.merge_measure_summaries(rows, [*progress.STREAM, "rate_kind"])
+
+    def emitted(self) -> DataFrame:
+        mean = (F.col("total").cast("double") / F.col("samples")).alias("mean")
+        summaries = super().emitted().withColumns(sketches.measure_percentiles((0.5, 0.95)))
+        return summaries.select(
+            *progress.STREAM, "rate_kind", "samples", "min", mean, "max", "p50", "p95"
+        )
+
+
+class ExecutorCountStream(UpsertStream):
+    """Each application's live executors by the hour.
+
+    The table counts additions and removals per millisecond, which is the least that lets a late
+    change correct its hour's low and high. The hourly figures are derived from it.
     """
 
-    input_schema = "app_id string, execution_id bigint, kind string, time_ms bigint"
-    moving_key = ("app_id", "execution_id")
+    input_schema = "app_name string, app_id string, kind string, time_ms bigint"
 
     def summarize(self, events: DataFrame) -> DataFrame:
-        return self._filed(pair_events(events, ["app_id"]))
+        return executors.change_counts(events)
 
     def combine(self, rows: DataFrame) -> DataFrame:
-        return self._filed(combine_executions(rows, ["app_id"]))
+        sums = (F.sum(name).alias(name) for name in executors.CHANGES)
+        return rows.groupBy(*tasks.APPLICATION, "time_ms").agg(*sums)
 
-    @staticmethod
-    def _filed(executions: DataFrame) -> DataFrame:
-        return executions.withColumn("day", date_of_millis(F.least("start_ms", "end_ms")))
+    def emitted(self) -> DataFrame:
+        return executors.hourly_live_executors(super().emitted())

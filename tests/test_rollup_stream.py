@@ -1,19 +1,26 @@
 """The rollup stream: its settings, late readings, folders and restarts."""
 
 from dataclasses import replace
-from datetime import UTC, date
+from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from callgauge import metric_rollup
+from callgauge.plans import plain_sql
 from callgauge.plans.calls.jobs import call_scores_to_metrics
-from callgauge.streaming.replay import catch_up
+from callgauge.plans.streams import jobs
+from callgauge.sources.metric_files import arrival_day
+from callgauge.sources.tables import read_table, table_path
+from callgauge.streaming.endpoints import read_metrics
+from callgauge.streaming.replay import catch_up, replay_daily
 from callgauge.streaming.rollups import delivery_progress, rollup_stream
 from callgauge.streaming.settings import RollupSettings
-from tests.support import assert_rows, at, data_folder, land, tuples
+from tests.support import assert_matches_sql, assert_rows, at, data_folder, land, tuples
 
 READINGS = "event_time timestamp_ntz, metric string, value double"
+EPOCH = datetime(1970, 1, 1)
 
 
 @pytest.fixture
@@ -114,31 +121,69 @@ def test_files_may_use_their_own_names_and_zoned_times(spark, settings):
 
 
 def test_call_scores_flow_through_the_stream_as_through_a_batch(spark, settings):
-    records = call_scores_to_metrics(spark, data_folder("sf0.001"), f"{settings.input_dir}/calls")
-    closed = "window_start BETWEEN '2018-01-01' AND '2019-01-05'"
+    records = call_scores_to_metrics(spark, data_folder("sf0.01"), f"{settings.input_dir}/calls")
+    closed = "window_start <= '2019-01-05'"
     expected = tuples(metric_rollup(records).where(closed))
-    assert expected
+    assert min(window_end for _, _, _, window_end, *_ in expected) == EPOCH
     assert_rows(catch_up(rollup_stream(spark, settings)).where(closed), expected)
 
 
-def test_a_delivery_owns_its_empty_batches_and_no_rows_counted_twice(frame):
-    def report(batch_id, day, rows, watermark):
+@pytest.mark.parametrize("window, slide", [("10 minutes", None), ("1 hour 7 second", "11 minutes")])
+def test_windows_of_any_year_are_those_of_a_batch(spark, frame, settings, window, slide):
+    times = [datetime(1, 1, 2), EPOCH - timedelta(microseconds=1), EPOCH, datetime(9999, 12, 30)]
+    rows, schema = [(time, "m", 1.0, "MX") for time in times], f"{READINGS}, country_code string"
+    land(settings.input_dir, schema, rows)
+    emitted = catch_up(rollup_stream(spark, replace(settings, window=window, slide=slide)))
+    closed = metric_rollup(frame(schema, rows[:-1]), window=window, slide=slide)
+    assert_rows(emitted, tuples(closed))
+
+
+def test_progress_reports_true_times_around_the_epoch(spark, tmp_path):
+    times = [None, EPOCH - timedelta(milliseconds=1), EPOCH, EPOCH + timedelta(minutes=30)]
+    rows = [(time, "m", 1.0, at("12:00", day)) for day, time in enumerate(times, 1)]
+    schema = f"{READINGS}, arrived_at timestamp_ntz, country_code string"
+    land(table_path(tmp_path, "call_metrics"), schema, [(*row, "MX") for row in rows])
+    report = jobs.metric_stream_progress(spark, str(tmp_path))
+    expected = [(time, time and time - timedelta(minutes=30)) for time in times]
+    assert_rows(report.select("event_max", "watermark"), expected)
+
+
+def test_a_replay_that_fails_midway_loses_and_repeats_no_window(spark, awkward_dir, tmp_path):
+    starts = []
+
+    def failing_once(session, settings):
+        readings = read_metrics(session, settings, for_watermark=True)
+        if not starts:
+            failure = F.when(arrival_day() == "2019-01-02", F.raise_error("made up for the test"))
+            readings = readings.withColumn("value", failure.otherwise(F.col("value")))
+        starts.append(len(list(Path(settings.input_dir).iterdir())))
+        return rollup_stream(session, settings, readings)
+
+    table = read_table(spark, awkward_dir, "call_metrics")
+    emitted = replay_daily(table, arrival_day(), failing_once, str(tmp_path), "failing")
+    assert starts[:2] == [0, 3]
+    assert_matches_sql(emitted, awkward_dir, plain_sql(jobs.metric_rollup_replay))
+
+
+def test_a_delivery_owns_its_empty_batches_and_no_rows_counted_twice(spark, frame, tmp_path):
+    def report(batch_id, day, rows, watermark, reread=""):
         times = (None, None, f"2019-01-01T{watermark}:00.000Z")
-        return "q", batch_id, [("delivery", [("day", day)])], [(rows,)], (500,), times
+        observed = [("delivery", [("day", day), ("reread", reread)])]
+        return "q", batch_id, observed, [(rows,)], (500,), times
 
+    land(tmp_path / "in box", "n int", [(n,) for n in range(5)])
+    [file] = spark.read.parquet(f"{tmp_path}/in box").select("_metadata.file_path").first()
     progress = frame(
         "query_id string, batch_id bigint, observed map<string, map<string, string>>, "
         "sources array<struct<input_rows bigint>>, duration_ms struct<total bigint>, "
         "event_time struct<min string, max string, watermark string>",
         [
-            report(0, "2019-01-01", 20, "10:00"),
+            report(0, "2019-01-01", 20, "10:00", reread=f"{file} {file}"),
             report(1, None, 0, "11:00"),
             report(2, "2019-01-02", 7, "11:00"),
         ],
     )
-    days = date(2019, 1, 1), date(2019, 1, 2)
-    landed = frame("delivery_day date, landed_rows bigint", [(day, 10) for day in days])
     assert_rows(
-        delivery_progress(progress, landed).select("delivery_day", "input_rows", "watermark"),
-        [(days[0], 10, at("11:00")), (days[1], 7, at("11:00"))],
+        delivery_progress(progress).select("delivery_day", "input_rows", "watermark"),
+        [(date(2019, 1, 1), 10, at("11:00")), (date(2019, 1, 2), 7, at("11:00"))],
     )

@@ -135,3 +135,11 @@ def test_an_episode_goes_on_across_a_restart(spark, tmp_path):
         land(table_path(tmp_path, "call_metrics"), RECORDS, bad)
         episodes = jobs.metric_stream_episodes(spark, str(tmp_path), f"{tmp_path}/work")
     assert tuples(episodes) == [("MX", at("12:00"), at("12:20"), 3, 4.0, 4.0)]
+
+
+@pytest.mark.parametrize("newest, closed", [("12:40:00.000499", 0), ("12:40:00.000500", 1)])
+def test_an_episode_closes_to_the_microsecond(spark, tmp_path, newest, closed):
+    times = map(at, ("12:00:00.000500", newest))
+    bad = [record(value=4.0, time=time, metric="packet_loss_pct") for time in times]
+    land(table_path(tmp_path, "call_metrics"), RECORDS, bad)
+    assert jobs.metric_stream_episodes(spark, str(tmp_path)).count() == closed
