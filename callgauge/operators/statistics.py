@@ -10,6 +10,9 @@ from callgauge.functions.numbers import finite_or_null, is_finite
 from callgauge.operators.percentiles import QUARTILES, approx_percentile_columns
 from callgauge.sources.scratch import checkpoint
 
+# The values in one band of magnitude differ by a factor of at most 2 to this power.
+_BAND_BITS = 8
+
 
 def _stacked(df: DataFrame, rows: list[dict[str, Column]]) -> DataFrame:
     """Stack the finite values of ``df``; one all-null row keeps every label if ``df`` is empty."""
@@ -70,17 +73,31 @@ def element_impact(df: DataFrame, elements: str, value: str) -> DataFrame:
     """For each ``element`` of a list column, the mean of ``value`` with it and without it.
 
     Only rows with a finite value count. "Without" is the whole minus "with", so no row is paired
-    with the elements it lacks.
+    with the elements it lacks. The subtraction is done for each band of magnitude, so that huge
+    values on one side cannot swallow small ones on the other.
     """
     # Every row also holds the null element once, whose group is then the whole table.
     held = F.array_union(F.coalesce(column(elements), F.array()), F.array(F.lit(None)))
+    band = F.floor(F.log2(F.abs("value")) / _BAND_BITS)
     sums = checkpoint(
         df.where(is_finite(value))
         .select(F.explode(held).alias("element"), F.col(value).alias("value"))
+        .groupBy("element", F.coalesce(band, F.lit(0)).alias("band"))
+        .agg(F.struct(F.count("*").alias("rows"), F.sum("value").alias("sum")).alias("part"))
         .groupBy("element")
-        .agg(F.count("*").alias("rows"), F.sum("value").alias("sum"))
+        .agg(
+            F.sum("part.rows").alias("rows"),
+            F.sum("part.sum").alias("sum"),
+            F.map_from_entries(F.collect_list(F.struct("band", "part"))).alias("bands"),
+        )
     )
-    whole = sums.where(F.col("element").isNull()).select(F.struct("rows", "sum")).scalar()
+
+    def remainder(_: Column, whole: Column, own: Column) -> Column:
+        return F.when(own.isNull(), whole.sum).when(own.rows < whole.rows, whole.sum - own.sum)
+
+    whole = sums.where(F.col("element").isNull()).select(F.struct("rows", "bands")).scalar()
+    remainders = F.array_compact(F.map_values(F.map_zip_with("whole.bands", "bands", remainder)))
+    sum_without = F.aggregate(remainders, F.lit(0.0), lambda so_far, one: so_far + one)
     rows_without = F.col("whole.rows") - F.col("rows")
     return (
         sums.where(F.col("element").isNotNull())
@@ -90,6 +107,6 @@ def element_impact(df: DataFrame, elements: str, value: str) -> DataFrame:
             F.col("rows").alias("rows_with"),
             rows_without.alias("rows_without"),
             (F.col("sum") / F.col("rows")).alias("mean_with"),
-            F.try_divide(F.col("whole.sum") - F.col("sum"), rows_without).alias("mean_without"),
+            F.try_divide(sum_without, rows_without).alias("mean_without"),
         )
     )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from callgauge.monitoring import executions, executors, tasks
+from callgauge.monitoring import executions, executors, runs, tasks
 from callgauge.sources.tables import read_table
 
 
@@ -129,3 +129,14 @@ def executor_loss_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     changes = read_table(spark, data_dir, "executor_changes")
     return executors.loss_causes(changes, read_table(spark, data_dir, "task_ends"))
+
+
+def application_run_regressions(
+    spark: SparkSession, data_dir: str, baseline_runs: int = 5
+) -> DataFrame:
+    """Compare each run of an application with its previous runs, to find jobs that grew costly.
+
+    ``ratio`` is a run's task time over the median of the five runs before it, so that one odd run
+    does not hide or fake a regression.
+    """
+    return runs.run_regressions(read_table(spark, data_dir, "task_ends"), baseline_runs)
