@@ -15,12 +15,13 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from callgauge.functions.columns import column
 from callgauge.llm.arrays import binary_array, list_array, offsets_of, string_parts
-from callgauge.llm.frames import text_of
+from callgauge.llm.frames import text_of, with_fields
 from callgauge.llm.perfect_hash import PerfectHash
-from callgauge.llm.tasks import SLICE_BYTES, batch_function, in_slices, slice_bounds
+from callgauge.llm.tasks import sliced_function
 from callgauge.sources.files import FileSystem
 
 # Contractions, then runs of letters, digits or other signs with one leading space, then spaces.
@@ -117,20 +118,35 @@ def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
-def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text") -> DataFrame:
+def encode_texts(
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    text_column: str = "text",
+    decoded_column: str | None = None,
+) -> DataFrame:
     """Add ``token_ids``, the ids of each whole text. No token is special, and nothing is shuffled.
 
+    ``decoded_column`` also adds the bytes that the ids decode to. That needs half as many Python
+    workers as a separate ``decode_ids`` would.
+
     Null and empty texts have no ids. Rows are encoded one by one, so repeated rows stay and no rows
-    give no rows. A pre-token of n bytes takes n log n steps, however long it is. A column named
-    ``token_ids`` is replaced.
+    give no rows. A pre-token of n bytes takes n log n steps, however long it is. Columns named like
+    the added ones are replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    spark = docs.sparkSession
+    shared = spark.sparkContext.broadcast(vocabulary)
+    added = StructType().add("token_ids", ArrayType(IntegerType()))
+    if decoded_column:
+        added.add(decoded_column, "binary")
 
     def encode(texts: pa.Array) -> pa.Array:
-        return in_slices(shared.value.encode, texts)
+        fields = [shared.value.encode(texts)]
+        if decoded_column:
+            fields.append(shared.value.decode(fields[0]))
+        return pa.StructArray.from_arrays(fields, added.names)
 
-    encoded = batch_function(docs.sparkSession, encode, "array<int>")
-    return docs.withColumn("token_ids", encoded(text_of(text_column)))
+    encoded = sliced_function(spark, encode, added.toDDL())
+    return with_fields(docs, encoded(text_of(text_column)), added.names)
 
 
 def decode_ids(
@@ -144,12 +160,6 @@ def decode_ids(
     A null list gives no bytes, and a null or unknown id gives the replacement character U+FFFD.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-
-    def decode(id_lists: pa.Array) -> pa.Array:
-        sizes = pc.list_value_length(id_lists).to_numpy()
-        bounds = list(slice_bounds(sizes, SLICE_BYTES // _ID_BYTES)) or [(0, 0)]
-        return pa.concat_arrays([shared.value.decode(id_lists[a:b]) for a, b in bounds])
-
-    decoded = batch_function(docs.sparkSession, decode, "binary")
+    decoded = sliced_function(docs.sparkSession, lambda ids: shared.value.decode(ids), "binary")
     no_ids = F.array().cast("array<int>")
     return docs.withColumn(bytes_column, decoded(F.coalesce(column(ids_column), no_ids)))

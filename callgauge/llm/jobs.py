@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callgauge.llm import defaults
-from callgauge.llm.bpe import decode_ids, encode_texts
+from callgauge.llm.bpe import encode_texts
 from callgauge.llm.capture_index import capture_histories
 from callgauge.llm.frames import bytes_of
 from callgauge.llm.learning import is_held_out
@@ -47,9 +47,9 @@ def token_round_trip(
     digest of the text shows that tokenizing lost nothing.
     """
     vocabulary = defaults.vocabulary(spark, tokenizer_dir)
-    encoded = encode_texts(_texts(spark, data_dir), vocabulary).drop("text")
+    encoded = encode_texts(_texts(spark, data_dir), vocabulary, decoded_column="decoded")
     listed = F.array_join(F.col("token_ids").cast("array<string>"), ",")
-    return decode_ids(encoded, vocabulary).select(
+    return encoded.select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(listed, 256).alias("ids_sha256"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from callgauge.functions.columns import column
 from callgauge.llm.features import Grams, Indicators
 from callgauge.llm.frames import text_of
-from callgauge.llm.tasks import batch_function, in_slices
+from callgauge.llm.tasks import sliced_function
 from callgauge.sources.scratch import checkpoint
 
 FOLDS = 5
@@ -79,9 +79,9 @@ def sample_examples(
     texts = docs.select(ids, text_of(text_column).alias("text")).join(F.broadcast(sample), "id")
 
     def list_features(some_texts: pa.Array) -> pa.Array:
-        return in_slices(lambda part: Indicators.of(part, grams).to_arrow(), some_texts)
+        return Indicators.of(some_texts, grams).to_arrow()
 
-    features = batch_function(docs.sparkSession, list_features, "array<int>")("text")
+    features = sliced_function(docs.sparkSession, list_features, "array<int>")("text")
     lot, fold = F.xxhash64("id"), F.pmod(F.xxhash64("text"), F.lit(FOLDS))
     examples = checkpoint(
         texts.groupBy("id", "labels")

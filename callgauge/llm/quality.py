@@ -21,7 +21,7 @@ from callgauge.llm.learning import (
     sample_examples,
     sigmoid,
 )
-from callgauge.llm.tasks import batch_function, in_slices
+from callgauge.llm.tasks import sliced_function
 
 _MAX_SWEEPS = 100
 _TOLERANCE = 0.05
@@ -96,11 +96,7 @@ def score_quality(
     repeated rows stay. A null text scores as the empty one does, and no rows give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def quality_scores(texts: pa.Array) -> pa.Array:
-        return in_slices(shared.value.scores, texts)
-
-    score = batch_function(docs.sparkSession, quality_scores, "double")
+    score = sliced_function(docs.sparkSession, lambda texts: shared.value.scores(texts), "double")
     return docs.withColumn(score_column, score(text_of(text_column)))
 
 

@@ -21,8 +21,8 @@ from callgauge.sources.scratch import shared_folder
 
 Batches = Iterator[pa.RecordBatch]
 
-# Texts are worked on in slices of about this many bytes, which bounds a task's working memory.
-SLICE_BYTES = 2 << 20
+# Work is done in slices of about this many bytes or elements, which bounds a task's memory.
+_SLICE_SIZE = 2 << 20
 
 _PACKAGE = Path(__file__).resolve().parents[1]
 _supplied: WeakSet[SparkContext] = WeakSet()
@@ -51,7 +51,7 @@ def map_batches(df: DataFrame, function: Callable[[Batches], Batches], schema: s
 
 
 def batch_function(
-    spark: SparkSession, function: Callable[..., pa.Array], result_type: str
+    spark: SparkSession, function: Callable, result_type: str
 ) -> Callable[..., Column]:
     """A column function that applies ``function`` to Arrow arrays.
 
@@ -62,6 +62,21 @@ def batch_function(
     return F.arrow_udf(function, result_type).asNondeterministic()
 
 
+def sliced_function(
+    spark: SparkSession, function: Callable[[pa.Array], pa.Array], result_type: str
+) -> Callable[[Column], Column]:
+    """A ``batch_function`` of texts or lists, none null, that hands on each slice's result at once.
+
+    Results may be several times larger than their input, and never pile up for a whole batch.
+    """
+
+    def by_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield from map(function, _slices(batch))
+
+    return batch_function(spark, by_slices, result_type)
+
+
 def slice_bounds(sizes: np.ndarray, limit: int) -> Iterable[tuple[int, int]]:
     """Cut items into consecutive ranges that exceed ``limit`` by their last item at most."""
     return pairwise([*run_starts((np.cumsum(sizes) - sizes) // limit).tolist(), len(sizes)])
@@ -69,8 +84,13 @@ def slice_bounds(sizes: np.ndarray, limit: int) -> Iterable[tuple[int, int]]:
 
 def in_slices(function: Callable[[pa.Array], pa.Array], texts: pa.Array) -> pa.Array:
     """``function`` of ``texts``, which are not null, computed on a few whole texts at a time."""
-    bounds = list(slice_bounds(pc.binary_length(texts).to_numpy(), SLICE_BYTES)) or [(0, 0)]
-    return pa.concat_arrays([function(texts[start:stop]) for start, stop in bounds])
+    return pa.concat_arrays([function(part) for part in _slices(texts) or [texts]])
+
+
+def _slices(values: pa.Array) -> list[pa.Array]:
+    measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
+    bounds = slice_bounds(measure(values).to_numpy(), _SLICE_SIZE)
+    return [values[start:stop] for start, stop in bounds]
 
 
 def whole_groups(batches: Batches, key: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:

@@ -25,7 +25,7 @@ from callgauge.llm.learning import (
     sample_examples,
     sigmoid,
 )
-from callgauge.llm.tasks import batch_function, in_slices
+from callgauge.llm.tasks import sliced_function
 
 # The few dense inputs need hardly any penalty.
 _CHAIN_PENALTY = 0.01
@@ -101,12 +101,8 @@ def score_toxicity(docs: DataFrame, chain: ToxicityChain, text_column: str = "te
     is shuffled.
     """
     shared = docs.sparkSession.sparkContext.broadcast(chain)
-
-    def toxicity_chances(texts: pa.Array) -> pa.Array:
-        return in_slices(shared.value.chances, texts)
-
-    result_type = StructType([StructField(name, DoubleType()) for name in chain.links])
-    chances = batch_function(docs.sparkSession, toxicity_chances, result_type.toDDL())
+    fields = StructType([StructField(name, DoubleType()) for name in chain.links]).toDDL()
+    chances = sliced_function(docs.sparkSession, lambda texts: shared.value.chances(texts), fields)
     return docs.withColumn("toxicity", chances(text_of(text_column)))
 
 
