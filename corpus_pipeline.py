@@ -5,16 +5,19 @@ but the last return the columns that they were given. Each stage treats nulls, e
 repeated rows and empty tables as its operator says; further columns pass through under any name.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callgauge.llm import defaults
-from callgauge.llm.bpe import decode_ids, encode_texts
+from callgauge.llm.bpe import encode_texts
 from callgauge.llm.frames import bytes_of, spare_name
 from callgauge.llm.mixing import mix_sources
 from callgauge.llm.near_duplicates import Likeness, drop_near_duplicates
 from callgauge.llm.pii import pseudonymize
 from callgauge.llm.quality import score_quality
+from callgauge.session import build_session
 from callgauge.sources.scratch import output_folder
 from callgauge.sources.tables import read_table, write_table
 
@@ -53,7 +56,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """
     vocabulary = defaults.vocabulary(spark)
     decoded = spare_name(docs, "decoded")
-    both_ways = decode_ids(encode_texts(docs, vocabulary), vocabulary, bytes_column=decoded)
+    both_ways = encode_texts(docs, vocabulary, decoded_column=decoded)
     summary = {
         "n_tokens": F.size("token_ids").cast("bigint"),
         "decodes_exactly": F.col(decoded) == bytes_of("text"),
@@ -81,3 +84,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     for name, stage in STAGES:
         docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}.parquet")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder that holds documents and labels")
+    parser.add_argument("output_dir", help="a new folder for the table of each stage")
+    arguments = parser.parse_args()
+    run(build_session("corpus-pipeline"), arguments.data_dir, arguments.output_dir)
