@@ -1,3 +1,4 @@
+import threading
 from collections.abc import Callable, Iterator
 
 import pytest
@@ -9,6 +10,8 @@ from tests.awkward_tables import write_awkward_tables, write_empty_tables
 from tests.support import arrow_table, data_folder
 
 _QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+_LOSSES = 8
+_SECONDS_BETWEEN_LOSSES = 0.5
 
 
 @pytest.fixture(scope="session")
@@ -64,6 +67,25 @@ def no_broadcasts(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def vanishing_shuffles(spark: SparkSession, no_broadcasts: None) -> Iterator[None]:
+    """Makes Spark forget all shuffle output several times, so that finished tasks are redone."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    finished = threading.Event()
+
+    def lose_output() -> None:
+        for _ in range(_LOSSES):
+            if finished.wait(_SECONDS_BETWEEN_LOSSES):
+                return
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    saboteur = threading.Thread(target=lose_output)
+    saboteur.start()
+    yield
+    finished.set()
+    saboteur.join()
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))

@@ -1,34 +1,13 @@
 """Jobs give whole results although shuffle output keeps vanishing, as it does with an executor."""
 
-import threading
-
 import pytest
 
 from callgauge.plans import all_jobs, plain_sql
 from tests.support import assert_matches_sql, assert_rows, duck, tuples
 
 JOBS = all_jobs()
-LOSSES = 8
-SECONDS_BETWEEN_LOSSES = 0.5
-
-
-@pytest.fixture(autouse=True)
-def vanishing_shuffles(spark, no_broadcasts):
-    """Makes Spark forget all shuffle output several times, so that finished tasks are redone."""
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    finished = threading.Event()
-
-    def lose_output():
-        for _ in range(LOSSES):
-            if finished.wait(SECONDS_BETWEEN_LOSSES):
-                return
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-    saboteur = threading.Thread(target=lose_output)
-    saboteur.start()
-    yield
-    finished.set()
-    saboteur.join()
+
+pytestmark = pytest.mark.usefixtures("vanishing_shuffles")
 
 
 @pytest.mark.parametrize(
