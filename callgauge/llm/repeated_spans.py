@@ -215,7 +215,9 @@ def _search(contents: DataFrame, window: int) -> DataFrame:
             for first, end in slice_bounds(group_bytes, _BLOCK_BYTES):
                 yield _search_block(batch[bounds[first] : bounds[end]], window)
 
-    by_anchor = contents.drop("crowded").repartition("anchor").sortWithinPartitions("anchor")
+    # The copies of a repeated row may have been read by many tasks, each for the same segments.
+    distinct = contents.drop("crowded").repartition("anchor").dropDuplicates(["anchor", "digest"])
+    by_anchor = distinct.sortWithinPartitions("anchor")
     return map_batches(by_anchor, search_suffix_arrays, "key binary, start int, stop int")
 
 

@@ -80,7 +80,7 @@ def test_no_rows(frame):
     assert tuples(mix_sources(frame(DOCS, []), defaults.recipe())) == []
 
 
-def test_the_job_on_the_sample(spark):
+def test_the_job_on_the_sample_although_tasks_are_redone(spark, vanishing_shuffles):
     docs = sample_rows("documents", "sf0.01")
     sizes = {doc["doc_id"]: len(re.findall(r"[^\x20\x09-\x0D]+", doc["text"])) for doc in docs}
     by_source = defaultdict(list)

@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from callgauge.llm import jobs
 from callgauge.llm.repeated_spans import remove_repeated_spans
 from callgauge.llm.suffix_array import common_prefixes, suffix_array
+from callgauge.session import session_settings
 from tests.llm.support import TEXTS, made_up_text, sample_rows
 from tests.support import assert_rows, data_folder, tuples
 
@@ -75,6 +76,13 @@ def test_crowded_anchors_are_searched_in_further_rounds(frame):
     assert_cut_exactly(frame, rows, 100, crowd_bytes=300)
 
 
+def test_a_row_repeated_over_many_batches_does_not_overfill_a_block(spark):
+    docs = spark.range(6000).selectExpr("1 AS doc_id", f"'{made_up_text(60, 1)}' AS text")
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        cut = remove_repeated_spans(docs)
+    assert tuples(cut.select("kept_bytes")) == [(b"",)] * 6000
+
+
 def test_no_rows_and_clashing_columns(frame):
     schema = f"{TEXTS}, key int, Kept_Bytes int, attached map<int, int>, `a.b` int"
     assert tuples(remove_repeated_spans(frame(schema, []))) == []
@@ -87,7 +95,7 @@ def test_a_window_must_fit_a_block(frame):
         remove_repeated_spans(frame(TEXTS, []), 400, crowd_bytes=399)
 
 
-def test_the_job_on_the_sample(spark):
+def test_the_job_on_the_sample_although_tasks_are_redone(spark, vanishing_shuffles):
     docs = sample_rows("documents")
     expected = []
     for doc, (kept, runs) in zip(docs, cut_by_counting_windows([d["text"] for d in docs], 400)):
