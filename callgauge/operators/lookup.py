@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructField
 
-from callgauge.functions.columns import NESTED_TYPES, column
+from callgauge.functions.columns import NESTED_TYPES, column, sum_or_zero
 from callgauge.session import bytes_setting
 from callgauge.sources.scratch import checkpoint
 
@@ -32,10 +32,13 @@ class Lookup:
 
         It saves counting the rows, and is the only way to know the heavy keys of a stream.
         """
-        self.table = checkpoint(table)
+        # The table is measured while it is written. A redone task can only make it look larger.
+        size = Observation()
+        row_bytes = reduce(add, map(_bytes_of, table.schema))
+        self.table = checkpoint(table.observe(size, sum_or_zero(row_bytes).alias("bytes")))
         self.keys = list(keys)
         self.weight = weight
-        self.fits_broadcast = _fits_broadcast(self.table)
+        self.fits_broadcast = size.get["bytes"] < broadcast_limit(table.sparkSession)
 
     def attach_to(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """``rows`` with the table's other columns added, by an ``inner`` or a ``left`` join."""
@@ -87,12 +90,6 @@ def _split_count(splits: dict[int, int], keys: Sequence[str]) -> Column:
     return F.split(F.lit(per_slot), ",").cast("array<int>")[_slot(keys)]
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
-    limit = broadcast_limit(table.sparkSession)
-    row_bytes = reduce(add, map(_bytes_of, table.schema))
-    return limit > 0 and (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
-
-
 def _bytes_of(field: StructField) -> Column:
     value = column(field.name)
     if isinstance(field.dataType, NESTED_TYPES):

@@ -14,34 +14,33 @@ from callgauge.sources.scratch import checkpoint
 _BAND_BITS = 8
 
 
-def _stacked(df: DataFrame, rows: list[dict[str, Column]]) -> DataFrame:
-    """Stack the finite values of ``df``; one all-null row keeps every label if ``df`` is empty."""
-    finite = df.select(*(finite_or_null(column(name)).alias(name) for name in df.columns))
-    nothing = df.sparkSession.range(0, 1, numPartitions=1).select()
-    return finite.unionByName(nothing, allowMissingColumns=True).select(as_rows(rows))
+def _finite_values(df: DataFrame) -> DataFrame:
+    return df.select(*(finite_or_null(column(name)).alias(name) for name in df.columns))
 
 
 def numeric_summary(df: DataFrame, relative_error: float = 0.001) -> DataFrame:
     """Per column: the number of finite values, their extremes, mean, spread and quartiles."""
-    cells = [{"name": F.lit(name), "value": column(name)} for name in df.columns]
-    return (
-        _stacked(df, cells)
-        .groupBy("name")
-        .agg(
-            F.count("value").alias("samples"),
-            F.min("value").alias("min"),
-            F.avg("value").alias("mean"),
-            F.max("value").alias("max"),
-            F.stddev_samp("value").alias("stddev"),
-            *named(approx_percentile_columns("value", QUARTILES, relative_error)),
-        )
-    )
+
+    def summary(name: str) -> dict[str, Column]:
+        value = column(name)
+        return {
+            "name": F.lit(name),
+            "samples": F.count(value),
+            "min": F.min(value),
+            "mean": F.avg(value),
+            "max": F.max(value),
+            "stddev": F.stddev_samp(value),
+            **approx_percentile_columns(value, QUARTILES, relative_error),
+        }
+
+    return _finite_values(df).agg(as_rows(map(summary, df.columns)))
 
 
 def correlations(df: DataFrame) -> DataFrame:
     """The Pearson ``correlation`` of each two columns, over the rows where both are finite.
 
-    It is null where either column is constant on those rows.
+    It is null where either column is constant on those rows. The pairs are stacked, because side
+    by side their aggregates are too many for Spark to compile, and take twice as long.
     """
     pairs = list(combinations(df.columns, 2))
     cells = [
@@ -56,8 +55,12 @@ def correlations(df: DataFrame) -> DataFrame:
     both_vary = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
     pearson = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
     bounded = F.when(F.abs(pearson) > 1, F.signum(pearson)).otherwise(pearson)
+    # One row of nulls keeps every pair in the result if ``df`` is empty.
+    nothing = df.sparkSession.range(0, 1, numPartitions=1).select()
     measured = (
-        _stacked(df, cells)
+        _finite_values(df)
+        .unionByName(nothing, allowMissingColumns=True)
+        .select(as_rows(cells))
         .groupBy("pair")
         .agg(F.count("a").alias("samples"), F.when(both_vary, bounded).alias("correlation"))
     )
