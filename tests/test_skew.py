@@ -1,6 +1,7 @@
 """Joins and running computations stay right, and spread out, when one key dominates."""
 
 from itertools import accumulate
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -55,16 +56,15 @@ def test_no_task_receives_a_dominant_series_for_its_tail_percentiles(spark, tmp_
     series = ["if(id % 10 < 9, 'busy', 'quiet') AS metric", "'MX' AS country_code"]
     readings = spark.range(200_000, numPartitions=4).selectExpr(*series, "exp(id / 2e4) AS value")
     readings.write.parquet(f"{tmp_path}/call_metrics.parquet")
-    tracker = spark._jsc.sc().statusStore()
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
 
-    def shuffled_bytes():
-        spark._jsc.sc().listenerBus().waitUntilEmpty()
-        return tracker.executorSummary("driver").totalShuffleRead()
+    def shuffle_files():
+        return {file for top in disk.localDirs() for file in Path(str(top)).glob("*/shuffle*.data")}
 
-    before = shuffled_bytes()
-    assert len(tuples(metric_tail_percentiles(spark, str(tmp_path)))) == 12
+    before, result = shuffle_files(), metric_tail_percentiles(spark, str(tmp_path))
+    assert len(tuples(result)) == 12
     # All tasks together receive less than a quarter of the busy series' eight-byte values.
-    assert 0 < shuffled_bytes() - before < 180_000 * 8 / 4
+    assert 0 < sum(file.stat().st_size for file in shuffle_files() - before) < 180_000 * 8 / 4
 
 
 def test_copies_of_a_key_are_reduced_before_the_shuffle(spark):
