@@ -13,6 +13,7 @@ from callgauge.functions.columns import column
 from callgauge.llm.frames import attach, bytes_of, text_of, workspace
 from callgauge.llm.tasks import Batches, map_batches
 from callgauge.llm.warc_records import Record, gzip_member, parse_archive
+from callgauge.sources.files import FileSystem
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "
@@ -41,7 +42,7 @@ def write_archives(
     Of the rows with equal payloads of at least ``min_revisit_bytes``, the one with the largest id
     is a response and the others are revisits of it; smaller payloads are all responses.
     ``captured_at`` gives each row's time in UTC. The archives go through Spark's own file writer,
-    so a task that is run twice leaves one file, on any file system. That writer names them *.txt.
+    so a task that is run twice leaves one file, on any file system.
 
     A null page is empty, a null or empty URL is ``about:blank``, and a null time is the epoch.
     White space in a URL is percent-encoded. A null id counts as the smallest, and ties go to the
@@ -68,6 +69,9 @@ def write_archives(
         members = map_batches(records, compress_records, "member binary")
         writer = members.select(F.col("member").cast("string")).write
         writer.option("maxRecordsPerFile", records_per_archive).text(folder, "none", lineSep="\0")
+    files = FileSystem(pages.sparkSession, folder)
+    for name in files.names_in(folder):
+        files.move(f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}.warc.gz")
 
 
 def read_archives(spark: SparkSession, path: str, with_payloads: bool = True) -> DataFrame:

@@ -81,6 +81,7 @@ def test_odd_pages_make_the_round_trip(spark, frame, tmp_path):
     assert_rows(records.select(*names.split()), [expected(*row) for row in rows])
     for archive, offset, length, url in tuples(records["archive", "offset", "length", "url"]):
         member = Path(archive.removeprefix("file:")).read_bytes()[offset : offset + length]
+        assert archive.endswith(".warc.gz")
         assert gzip.decompress(member).startswith(b"WARC/1.1\r\nWARC-Type: re")
         assert url.startswith(("http://example.com/", "about:blank")) and url.split() == [url]
 
