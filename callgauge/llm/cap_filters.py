@@ -16,7 +16,7 @@ from callgauge.llm.arrays import owners_of, places_of
 _BOOKS = 3
 # Fewer dimensions are embedded in this many, where the books' words are spread well.
 _LEAST_DIMENSION = 48
-_FILTERS_PER_CODE = 2
+_FILTERS_PER_CODE = 1
 # The chance that a vector meets an unrelated one in a filter that it passes.
 _CHANCE_MEETINGS = 0.05
 _TRIAL_PAIRS = 2000

@@ -81,8 +81,9 @@ def near_vector_groups(
             .agg(*map(F.expr, ("min(id) id", "count(*) copies", "first(vector) vector")))
             .withColumn("node", F.monotonically_increasing_id())
         )
-        decoded = store(_with_filters(nodes.drop("digest", "id"), closeness))
-        verified = store(_verify(_tiles(decoded, closeness), closeness.cosine))
+        shared = store(_shared_caps(store(_decode(nodes, closeness))))
+        tiles = _tiles(shared, nodes.drop("digest", "id"), closeness.block_size)
+        verified = store(_verify(tiles, closeness.cosine))
         links = verified.where("node != other").select("node", "other").distinct()
         stars = connected_components(links, store)
 
@@ -104,7 +105,8 @@ def _scaled(vectors: pa.Array) -> np.ndarray:
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
-def _with_filters(nodes: DataFrame, closeness: Closeness) -> DataFrame:
+def _decode(nodes: DataFrame, closeness: Closeness) -> DataFrame:
+    """All ``filters`` that each node passes."""
     settings = book_size_for(nodes.count()), closeness.cosine, closeness.miss_rate, closeness.seed
 
     def list_decode(vectors: pa.Array) -> pa.Array:
@@ -121,24 +123,50 @@ def _with_filters(nodes: DataFrame, closeness: Closeness) -> DataFrame:
         return list_array(offsets, filters[np.lexsort([filters, rows])])
 
     decode = batch_function(nodes.sparkSession, list_decode, "array<bigint>")
-    return nodes.withColumn("filters", decode("vector"))
+    return nodes.select("node", "scope", decode("vector").alias("filters"))
 
 
-def _tiles(nodes: DataFrame, closeness: Closeness) -> DataFrame:
-    """Each node of a shared filter, once for each tile that its block belongs to."""
-    caps = nodes.select("node", "scope", F.explode("filters").alias("filter"))
-    caps = caps.select("node", "filter", F.xxhash64("scope", "filter").alias("cap"))
-    shared = caps.groupBy("cap").count().where("count > 1")
-    blocks = F.ceil(F.col("count") / closeness.block_size)
+def _shared_caps(decoded: DataFrame) -> DataFrame:
+    """Each node's ``caps``: its filters that others pass too, the most crowded first."""
+    caps = decoded.select("node", "scope", F.explode("filters").alias("filter"))
+    caps = caps.select("node", F.xxhash64("scope", "filter").alias("cap"))
+    shared = attach(caps, caps.groupBy("cap").count().where("count > 1"), "cap")
+    ranked = F.sort_array(F.collect_list(F.struct("count", "cap")), asc=False)
+    return shared.groupBy("node").agg(ranked.alias("caps"))
+
+
+def _tiles(shared: DataFrame, nodes: DataFrame, block_size: int) -> DataFrame:
+    """Each node once for every tile that needs it, with the caps ``earlier`` than the tile's.
+
+    A pair belongs to the first cap that it shares. A node's very first is its ``home``, so in any
+    other cap the visitors from one home have met already. Those from the most crowded home get
+    blocks of their own, which do not face each other.
+    """
+    places = shared.select("node", "caps", F.posexplode("caps.cap").alias("place", "cap"))
+    places = places.selectExpr("node", "cap", "caps[0] home", "slice(caps.cap, 1, place) earlier")
+    homes = places.groupBy("cap", "home").count()
+    main, everyone = F.max(F.struct("home", "count")), F.sum("count")
+    acquainted = F.when(main["home"]["cap"] != F.col("cap"), main["count"]).otherwise(0)
+    layouts = homes.groupBy("cap").agg(
+        main["home"].alias("main_home"),
+        F.ceil((everyone - acquainted) / block_size).alias("open_blocks"),
+        F.ceil(acquainted / block_size).alias("closed_blocks"),
+    )
+
+    open_blocks, closed_blocks = F.col("open_blocks"), F.col("closed_blocks")
+    is_closed = (closed_blocks > 0) & (F.col("home") == F.col("main_home"))
+    lot = F.xxhash64("node")
+    block = F.when(is_closed, open_blocks + F.pmod(lot, closed_blocks))
+    faced = F.when(is_closed, open_blocks).otherwise(open_blocks + closed_blocks)
     tile = F.xxhash64("cap", F.least("block", "facing"), F.greatest("block", "facing"))
-    places = (
-        attach(caps, shared, "cap")
-        .withColumn("block", F.pmod(F.xxhash64("node"), blocks))
+    side = F.signum(F.col("block") - F.col("facing")).cast("tinyint")
+    return (
+        attach(places, layouts.where(open_blocks > 0), "cap")
+        .withColumn("block", block.otherwise(F.pmod(lot, open_blocks)))
         .join(nodes, "node")
-        .withColumn("facing", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .withColumn("facing", F.explode(F.sequence(F.lit(0), faced - 1)))
+        .select(tile.alias("tile"), side.alias("side"), "earlier", *nodes.columns)
     )
-    side = F.signum(F.col("block") - F.col("facing")).cast("tinyint")
-    return places.select(tile.alias("tile"), side.alias("side"), "filter", *nodes.columns)
 
 
 def _verify(tiles: DataFrame, cosine: float) -> DataFrame:
@@ -159,7 +187,7 @@ def _verify(tiles: DataFrame, cosine: float) -> DataFrame:
                 close &= (sides[tile, None] == -sides[tile]) & (labels[tile, None] == labels[tile])
                 if not (close := np.triu(close, 1)).any():
                     continue
-                close &= ~_met_earlier(batch["filters"][tile], batch["filter"][start].as_py())
+                close &= ~_met_earlier(batch["earlier"][tile])
                 links[tile] = (close | close.T) @ copies[tile]
                 others[tile] = nodes[tile][least_reachable(*np.nonzero(close), stop - start)]
             per_node = pa.record_batch({"node": nodes, "other": others, "links": links})
@@ -169,11 +197,10 @@ def _verify(tiles: DataFrame, cosine: float) -> DataFrame:
     return map_batches(by_tile, verify_tiles, "node bigint, other bigint, links bigint")
 
 
-def _met_earlier(filter_lists: pa.Array, current: int) -> np.ndarray:
-    """Whether two nodes share a filter below ``current``. A pair counts only in its least one."""
-    offsets, filters = list_parts(filter_lists)
-    earlier = filters < current
-    distinct, numbers = np.unique(filters[earlier], return_inverse=True)
-    passes = np.zeros((len(filter_lists), len(distinct)), np.float32)
-    passes[owners_of(np.diff(offsets))[earlier], numbers] = 1
+def _met_earlier(earlier_caps: pa.Array) -> np.ndarray:
+    """For each two nodes, whether their lists of earlier caps have one in common."""
+    offsets, caps = list_parts(earlier_caps)
+    distinct, numbers = np.unique(caps, return_inverse=True)
+    passes = np.zeros((len(earlier_caps), len(distinct)), np.float32)
+    passes[owners_of(np.diff(offsets)), numbers] = 1
     return passes @ passes.T > 0
