@@ -9,11 +9,12 @@ from callgauge.llm.capture_index import capture_histories
 from callgauge.llm.frames import bytes_of
 from callgauge.llm.learning import is_held_out
 from callgauge.llm.mixing import plan_mix
-from callgauge.llm.near_duplicates import Likeness, near_duplicate_groups
+from callgauge.llm.near_duplicates import near_duplicate_groups
 from callgauge.llm.near_vectors import Closeness, near_vector_groups
 from callgauge.llm.pii import pseudonymize
 from callgauge.llm.quality import score_quality
 from callgauge.llm.repeated_spans import remove_repeated_spans
+from callgauge.llm.shingles import Likeness
 from callgauge.llm.top_k import top_k_inner_products
 from callgauge.llm.toxicity import fit_toxicity_chain, score_toxicity
 from callgauge.llm.warc import read_archives, resolve_revisits, write_archives

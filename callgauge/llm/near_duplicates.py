@@ -5,47 +5,37 @@
 2. Nodes that agree in a band share a bucket. Each is compared, on the full sets, with its bucket's
    leader only, which is linear in the size of the bucket.
 3. Where that leaves a bucket in several components, its nodes may have further links. Exact prefix
-   and position bounds (Xiao et al., 2008) tell which pairs from different components can still
-   reach the threshold, and only those are compared. Boilerplate can fill a bucket with a third of
-   the corpus, yet yields no pair here, since each text has too many shingles of its own.
+   and position bounds tell which pairs from different components can still reach the threshold,
+   and only those are compared. Boilerplate can fill a bucket with a third of the corpus,
+   yet yields no pair here, since each text has too many shingles of its own.
 
 No bucket is capped, and none is ever gathered in one task.
 """
 
-from dataclasses import dataclass
-from fractions import Fraction
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from callgauge.llm.arrays import list_array, list_parts, offsets_of
 from callgauge.llm.components import connected_components, with_components
 from callgauge.llm.frames import Store, attach, repeat_rows, row_key, text_of, workspace
-from callgauge.llm.shingles import MinMaxHash, shingle_sets
+from callgauge.llm.prefix_filter import (
+    across_components,
+    likeliest_pairs,
+    partners_among,
+    partners_per_prefix,
+    possible_pairs,
+    prefixes_of,
+    still_open,
+)
+from callgauge.llm.shingles import Likeness, shingle_sets
 from callgauge.llm.tasks import Batches, in_slices, map_batches
 from callgauge.sources.scratch import checkpoint
 
-
-@dataclass(frozen=True)
-class Likeness:
-    """Texts are linked if their sets of ``shingle_words`` words reach the Jaccard ``threshold``."""
-
-    threshold: float = 0.8
-    shingle_words: int = 5
-    hashing: MinMaxHash = MinMaxHash()
-
-    def __post_init__(self) -> None:
-        if not 0 < self.threshold <= 1 or self.shingle_words < 1:
-            raise ValueError("expected 0 < threshold <= 1 and a positive shingle_words")
-
-    def reached(self, shared: Column, size: Column, other_size: Column) -> Column:
-        """Whether sets with so many ``shared`` elements are linked, in exact whole numbers."""
-        ratio = Fraction(self.threshold).limit_denominator(10**6)
-        union = size.cast("bigint") + other_size - shared
-        return shared.cast("bigint") * ratio.denominator >= union * ratio.numerator
+# How many partners a prefix meets, on average, in the first round that draws them by lot.
+_FIRST_TRIES = 8
 
 
 def near_duplicate_groups(
@@ -179,69 +169,23 @@ def _link_the_rest(
 ) -> DataFrame:
     """``stars``, joined by all links among the nodes of buckets that no leader has settled."""
     crowds = store(with_components(members.where("crowd > 2").select("bucket", "node"), stars))
-    unsettled = attach(crowds, _across_components(crowds, "bucket"), "bucket")
+    unsettled = attach(crowds, across_components(crowds, "bucket"), "bucket")
     unsettled = unsettled.select("node", "component").distinct()
-    prefixes = store(_prefixes(sets.join(unsettled, "node"), likeness))
-    # Trying each node's likeliest partner first joins up most of a large group, after which few
-    # pairs are left that lie in different components.
-    for likeliest_only in (True, False):
-        if prefixes.isEmpty():
-            break
-        links = _confirm(_possible_pairs(prefixes, likeness, likeliest_only), sets, likeness)
-        stars = connected_components(stars.unionByName(links), store)
-        if likeliest_only:
-            prefixes = with_components(prefixes, stars)
-            still_open = _across_components(prefixes, "shingle").select("shingle")
-            prefixes = store(attach(prefixes, still_open, "shingle"))
-    return stars
-
-
-def _across_components(rows: DataFrame, key: str) -> DataFrame:
-    """The values of ``key`` that occur in several components, with their number of ``holders``."""
-    several = (F.min("component") != F.max("component")).alias("several")
-    per_key = rows.groupBy(key).agg(F.count("*").alias("holders"), several)
-    return per_key.where("several").drop("several")
-
-
-def _prefixes(sets: DataFrame, likeness: Likeness) -> DataFrame:
-    """The shingles that can be the rarest one which a node shares with a linked outsider.
-
-    With a node's shingles ordered from rare to common, ``rest`` counts those from this one on, and
-    so bounds the overlap. Shingles that only one component holds cannot be part of it at all.
-    """
-    sized = sets.withColumn("size", F.size("shingles"))
-    held = sized.select("node", "component", "size", F.explode("shingles").alias("shingle"))
-    common_first = Window.partitionBy("node").orderBy(F.desc("holders"), "shingle")
-    return (
-        attach(held, _across_components(held, "shingle"), "shingle")
-        .withColumn("rest", F.row_number().over(common_first))
-        .where(likeness.reached(F.col("rest"), F.col("size"), F.col("rest")))
-        .drop("holders")
-    )
-
-
-def _possible_pairs(prefixes: DataFrame, likeness: Likeness, likeliest_only: bool) -> DataFrame:
-    """The distinct pairs from different components whose prefixes allow a link.
-
-    A node first meets one summary row per component, so the pairs inside a large component, or
-    with one that is out of reach, are never formed.
-    """
-    rest, size = F.col("rest"), F.col("size")
-    possible = likeness.reached(F.least(rest, "other_rest"), size, F.col("other_size"))
-    # The smaller set of a linked pair would also be linked to a set of its own size.
-    partners = prefixes.where(likeness.reached(rest, size, size)).selectExpr(
-        "node AS other", "rest AS other_rest", "size AS other_size", "(shingle, component) AS party"
-    )
-    outside = F.col("component") != F.col("party.component")
-    if likeliest_only:
-        slack = (F.col("other_rest") / F.col("other_size")).alias("slack")
-        best = partners.groupBy("party.shingle").agg(F.max(F.struct(slack, "*")).alias("best"))
-        pairs = attach(prefixes, best.select("shingle", "best.*"), "shingle").where(outside)
-    else:
-        parties = partners.groupBy("party", "party.shingle").agg(
-            F.max("other_rest").alias("other_rest"), F.min("other_size").alias("other_size")
-        )
-        in_reach = attach(prefixes, parties, "shingle").where(outside & possible)
-        pairs = attach(in_reach, partners, "party").where(F.col("other_size") <= size)
-    ordered = [F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")]
-    return pairs.where(possible).select(*ordered).distinct()
+    prefixes = store(prefixes_of(sets.join(unsettled, "node"), likeness))
+    if prefixes.isEmpty():
+        return stars
+
+    # Each round joins up more of a large group, and what is joined need not be compared. The
+    # partners take their turns by lot, a growing share per round, until all have had theirs.
+    pairs, share_done, tries = likeliest_pairs(prefixes, likeness), 0.0, _FIRST_TRIES
+    lot = F.pmod(F.xxhash64("other"), F.lit(2**52)) / 2**52
+    while True:
+        stars = connected_components(stars.unionByName(_confirm(pairs, sets, likeness)), store)
+        if share_done >= 1:
+            return stars
+        prefixes = store(still_open(with_components(prefixes, stars), likeness))
+        if not (per_prefix := partners_per_prefix(prefixes, likeness)):
+            return stars
+        first, share_done = share_done, share_done + tries / per_prefix
+        partners = partners_among(prefixes, likeness).where((lot >= first) & (lot < share_done))
+        pairs, tries = possible_pairs(prefixes, partners, likeness), 4 * tries

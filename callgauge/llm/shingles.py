@@ -1,11 +1,13 @@
-"""Sets of word shingles, and their min-max hash signatures (Ji et al., 2013)."""
+"""Sets of word shingles, their likeness, and their min-max hash signatures (Ji et al., 2013)."""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
 
 from callgauge.llm.arrays import hash_pairs, hash_strings, scramble, sorted_distinct
 from callgauge.llm.words import ngrams, split_words
@@ -73,3 +75,22 @@ class MinMaxHash:
         for row in range(self.rows):
             keys = hash_pairs(keys, values[:, :, row])
         return keys.view(np.int64)
+
+
+@dataclass(frozen=True)
+class Likeness:
+    """Texts are linked if their sets of ``shingle_words`` words reach the Jaccard ``threshold``."""
+
+    threshold: float = 0.8
+    shingle_words: int = 5
+    hashing: MinMaxHash = MinMaxHash()
+
+    def __post_init__(self) -> None:
+        if not 0 < self.threshold <= 1 or self.shingle_words < 1:
+            raise ValueError("expected 0 < threshold <= 1 and a positive shingle_words")
+
+    def reached(self, shared: Column, size: Column, other_size: Column) -> Column:
+        """Whether sets with so many ``shared`` elements are linked, in exact whole numbers."""
+        ratio = Fraction(self.threshold).limit_denominator(10**6)
+        union = size.cast("bigint") + other_size - shared
+        return shared.cast("bigint") * ratio.denominator >= union * ratio.numerator

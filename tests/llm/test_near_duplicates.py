@@ -12,8 +12,8 @@ from callgauge.llm import jobs, near_duplicates
 from callgauge.llm.arrays import scramble
 from callgauge.llm.components import connected_components
 from callgauge.llm.frames import workspace
-from callgauge.llm.near_duplicates import Likeness, drop_near_duplicates, near_duplicate_groups
-from callgauge.llm.shingles import MinMaxHash
+from callgauge.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from callgauge.llm.shingles import Likeness, MinMaxHash
 from callgauge.plans import plain_sql
 from tests.llm.support import TEXTS, least_reachable_by_search, made_up_text, made_up_words
 from tests.support import assert_matches_sql, assert_rows, data_folder, tuples
@@ -41,10 +41,10 @@ def assert_grouped_exactly(frame, texts, percent, hashing=MinMaxHash()):
     return keepers
 
 
-def edited(words, edits, seed):
+def edited(words, edits, seed, margin=0):
     rng, words = random.Random(seed), list(words)
     for number in range(edits):
-        words[rng.randrange(len(words))] = f"edit{seed}-{number}"
+        words[rng.randrange(margin, len(words) - margin)] = f"edit{seed}-{number}"
     return " ".join(words)
 
 
@@ -86,14 +86,37 @@ def test_links_that_no_leader_has_are_found_in_crowded_buckets(frame, many_parti
     assert set(keepers[:26]) == {0} and len(set(keepers)) > 5
 
 
-def test_large_groups_are_not_compared_pair_by_pair(frame, monkeypatch):
-    confirm, compared = near_duplicates._confirm, []
+@pytest.fixture
+def compared(monkeypatch):
+    """The number of pairs whose full sets were compared, round by round."""
+    confirm, counts = near_duplicates._confirm, []
 
     def counting(pairs, *others):
-        compared.append(pairs.count())
+        counts.append(pairs.count())
         return confirm(pairs, *others)
 
     monkeypatch.setattr(near_duplicates, "_confirm", counting)
+    return counts
+
+
+def test_rare_links_among_copies_that_just_miss_each_other_are_all_found(frame, compared):
+    copies = [edited(made_up_words(150, 1), 2, seed, margin=5) for seed in range(200)]
+    assert_grouped_exactly(frame, copies, 82)
+    assert len(compared) > 3
+
+
+def test_a_group_without_an_original_is_joined_by_a_few_partners_each(frame, compared):
+    # Two of these are linked only if they were edited in one same place, as one pair in seven is.
+    words, places = made_up_words(150, 1), [*combinations(range(5, 145, 5), 2)] * 2
+    copies = [
+        " ".join(f"edit{n}" if place in changed else word for place, word in enumerate(words))
+        for n, changed in enumerate(places)
+    ]
+    assert set(assert_grouped_exactly(frame, copies, 81)) == {0}
+    assert sum(compared) < 30 * len(copies)
+
+
+def test_large_groups_are_not_compared_pair_by_pair(frame, compared):
     copies = [edited(made_up_words(150, 1), 1 + seed % 2, seed) for seed in range(300)]
     sharing = [f"{made_up_text(100, 2)} {made_up_text(30, seed)}" for seed in range(3, 303)]
     assert_grouped_exactly(frame, copies + sharing, 80)
@@ -113,6 +136,6 @@ def test_no_rows(frame):
     assert tuples(drop_near_duplicates(frame(TEXTS, []))) == []
 
 
-def test_the_job_matches_its_sql(spark):
+def test_the_job_matches_its_sql_although_tasks_are_redone(spark, vanishing_shuffles):
     job, folder = jobs.near_duplicate_documents, data_folder("sf0.01")
     assert_matches_sql(job(spark, folder), folder, plain_sql(job))
