@@ -14,9 +14,10 @@ from callgauge.llm import defaults
 from callgauge.llm.bpe import encode_texts
 from callgauge.llm.frames import bytes_of, spare_name
 from callgauge.llm.mixing import mix_sources
-from callgauge.llm.near_duplicates import Likeness, drop_near_duplicates
+from callgauge.llm.near_duplicates import drop_near_duplicates
 from callgauge.llm.pii import pseudonymize
 from callgauge.llm.quality import score_quality
+from callgauge.llm.shingles import Likeness
 from callgauge.session import build_session
 from callgauge.sources.scratch import output_folder
 from callgauge.sources.tables import read_table, write_table
