@@ -125,6 +125,7 @@ def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     collect = command("collect-logs", collect_logs)
     collect.add_argument("log_dir", help="the folder that spark.eventLog.dir names")
     collect.add_argument("data_dir", help="the folder of tables to add it to")
+    collect.add_argument("--append", action="store_true", help="implied: new files are added")
     return parser
 
 
