@@ -23,12 +23,23 @@ Batches = Iterator[pa.RecordBatch]
 
 # Work is done in slices of about this many bytes or elements, which bounds a task's memory.
 _SLICE_SIZE = 2 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _PACKAGE = Path(__file__).resolve().parents[1]
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_session(spark: SparkSession) -> None:
+    """Ship the library, and keep Arrow batches small unless the session has chosen their size.
+
+    The setting stays, because most operators are lazy and Spark reads it only when they run.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _SLICE_SIZE)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Make this package importable on the executors, present and future, once per application."""
     context = spark.sparkContext
     # A package that is not a folder came as an archive, which Spark already hands out.
@@ -46,7 +57,7 @@ def ship_library(spark: SparkSession) -> None:
 
 def map_batches(df: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for a function of this package."""
-    ship_library(df.sparkSession)
+    prepare_session(df.sparkSession)
     return df.mapInArrow(function, schema)
 
 
@@ -58,7 +69,7 @@ def batch_function(
     It is declared non-deterministic only so that Spark evaluates it once per row, instead of
     copying it into every filter and projection that uses its result.
     """
-    ship_library(spark)
+    prepare_session(spark)
     return F.arrow_udf(function, result_type).asNondeterministic()
 
 
