@@ -97,8 +97,9 @@ def repeat_rows(rows: DataFrame, id_column: str, wanted: DataFrame) -> DataFrame
     """Each distinct row as often as ``wanted`` says; it has a ``row_key`` ``key`` and ``times``."""
     key, times = spare_name(rows, "key"), spare_name(rows, "times")
     wanted = wanted.select(F.col("key").alias(key), F.col("times").cast("int").alias(times))
+    # With the very same type on both sides, one shuffle serves the deduplication and the join.
     return (
-        rows.withColumn(key, row_key(rows, id_column))
+        rows.withColumn(key, row_key(rows, id_column).cast(wanted.schema[key].dataType))
         .dropDuplicates([key])
         .join(wanted, key)
         .withColumn(times, F.explode(F.array_repeat(F.lit(0), F.col(times))))
