@@ -9,7 +9,9 @@ import pytest
 
 from callgauge import metric_rollup
 from callgauge.operators import lateness, outliers, series
-from callgauge.streaming.rollups import replay_rollups
+from callgauge.sources.metric_files import arrival_day
+from callgauge.streaming.replay import replay_daily
+from callgauge.streaming.rollups import rollup_stream
 from tests.support import assert_rows, at, tuples
 
 MEANS = "metric string, window_start timestamp_ntz, mean double"
@@ -81,6 +83,6 @@ def test_the_late_readings_are_those_that_the_stream_drops(frame, tmp_path):
     )
     late = lateness.late_readings(readings).select(*readings.columns)
     assert sorted(time for time, *_ in tuples(late)) == [at("12:29"), at("13:29")]
-    emitted = replay_rollups(readings, str(tmp_path), "late")
+    emitted = replay_daily(readings, arrival_day(), rollup_stream, str(tmp_path), "late")
     in_time = metric_rollup(readings.exceptAll(late)).where("hour(window_start) < 20")
     assert_rows(emitted, tuples(in_time))
