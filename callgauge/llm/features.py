@@ -16,6 +16,7 @@ from callgauge.llm.arrays import (
     list_parts,
     offsets_of,
     owners_of,
+    scramble,
     sorted_distinct,
     string_parts,
 )
@@ -87,7 +88,9 @@ class Indicators:
 
     def holders(self, chosen_rows: np.ndarray) -> np.ndarray:
         """For each feature, how many of the rows in the mask ``chosen_rows`` have it."""
-        return np.bincount(self.features[self._spread(chosen_rows)], minlength=FEATURE_COUNT)
+        counts = np.zeros(FEATURE_COUNT, np.int64)
+        np.add.at(counts, self.features[self._spread(chosen_rows)], 1)
+        return counts
 
     def subset(self, chosen_rows: np.ndarray, wanted: np.ndarray) -> "Indicators":
         """The rows in the mask ``chosen_rows``, with only the features in the mask ``wanted``."""
@@ -119,7 +122,8 @@ def style_grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 def vocabulary_grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Words and pairs of words without case and ASCII signs, and the beginnings of words.
 
-    Beginnings stand in for stems, so that an unseen form of a known word still counts.
+    Beginnings stand in for stems, so that an unseen form of a known word still counts. One that
+    recurs counts once more, since a harmless word may begin the same way by accident.
     """
     offsets, content = string_parts(pc.utf8_lower(texts))
     plain = binary_array(offsets, np.where(_IS_SIGN[content], np.uint8(ord(" ")), content))
@@ -130,7 +134,16 @@ def vocabulary_grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]
     lengths = pc.utf8_length(words.distinct).to_numpy()[words.codes]
     for length in _STEM_LENGTHS:
         stems = hash_strings(pc.utf8_slice_codeunits(words.distinct, 0, length), seed=length)
-        yield stems[words.codes[lengths >= length]], words.rows[lengths >= length]
+        occurrences = stems[words.codes[lengths >= length]], words.rows[lengths >= length]
+        yield occurrences
+        yield _recurring(*occurrences)
+
+
+def _recurring(hashes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A further gram for each that a row holds more than once."""
+    cells = np.sort(rows << 32 | (hashes >> np.uint64(32)).view(np.int64))
+    again = cells[~is_run_start(cells)]
+    return scramble((again & 0xFFFFFFFF).view(np.uint64)), again >> 32
 
 
 def _repeats(words: Words) -> np.ndarray:

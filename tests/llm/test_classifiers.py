@@ -100,7 +100,7 @@ def test_without_two_classes_all_odd_texts_score_alike(frame, marks, share):
 
 def test_toxicity_on_held_out_documents(spark):
     outcomes = held_out_outcomes(tuples(jobs.toxicity_scores(spark, data_folder("sf0.1"))), "toxic")
-    assert recall(outcomes, 1) > 0.8 and recall(outcomes, 0) > 0.99
+    assert recall(outcomes, 1) > 0.85 and recall(outcomes, 0) > 0.99
 
 
 def test_a_later_category_learns_from_an_earlier_one(frame):
