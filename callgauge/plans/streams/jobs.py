@@ -104,7 +104,9 @@ def metric_stream_progress(
     readings = read_table(spark, data_dir, "call_metrics").select(*ROLLUP_INPUT)
     with StreamJournal(spark, f"{work_dir}/journal", name):
         replay_daily(readings, arrival_day(), observed_rollup_stream, work_dir, name)
-    progress = feeds.stream_progress(parse_events(read_log_lines(spark, f"{work_dir}/journal")))
+    # The journal has two lines per delivery, which one task takes without any shuffle.
+    journal = read_log_lines(spark, f"{work_dir}/journal").coalesce(1)
+    progress = feeds.stream_progress(parse_events(journal))
     return delivery_progress(progress).drop("query_id")
 
 

@@ -9,7 +9,7 @@ from callgauge.functions.numbers import nearest_long
 from callgauge.functions.times import from_epoch_millis, parse_iso_millis
 from callgauge.monitoring.progress import input_rows
 from callgauge.operators.rollup import SERIES, metric_rollup
-from callgauge.sources.metric_files import arrival_day, rollup_folders
+from callgauge.sources.metric_files import rollup_folders
 from callgauge.sources.scratch import checkpoint
 from callgauge.streaming.endpoints import AppendStream, read_metrics
 from callgauge.streaming.settings import RollupSettings
@@ -49,7 +49,7 @@ def observed_rollup_stream(spark: SparkSession, settings: RollupSettings) -> App
     reread = F.filter(opened, lambda path, index: path == F.get(opened, index + 1))
     observed = readings.observe(
         "delivery",
-        F.max(arrival_day()).cast("string").alias("day"),
+        F.to_date(F.max("arrived_at")).cast("string").alias("day"),
         F.array_join(reread, " ").alias("reread"),
     )
     return rollup_stream(spark, settings, observed)
