@@ -11,7 +11,7 @@ from functools import lru_cache
 
 import numpy as np
 
-from callgauge.llm.arrays import owners_of, places_of
+from callgauge.llm.arrays import offsets_of, owners_of, places_of
 
 _BOOKS = 3
 # Fewer dimensions are embedded in this many, where the books' words are spread well.
@@ -20,7 +20,8 @@ _FILTERS_PER_CODE = 1
 # The chance that a vector meets an unrelated one in a filter that it passes.
 _CHANCE_MEETINGS = 0.05
 _TRIAL_PAIRS = 2000
-_VECTORS_AT_ONCE = 1024
+# Inner products are taken this many at a time, so that they stay in a core's cache.
+_PRODUCTS_AT_ONCE = 1 << 18
 
 
 def book_size_for(vector_count: int) -> int:
@@ -41,7 +42,8 @@ class CapFilters:
         random = np.random.default_rng([seed, dimension])
         self._book_size = book_size
         width = -(-max(dimension, _LEAST_DIMENSION) // _BOOKS)
-        self._books = _unit(random.normal(size=(_BOOKS, book_size, width))) / math.sqrt(_BOOKS)
+        books = _unit(random.normal(size=(_BOOKS, book_size, width))) / math.sqrt(_BOOKS)
+        self._books = books.astype(np.float32)
 
         first, aside = _unit(random.normal(size=(2, _TRIAL_PAIRS, _BOOKS * width)))
         aside = _unit(aside - first * np.sum(first * aside, axis=1, keepdims=True))
@@ -52,27 +54,40 @@ class CapFilters:
         if not caught:
             raise ValueError(f"cosine {cosine} is too low to be found by filters")
         codes = math.ceil(math.log(miss_rate) / math.log(1 - caught))
-        self._rotations = np.linalg.qr(random.normal(size=(codes, _BOOKS * width, dimension))).Q
+        rotations = np.linalg.qr(random.normal(size=(codes, _BOOKS * width, dimension))).Q
+        self._rotations = rotations.astype(np.float32)
 
     def filters(self, unit_vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Rows of ``unit_vectors`` and, beside each, one filter of any code that it passes."""
+        """Rows of ``unit_vectors`` and, beside each, one filter of any code that it passes.
+
+        Single precision is enough here, since filters only propose pairs.
+        """
+        columns = np.ascontiguousarray(unit_vectors.T, np.float32)
         rows, filters = [], []
-        for start in range(0, len(unit_vectors), _VECTORS_AT_ONCE):
-            for code, rotation in enumerate(self._rotations):
-                row, word = self.decode(unit_vectors[start : start + _VECTORS_AT_ONCE] @ rotation.T)
-                rows.append(start + row)
-                filters.append(code * self._book_size**_BOOKS + word)
+        for code, rotation in enumerate(self._rotations):
+            rotated = rotation @ columns
+            hopeful = np.flatnonzero(self._best_products(rotated) >= self.bound)
+            row, word = self.decode(rotated.T[hopeful])
+            rows.append(hopeful[row])
+            filters.append(code * self._book_size**_BOOKS + word)
         return np.concatenate(rows), np.concatenate(filters)
 
     def products(self, rotated: np.ndarray) -> np.ndarray:
         """The inner product of each vector's part with each word, by book, vector and word."""
-        parts = rotated.reshape(len(rotated), _BOOKS, -1).transpose(1, 0, 2)
+        parts = rotated.reshape(-1, _BOOKS, self._books.shape[2]).transpose(1, 0, 2)
         return parts @ self._books.transpose(0, 2, 1)
 
     def decode(self, rotated: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All pairs of a row and a code word whose inner product reaches the bound."""
         return _list_decode(self.products(rotated), self.bound)[:2]
 
+    def _best_products(self, columns: np.ndarray) -> np.ndarray:
+        """Each column's inner product with its best code word, which mostly misses the bound."""
+        parts = columns.reshape(_BOOKS, -1, columns.shape[1])
+        step = max(_PRODUCTS_AT_ONCE // (_BOOKS * self._book_size), 1)
+        pieces = np.split(parts, range(step, columns.shape[1], step), axis=2)
+        return np.concatenate([(self._books @ piece).max(axis=1).sum(axis=0) for piece in pieces])
+
     def _bound_for(self, rotated: np.ndarray) -> float:
         """The bound at which these vectors pass the wanted number of filters on average."""
         products, wanted = self.products(rotated), _FILTERS_PER_CODE * len(rotated)
@@ -96,13 +111,14 @@ def _list_decode(products: np.ndarray, bound: float) -> tuple[np.ndarray, np.nda
     A choice is extended only while the best words of the remaining books could complete it.
     """
     _, count, book_size = products.shape
-    best = products.max(axis=2)
+    best = np.take_along_axis(products, products.argmax(axis=2, keepdims=True), axis=2)[..., 0]
     room = best.sum(axis=0) - bound
     rows, words, spare = np.arange(count), np.zeros(count, np.int64), room
     for book, book_best in zip(products, best):
-        usable_rows, usable_words = np.nonzero(book >= (book_best - room)[:, None])
-        first = np.searchsorted(usable_rows, rows)
-        options = np.searchsorted(usable_rows, rows, side="right") - first
+        usable = np.flatnonzero(book >= (book_best - room)[:, None])
+        usable_rows, usable_words = np.divmod(usable, book_size)
+        per_row = np.bincount(usable_rows, minlength=count)
+        first, options = offsets_of(per_row)[rows], per_row[rows]
         parents = owners_of(options)
         rows, chosen = rows[parents], usable_words[first[parents] + places_of(options)]
         words = words[parents] * book_size + chosen
