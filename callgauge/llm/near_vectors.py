@@ -15,14 +15,14 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from callgauge.functions.columns import column
-from callgauge.llm.arrays import list_array, list_parts, offsets_of, owners_of
+from callgauge.llm.arrays import is_run_start, list_array, list_parts, offsets_of, owners_of
 from callgauge.llm.cap_filters import book_size_for, cap_filters
 from callgauge.llm.components import connected_components, least_reachable, with_components
-from callgauge.llm.frames import attach, workspace
+from callgauge.llm.frames import Store, attach, workspace
 from callgauge.llm.tasks import Batches, batch_function, map_batches, whole_groups
 from callgauge.llm.vectors import as_matrix, is_finite_vector
 from callgauge.sources.scratch import checkpoint
@@ -81,7 +81,7 @@ def near_vector_groups(
             .agg(*map(F.expr, ("min(id) id", "count(*) copies", "first(vector) vector")))
             .withColumn("node", F.monotonically_increasing_id())
         )
-        shared = store(_shared_caps(store(_decode(nodes, closeness))))
+        shared = store(_shared_caps(store(_decode(nodes, closeness)), store))
         tiles = _tiles(shared, nodes.drop("digest", "id"), closeness.block_size)
         verified = store(_verify(tiles, closeness.cosine))
         links = verified.where("node != other").select("node", "other").distinct()
@@ -106,10 +106,13 @@ def _scaled(vectors: pa.Array) -> np.ndarray:
 
 
 def _decode(nodes: DataFrame, closeness: Closeness) -> DataFrame:
-    """All ``filters`` that each node passes."""
+    """Each node's caps: those that are ``lone`` in its batch, and those that are ``common`` there.
+
+    A cap is a filter within one scope.
+    """
     settings = book_size_for(nodes.count()), closeness.cosine, closeness.miss_rate, closeness.seed
 
-    def list_decode(vectors: pa.Array) -> pa.Array:
+    def list_decode(vectors: pa.Array, scopes: pa.Array) -> pa.Array:
         lengths = pc.list_value_length(vectors).to_numpy()
         found = [np.zeros((2, 0), np.int64)]
         for length in np.unique(lengths).tolist():
@@ -119,18 +122,36 @@ def _decode(nodes: DataFrame, closeness: Closeness) -> DataFrame:
             rows, filters = cap_filters(length, *settings).filters(unit_vectors)
             found.append(np.stack([chosen[rows], filters]))
         rows, filters = np.hstack(found)
-        offsets = offsets_of(np.bincount(rows, minlength=len(vectors)))
-        return list_array(offsets, filters[np.lexsort([filters, rows])])
+        caps = filters ^ scopes.to_numpy()[rows]
+        order = np.argsort(caps)
+        first = is_run_start(caps[order])
+        lone = first & np.roll(first, -1)
+
+        def per_row(entries: np.ndarray) -> pa.Array:
+            offsets = offsets_of(np.bincount(rows[entries], minlength=len(vectors)))
+            return list_array(offsets, caps[entries[np.argsort(rows[entries])]])
 
-    decode = batch_function(nodes.sparkSession, list_decode, "array<bigint>")
-    return nodes.select("node", "scope", decode("vector").alias("filters"))
+        lists = [per_row(order[lone]), per_row(order[~lone])]
+        return pa.StructArray.from_arrays(lists, ["lone", "common"])
 
+    both_lists = "lone array<bigint>, common array<bigint>"
+    decode = batch_function(nodes.sparkSession, list_decode, both_lists)
+    return nodes.select("node", decode("vector", F.xxhash64("scope")).alias("caps"))
 
-def _shared_caps(decoded: DataFrame) -> DataFrame:
-    """Each node's ``caps``: its filters that others pass too, the most crowded first."""
-    caps = decoded.select("node", "scope", F.explode("filters").alias("filter"))
-    caps = caps.select("node", F.xxhash64("scope", "filter").alias("cap"))
-    shared = attach(caps, caps.groupBy("cap").count().where("count > 1"), "cap")
+
+def _shared_caps(decoded: DataFrame, store: Store) -> DataFrame:
+    """Each node's ``caps``: those that others pass too, the most crowded first.
+
+    Nearly all entries are lone, and are counted where one shuffle takes them. However crowded a cap
+    is, it gets at most one of those from a batch, and one total for all its common entries.
+    """
+    lone = decoded.selectExpr("node", "explode(caps.lone) AS cap", "1L AS count")
+    common = decoded.selectExpr("node", "explode(caps.common) AS cap")
+    entries = lone.unionByName(common.groupBy("cap").count(), allowMissingColumns=True)
+    crowd = F.sum("count").over(Window.partitionBy("cap"))
+    counted = store(entries.withColumn("count", crowd).where("count > 1"))
+    common = attach(common, counted.where("node IS NULL").drop("node"), "cap")
+    shared = counted.where("node IS NOT NULL").unionByName(common)
     ranked = F.sort_array(F.collect_list(F.struct("count", "cap")), asc=False)
     return shared.groupBy("node").agg(ranked.alias("caps"))
 
