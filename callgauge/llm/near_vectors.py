@@ -81,8 +81,9 @@ def near_vector_groups(
             .agg(*map(F.expr, ("min(id) id", "count(*) copies", "first(vector) vector")))
             .withColumn("node", F.monotonically_increasing_id())
         )
-        shared = store(_shared_caps(store(_decode(nodes, closeness)), store))
-        tiles = _tiles(shared, nodes.drop("digest", "id"), closeness.block_size)
+        shared = _shared_caps(store(_decode(nodes, closeness)), store)
+        shared = store(shared.join(nodes.drop("digest", "id"), "node"))
+        tiles = _tiles(shared, closeness.block_size)
         verified = store(_verify(tiles, closeness.cosine))
         links = verified.where("node != other").select("node", "other").distinct()
         stars = connected_components(links, store)
@@ -156,7 +157,7 @@ def _shared_caps(decoded: DataFrame, store: Store) -> DataFrame:
     return shared.groupBy("node").agg(ranked.alias("caps"))
 
 
-def _tiles(shared: DataFrame, nodes: DataFrame, block_size: int) -> DataFrame:
+def _tiles(shared: DataFrame, block_size: int) -> DataFrame:
     """Each node once for every tile that needs it, with the caps ``earlier`` than the tile's.
 
     A pair belongs to the first cap that it shares. A node's very first is its ``home``, so in any
@@ -164,7 +165,7 @@ def _tiles(shared: DataFrame, nodes: DataFrame, block_size: int) -> DataFrame:
     blocks of their own, which do not face each other.
     """
     places = shared.select("node", "caps", F.posexplode("caps.cap").alias("place", "cap"))
-    places = places.selectExpr("node", "cap", "caps[0] home", "slice(caps.cap, 1, place) earlier")
+    places = places.selectExpr("node", "cap", "place", "caps[0] home")
     homes = places.groupBy("cap", "home").count()
     main, everyone = F.max(F.struct("home", "count")), F.sum("count")
     acquainted = F.when(main["home"]["cap"] != F.col("cap"), main["count"]).otherwise(0)
@@ -181,12 +182,14 @@ def _tiles(shared: DataFrame, nodes: DataFrame, block_size: int) -> DataFrame:
     faced = F.when(is_closed, open_blocks).otherwise(open_blocks + closed_blocks)
     tile = F.xxhash64("cap", F.least("block", "facing"), F.greatest("block", "facing"))
     side = F.signum(F.col("block") - F.col("facing")).cast("tinyint")
+    earlier = F.slice("caps.cap", 1, F.col("place")).alias("earlier")
+    carried = shared.drop("caps").columns
     return (
         attach(places, layouts.where(open_blocks > 0), "cap")
         .withColumn("block", block.otherwise(F.pmod(lot, open_blocks)))
-        .join(nodes, "node")
+        .join(shared, "node")
         .withColumn("facing", F.explode(F.sequence(F.lit(0), faced - 1)))
-        .select(tile.alias("tile"), side.alias("side"), "earlier", *nodes.columns)
+        .select(tile.alias("tile"), side.alias("side"), earlier, *carried)
     )
 
 
