@@ -5,10 +5,11 @@ passes, nodes are joined on their filters, and those that meet are verified in d
 
 Only ids go to the filters; vectors follow to the few filters that hold more than one node. A
 crowded filter is cut into blocks, and each two blocks make a tile for one matrix product. A tile
-returns one row per node, never its pairs, so a large group of near copies costs arithmetic but
-neither memory nor output.
+returns one row per node, never its pairs. The core of a large group of near copies needs no tiles
+at all: vectors within half the linking angle of one centre are all linked with each other.
 """
 
+import math
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -24,9 +25,12 @@ from callgauge.llm.cap_filters import book_size_for, cap_filters
 from callgauge.llm.components import connected_components, least_reachable, with_components
 from callgauge.llm.frames import Store, attach, workspace
 from callgauge.llm.tasks import Batches, batch_function, map_batches, whole_groups
-from callgauge.llm.vectors import as_matrix, is_finite_vector
+from callgauge.llm.vectors import as_matrix, inner_product, is_finite_vector, unit_vector
 from callgauge.sources.scratch import checkpoint
 
+# Far more than rounding can add to a cosine, so that a core holds no pair below the threshold.
+_CORE_MARGIN = 1e-9
+
 
 @dataclass(frozen=True)
 class Closeness:
@@ -83,8 +87,9 @@ def near_vector_groups(
         )
         shared = _shared_caps(store(_decode(nodes, closeness)), store)
         shared = store(shared.join(nodes.drop("digest", "id"), "node"))
-        tiles = _tiles(shared, closeness.block_size)
-        verified = store(_verify(tiles, closeness.cosine))
+        cores = store(_cores(shared, closeness))
+        tiles = _tiles(shared, cores, closeness.block_size)
+        verified = store(_verify(tiles, closeness.cosine).unionByName(_links_within(cores)))
         links = verified.where("node != other").select("node", "other").distinct()
         stars = connected_components(links, store)
 
@@ -157,32 +162,62 @@ def _shared_caps(decoded: DataFrame, store: Store) -> DataFrame:
     return shared.groupBy("node").agg(ranked.alias("caps"))
 
 
-def _tiles(shared: DataFrame, block_size: int) -> DataFrame:
+def _cores(shared: DataFrame, closeness: Closeness) -> DataFrame:
+    """The nodes within half the linking angle of the mean direction of their ``home``.
+
+    A node's home is its first cap. Homes that fit into one block are left to their tile.
+    """
+    home = F.col("caps")[0]
+    residents = shared.where(home["count"] > closeness.block_size).select(
+        "node",
+        "copies",
+        F.struct(home["cap"].alias("cap"), "scope").alias("home"),
+        unit_vector(F.col("vector")).alias("unit"),
+    )
+    components = residents.select("home", F.posexplode("unit").alias("axis", "value"))
+    sums = components.groupBy("home", "axis").agg(F.sum("value").alias("value"))
+    total = F.sort_array(F.collect_list(F.struct("axis", "value")))["value"]
+    centres = sums.groupBy("home").agg(unit_vector(total).alias("centre"))
+    half_angle = math.sqrt((1 + closeness.cosine) / 2)
+    inside = inner_product(F.col("unit"), F.col("centre")) >= half_angle + _CORE_MARGIN
+    return attach(residents, centres, "home").where(inside).select("node", "copies", "home")
+
+
+def _links_within(cores: DataFrame) -> DataFrame:
+    """For each node of a core: the rows of its other nodes, and an ``other`` to join."""
+    totals = cores.groupBy("home").agg(F.min("node").alias("other"), F.sum("copies").alias("total"))
+    return attach(cores, totals, "home").selectExpr("node", "other", "total - copies AS links")
+
+
+def _tiles(shared: DataFrame, cores: DataFrame, block_size: int) -> DataFrame:
     """Each node once for every tile that needs it, with the caps ``earlier`` than the tile's.
 
-    A pair belongs to the first cap that it shares. A node's very first is its ``home``, so in any
-    other cap the visitors from one home have met already. Those from the most crowded home get
-    blocks of their own, which do not face each other.
+    A pair belongs to the first cap that it shares. The visitors from one home have therefore met
+    already, and so has a home's core, for which the home itself counts as earlier. The largest
+    such ``circle`` of a cap gets blocks of its own, which do not face each other.
     """
-    places = shared.select("node", "caps", F.posexplode("caps.cap").alias("place", "cap"))
-    places = places.selectExpr("node", "cap", "place", "caps[0] home")
-    homes = places.groupBy("cap", "home").count()
-    main, everyone = F.max(F.struct("home", "count")), F.sum("count")
-    acquainted = F.when(main["home"]["cap"] != F.col("cap"), main["count"]).otherwise(0)
-    layouts = homes.groupBy("cap").agg(
-        main["home"].alias("main_home"),
-        F.ceil((everyone - acquainted) / block_size).alias("open_blocks"),
+    marked = shared.join(cores.selectExpr("node", "1 AS core"), "node", "left")
+    places = marked.selectExpr("*", "posexplode(caps.cap) AS (place, cap)")
+    places = places.withColumn("settled", F.greatest("place", "core")).selectExpr(
+        "node", "cap", "settled", "if(settled > 0, caps[0].cap, NULL) AS circle"
+    )
+    circles = places.groupBy("cap", "circle").count()
+    main = F.max(F.when(F.col("circle").isNotNull(), F.struct("count", "circle")))
+    acquainted = F.coalesce(main["count"], F.lit(0))
+    layouts = circles.groupBy("cap").agg(
+        main["circle"].alias("main_circle"),
+        F.ceil((F.sum("count") - acquainted) / block_size).alias("open_blocks"),
         F.ceil(acquainted / block_size).alias("closed_blocks"),
     )
 
     open_blocks, closed_blocks = F.col("open_blocks"), F.col("closed_blocks")
-    is_closed = (closed_blocks > 0) & (F.col("home") == F.col("main_home"))
+    is_closed = F.col("circle") == F.col("main_circle")
     lot = F.xxhash64("node")
     block = F.when(is_closed, open_blocks + F.pmod(lot, closed_blocks))
     faced = F.when(is_closed, open_blocks).otherwise(open_blocks + closed_blocks)
     tile = F.xxhash64("cap", F.least("block", "facing"), F.greatest("block", "facing"))
     side = F.signum(F.col("block") - F.col("facing")).cast("tinyint")
-    earlier = F.slice("caps.cap", 1, F.col("place")).alias("earlier")
+    earlier = F.slice("caps.cap", 1, F.col("settled")).alias("earlier")
     carried = shared.drop("caps").columns
     return (
         attach(places, layouts.where(open_blocks > 0), "cap")

@@ -14,6 +14,24 @@ def is_finite_vector(vector: Column) -> Column:
     return F.coalesce(finite, F.lit(False))
 
 
+def inner_product(first: Column, second: Column) -> Column:
+    """The inner product of two vectors of doubles that have the same length."""
+    products = F.zip_with(first, second, lambda x, y: x * y)
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+
+
+def unit_vector(vector: Column) -> Column:
+    """The direction of a finite vector other than zero, however large or small its components."""
+
+    def divided(values: Column, divisor: Column) -> Column:
+        # Inside the lambda, the divisor would be computed anew for every component.
+        return F.zip_with(values, F.array_repeat(divisor, F.size(vector)), lambda x, y: x / y)
+
+    doubles = vector.cast("array<double>")
+    scaled = divided(doubles, F.greatest(F.array_max(doubles), -F.array_min(doubles)))
+    return divided(scaled, F.sqrt(inner_product(scaled, scaled)))
+
+
 def as_matrix(vectors: pa.Array) -> np.ndarray:
     """One row per vector; shorter vectors are filled up with zeros."""
     offsets, values = list_parts(vectors)

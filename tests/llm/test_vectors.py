@@ -7,10 +7,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from callgauge.llm import jobs
+from callgauge.llm import jobs, near_vectors
 from callgauge.llm.cap_filters import CapFilters, book_size_for
 from callgauge.llm.near_vectors import Closeness, near_vector_groups
 from callgauge.llm.top_k import SortedLists, top_k_inner_products
+from callgauge.llm.vectors import unit_vector
 from callgauge.plans import plain_sql
 from tests.llm.support import least_reachable_by_search
 from tests.support import assert_matches_sql, assert_rows, data_folder, tuples
@@ -73,6 +74,40 @@ def test_groups_and_link_counts_when_crowds_are_cut_into_tiles(frame, many_parti
     assert_rows(groups, zip(ids, (linked.sum(axis=1) - 1).tolist(), roots))
 
 
+def test_tight_crowds_are_linked_without_comparing_their_pairs(frame, monkeypatch, no_broadcasts):
+    random = np.random.default_rng(5)
+    centres = random.normal(size=(2, 32))
+    vectors = np.repeat(centres, [1500, 1000], axis=0) + 0.02 * random.normal(size=(2500, 32))
+    verify, tile_rows = near_vectors._verify, []
+
+    def count_and_verify(tiles, cosine):
+        tile_rows.append(tiles.count())
+        return verify(tiles, cosine)
+
+    monkeypatch.setattr(near_vectors, "_verify", count_and_verify)
+    rows = frame(VECTORS, list(enumerate(vectors.tolist())))
+    groups = near_vector_groups(rows, Closeness(block_size=8))
+    assert_rows(groups, [(n, 1499, 0) if n < 1500 else (n, 999, 1500) for n in range(2500)])
+    assert tile_rows[0] < len(vectors)
+
+
+def test_a_core_and_its_fringe_count_each_link_once(frame):
+    # On an arc, the two ends of a core are as far apart as a link allows.
+    angles = np.random.default_rng(6).normal(scale=0.15, size=200)
+    vectors = np.column_stack([np.cos(angles), np.sin(angles)])[np.arange(230) % 200]
+    linked = vectors @ vectors.T >= 0.93
+    roots = least_reachable_by_search(len(vectors), np.argwhere(linked).tolist())
+    rows = frame(VECTORS, list(enumerate(vectors.tolist())))
+    groups = near_vector_groups(rows, Closeness(miss_rate=1e-6, block_size=32))
+    assert_rows(groups, zip(range(230), (linked.sum(axis=1) - 1).tolist(), roots))
+
+
+def test_directions_of_huge_and_tiny_vectors(frame):
+    rows = frame(VECTORS, [(0, [3 * scale, -4 * scale]) for scale in (1e-300, 1.0, 1e300)])
+    directions = tuples(rows.select(unit_vector(F.col("embedding"))))
+    assert [list(direction) for (direction,) in directions] == [pytest.approx([0.6, -0.8])] * 3
+
+
 def test_odd_vectors_link_with_nothing(frame):
     lonely = [*product([*UNUSABLE, [], [0.0, -0.0]], [1]), ([1.0, 1.0], None)] * 2
     rows = [(n, *row) for n, row in enumerate([*lonely, ([1.0, 1.0, 0.0], 1), ([1.0, 1.0], 2)])]
