@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from callgauge.operators.event_clock import LEAD_YEARS
 from callgauge.session import session_settings
 from callgauge.sources.files import FileSystem
 from callgauge.sources.metric_files import stream_metrics
@@ -17,6 +18,8 @@ from callgauge.streaming.settings import StreamSettings
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# An empty file in a checkpoint, which says on what clock its windows are kept.
+CLOCK_MARK = f"event_clock_{LEAD_YEARS}_years_ahead"
 
 # What the jobs rely on, whatever the session says.
 _REQUIRED_SETTINGS = {
@@ -67,6 +70,7 @@ class Stream(ABC):
 
     def start(self) -> StreamingQuery:
         """Start the stream, or resume it from its checkpoint with its state and watermark."""
+        self._claim_checkpoint()
         settings = self.settings
         writer = self._writer().outputMode("append").queryName(settings.name)
         if settings.stop_when_drained:
@@ -77,6 +81,19 @@ class Stream(ABC):
         with session_settings(self.spark, self._session_settings()):
             return writer.option("checkpointLocation", settings.checkpoint_dir).start()
 
+    def _claim_checkpoint(self) -> None:
+        """Mark a new checkpoint, and refuse one whose open windows would come out misdated."""
+        folder = self.settings.checkpoint_dir
+        files = FileSystem(self.spark, folder)
+        if files.exists(f"{folder}/{CLOCK_MARK}"):
+            return
+        if files.exists(f"{folder}/state"):
+            raise ValueError(
+                f"{folder} lacks {CLOCK_MARK}, so its windows may be on another clock; "
+                "start with a new checkpoint and output folder, and backfill the open day"
+            )
+        files.publish_text(folder, CLOCK_MARK, "")
+
     def _session_settings(self) -> dict[str, str]:
         preferred = dict(_PREFERRED_SETTINGS)
         if FileSystem(self.spark, self.settings.checkpoint_dir).scheme == "file":
@@ -104,6 +121,17 @@ class AppendStream(Stream):
         paths = [folder] if FileSystem(self.spark, folder).exists(folder) else []
         return self.spark.read.schema(self.rows.schema).parquet(*paths).drop(*self.folders)
 
+    def _claim_checkpoint(self) -> None:
+        """Also refuse a new checkpoint for old output, whose batch numbers Spark would skip."""
+        output, checkpoint = self.settings.output_dir, self.settings.checkpoint_dir
+        written = FileSystem(self.spark, output).names_in(f"{output}/_spark_metadata")
+        if written and not FileSystem(self.spark, checkpoint).names_in(f"{checkpoint}/offsets"):
+            raise ValueError(
+                f"{output} was written under another checkpoint than {checkpoint}, so the first "
+                "batches would be lost; resume that checkpoint, or take a new output folder"
+            )
+        super()._claim_checkpoint()
+
     def _writer(self) -> DataStreamWriter:
         rows = self.rows.withColumns(self.folders)
         writer = rows.writeStream.format("parquet").partitionBy(*self.folders)

@@ -13,7 +13,7 @@ from callgauge.plans.calls.jobs import call_scores_to_metrics
 from callgauge.plans.streams import jobs
 from callgauge.sources.metric_files import arrival_day
 from callgauge.sources.tables import read_table, table_path
-from callgauge.streaming.endpoints import read_metrics
+from callgauge.streaming.endpoints import CLOCK_MARK, read_metrics
 from callgauge.streaming.replay import catch_up, replay_daily
 from callgauge.streaming.rollups import delivery_progress, rollup_stream
 from callgauge.streaming.settings import RollupSettings
@@ -73,6 +73,18 @@ def test_a_restart_keeps_open_windows_and_the_watermark(spark, settings):
     assert Path(settings.output_dir, "window_date=2019-01-01", "metric_folder=jitter_ms").is_dir()
 
 
+def test_checkpoints_that_would_lose_or_misdate_windows_are_refused(spark, settings, tmp_path):
+    deliver(settings, {"13:20": 1, "14:05": 2})
+    catch_up(rollup_stream(spark, settings))
+    with pytest.raises(ValueError, match="another checkpoint"):
+        rollup_stream(spark, replace(settings, checkpoint_dir=f"{tmp_path}/new")).start()
+
+    Path(settings.checkpoint_dir, CLOCK_MARK).unlink()
+    with pytest.raises(ValueError, match="another clock"):
+        rollup_stream(spark, settings).start()
+    assert windows(rollup_stream(spark, settings).emitted()) == [("13:20", 1, 1)]
+
+
 def test_in_a_backlog_a_window_takes_readings_until_it_is_emitted(spark, settings):
     deliver(settings, {"12:01": 1})
     deliver(settings, {"14:00": 2})
