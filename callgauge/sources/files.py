@@ -29,6 +29,10 @@ class FileSystem:
         """Whether there is a file, and not a folder, at ``path``."""
         return self.exists(path) and self._fs.getFileStatus(self._path(path)).isFile()
 
+    def size(self, path: str) -> int:
+        """The bytes in the file at ``path``."""
+        return self._fs.getFileStatus(self._path(path)).getLen()
+
     def names_in(self, folder: str) -> list[str]:
         """The sorted names in ``folder`` that Spark does not treat as hidden."""
         if not self.exists(folder):

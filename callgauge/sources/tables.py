@@ -5,9 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from callgauge.session import bytes_setting
 from callgauge.sources.files import FileSystem
 from callgauge.sources.versioned import VersionedTable
 
+_SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies in ``data_dir``, as one file or as a folder of files."""
@@ -21,6 +24,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_spread(spark: SparkSession, data_dir: str, name: str, key: str) -> DataFrame:
+    """``read_table`` for work that costs much per row, and should therefore use every core.
+
+    One small file is often a single row group, which one task reads. Its rows are dealt out by
+    ``key``, in a shuffle of one split at most. Any other table is read as it lies.
+    """
+    rows, path = read_table(spark, data_dir, name), table_path(data_dir, name)
+    files, split = FileSystem(spark, path), bytes_setting(spark, _SPLIT_SIZE)
+    if files.is_file(path) and files.size(path) <= split:
+        return rows.repartition(spark.sparkContext.defaultParallelism, key)
+    return rows
+
+
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a new table, refusing to touch an existing one, and return what was written."""
     df.write.partitionBy(*partition_by).parquet(path)

@@ -19,9 +19,9 @@ from callgauge.sources import scratch
 from callgauge.sources.day_folders import DAY_FOLDERS, read_days, store_by_day
 from callgauge.sources.files import FileSystem
 from callgauge.sources.folder_swap import replace_folders
-from callgauge.sources.tables import read_table, table_path, write_table
+from callgauge.sources.tables import read_spread, read_table, table_path, write_table
 from callgauge.sources.versioned import Load, VersionedTable
-from tests.support import assert_rows, at, land, tuples
+from tests.support import assert_rows, at, land, physical_plan, tuples
 
 NUMBERS = "n int, part string"
 SCORES = "call_id bigint, scored_ms bigint, score double, start_ms bigint, note string"
@@ -85,6 +85,15 @@ def test_compaction_survives_a_crash_and_leaves_tidy_folders_alone(frame, open_t
     assert open_table().read([("tidy",)]).inputFiles() == tidy_files
 
 
+def test_only_a_lone_small_file_is_dealt_out_over_the_cores(spark, tmp_path):
+    rows = [(n, "a") for n in range(1000)]
+    land(tmp_path / "folder.parquet", "id bigint, name string", rows)
+    (tmp_path / "file.parquet").hardlink_to(tmp_path / "folder.parquet" / "0.parquet")
+    file, folder = (read_spread(spark, str(tmp_path), name, "id") for name in ("file", "folder"))
+    assert "Exchange" in physical_plan(file) and "Exchange" not in physical_plan(folder)
+    assert_rows(file, rows)
+
+
 def test_a_plain_table_never_replaces_what_is_there(frame, tmp_path):
     (tmp_path / "keep.txt").write_text("kept")
     with pytest.raises(AnalysisException):
