@@ -19,7 +19,7 @@ from callgauge.llm.top_k import top_k_inner_products
 from callgauge.llm.toxicity import fit_toxicity_chain, score_toxicity
 from callgauge.llm.warc import read_archives, resolve_revisits, write_archives
 from callgauge.sources.scratch import output_folder
-from callgauge.sources.tables import read_table
+from callgauge.sources.tables import read_spread, read_table
 
 
 def repeated_span_removal(spark: SparkSession, data_dir: str, min_bytes: int = 400) -> DataFrame:
@@ -48,7 +48,8 @@ def token_round_trip(
     digest of the text shows that tokenizing lost nothing.
     """
     vocabulary = defaults.vocabulary(spark, tokenizer_dir)
-    encoded = encode_texts(_texts(spark, data_dir), vocabulary, decoded_column="decoded")
+    docs = read_spread(spark, data_dir, "documents", "doc_id").select("doc_id", "text")
+    encoded = encode_texts(docs, vocabulary, decoded_column="decoded")
     listed = F.array_join(F.col("token_ids").cast("array<string>"), ",")
     return encoded.select(
         "doc_id",
