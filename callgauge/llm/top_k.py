@@ -2,10 +2,13 @@
 
 Candidates and queries are both dealt into blocks of bounded size, and each block of queries meets
 each block of candidates in a task. Nothing is broadcast, so either side may be as large as it
-likes. Only the best ``k`` of each meeting are shuffled to be merged.
+likes. Only the best ``k`` of each meeting are shuffled to be merged. The blocks of queries take
+turns, so the disks hold a shuffle of about twice the candidates, however many queries there are.
 """
 
 import math
+from collections.abc import Iterator
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -131,17 +134,20 @@ def top_k_inner_products(
                     some = askers[first : first + _QUERIES_AT_ONCE]
                     yield pa.record_batch(lists.search(ids[some], vectors[some], k, skip_own))
 
-    with workspace(candidates.sparkSession, "top-k") as store:
-        sides = (_quantized(df, scale, id_column, vector_column) for df in (queries, candidates))
-        meetings = _meetings(*map(store, sides), block_size).repartition("meeting")
+    def best_matches(meetings: DataFrame) -> DataFrame:
         found = map_batches(
-            meetings.sortWithinPartitions("meeting"),
+            meetings.repartition("meeting").sortWithinPartitions("meeting"),
             search_blocks,
             "query_id bigint, id bigint, score bigint",
         )
         best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
         ranked = found.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
-        return checkpoint(ranked.select("query_id", "rank", "id", "score"))
+        return ranked.select("query_id", "rank", "id", "score")
+
+    with workspace(candidates.sparkSession, "top-k") as store:
+        sides = (_quantized(df, scale, id_column, vector_column) for df in (queries, candidates))
+        answers = [store(best_matches(turn)) for turn in _turns(*map(store, sides), block_size)]
+        return checkpoint(reduce(DataFrame.union, answers))
 
 
 def _quantized(rows: DataFrame, scale: float, id_column: str, vector_column: str) -> DataFrame:
@@ -157,14 +163,11 @@ def _quantized(rows: DataFrame, scale: float, id_column: str, vector_column: str
     )
 
 
-def _meetings(queries: DataFrame, candidates: DataFrame, block_size: int) -> DataFrame:
-    """Every row once for each block of the other side, with the number of that ``meeting``."""
-    across, down = (max(math.ceil(side.count() / block_size), 1) for side in (queries, candidates))
-
-    def dealt(rows: DataFrame, own_blocks: int, other_blocks: int, asks: bool) -> DataFrame:
-        rows = rows.withColumn("facing", F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))))
-        own, facing = F.pmod(F.xxhash64("id"), F.lit(own_blocks)), F.col("facing").cast("bigint")
-        meeting = own * down + facing if asks else facing * down + own
-        return rows.select(meeting.alias("meeting"), F.lit(asks).alias("asks"), "id", "vector")
-
-    return dealt(queries, across, down, True).unionByName(dealt(candidates, down, across, False))
+def _turns(queries: DataFrame, candidates: DataFrame, block_size: int) -> Iterator[DataFrame]:
+    """For each block of queries: all candidates, each in one ``meeting``, and the block in all."""
+    turns, meetings = (max(math.ceil(df.count() / block_size), 1) for df in (queries, candidates))
+    lot, everywhere = F.xxhash64("id"), F.explode(F.sequence(F.lit(0), F.lit(meetings - 1)))
+    dealt = candidates.withColumns({"meeting": F.pmod(lot, F.lit(meetings)), "asks": F.lit(False)})
+    for turn in range(turns):
+        block = queries.where(F.pmod(lot, F.lit(turns)) == turn).withColumn("asks", F.lit(True))
+        yield dealt.unionByName(block.withColumn("meeting", everywhere))

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from callgauge.llm import jobs, near_vectors
+from callgauge.llm import jobs, near_vectors, top_k
 from callgauge.llm.cap_filters import CapFilters, book_size_for
 from callgauge.llm.near_vectors import Closeness, near_vector_groups
 from callgauge.llm.top_k import SortedLists, top_k_inner_products
@@ -135,6 +135,14 @@ def test_ties_go_to_the_smaller_id_across_blocks(frame, many_partitions):
     assert_rows(found, best_by_sorting(vectors, vectors, 4))
 
 
+def test_each_query_has_one_turn_and_no_turn_grows_with_the_queries(spark):
+    queries, candidates = (spark.range(n).selectExpr("id", "array(id) vector") for n in (600, 300))
+    turns = [tuples(turn.select("id", "asks")) for turn in top_k._turns(queries, candidates, 100)]
+    asked = [query for turn in turns for query, asks in set(turn) if asks]
+    assert sorted(asked) == list(range(600))
+    assert max(map(len, turns)) < 2.5 * 300
+
+
 def test_the_search_among_odd_vectors(frame):
     usable = {1: [-0.0001, 0.5], 2: [], 3: [0.0, 0.0], 4: [2e6 + 0.001], 5: [2e6 + 0.003, 1.0]}
     rows = [*usable.items(), *enumerate([*UNUSABLE, [1e30]], 6), (None, [1.0]), (1, [9.0]), (2, [])]
@@ -146,5 +154,5 @@ def test_the_search_among_odd_vectors(frame):
 
 
 @pytest.mark.parametrize("job", [jobs.near_duplicate_embeddings, jobs.nearest_embeddings])
-def test_the_job_matches_its_sql(spark, job):
+def test_the_job_matches_its_sql_although_tasks_are_redone(spark, job, vanishing_shuffles):
     assert_matches_sql(job(spark, data_folder("sf0.01")), data_folder("sf0.01"), plain_sql(job))
