@@ -74,12 +74,14 @@ def pseudonymize(
     ssn     area, group and serial issuable    being issuable
     phone   8 to 15 digits                     the calling code
     ip      four octets up to 255              each octet's number of digits
+    ip      a global or local IPv6 address     the first group, zeros and group lengths
     date    a day from 1900 to 2099            the notation
     email   a mailbox and a dotted domain      the domain, and letters beyond ASCII
     ======  =================================  ========================================
 
     Separators and capitals stay, and so does whatever fails validation. Whoever holds ``key`` can
-    undo the mapping with ``backwards``; a date may then come back with or without leading zeros.
+    undo the mapping with ``backwards``; a date or an IPv6 address may then come back in another
+    spelling. Two IPv4 addresses or year-first dates with a dash between them make one span.
 
     Null and empty texts stay as they are, with no spans. Texts of any length are scanned whole.
     Rows are rewritten one by one, so repeated rows stay and no rows give no rows. An existing

@@ -9,18 +9,45 @@ import re
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import date
+from ipaddress import IPv6Address
 from string import ascii_lowercase, digits
 
 from callgauge.llm.feistel import KeyedPermutation
 
+Pseudonym = Callable[[str, KeyedPermutation], str | None]
+
 _SYMBOL = re.compile("[0-9A-Za-z]")
 # The values of an IPv4 octet by its number of digits.
 _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
+# The same for a group of an IPv6 address other than zero.
+_HEXTETS = {length: range(16 ** (length - 1), 16**length) for length in (1, 2, 3, 4)}
 _DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
 _MONTHS = (
     "January February March April May June July August September October November December"
 ).split()
-_MONTH = f"(?:{'|'.join(_MONTHS)})"
+_SHORT_MONTHS = [month[:3] for month in _MONTHS]
+_MONTH = rf"(?:{'|'.join(_MONTHS)}|(?:{'|'.join(_SHORT_MONTHS)})\.?)"
+_DAY_ENDINGS = {1: "st", 2: "nd", 3: "rd", 21: "st", 22: "nd", 23: "rd", 31: "st"}
+# The countries whose international account numbers have each length.
+_IBAN_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU",
+    31: "MT SC",
+    32: "LC",
+}
 # Calling codes are prefix-free: 1 and 7, then these of two digits, and all others have three.
 _CALLING_CODE = re.compile(r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}")
 
@@ -31,7 +58,7 @@ class Format:
 
     kind: str
     pattern: str
-    pseudonym: Callable[[str, KeyedPermutation], str | None]
+    pseudonym: Pseudonym
 
 
 def _symbols(text: str) -> str:
@@ -114,7 +141,23 @@ def _ip_address(text: str, permutation: KeyedPermutation) -> str | None:
     return ".".join(map(str, permutation.choices(octets, ranges, "ip")))
 
 
-def _date(order: str, least_day: int = 1) -> Callable[[str, KeyedPermutation], str | None]:
+def _ipv6_address(text: str, permutation: KeyedPermutation) -> str | None:
+    try:
+        groups = [group.lstrip("0") for group in IPv6Address(text).exploded.split(":")]
+    except ValueError:
+        return None
+    # The first group tells the kind of address, and zeros may be left out, so both stay.
+    if not (own := [group for group in groups[1:] if group]):
+        return None
+    values, ranges = [int(group, 16) for group in own], [_HEXTETS[len(group)] for group in own]
+    images = iter(permutation.choices(values, ranges, f"ip {groups[0]}"))
+    case = "X" if text.isupper() else "x"
+    first, *rest = text.split(":")
+    rest = [f"{next(images):0{len(group)}{case}}" if group.strip("0") else group for group in rest]
+    return ":".join([first, *rest])
+
+
+def _date(order: str, least_day: int = 1) -> Pseudonym:
     """Dates whose fields come in ``order``, such as "dmy", on ``least_day`` of a month or later."""
 
     def allowed(number: int) -> bool:
@@ -122,20 +165,22 @@ def _date(order: str, least_day: int = 1) -> Callable[[str, KeyedPermutation], s
 
     def pseudonym(text: str, permutation: KeyedPermutation) -> str | None:
         old = dict(zip(order, re.findall(r"\w+", text)))
-        named = old["m"] in _MONTHS
-        month = _MONTHS.index(old["m"]) + 1 if named else int(old["m"])
+        named, day_digits = old["m"].isalpha(), old["d"].rstrip(ascii_lowercase)
+        names = _MONTHS if old["m"] in _MONTHS and "." not in text else _SHORT_MONTHS
+        month = names.index(old["m"]) + 1 if named else int(old["m"])
         try:
-            number = _DAYS.index(date(int(old["y"]), month, int(old["d"])).toordinal())
+            number = _DAYS.index(date(int(old["y"]), month, int(day_digits)).toordinal())
         except ValueError:
             return None
         if not allowed(number):
             return None
         day = date.fromordinal(_DAYS[permutation.number(number, len(_DAYS), "date", allowed)])
         width = 1 if named else min(len(old["m"]), len(old["d"]))
+        ending = "" if old["d"] == day_digits else _DAY_ENDINGS.get(day.day, "th")
         new = {
             "y": str(day.year),
-            "m": _MONTHS[day.month - 1] if named else f"{day.month:0{width}d}",
-            "d": f"{day.day:0{width}d}",
+            "m": names[day.month - 1] if named else f"{day.month:0{width}d}",
+            "d": f"{day.day:0{width}d}{ending}",
         }
         fields = iter(order)
         return re.sub(r"\w+", lambda _: new[next(fields)], text)
@@ -143,28 +188,53 @@ def _date(order: str, least_day: int = 1) -> Callable[[str, KeyedPermutation], s
     return pseudonym
 
 
+def _range_of(kind: str, pattern: str, pseudonym: Pseudonym) -> Format:
+    """Two values with a dash between them, of which each would seem a part of a longer number."""
+
+    def both_ends(text: str, permutation: KeyedPermutation) -> str | None:
+        ends = [pseudonym(end, permutation) for end in re.findall(pattern, text)]
+        return "-".join(ends) if all(ends) else None
+
+    return Format(kind, f"{pattern}-{pattern}{_END}", both_ends)
+
+
 # A number ends where no letter or digit follows, and no further group or decimal place.
 _END = r"(?![0-9A-Za-z]|[.-][0-9])"
-_CARD = r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}"
+_CARD = r"\d{13,19}|\d{4}(?:[ .-]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}"
 _IBAN = r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?)"
-_NORTH_AMERICAN = r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}"
-_INTERNATIONAL = r"\+[1-9](?:[ .-]?\(?\d\)?){6,13}[ .-]?\d(?!/\d)"
+# Only its country tells where a number that is written in groups ends and the next word begins.
+_IBAN_BY_COUNTRY = "|".join(
+    rf"(?:{'|'.join(countries.split())})\d\d(?: ?[A-Z\d]){{{length - 4}}}"
+    for length, countries in _IBAN_LENGTHS.items()
+)
+_IPV4 = r"\d{1,3}(?:\.\d{1,3}){3}"
+_IPV6 = r"(?i:(?:[23][\da-f]|f[c-e])[\da-f]{2}(?:::?[\da-f]{1,4}){1,7})"
+_YEAR_FIRST = r"\d{4}[/-]\d\d?[/-]\d\d?"
+_DAY = r"\d\d?(?:st|nd|rd|th)?"
+_NORTH_AMERICAN = r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[.-]\d{3}[.-])\d{4}"
+_EMAIL = r"\w[\w.%+\-À-ɏ]{0,63}@(?:[A-Za-z\d\-À-ɏ]{1,63}\.){1,8}[A-Za-z]{2,24}"
+# A bracket opens only among the first digits; a later one belongs to the next number.
+_INTERNATIONAL = r"\+[1-9](?:[ .-]?\(?\d\)?){6}(?:[ .-]?\d\)?){0,7}[ .-]?\d(?!/\d)"
 
 # Where several formats match at one place, the first valid one wins.
 FORMATS = (
-    Format("email", r"\w[\w.%+\-À-ɏ]{0,63}@(?:[A-Za-z\d-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
+    Format("email", _EMAIL, _email),
+    Format("iban", rf"(?=[A-Z]{{2}}\d)(?:{_IBAN_BY_COUNTRY}){_END}", _iban),
     Format("iban", _IBAN + _END, _iban),
     Format("card", f"(?:{_CARD}){_END}", _card),
     Format("ssn", rf"\d{{3}}-\d\d-\d{{4}}{_END}", _social_security),
-    Format("ip", rf"\d{{1,3}}(?:\.\d{{1,3}}){{3}}{_END}", _ip_address),
+    Format("ip", _IPV4 + _END, _ip_address),
+    _range_of("ip", _IPV4, _ip_address),
+    Format("ip", _IPV6 + _END, _ipv6_address),
     Format("phone", _NORTH_AMERICAN + _END, _phone),
     Format("phone", _INTERNATIONAL + _END, _phone),
-    Format("date", rf"\d{{4}}[/-]\d\d[/-]\d\d(?:(?=T\d)|{_END})", _date("ymd")),
+    Format("date", rf"{_YEAR_FIRST}(?:(?=T\d)|{_END})", _date("ymd")),
+    _range_of("date", _YEAR_FIRST, _date("ymd")),
     Format("date", rf"\d\d?\.\d\d?\.\d{{4}}{_END}", _date("dmy")),
     Format("date", rf"\d\d?[/-]\d\d?[/-]\d{{4}}{_END}", _date("mdy")),
     # Day first only where the month cannot be, and then the pseudonym must read that way too.
     Format("date", rf"\d\d[/-]\d\d?[/-]\d{{4}}{_END}", _date("dmy", least_day=13)),
-    Format("date", rf"\d\d? {_MONTH} \d{{4}}{_END}", _date("dmy")),
-    Format("date", rf"{_MONTH} \d\d?, \d{{4}}{_END}", _date("mdy")),
+    Format("date", rf"{_DAY} {_MONTH} \d{{4}}{_END}", _date("dmy")),
+    Format("date", rf"{_MONTH} {_DAY}, \d{{4}}{_END}", _date("mdy")),
 )
 KINDS = tuple(dict.fromkeys(entry.kind for entry in FORMATS))

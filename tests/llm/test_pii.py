@@ -5,7 +5,7 @@ All keys, numbers and addresses here are made up for the tests.
 
 import re
 from datetime import date, datetime
-from ipaddress import IPv4Address
+from ipaddress import IPv4Address, IPv6Address
 
 import pytest
 from hypothesis import given, settings
@@ -22,19 +22,26 @@ KEY = b"made-up key"
 FORWARDS, BACKWARDS = Pseudonymizer(KEY), Pseudonymizer(KEY, backwards=True)
 VALUES = {
     "4111 1111 1111 1111": "card",
+    "4111.1111.1111.1111": "card",
     "378282246310005": "card",
     "DE89 3704 0044 0532 0130 00": "iban",
     "GB82WEST12345698765432": "iban",
+    "BE68 5390 0754 7034": "iban",
+    "MT84 MALT 0110 0001 2345 MTLC AST0 01S": "iban",
     "078-05-1120": "ssn",
+    "(202) 555 0143": "phone",
     "+1 (202) 555-0143": "phone",
     "202-555-0143": "phone",
     "+44 20 7946 0958": "phone",
     "192.0.2.17": "ip",
+    "192.0.2.1-192.0.2.99": "ip",
     "2000-02-29": "date",
+    "2019-01-01-2019-02-02": "date",
     "31.12.1999": "date",
     "07/04/1976": "date",
     "25/12/2020": "date",
     "Jo.Doe+7@mail.example.com": "email",
+    "jo@bücher.example": "email",
 }
 
 
@@ -95,10 +102,38 @@ def test_any_date_and_address_gets_a_valid_pseudonym(day, address):
     assert IPv4Address(pseudonym(str(address))) != address
 
 
+@pytest.mark.parametrize("after", [" BANK", " 2019", " 12 times"])
+def test_an_account_number_in_groups_ends_where_its_country_says(after):
+    assert pseudonym(f"BE68 5390 0754 7034{after}") == pseudonym("BE68 5390 0754 7034") + after
+
+
+@settings(deadline=None)
+@given(st.dates(date(1900, 1, 1), date(2099, 12, 31)))
+def test_short_spellings_of_a_date_stay_linked(day):
+    def spellings(d):
+        ending = "th" if 10 < d.day < 14 else {1: "st", 2: "nd", 3: "rd"}.get(d.day % 10, "th")
+        return f"{d:%b}. {d.day}, {d.year} or {d.day}{ending} {d:%B %Y}"
+
+    image = date.fromisoformat(pseudonym(str(day)))
+    assert pseudonym(spellings(day)) == spellings(image)
+    assert date(*map(int, pseudonym(f"{day.year}-{day.month}-{day.day}").split("-"))) == image
+
+
+@settings(deadline=None)
+@given(st.lists(st.integers(0, 0xFFFF), min_size=5, max_size=5), st.integers(1, 0xFFFF))
+def test_spellings_of_an_ipv6_address_stay_linked_and_can_be_undone(groups, last):
+    address = IPv6Address("2001:db8:" + ":".join(f"{group:x}" for group in [*groups, last]))
+    spellings = str(address), address.exploded, str(address).upper()
+    [image] = {IPv6Address(pseudonym(spelling)) for spelling in spellings}
+    assert image != address and len(str(image)) == len(str(address))
+    assert IPv6Address(BACKWARDS.rewrite(str(image))[0]) == address
+
+
 @pytest.mark.parametrize(
     "text",
     ["4111111111111112", "DE00370400440532013000", "666-05-1120", "256.1.1.1", "1.2.3.4.5"]
-    + ["2001-02-29", "version 2.0, page 12", "3.4111111111111111", "me @ home", "0" * 5000],
+    + ["2001-02-29", "version 2.0, page 12", "3.4111111111111111", "me @ home", "0" * 5000]
+    + ["2019:12:30", "face::add", "2000::0", "1990-1995", "192.0.2.1-192.0.2.256", "Feb 30, 2019"],
 )
 def test_what_is_not_valid_stays(text):
     assert FORWARDS.rewrite(text) == (text, [])
