@@ -1,18 +1,36 @@
 """Folder listings and small marker files on whichever file system Spark is reading."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from callgauge.session import session_settings
 
 _HIDDEN = ("_", ".")
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
+def literal_path(path: str) -> str:
+    """The pattern that matches only ``path``, for Spark's readers."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def load_files(spark: SparkSession, file_format: str, patterns: list[str]) -> DataFrame:
+    """Open the files at or at any depth under ``patterns``, of which there may be very many."""
+    # Left to itself, Spark starts a task for every file or folder that it has to list.
+    with session_settings(spark, {_LISTING_TASKS: str(2 * spark.sparkContext.defaultParallelism)}):
+        return spark.read.load(patterns, file_format, recursiveFileLookup=True)
 
 
 class FileSystem:
     """The Hadoop file system that holds ``path``: HDFS, an object store or a mounted disk."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -47,18 +65,21 @@ class FileSystem:
             paths = [f"{path}/{name}" for path in paths for name in self.names_in(folder + path)]
         return [path.lstrip("/") for path in paths]
 
-    def file_sizes(self, folder: str) -> dict[str, int]:
-        """The size of every visible file at any depth under ``folder``, by its relative path."""
-        sizes = {}
-        for entry in self._fs.listStatus(self._path(folder)):
-            if (name := entry.getPath().getName()).startswith(_HIDDEN):
-                continue
-            if entry.isFile():
-                sizes[name] = entry.getLen()
-            else:
-                below = self.file_sizes(f"{folder}/{name}")
-                sizes |= {f"{name}/{path}": size for path, size in below.items()}
-        return sizes
+    def files_below(self, folder: str) -> list[str]:
+        """The sorted relative paths of the visible files at any depth under ``folder``."""
+        listed = load_files(self._spark, "binaryFile", [literal_path(folder)])
+        # A scan would leave out empty files, and PySpark's inputFiles asks the JVM for each name.
+        strings = self._spark._jvm.org.apache.hadoop.util.StringUtils
+        uris = strings.join("\n", listed._jdf.inputFiles()).splitlines()
+        prefix = f"{self.absolute(folder)}/"
+        paths = (unquote(urlsplit(uri).path).removeprefix(prefix) for uri in uris)
+        return sorted(
+            path for path in paths if not any(name.startswith(_HIDDEN) for name in path.split("/"))
+        )
+
+    def uri(self, path: str) -> str:
+        """``path`` as a full URI, which names the same place on every machine."""
+        return self._fs.makeQualified(self._path(path)).toUri().toASCIIString()
 
     def absolute(self, path: str) -> str:
         """``path`` from the file system's root on, without a scheme or a closing slash."""

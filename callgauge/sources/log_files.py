@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from callgauge.functions.columns import sum_before
 from callgauge.operators.lookup import Lookup
 from callgauge.session import bytes_setting, session_settings
-from callgauge.sources.files import FileSystem
+from callgauge.sources.files import FileSystem, literal_path, load_files
 
 # File name endings of the compressions that Spark reads as text, and of those that it does not.
 _READABLE = r"\.(?:zstd|zst|gz|bz2|deflate)$"
@@ -24,6 +24,8 @@ _STATUS_FILE = "appstatus_"
 _BITS_PER_FILE = 40
 _ROW_IN_TASK_BITS = 33
 _SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
+_OPEN_COST = "spark.sql.files.openCostInBytes"
+_FILES_PER_TASK = 512
 _MANIFEST = "_files.json"
 
 
@@ -39,18 +41,15 @@ def collect_log_lines(spark: SparkSession, root: str, path: str) -> DataFrame:
     collections = files.names_in(path)
     manifests = (files.read_text(f"{path}/{collection}/{_MANIFEST}") for collection in collections)
     collected = {name for manifest in manifests for name in json.loads(manifest)}
-    sizes = _finished_files(spark, root)
     # A file is the same one if it has merely been compressed in the meantime.
-    new = {re.sub(_READABLE, "", name): name for name in sizes}
+    new = {re.sub(_READABLE, "", name): name for name in _finished_files(spark, root)}
     new = {plain_name: name for plain_name, name in new.items() if plain_name not in collected}
 
     if new or not collections:
-        # Spark would cut a large zstd file into splits that it then cannot read.
-        whole = [sizes[name] for name in new.values() if name.endswith((".zstd", ".zst"))]
-        split_size = str(max([*whole, bytes_setting(spark, _SPLIT_SIZE)]))
-        whole_files = {_SPLIT_SIZE: split_size, "spark.sql.files.minPartitionNum": "1"}
-        with session_settings(spark, whole_files), files.temporary_folder(path, "_draft") as draft:
-            read_log_lines(spark, root, list(new.values())).write.parquet(f"{draft}/lines")
+        names = list(new.values())
+        splits = _split_settings(spark, root, names)
+        with session_settings(spark, splits), files.temporary_folder(path, "_draft") as draft:
+            read_log_lines(spark, root, names).write.parquet(f"{draft}/lines")
             files.publish_text(f"{draft}/lines", _MANIFEST, json.dumps(list(new)))
             files.move(f"{draft}/lines", f"{path}/collection={len(collections) + 1}")
     return spark.read.parquet(path).drop("collection")
@@ -63,11 +62,7 @@ def read_log_lines(spark: SparkSession, root: str, names: list[str] | None = Non
     rises through a log but has gaps: it counts on from ``split_start``, the place of the piece of
     file that holds the line, so numbering needs no shuffle.
     """
-    if names is None:
-        lines = spark.read.option("recursiveFileLookup", True).text(root)
-    else:
-        literal = (re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", f"{root}/{name}") for name in names)
-        lines = spark.read.text(list(literal))
+    lines = load_files(spark, "text", [root] if names is None else _patterns(root, names))
     encoded_path = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
     own_path = F.url_decode(F.regexp_replace(encoded_path, r"\A[\w.-]+:(//[^/]*)?", ""))
     name = F.substr(own_path, F.lit(len(FileSystem(spark, root).absolute(root)) + 2))
@@ -97,20 +92,38 @@ def with_positions(lines: DataFrame) -> DataFrame:
     return shifted.select(*lines.columns, (F.col("line_no") + F.col("shift")).alias("position"))
 
 
-def _finished_files(spark: SparkSession, root: str) -> dict[str, int]:
-    """The size of each log file under ``root`` that will not grow any more."""
-    sizes = FileSystem(spark, root).file_sizes(root)
+def _patterns(root: str, names: list[str]) -> list[str]:
+    return [literal_path(f"{root}/{name}") for name in names]
+
+
+def _split_settings(spark: SparkSession, root: str, names: list[str]) -> dict[str, str]:
+    """Settings under which a task takes many small files, and no zstd file is split."""
+    split_size = bytes_setting(spark, _SPLIT_SIZE)
+    # Most logs are small, and every task costs a start and leaves a Parquet file.
+    packing = {_OPEN_COST: str(split_size // _FILES_PER_TASK)}
+    # Spark would cut a large zstd file into splits that it then cannot read.
+    if whole := [name for name in names if name.endswith((".zstd", ".zst"))]:
+        with session_settings(spark, packing):
+            sizes = load_files(spark, "binaryFile", _patterns(root, whole))
+            split_size = max(split_size, sizes.agg(F.max("length")).first()[0] or 0)
+    return packing | {_SPLIT_SIZE: str(split_size), "spark.sql.files.minPartitionNum": "1"}
+
+
+def _finished_files(spark: SparkSession, root: str) -> list[str]:
+    """The log files under ``root`` that will not grow any more."""
+    logs = []
     newest: dict[str, tuple[int, str]] = {}
     running = set()
-    for name in list(sizes):
+    for name in FileSystem(spark, root).files_below(root):
         folder, _, file = name.rpartition("/")
         if rolled := re.match(_ROLLED_FILE, file):
             newest[folder] = max(newest.get(folder, (0, "")), (int(rolled[1]), name))
         if file.startswith(_STATUS_FILE) and file.endswith(_RUNNING):
             running.add(folder)
         if file.startswith(_STATUS_FILE) or file.endswith(_RUNNING):
-            del sizes[name]
-        elif re.search(_UNREADABLE, file):
+            continue
+        if re.search(_UNREADABLE, file):
             raise ValueError(f"{root}/{name}: this compression is not supported; use zstd or none")
+        logs.append(name)
     growing = {name for folder, (_, name) in newest.items() if folder in running}
-    return {name: size for name, size in sizes.items() if name not in growing}
+    return [name for name in logs if name not in growing]

@@ -1,9 +1,11 @@
 """Collecting a growing folder of event logs. All lines are made up for the tests."""
 
 import gzip
+from unittest import mock
 
 import pytest
 import zstandard
+from py4j.protocol import MEMORY_COMMAND_NAME
 
 from callgauge.session import session_settings
 from callgauge.sources.files import FileSystem
@@ -86,3 +88,45 @@ def test_an_unsupported_compression_is_refused(write_log, collect, name):
     write_log(name, "a")
     with pytest.raises(ValueError, match="not supported"):
         collect()
+
+
+def test_hidden_files_are_left_out_and_empty_ones_count(write_log, collect):
+    for name in ("_draft", ".log.crc", "_day=1/log", "_metadata", "rolled/_x=1"):
+        write_log(name, "hidden")
+    write_log("rolled/appstatus_x.inprogress")
+    write_log("rolled/events_1_x", "a")
+    write_log("rolled/events_2_x")
+    assert collect() == {"rolled": ["a"]}
+
+
+def test_many_small_logs_share_a_few_tasks(spark, tmp_path, write_log, collect):
+    logs = {f"log-{number}": [str(number)] for number in range(300)}
+    for log, lines in logs.items():
+        write_log(f"{log}/events_1_app.zstd", *lines)
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", "small-logs")
+    try:
+        table = collect_log_lines(spark, f"{tmp_path}/the logs", f"{tmp_path}/lines")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("small-logs"))
+    stages = filter(None, (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds))
+    assert max(stage.numTasks for stage in stages) <= 2 * context.defaultParallelism
+    assert len(table.inputFiles()) == 1
+    assert collect() == logs
+
+
+def test_looking_for_new_files_takes_no_jvm_call_per_file(spark, tmp_path, write_log):
+    client = spark.sparkContext._gateway._gateway_client
+
+    def calls_when_nothing_is_new(logs):
+        for number in range(logs):
+            write_log(f"log-{number}", "a")
+        collect_log_lines(spark, f"{tmp_path}/the logs", f"{tmp_path}/lines-{logs}")
+        with mock.patch.object(client, "send_command", wraps=client.send_command) as send:
+            collect_log_lines(spark, f"{tmp_path}/the logs", f"{tmp_path}/lines-{logs}")
+        # Memory commands come from the garbage collector, at any time.
+        return sum(not call.args[0].startswith(MEMORY_COMMAND_NAME) for call in send.call_args_list)
+
+    few, many = calls_when_nothing_is_new(1), calls_when_nothing_is_new(100)
+    assert 0 < many <= few
