@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from callgauge.llm import defaults
 from callgauge.llm.bpe import encode_texts
 from callgauge.llm.capture_index import capture_histories
-from callgauge.llm.frames import bytes_of
+from callgauge.llm.frames import bytes_of, text_of
 from callgauge.llm.learning import is_held_out
 from callgauge.llm.mixing import plan_mix
 from callgauge.llm.near_duplicates import near_duplicate_groups
@@ -26,7 +26,8 @@ def repeated_span_removal(spark: SparkSession, data_dir: str, min_bytes: int = 4
     """Cut all passages that occur twice out of the documents, and report what each one loses.
 
     Passages that repeat are the ones that a model learns by heart. ``kept_sha256`` is the digest of
-    the bytes that remain.
+    the bytes that remain, and ``text`` is what they spell, with U+FFFD for the remnants of a
+    character that a cut divided. ``has_repeats`` marks the documents that lost anything.
     """
     cut = remove_repeated_spans(_texts(spark, data_dir), min_bytes)
     n_bytes = F.length(bytes_of("text")).cast("bigint")
@@ -36,6 +37,8 @@ def repeated_span_removal(spark: SparkSession, data_dir: str, min_bytes: int = 4
         (n_bytes - F.length("kept_bytes")).alias("n_removed"),
         F.size("removed_spans").cast("bigint").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        (F.size("removed_spans") > 0).alias("has_repeats"),
+        text_of("kept_bytes").alias("text"),
     )
 
 

@@ -14,7 +14,7 @@ from callgauge.llm.repeated_spans import remove_repeated_spans
 from callgauge.llm.suffix_array import common_prefixes, suffix_array
 from callgauge.session import session_settings
 from tests.llm.support import TEXTS, made_up_text, sample_rows
-from tests.support import assert_rows, data_folder, tuples
+from tests.support import assert_rows, data_folder, land, tuples
 
 FEW_LETTERS = st.lists(st.sampled_from([b"\0", b"a", b"b", b"\xff", b"ab" * 9]), max_size=40)
 
@@ -100,6 +100,26 @@ def test_the_job_on_the_sample_although_tasks_are_redone(spark, vanishing_shuffl
     expected = []
     for doc, (kept, runs) in zip(docs, cut_by_counting_windows([d["text"] for d in docs], 400)):
         size, digest = len(doc["text"].encode()), hashlib.sha256(kept).hexdigest()
-        expected.append((doc["doc_id"], size, size - len(kept), len(runs), digest))
+        outcome = bool(runs), kept.decode(errors="replace")
+        expected.append((doc["doc_id"], size, size - len(kept), len(runs), digest, *outcome))
     assert any(0 < removed < size for _, size, removed, *_ in expected)
     assert_rows(jobs.repeated_span_removal(spark, data_folder("sf0.001")), expected)
+
+
+def test_the_job_returns_the_cleaned_texts_and_marks_those_it_cut(spark, tmp_path):
+    passage, inner, clean = (made_up_text(70, seed) for seed in range(3))
+    rows = [
+        (1, f"one<{passage}>two", True, "one<>two"),
+        (2, passage, True, ""),
+        (3, clean, False, clean),
+        (4, None, False, ""),
+        # Made up for the test: é and è share their first byte, so the cut ends inside them.
+        (5, f"({inner}é)", True, "(\ufffd)"),
+        (6, f"[{inner}è]", True, "[\ufffd]"),
+    ]
+    land(tmp_path / "documents.parquet", TEXTS, [row[:2] for row in rows])
+    result = jobs.repeated_span_removal(spark, str(tmp_path))
+    assert_rows(
+        result.select("doc_id", "has_repeats", "text"),
+        [(doc_id, *outcome) for doc_id, _, *outcome in rows],
+    )
