@@ -102,3 +102,25 @@ def hash_strings(strings: pa.Array, seed: int = 0) -> np.ndarray:
 def eight_byte_words(data: bytes) -> np.ndarray:
     """The little-endian number in the eight bytes from each position on, while eight are left."""
     return np.ndarray(max(len(data) - 7, 0), "<u8", data, strides=(1,)).copy()
+
+
+def lengthen_hashes(hashes: np.ndarray, reach: int, length: int) -> np.ndarray:
+    """Turn hashes of every ``reach`` consecutive items into those of ``length``, by doubling."""
+    while reach < length:
+        step = min(reach, length - reach)
+        hashes = hash_pairs(hashes[:-step], hashes[step:])
+        reach += step
+    return hashes
+
+
+def least_places(hashes: np.ndarray, width: int) -> np.ndarray:
+    """For every ``width`` consecutive hashes, where the first with the least upper half lies."""
+    count, low_half = len(hashes), np.uint64(0xFFFFFFFF)
+    tagged = np.arange(count + -count % width, dtype=np.uint64)
+    tagged[:count] |= hashes & ~low_half
+    # Any such range is the end of one row of this table and the beginning of the next.
+    rows = tagged.reshape(-1, width)
+    up_to = np.minimum.accumulate(rows, axis=1).ravel()
+    onwards = np.minimum.accumulate(rows[:, ::-1], axis=1)[:, ::-1].ravel()
+    least = np.minimum(onwards[: count - width + 1], up_to[width - 1 : count])
+    return (least & low_half).view(np.int64)

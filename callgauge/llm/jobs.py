@@ -22,15 +22,22 @@ from callgauge.sources.scratch import output_folder
 from callgauge.sources.tables import read_spread, read_table
 
 
-def repeated_span_removal(spark: SparkSession, data_dir: str, min_bytes: int = 400) -> DataFrame:
+def repeated_span_removal(
+    spark: SparkSession, data_dir: str, min_bytes: int = 400, min_shared_words: int = 51
+) -> DataFrame:
     """Cut all passages that occur twice out of the documents, and report what each one loses.
 
     Passages that repeat are the ones that a model learns by heart. ``kept_sha256`` is the digest of
     the bytes that remain, and ``text`` is what they spell, with U+FFFD for the remnants of a
     character that a cut divided. ``has_repeats`` marks the documents that lost anything.
+
+    ``shares_passage`` marks those with ``min_shared_words`` consecutive words that another document
+    holds too, even if they are too short to be cut. ``n_shared_words`` counts all such words.
     """
-    cut = remove_repeated_spans(_texts(spark, data_dir), min_bytes)
+    docs = _texts(spark, data_dir)
+    cut = remove_repeated_spans(docs, min_bytes, min_shared_words=min_shared_words)
     n_bytes = F.length(bytes_of("text")).cast("bigint")
+    n_shared = F.aggregate("shared_spans", F.lit(0), lambda n, span: n + span.stop - span.start)
     return cut.select(
         "doc_id",
         n_bytes.alias("n_bytes"),
@@ -39,6 +46,8 @@ def repeated_span_removal(spark: SparkSession, data_dir: str, min_bytes: int = 4
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
         (F.size("removed_spans") > 0).alias("has_repeats"),
         text_of("kept_bytes").alias("text"),
+        (F.size("shared_spans") > 0).alias("shares_passage"),
+        n_shared.cast("bigint").alias("n_shared_words"),
     )
 
 

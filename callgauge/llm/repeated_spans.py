@@ -24,8 +24,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from callgauge.llm.arrays import eight_byte_words, hash_pairs, offsets_of, owners_of, run_starts
-from callgauge.llm.frames import Store, attach, bytes_of, row_key, with_fields, workspace
+from callgauge.llm.arrays import (
+    eight_byte_words,
+    least_places,
+    lengthen_hashes,
+    offsets_of,
+    owners_of,
+    run_starts,
+)
+from callgauge.llm.frames import Store, attach, bytes_of, row_key, text_of, with_fields, workspace
+from callgauge.llm.shared_passages import shared_passages
 from callgauge.llm.suffix_array import common_prefixes, suffix_array
 from callgauge.llm.tasks import Batches, batch_function, map_batches, slice_bounds, whole_groups
 from callgauge.sources.scratch import checkpoint
@@ -61,6 +69,7 @@ def remove_repeated_spans(
     id_column: str = "doc_id",
     text_column: str = "text",
     crowd_bytes: int = 1 << 17,
+    min_shared_words: int | None = None,
 ) -> DataFrame:
     """Cut out every byte inside a string of ``min_bytes`` that also starts somewhere else.
 
@@ -70,6 +79,10 @@ def remove_repeated_spans(
     Adds ``removed_spans``, the maximal removed runs as byte offsets ``start`` and ``stop``, and
     ``kept_bytes``, the rest. That is binary, since a cut may fall inside a character.
 
+    A passage of short words can stay below ``min_bytes``. With ``min_shared_words``, the column
+    ``shared_spans`` reports, as word offsets, the maximal runs covered by that many consecutive
+    words that another document holds too, whatever white space parts them. This cuts nothing.
+
     A null text is empty. Every row is a document whatever its id, so a repeated row is a copy of
     itself. Texts of any length are searched whole, no rows give no rows, and columns named like
     the added ones are replaced. ``crowd_bytes`` bounds what one anchor may bring into a suffix
@@ -77,6 +90,8 @@ def remove_repeated_spans(
     """
     if not 8 <= min_bytes <= crowd_bytes <= 1 << 20:
         raise ValueError("expected 8 <= min_bytes <= crowd_bytes <= 1 MiB")
+    if min_shared_words is not None and min_shared_words < 1:
+        raise ValueError("expected min_shared_words >= 1")
     key, content = row_key(docs, id_column), bytes_of(text_column)
     strings = docs.select(key.alias("key"), content.alias("bytes"), F.lit(1).alias("copies"))
     anchor_lengths = sorted({max(8, round(share * min_bytes)) for share in _ANCHOR_SHARES})
@@ -84,10 +99,15 @@ def remove_repeated_spans(
         covered = _covered(strings, min_bytes, anchor_lengths, crowd_bytes, store)
         spans = F.array_sort(F.collect_set(F.struct("start", "stop")))
         per_text = checkpoint(covered.groupBy("key").agg(spans.alias("removed_spans")))
+    if min_shared_words is not None:
+        texts = docs.select(key.alias("key"), text_of(text_column).alias("text"))
+        per_text = per_text.join(shared_passages(texts, min_shared_words), "key", "full")
 
     cut_type = "kept_bytes binary, removed_spans array<struct<start: int, stop: int>>"
     cut = batch_function(docs.sparkSession, _cut_out, cut_type)
     marked = attach(docs, per_text, "key", "left", on=key)
+    if min_shared_words is not None:
+        marked = marked.withColumn("shared_spans", F.coalesce("shared_spans", F.array()))
     return with_fields(marked, cut(content, "removed_spans"), _CUT.names)
 
 
@@ -147,8 +167,8 @@ def _segments(data: bytes, window: int, anchor_length: int) -> Iterator[tuple]:
     """The segments of ``data``, as values of ``_SEGMENT``. Each window lies in exactly one."""
     for base in range(0, len(data) - window + 1, _WINDOWS_AT_ONCE):
         part = data[base : base + _WINDOWS_AT_ONCE + window - 1]
-        hashes = _substring_hashes(part, anchor_length)
-        places = _least_places(hashes, window - anchor_length + 1)
+        hashes = lengthen_hashes(eight_byte_words(part), 8, anchor_length)
+        places = least_places(hashes, window - anchor_length + 1)
         anchors = hashes.view(np.int64)[places]
         starts = run_starts(anchors).tolist()
         for first, end, anchor in zip(starts, [*starts[1:], len(places)], anchors[starts].tolist()):
@@ -160,29 +180,6 @@ def _segments(data: bytes, window: int, anchor_length: int) -> Iterator[tuple]:
                 yield base + start, len(content), anchor, recurs, xxh3_128_digest(content)
 
 
-def _substring_hashes(data: bytes, length: int) -> np.ndarray:
-    """A hash of the ``length`` bytes from each position on, built up by doubling."""
-    hashes, reach = eight_byte_words(data), 8
-    while reach < length:
-        step = min(reach, length - reach)
-        hashes = hash_pairs(hashes[:-step], hashes[step:])
-        reach += step
-    return hashes
-
-
-def _least_places(hashes: np.ndarray, width: int) -> np.ndarray:
-    """For every ``width`` consecutive hashes, where the first with the least upper half lies."""
-    count, low_half = len(hashes), np.uint64(0xFFFFFFFF)
-    tagged = np.arange(count + -count % width, dtype=np.uint64)
-    tagged[:count] |= hashes & ~low_half
-    # Any such range is the end of one row of this table and the beginning of the next.
-    rows = tagged.reshape(-1, width)
-    up_to = np.minimum.accumulate(rows, axis=1).ravel()
-    onwards = np.minimum.accumulate(rows[:, ::-1], axis=1)[:, ::-1].ravel()
-    least = np.minimum(onwards[: count - width + 1], up_to[width - 1 : count])
-    return (least & low_half).view(np.int64)
-
-
 def _with_bytes(variants: DataFrame, strings: DataFrame) -> DataFrame:
     """Read each variant's bytes from the one place that it names."""
     carried = ["anchor", "digest", "copies", "crowded"]

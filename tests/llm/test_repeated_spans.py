@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 from collections import Counter
 from itertools import groupby
 
@@ -13,7 +14,7 @@ from callgauge.llm import jobs
 from callgauge.llm.repeated_spans import remove_repeated_spans
 from callgauge.llm.suffix_array import common_prefixes, suffix_array
 from callgauge.session import session_settings
-from tests.llm.support import TEXTS, made_up_text, sample_rows
+from tests.llm.support import TEXTS, made_up_text, made_up_words, sample_rows
 from tests.support import assert_rows, data_folder, land, tuples
 
 FEW_LETTERS = st.lists(st.sampled_from([b"\0", b"a", b"b", b"\xff", b"ab" * 9]), max_size=40)
@@ -43,6 +44,30 @@ def assert_cut_exactly(frame, rows, window, **options):
     )
 
 
+def shared_by_counting_windows(texts, window):
+    """For each text: the runs of words that it shares with another."""
+    words = [tuple((text or "").encode().split()) for text in texts]
+    windows = [[w[i : i + window] for i in range(len(w) - window + 1)] for w in words]
+    holders = Counter(one for own in windows for one in set(own))
+    for own in windows:
+        runs = []
+        for start in (start for start, one in enumerate(own) if holders[one] > 1):
+            if not runs or runs[-1]["stop"] < start:
+                runs.append({"start": start})
+            runs[-1]["stop"] = start + window
+        yield runs
+
+
+def assert_shared_exactly(frame, rows, window):
+    cut = remove_repeated_spans(frame(TEXTS, rows), min_shared_words=window)
+    texts = [text for _, text in rows]
+    expected = zip(cut_by_counting_windows(texts, 400), shared_by_counting_windows(texts, window))
+    assert_rows(
+        cut.select("doc_id", "kept_bytes", "removed_spans", "shared_spans"),
+        [(doc_id, *removal, shared) for (doc_id, _), (removal, shared) in zip(rows, expected)],
+    )
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.binary(max_size=60) | FEW_LETTERS.map(b"".join))
 def test_suffixes_are_sorted_and_their_common_prefixes_measured(data):
@@ -95,12 +120,54 @@ def test_a_window_must_fit_a_block(frame):
         remove_repeated_spans(frame(TEXTS, []), 400, crowd_bytes=399)
 
 
+def test_shared_passages_of_odd_rows(frame):
+    passage, inner, twice, halves = (made_up_words(60, seed) for seed in range(4))
+    rows = [
+        *[(1, None), (2, ""), (3, " \n"), (4, "a " * 300), (5, "b " * 300), (6, "b " * 51)],
+        *[(None, " ".join(["x", *passage, "y", *passage])), (None, "\t\n".join(passage))],
+        (7, " ".join(inner * 3)),
+        *[(8, " ".join(twice)), (8, " ".join(twice)), (8, " ".join(halves))],
+        *[(9, " ".join(halves[:30])), (10, " ".join(halves[30:]))],
+    ]
+    assert_shared_exactly(frame, rows, 51)
+    assert_shared_exactly(frame, [], 51)
+
+
+@pytest.mark.parametrize("window", [1, 14])
+def test_shared_passages_among_many_with_the_same_anchor(frame, no_broadcasts, window):
+    rng = random.Random(window)
+    rows = [(n, " ".join(rng.choices(["ba", "zö"], k=rng.randrange(150)))) for n in range(60)]
+    assert_shared_exactly(frame, rows, window)
+
+
+def test_a_shared_passage_needs_a_word(frame):
+    with pytest.raises(ValueError, match="min_shared_words"):
+        remove_repeated_spans(frame(TEXTS, []), min_shared_words=0)
+
+
+def test_the_job_reports_passages_of_over_fifty_words_too_short_to_cut(spark, tmp_path):
+    over, fifty = (" ".join(f"{c}{i}" for i in range(n)) for c, n in [("a", 51), ("b", 50)])
+    rows = [
+        *[(1, f"one {over} two", True, 51), (2, f"three {over} four", True, 51)],
+        *[(3, f"one {fifty} two", False, 0), (4, f"three {fifty} four", False, 0)],
+        (5, None, False, 0),
+    ]
+    land(tmp_path / "documents.parquet", TEXTS, [row[:2] for row in rows])
+    result = jobs.repeated_span_removal(spark, str(tmp_path))
+    assert_rows(
+        result.select("doc_id", "n_removed", "text", "shares_passage", "n_shared_words"),
+        [(doc_id, 0, text or "", *outcome) for doc_id, text, *outcome in rows],
+    )
+
+
 def test_the_job_on_the_sample_although_tasks_are_redone(spark, vanishing_shuffles):
     docs = sample_rows("documents")
     expected = []
+    shared = shared_by_counting_windows([d["text"] for d in docs], 51)
     for doc, (kept, runs) in zip(docs, cut_by_counting_windows([d["text"] for d in docs], 400)):
         size, digest = len(doc["text"].encode()), hashlib.sha256(kept).hexdigest()
-        outcome = bool(runs), kept.decode(errors="replace")
+        n_shared = sum(run["stop"] - run["start"] for run in next(shared))
+        outcome = bool(runs), kept.decode(errors="replace"), n_shared > 0, n_shared
         expected.append((doc["doc_id"], size, size - len(kept), len(runs), digest, *outcome))
     assert any(0 < removed < size for _, size, removed, *_ in expected)
     assert_rows(jobs.repeated_span_removal(spark, data_folder("sf0.001")), expected)
