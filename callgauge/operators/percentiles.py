call_quality_scorecard: shuffle less for the subtotals

Symptom: The scorecard shuffled 190 MB for a 15 MB table of 400,000 calls.
Evidence: Rows were shuffled after being repeated for eight levels: 49 MB of accounts, and 30, 18 and 62 MB of score counts, since the quartile cells of 17,121 mostly tiny groups were too many to broadcast.
Fix: Keep those copies out of the shuffles. Accounts are credited to finest cells and summed; groups of up to 4,096 score rows are sorted in one shuffle, so only larger ones need the lookup, which is still broadcast only within the session's limit.
Effect: at 1 GB of input CPU 436 -> 400 s, shuffle 0.93 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 310 -> 160 MB; at 6 GB of input CPU 1926 -> 715 s, shuffle 3.29 -> 1.42 GB, spill 0.83 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 97 -> 14 s, peak JVM execution memory of a task 1053 -> 705 MB; with hot keys, at 1 GB of input CPU 420 -> 434 s, shuffle 0.84 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 277 -> 160 MB.

@@ -1,4 +1,4 @@
-"""Labelled percentiles per group: approximate in one pass, or exact without sorting a group."""
+"""Labelled percentiles per group: approximate in one pass, or exact without a large sort."""
 
 import math
 from collections.abc import Iterable, Sequence
@@ -8,12 +8,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callgauge.functions.columns import as_rows, column, named, sum_before
+from callgauge.operators.lookup import Lookup
 from callgauge.operators.zoom import MAX_SORTED_ROWS, piece_extent, zoom_in
 
 # The default request: the quartiles, each allowed to be off by a quarter of all ranks.
 QUARTILES = (0.25, 0.5, 0.75)
 DEFAULT_RELATIVE_ERROR = 0.25
 
+# So few rows, scattered over many tasks and hundreds of cells, hardly shrink by being counted.
+# They are also the most that a Spark window holds by default without opening another sorter.
+_SMALL_GROUP_ROWS = 4096
+
 
 def percentile_labels(probabilities: Iterable[float]) -> dict[str, float]:
     """The probabilities in ascending order, under labels such as ``p50`` and ``p99.9``."""
@@ -72,12 +77,17 @@ def exact_percentiles(
     by: Sequence[str] = (),
     max_sorted_rows: int = MAX_SORTED_ROWS,
     frequency: str | None = None,
+    group_sizes: DataFrame | None = None,
 ) -> DataFrame:
     """One row per group: ``samples`` and, under each label, the value at rank ``ceil(p * n)``.
 
-    No group is sorted or gathered: the search zooms in on the cell that holds each wanted rank.
+    Instead of sorting a group, the search zooms in on the cell that holds each wanted rank.
     That usually reads ``df`` twice, so checkpoint it first if it is costly to compute. If rows have
     been counted already, the column ``frequency`` tells how many each stands for.
+
+    Where many groups are small, give ``group_sizes``: each group's number of rows in ``df``, as
+    ``size``. Small groups are then sorted, in one shuffle, and the chosen cells of the others are
+    usually few enough to broadcast. The sizes affect only the cost, never the answer.
     """
     labels = percentile_labels(probabilities)
     extent = piece_extent(frequency)
@@ -86,8 +96,7 @@ def exact_percentiles(
         exact = F.col("samples").cast("decimal(19,0)") * F.lit(Decimal(repr(probability)))
         return F.greatest(F.ceil(exact).cast("bigint"), F.lit(1))
 
-    def choose_first(rows: DataFrame) -> DataFrame:
-        pieces = rows.groupBy(*by, "_piece").agg(*extent)
+    def choose_among(pieces: DataFrame) -> DataFrame:
         placed = pieces.withColumns(
             {
                 "_below": sum_before("_size", by, "_piece"),
@@ -97,13 +106,21 @@ def exact_percentiles(
         wanted = as_rows({"_label": F.lit(label), "_rank": rank(p)} for label, p in labels.items())
         return _holding_rank(placed.select("*", wanted))
 
+    def choose_first(rows: DataFrame) -> DataFrame:
+        return choose_among(rows.groupBy(*by, "_piece").agg(*extent))
+
     def choose_within(rows: DataFrame) -> DataFrame:
         pieces = rows.groupBy(*by, "samples", "_label", "_rank", "_piece").agg(*extent)
         below = sum_before("_size", [*by, "_label"], "_piece")
         return _holding_rank(pieces.withColumn("_below", below))
 
     values = _usable_values(df, value, [*by, frequency] if frequency else by)
-    found = zoom_in(values, by, choose_first, choose_within, max_sorted_rows)
+    large, small = _split_by_size(values, by, group_sizes, min(_SMALL_GROUP_ROWS, max_sorted_rows))
+    found = zoom_in(large, by, choose_first, choose_within, max_sorted_rows)
+    if small is not None:
+        size = F.col(frequency) if frequency else F.lit(1)
+        pieces = small.select(*by, F.col("_value").alias("_piece"), size.alias("_size"))
+        found = found.unionByName(choose_among(pieces), allowMissingColumns=True)
     answers = {label: F.max(F.when(F.col("_label") == label, F.col("_piece"))) for label in labels}
     return found.groupBy(*by, "samples").agg(*named(answers))
 
@@ -113,6 +130,19 @@ def _usable_values(df: DataFrame, value: Column | str, by: Sequence[str]) -> Dat
     return df.where(value.isNotNull() & ~F.isnan(value)).select(*by, value.alias("_value"))
 
 
+def _split_by_size(
+    values: DataFrame, by: Sequence[str], sizes: DataFrame | None, limit: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of large and of small groups. All count as large unless a broadcast can tell."""
+    if sizes is None:
+        return values, None
+    large = Lookup(sizes.where(F.col("size") > limit).select(*by, F.lit(True).alias("_large")), by)
+    if not large.fits_broadcast:
+        return values, None
+    small = large.attach_to(values, "left").where(F.col("_large").isNull())
+    return large.attach_to(values).drop("_large"), small.drop("_large")
+
+
 def _holding_rank(pieces: DataFrame) -> DataFrame:
     """Keep the pieces that hold their wanted rank, and count that rank from the piece's start."""
     within = pieces.withColumn("_rank", F.col("_rank") - F.col("_below")).drop("_below")

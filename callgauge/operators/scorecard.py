@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from callgauge.functions.columns import as_rows
+from callgauge.functions.columns import as_rows, named
 from callgauge.functions.numbers import finite_or_null
 from callgauge.operators.lookup import join_per_key
 from callgauge.operators.percentiles import QUARTILES, exact_percentiles
@@ -16,9 +16,9 @@ from callgauge.sources.scratch import checkpoint
 def scorecard(calls: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     """One row per subset of ``dimensions``, named in ``level``, and combination of their values.
 
-    The calls are first counted per finest cell and score, and per finest cell and account. Only
-    those counts are repeated for each level, and the exact quartiles never sort a group, so the
-    grand total costs no task more than any other row does.
+    Scores and accounts are first counted per finest cell. Only those counts are repeated for each
+    level, and the exact quartiles never sort a large group, so the grand total costs no task more
+    than any other row does.
     """
     group = ["level", *dimensions]
     scores = checkpoint(
@@ -35,27 +35,78 @@ def scorecard(calls: DataFrame, dimensions: Sequence[str]) -> DataFrame:
         scored.alias("scored"),
         F.try_divide(F.sum(F.col("score") * F.col("rows")), scored).alias("mean_score"),
         F.try_divide(F.sum("complaints"), F.sum("answers")).alias("complaint_share"),
+        F.count("score").alias("size"),
     )
-    accounts = (
-        _at_every_level(calls.select(*dimensions, "account_id").distinct(), dimensions)
-        .groupBy(*group)
-        .agg(F.count_distinct("account_id").alias("accounts"))
+    totals = checkpoint(totals)
+    accounts = _distinct_accounts(calls, dimensions)
+    quartiles = exact_percentiles(
+        scores, "score", QUARTILES, group, frequency="rows", group_sizes=totals
     )
-    quartiles = exact_percentiles(scores, "score", QUARTILES, group, frequency="rows")
+    level_names = F.lit([",".join(subset) or "all" for subset in _subsets(dimensions)])
     return join_per_key(join_per_key(totals, accounts, group), quartiles, group).select(
-        *(*group, "row_count", "accounts", "scored", "mean_score"),
+        level_names[F.col("level")].alias("level"),
+        *(*dimensions, "row_count", "accounts", "scored", "mean_score"),
         *("p25", "p50", "p75", "complaint_share"),
     )
 
 
+def _distinct_accounts(calls: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    """The number of ``accounts`` in each cell of each level.
+
+    Put an account's finest cells in an order that begins with a level's dimensions, and credit the
+    account wherever one of those changes: that is once per cell of the level. Unlike distinct
+    counts, credits add up, so no account has to be repeated for each level.
+    """
+    orders = {subset: _order_beginning_with(subset, dimensions) for subset in _subsets(dimensions)}
+    changes = {order: f"change_{n}" for n, order in enumerate(dict.fromkeys(orders.values()))}
+    visits = calls.select(*dimensions, "account_id").distinct()
+    for order, name in changes.items():
+        visits = visits.withColumn(name, _first_change(order))
+    credits = {
+        f"credit_{level}": F.count_if(F.col(changes[order]) <= len(subset))
+        for level, (subset, order) in enumerate(orders.items())
+    }
+    return (
+        _at_every_level(visits.groupBy(*dimensions).agg(*named(credits)), dimensions)
+        .groupBy("level", *dimensions)
+        .agg(F.sum(F.array(*credits)[F.col("level")]).alias("accounts"))
+    )
+
+
+def _order_beginning_with(subset: tuple[str, ...], dimensions: Sequence[str]) -> tuple[str, ...]:
+    """If possible a rotation of ``dimensions``, so that several subsets share one sort."""
+    rotations = ((*dimensions[start:], *dimensions[:start]) for start in range(len(dimensions)))
+    return next((order for order in rotations if set(order[: len(subset)]) == set(subset)), subset)
+
+
+def _first_change(order: Sequence[str]) -> Column:
+    """The place in ``order``, from 1, at which a row first differs from its account's previous one.
+
+    It is 0 for an account's first row, and null without an account.
+    """
+    names = ["account_id", *order]
+    in_order = Window.partitionBy("account_id").orderBy(*names)
+    change = F.when(F.col("account_id").isNull(), None)
+    for place, name in enumerate(names):
+        change = change.when(~F.col(name).eqNullSafe(F.lag(name).over(in_order)), place)
+    return change
+
+
+def _subsets(dimensions: Sequence[str]) -> list[tuple[str, ...]]:
+    sizes = range(len(dimensions) + 1)
+    return [subset for size in sizes for subset in combinations(dimensions, size)]
+
+
 def _at_every_level(cells: DataFrame, dimensions: Sequence[str]) -> DataFrame:
-    """Each row once per subset of ``dimensions``, with null in those outside the subset."""
+    """Each row once per subset of ``dimensions``, with null in those outside the subset.
+
+    ``level`` is the subset's number, which takes less room in shuffles and sorts than its name.
+    """
     levels = as_rows(
         {
-            "level": F.lit(",".join(subset) or "all"),
+            "level": F.lit(level),
             **{name: F.when(F.lit(name in subset), F.col(name)) for name in dimensions},
         }
-        for size in range(len(dimensions) + 1)
-        for subset in combinations(dimensions, size)
+        for level, subset in enumerate(_subsets(dimensions))
     )
     return cells.select(levels, *cells.drop(*dimensions).columns)

@@ -69,6 +69,28 @@ def test_exact_percentiles_of_crowded_and_extreme_doubles(frame, max_sorted_rows
     ) == sorted(((g, *by_sorting(values)) for g, values in groups.items()), key=repr)
 
 
+@pytest.mark.parametrize("frequency", [None, "n"])
+def test_group_sizes_never_change_exact_percentiles(frame, frequency):
+    random = Random(5)
+    lengths = {"large": 200, "small": 9, None: 150, "": 1, "understated": 80, "unlisted": 60}
+    rows = [
+        (group, random.randrange(-9, 30) / 7, random.randint(1, 4) if frequency else 1)
+        for group, length in lengths.items()
+        for _ in range(length)
+    ]
+    unusable = [("small", None, 1), ("large", math.nan, 1), ("empty", None, 1)]
+    stated = [("large", 200), ("small", 9), (None, 150), ("", 999), ("understated", 0)]
+    values = frame("g string, v double, n bigint", rows + unusable).repartition(3)
+    sizes = frame("g string, size bigint", stated)
+    assert_rows(
+        exact_percentiles(values, "v", PROBABILITIES, ["g"], 50, frequency, group_sizes=sizes),
+        [
+            (group, *by_sorting(v for g, v, n in rows if g == group for _ in range(n)))
+            for group in lengths
+        ],
+    )
+
+
 def test_exact_percentiles_tell_apart_integers_that_doubles_cannot(frame, no_broadcasts):
     values = [2**63 - 1 - offset for offset in range(100)]
     rows = frame("v bigint", [(v,) for v in values])
