@@ -67,14 +67,11 @@ class DedupStream(TableStream):
         return self._distinct(self.rows).schema
 
     def apply(self, batch: DataFrame, table: VersionedTable, load: Load) -> None:
-        with cached(self._distinct(batch)) as readings:
-            sizes = table.rows_per_partition(readings)
-            stored_days = table.partitions
-            if days := {day: size for day, size in sizes.items() if day in stored_days}:
-                doubtful = readings.where(table.is_in(days))
-                stored = self._stored_fingerprints(doubtful, days, table)
-                new = doubtful.join(stored, "fingerprint", "anti")
-                readings = readings.where(~table.is_in(days)).unionByName(new)
+        readings = self._distinct(batch)
+        if table.partitions:
+            with cached(readings):
+                table.append(self._not_stored(readings, table), load)
+        else:
             table.append(readings, load)
 
     def emitted(self) -> DataFrame:
@@ -87,6 +84,21 @@ class DedupStream(TableStream):
         first = F.min("arrived_at").alias("arrived_at")
         return batch.groupBy(*METRIC_SCHEMA.names).agg(first).withColumns(added)
 
+    def _not_stored(self, readings: DataFrame, table: VersionedTable) -> DataFrame:
+        """Those of ``readings`` that ``table`` does not hold yet."""
+        sizes = table.rows_per_partition(readings)
+        days = {day: sizes[day] for day in sizes.keys() & table.partitions}
+        if not days:
+            return readings
+        stored = self._stored_fingerprints(readings, days, table)
+        if 2 * sum(days.values()) <= self._broadcast_room():
+            # Every day is sifted, so ``stored`` has at most one row per late reading, and both
+            # broadcasts fit the limit together. One pass then takes the copies out of the batch.
+            new = readings.join(F.broadcast(stored), "fingerprint", "anti")
+            return new.select(readings.columns)
+        new = readings.where(table.is_in(days)).join(stored, "fingerprint", "anti")
+        return readings.where(~table.is_in(days)).unionByName(new)
+
     def _stored_fingerprints(
         self, readings: DataFrame, sizes: dict[Partition, int], table: VersionedTable
     ) -> DataFrame:
@@ -96,15 +108,19 @@ class DedupStream(TableStream):
         many days as fit the limit, and all other fingerprints of those days are not shuffled.
         """
         days = sorted(sizes, key=sizes.get)
-        room = broadcast_limit(self.spark) // _FINGERPRINT_BYTES
+        room = self._broadcast_room()
         sifted = [day for day, rows in zip(days, accumulate(map(sizes.get, days))) if rows <= room]
         stored = table.read(days[len(sifted) :]).select("fingerprint")
         if sifted:
             wanted = F.broadcast(readings.where(table.is_in(sifted)).select("fingerprint"))
             alike = table.read(sifted).select("fingerprint").join(wanted, "fingerprint", "semi")
-            stored = stored.union(alike)
+            stored = alike if sifted == days else stored.union(alike)
         return stored
 
+    def _broadcast_room(self) -> int:
+        """How many fingerprints the session allows to be broadcast."""
+        return broadcast_limit(self.spark) // _FINGERPRINT_BYTES
+
 
 class MissingProfileStream(TableStream):
     """Appends each batch's missing-value counts, and the running counts, to a history table.

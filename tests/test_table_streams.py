@@ -9,13 +9,14 @@ import pytest
 
 from callgauge.functions.times import DAY_MS
 from callgauge.plans.streams import jobs
+from callgauge.session import session_settings
 from callgauge.sources.tables import table_path
 from callgauge.streaming.cleaning import DedupStream, MissingProfileStream, quarantine_stream
 from callgauge.streaming.replay import catch_up
 from callgauge.streaming.settings import StreamSettings
 from callgauge.streaming.supervisor import RestartPolicy
 from callgauge.streaming.upserts import ExecutionStream, TaskCounterStream
-from tests.support import assert_rows, at, land, tuples
+from tests.support import assert_rows, at, land, recorded_stages, tuples
 
 RECORDS = (
     "event_time timestamp_ntz, uuid string, metric string, value double, country_code string, "
@@ -50,6 +51,30 @@ def test_copies_are_recognized_days_later_and_after_a_restart(spark, settings):
     assert_rows(catch_up(DedupStream(spark, settings)), first + others)
 
 
+@pytest.mark.parametrize("limit", ["10m", "160b", "48b", "-1"])
+def test_odd_readings_are_written_once_whatever_may_be_broadcast(spark, settings, limit):
+    blank = (*[None] * 6, at("23:00"))
+    first = [blank, record(), record(""), record(None), record(value=None), record(value=math.nan)]
+    copies = [(*fields, at("23:00", 2)) for *fields, _ in first]
+    others = [record("v", 1.0, time, arrival_day=2) for time in (None, at("12:00"), at("12:00", 2))]
+    for delivery in ([], first * 2, (copies + others) * 2, []):
+        land(settings.input_dir, RECORDS, delivery)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        assert_rows(catch_up(DedupStream(spark, settings)), first + others)
+
+
+def test_deduplication_scans_a_delivery_no_more_than_it_must(spark, settings):
+    def scans_for(*delivery):
+        land(settings.input_dir, RECORDS, delivery)
+        with recorded_stages(spark) as stages:
+            catch_up(DedupStream(spark, settings))
+        return sum(stage.inputRecords() > 0 for stage in stages)
+
+    assert scans_for(record(), record("v")) == 1
+    # Its file, its days, its late fingerprints, the stored ones, and one pass that drops copies.
+    assert scans_for(record(), record("late"), record(time=at("12:00", 2))) == 5
+
+
 def test_running_missing_counts_survive_a_restart_within_a_day(spark, settings):
     land(settings.input_dir, RECORDS, [record(uuid=""), record(arrival_day=2)])
     catch_up(MissingProfileStream(spark, settings))
